@@ -1,0 +1,60 @@
+"""A dataset: the named tables that validation, publishing and analysis read.
+
+The jobs take any mapping from these names to DataFrames. :func:`open_dataset` reads them from a
+folder of Parquet tables, and :func:`cohortmill.staging.export.area_dataset` from a staging area.
+"""
+
+from collections.abc import Callable, Iterator, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortmill.sources import storage
+from cohortmill.sources.lines import LINES_SCHEMA
+from cohortmill.sources.zone import LOG_SCHEMA
+from cohortmill.staging import tables
+
+type Dataset = Mapping[str, DataFrame]
+
+SCHEMAS = {
+    "study_files": LINES_SCHEMA,
+    "change_set_log": LOG_SCHEMA,
+    "staged_meta": tables.META_SCHEMA,
+    "staged_cancer_types": tables.CANCER_TYPE.data_schema,
+    "staged_attributes": tables.PATIENT_ATTRIBUTES.data_schema,
+    "staged_patient_values": tables.PATIENT_VALUES.data_schema,
+    "staged_sample_values": tables.SAMPLE_VALUES.data_schema,
+    "staged_maf": tables.MAF.data_schema,
+    "staged_structural_variants": tables.STRUCTURAL_VARIANT.data_schema,
+    "staged_gene_values": tables.MRNA_EXPRESSION.data_schema,
+    "gene": "entrez_gene_id bigint, hugo_gene_symbol string",
+    "reference_genome": "reference_genome_id bigint, genome_name string",
+}
+
+
+class LazyDataset(Mapping[str, DataFrame]):
+    """A dataset that opens each table when it is first used, and keeps that snapshot of it."""
+
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self._open_table = open_table
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened.setdefault(name, self._open_table(name))
+        return self._opened[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SCHEMAS)
+
+    def __len__(self) -> int:
+        return len(SCHEMAS)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``NAME.parquet`` of a folder, be it one file or a folder of files."""
+    return spark.read.schema(SCHEMAS[name]).parquet(storage.escape_glob(f"{data_dir}/{name}.parquet"))
+
+
+def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:
+    """The tables of a folder. Only those that a job uses need to exist."""
+    return LazyDataset(lambda name: read_table(spark, data_dir, name))
