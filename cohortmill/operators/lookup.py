@@ -22,6 +22,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # Hot keys are found by counting rows per hash bucket, which bounds the size of that count.
 _KEY_BUCKETS = 2**16
+# A stream can't be counted beforehand, so each of its keys gets this many salts.
+_STREAM_SALTS = 32
 
 
 @dataclass(frozen=True)
@@ -82,23 +84,21 @@ def salted_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str)
     The salt is the number of the partition that a fact comes from: it spreads even identical
     rows and, unlike a random number, is the same when a lost task runs again.
     """
-    bucket = F.pmod(F.xxhash64(*on), F.lit(_KEY_BUCKETS))
-    hot = _hot_buckets(facts, bucket)
-    if not hot:
-        return facts.join(other, list(on), how)
-    entries = ", ".join(f"{number}L, {salts}" for number, salts in hot.items())
-    salts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), bucket), F.lit(1))
+    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salts_needed(facts, on)
     spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_buckets(facts: DataFrame, bucket: Column) -> dict[int, int]:
-    """The salts needed by each bucket that would fill more than half a shuffle partition."""
+def _salts_needed(facts: DataFrame, on: Sequence[str]) -> Column:
+    """For a row's key, the salts that bring it down to half a shuffle partition; mostly 1."""
+    bucket = F.pmod(F.xxhash64(*on), F.lit(_KEY_BUCKETS))
     counts = dict(facts.groupBy(bucket).count().collect())
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = sum(counts.values()) / (2 * partitions)
-    return {number: math.ceil(rows / share) for number, rows in counts.items() if rows > share}
+    hot = [f"{number}L, {math.ceil(n / share)}" for number, n in counts.items() if n > share]
+    salts_by_bucket = F.expr(f"CAST(map({', '.join(hot)}) AS map<bigint, int>)")
+    return F.coalesce(F.try_element_at(salts_by_bucket, bucket), F.lit(1))
 
 
 def total_size(rows: DataFrame) -> Column:

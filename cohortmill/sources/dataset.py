@@ -10,22 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.sources import storage
 from cohortmill.sources.lines import LINES_SCHEMA
+from cohortmill.sources.uploads import LineTable
 from cohortmill.sources.zone import LOG_SCHEMA
 from cohortmill.staging import tables
 
 type Dataset = Mapping[str, DataFrame]
 
+# The data tables of a dataset, each with the staging table whose columns it has.
+STAGED_TABLES = {
+    "staged_cancer_types": tables.CANCER_TYPE,
+    "staged_attributes": tables.PATIENT_ATTRIBUTES,
+    "staged_patient_values": tables.PATIENT_VALUES,
+    "staged_sample_values": tables.SAMPLE_VALUES,
+    "staged_maf": tables.MAF,
+    "staged_structural_variants": tables.STRUCTURAL_VARIANT,
+    "staged_gene_values": tables.MRNA_EXPRESSION,
+}
 SCHEMAS = {
     "study_files": LINES_SCHEMA,
     "change_set_log": LOG_SCHEMA,
     "staged_meta": tables.META_SCHEMA,
-    "staged_cancer_types": tables.CANCER_TYPE.data_schema,
-    "staged_attributes": tables.PATIENT_ATTRIBUTES.data_schema,
-    "staged_patient_values": tables.PATIENT_VALUES.data_schema,
-    "staged_sample_values": tables.SAMPLE_VALUES.data_schema,
-    "staged_maf": tables.MAF.data_schema,
-    "staged_structural_variants": tables.STRUCTURAL_VARIANT.data_schema,
-    "staged_gene_values": tables.MRNA_EXPRESSION.data_schema,
+    **{name: table.data_schema for name, table in STAGED_TABLES.items()},
     "gene": "entrez_gene_id bigint, hugo_gene_symbol string",
     "reference_genome": "reference_genome_id bigint, genome_name string",
 }
@@ -58,3 +63,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:
     """The tables of a folder. Only those that a job uses need to exist."""
     return LazyDataset(lambda name: read_table(spark, data_dir, name))
+
+
+def uploaded_files(spark: SparkSession, data_dir: str) -> LineTable:
+    """The uploads that wait in a folder's table ``study_files``."""
+    return LineTable(read_table(spark, data_dir, "study_files"))

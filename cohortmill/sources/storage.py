@@ -64,6 +64,20 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use yet."""
+    system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors share.
 

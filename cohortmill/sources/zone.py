@@ -6,10 +6,12 @@ deleted. What a run wrote counts only once the log says that it finished.
 """
 
 import uuid
+from collections.abc import Sequence
 from enum import StrEnum
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortmill.sources import storage
 
@@ -38,7 +40,7 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[-14:]
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A typed table that the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
@@ -50,13 +52,21 @@ class Zone:
         self.spark = spark
         self.root = storage.qualify(spark, root)
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Self:
+        """An empty zone in the shared scratch folder."""
+        return cls(spark, storage.scratch_path(spark, cls.__name__.lower()))
+
     def path(self, table: str) -> str:
         """The folder of a table."""
         return f"{self.root}/{table}"
 
-    def append(self, table: str, rows: DataFrame, run: str) -> None:
+    def append(
+        self, table: str, rows: DataFrame, run: str, partition_by: Sequence[str] = ()
+    ) -> None:
         """Add rows to a table. One run must not append to one table from two threads."""
-        rows.write.mode("append").parquet(f"{self.path(table)}/run={run}")
+        folder = f"{self.path(table)}/run={run}"
+        rows.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
 
     def read(self, table: str, schema: str) -> DataFrame:
         """The rows of all runs, finished or not, with a ``run`` column that prunes folders."""
@@ -75,8 +85,3 @@ class Zone:
     def log(self) -> DataFrame:
         """The status log."""
         return self.read(LOG, LOG_SCHEMA)
-
-    def first_runs(self, status: Status) -> DataFrame:
-        """Each change set that has the status, with the run that logged it first."""
-        first = F.min(F.struct("logged_at", "run")).run.alias("run")
-        return with_status(self.log(), status).groupBy("change_set_id").agg(first)

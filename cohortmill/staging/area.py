@@ -1,9 +1,10 @@
 """Reading a staging area."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortmill.operators.lookup import Lookup
-from cohortmill.sources.zone import Status, Zone
+from cohortmill.sources.zone import Status, Zone, with_status
 from cohortmill.staging.tables import META, META_SCHEMA, StagingTable
 
 PROBLEMS = "staging_problems"
@@ -21,7 +22,8 @@ class StagingArea(Zone):
 
     def finished(self) -> DataFrame:
         """``change_set_id, run`` for each finished change set."""
-        return self.first_runs(Status.FINISHED_STAGING)
+        first = F.expr("min(struct(logged_at, run)).run AS run")
+        return with_status(self.log(), Status.FINISHED_STAGING).groupBy("change_set_id").agg(first)
 
     def descriptors(self) -> DataFrame:
         """The descriptors of finished change sets."""

@@ -14,10 +14,8 @@ from cohortmill.functions.numbers import BIGINT
 from cohortmill.functions.paths import folder_of, upload_of
 from cohortmill.functions.text import render_map
 from cohortmill.operators.materialize import checkpoint
-from cohortmill.sources import storage
-from cohortmill.sources.dataset import read_table
+from cohortmill.sources.dataset import uploaded_files
 from cohortmill.sources.descriptors import descriptor_lines, find_descriptors, parse_properties
-from cohortmill.sources.uploads import LineTable
 from cohortmill.sources.zone import Status, new_run_id
 from cohortmill.staging import routes, tables
 from cohortmill.staging.area import StagingArea
@@ -30,19 +28,9 @@ from cohortmill.staging.shapes import file_shapes
 from cohortmill.staging.tables import Field, StagingTable, texts
 
 
-def uploaded_files(spark: SparkSession, data_dir: str) -> LineTable:
-    """The uploads of a dataset folder."""
-    return LineTable(read_table(spark, data_dir, "study_files"))
-
-
-def scratch_area(spark: SparkSession) -> StagingArea:
-    """An empty staging area in the shared scratch folder."""
-    return StagingArea(spark, storage.scratch_path(spark, "staging"))
-
-
 def _load(spark: SparkSession, data_dir: str, *chosen: Route) -> StagingRun:
     """Load every readable file of the routes, and report the others and the bad numbers."""
-    run = StagingRun(scratch_area(spark), uploaded_files(spark, data_dir), chosen, lenient=True)
+    run = StagingRun(StagingArea.scratch(spark), uploaded_files(spark, data_dir), chosen, lenient=True)
     run.load()
     run.report()
     return run
@@ -76,7 +64,7 @@ def discover_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("NOT usable")
         .selectExpr("upload AS change_set_id", "'no_descriptor' AS problem")
     )
-    scratch_area(spark).report(barren, new_run_id())
+    StagingArea.scratch(spark).report(barren, new_run_id())
     return found
 
 
@@ -87,7 +75,7 @@ def parse_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def descriptor_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog of descriptors, and show it with the paths that are not stored."""
-    run = StagingRun(scratch_area(spark), uploaded_files(spark, data_dir), lenient=True)
+    run = StagingRun(StagingArea.scratch(spark), uploaded_files(spark, data_dir), lenient=True)
     run.store_descriptors()
     return run.intake.catalog.rows.select(
         "meta_path",
@@ -117,7 +105,7 @@ def stage_studies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An upload that fails shows once, with the status it is stuck in.
     """
-    area = scratch_area(spark)
+    area = StagingArea.scratch(spark)
     run = StagingRun(area, uploaded_files(spark, data_dir))
     failed = run.complete().where("NOT accepted")
     finished = (
