@@ -85,3 +85,16 @@ def with_running(
     # Only the first group of a range can have begun earlier: at most one carried row per range.
     continued = running.join(F.broadcast(carried), piece, "left").withColumns(totals | highest)
     return continued.select(*running.drop("_range").columns)
+
+
+def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``median`` of the non-null values, without gathering them as Spark's own does."""
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
+    ranked = with_running(counts, group, [value], sums={"through": F.col("count")})
+    sizes = Lookup.of(rows.groupBy(*group).agg(F.count(value).alias("size")))
+    return (
+        sizes.join(ranked, group)
+        .where("2 * through >= size AND 2 * (through - count) <= size")
+        .groupBy(*group)
+        .agg(F.avg(value).alias("median"))
+    )
