@@ -114,6 +114,12 @@ class StagingRun:
         """The rows that this run has stored in a table, finished or not."""
         return self.area.read(table.name, table.schema).where(f"run = '{self.id}'").drop("run")
 
+    def loaded_files(self) -> DataFrame:
+        """How many rows readers see of each file of the accepted change sets."""
+        counts = self.area.row_counts(self.tables)
+        loaded = self._files.rows.join(counts, ["stage_meta_id", "staging_table"], "left")
+        return loaded.select("meta_path", "staging_table", "row_count").fillna(0)
+
     @computed_once
     def _files(self) -> Lookup:
         return self._accepted(self.intake.files)

@@ -199,11 +199,15 @@ class ClinicalValues(Matrix):
 
 
 @dataclass(frozen=True)
-class ClinicalDefinitions(ClinicalValues):
+class ClinicalDefinitions(Layout):
     """The first five lines of a clinical file, transposed into one row per attribute."""
 
+    name: str = "clinical"
     reads_lines: ClassVar[bool] = False
 
+    def fault_sql(self):
+        return ClinicalValues().fault_sql()
+
     def read_text(self, lines, files, table, carry):
         parts = ["display_name", "description", "attr_type", "priority", "attr_id"]
         lined_up = files.rows.selectExpr(*carry, f"{_OPENING_CELLS} AS grid").selectExpr(
@@ -211,7 +215,7 @@ class ClinicalDefinitions(ClinicalValues):
         )
         return (
             lined_up.selectExpr(*carry, f"inline(arrays_zip({', '.join(parts)}))")
-            .where(f"attr_id NOT IN ({literals(*self.ids)})")
+            .where(f"attr_id NOT IN ({literals(*CLINICAL_IDS)})")
             .selectExpr(*carry, *_named(table.columns, table))
         )
 
