@@ -46,7 +46,7 @@ def rollup(roster: Roster) -> DataFrame:
             .agg(F.expr("count(*) AS studies"), F.expr("coalesce(sum(count), 0) AS patients"))
         )
 
-    own, paths = run_together(roster.queue.sparkSession, [own_counts, lambda: _lineages(roster)])
+    own, paths = run_together(roster.queue.rows.sparkSession, [own_counts, lambda: _lineages(roster)])
     direct = own.rows.selectExpr("source AS type_of_cancer", "studies", "studies AS direct_studies", "patients")
     inherited = own.join(paths, ["source"]).selectExpr("target", "studies", "0", "patients")
     totals = (F.sum(name).alias(name) for name in direct.columns[1:])

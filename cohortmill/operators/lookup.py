@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from cohortmill.operators.materialize import Store, checkpoint, measured
 
 BROADCAST_SETTING = "spark.cohortmill.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
 # Hot keys are found by counting rows per hash bucket, which bounds the size of that count.
 _KEY_BUCKETS = 2**16
@@ -55,8 +55,9 @@ class Lookup:
         return Lookup(rows, self.size) if self.fits_broadcast else Lookup.of(rows)
 
     def select(self, *columns: Column | str) -> Lookup:
-        """The lookup with only these columns."""
-        return self.narrow(lambda rows: rows.select(*columns))
+        """The lookup with only these columns. A large one is measured again, but not copied."""
+        rows = self.rows.select(*columns)
+        return Lookup(rows, self.size if self.fits_broadcast else rows.agg(total_size(rows)).first()[0])
 
     def where(self, condition: Column | str) -> Lookup:
         """The lookup with only the rows that meet the condition."""

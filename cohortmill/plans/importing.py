@@ -1,7 +1,16 @@
-"""A whole import: stage, validate and publish."""
+"""The steps of an import over a staging area: stage, validate and publish.
+
+``lookups`` is a dataset with the tables ``gene`` and ``reference_genome``. Each step can run alone,
+skips what it has done before, and reads only the runs of the area that it needs.
+"""
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
+from cohortmill.functions.text import non_empty
+from cohortmill.operators.materialize import checkpoint
+from cohortmill.publishing.admission import STUDY, ChangeSets, change_set_table
 from cohortmill.publishing.job import PublishRun, publish
 from cohortmill.publishing.model import CORE_MODEL, Model
 from cohortmill.publishing.production import Production
@@ -11,7 +20,34 @@ from cohortmill.staging.area import StagingArea
 from cohortmill.staging.export import area_dataset
 from cohortmill.staging.job import stage
 from cohortmill.staging.routes import STANDARD_ROUTES, Route
-from cohortmill.validation.job import validate
+from cohortmill.validation.job import ALL_RULES, unchecked, validate
+
+
+def validate_area(area: StagingArea, lookups: Dataset, change_sets: ChangeSets | None = None) -> int:
+    """Validate change sets, by default those not validated yet, and store the findings in the area.
+
+    They are judged together with all other change sets of their studies.
+    """
+    if change_sets is None:
+        change_sets = unchecked(area.finished(), area, ALL_RULES)
+    chosen = checkpoint(change_set_table(area.spark, change_sets))
+    descriptors = area.descriptors().where(non_empty(STUDY)).select("change_set_id", STUDY)
+    studies = descriptors.join(chosen, "change_set_id", "left_semi").select(STUDY).distinct()
+    related = descriptors.join(studies, STUDY, "left_semi").select("change_set_id")
+    return validate(area_dataset(area, lookups, related.union(chosen)), area, chosen)
+
+
+def publish_area(
+    area: StagingArea,
+    lookups: Dataset,
+    production: Production,
+    change_sets: ChangeSets | None = None,
+    model: Model = CORE_MODEL,
+) -> PublishRun:
+    """Publish change sets of the area, by default all that the database doesn't have yet."""
+    asked = change_set_table(area.spark, area.log() if change_sets is None else change_sets)
+    pending = asked.join(production.snapshot().published(), "change_set_id", "left_anti")
+    return publish(area_dataset(area, lookups, pending), production, pending, model)
 
 
 def import_uploads(
@@ -22,13 +58,16 @@ def import_uploads(
     routes: Sequence[Route] = STANDARD_ROUTES,
     model: Model = CORE_MODEL,
 ) -> PublishRun:
-    """Bring uploads into production. ``lookups`` has the tables ``gene`` and ``reference_genome``.
+    """Take uploads through all three steps. After a failure anywhere, simply run it again.
 
     Uploads that are staged together finish at the same instant, and so are published in the order
-    of their names. Findings of validation are stored in the area and block nothing. Each step
-    skips what it has done before, so an import that failed anywhere is simply run again.
+    of their names. The findings of validation block nothing.
     """
     stage(area, uploads, routes)
-    dataset = area_dataset(area, lookups)
-    validate(dataset, area)
-    return publish(dataset, production, model=model)
+    validate_area(area, lookups)
+    return publish_area(area, lookups, production, model=model)
+
+
+def history(area: StagingArea, production: Production) -> DataFrame:
+    """All statuses that change sets have passed on their way from the area into the database."""
+    return area.log().drop("run").union(production.log())

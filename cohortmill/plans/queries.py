@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortmill.operators.concurrency import run_together
 from cohortmill.plans.importing import import_uploads
 from cohortmill.publishing import views
-from cohortmill.publishing.admission import STUDY, earlier_half, queue_of
+from cohortmill.publishing.admission import STUDY, earlier_half, finished_change_sets
 from cohortmill.publishing.job import PublishRun, publish
 from cohortmill.publishing.model import Model
 from cohortmill.publishing.production import Production
@@ -87,7 +87,8 @@ def publish_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish half the queue, merge the rest into it, and show what each addition to a study did."""
     dataset, production = open_dataset(spark, data_dir), Production.scratch(spark)
-    earlier = publish(dataset, production, earlier_half(queue_of(dataset["change_set_log"])))
+    finished = finished_change_sets(dataset["change_set_log"])
+    earlier = publish(dataset, production, earlier_half(finished))
     later = publish(dataset, production)
     placement = mutation_placement(earlier.roster).union(mutation_placement(later.roster))
     return addition_summary(production.snapshot(), placement)

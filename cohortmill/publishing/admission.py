@@ -1,8 +1,8 @@
 """The publishing queue, and which studies of each change set it admits.
 
 Change sets take effect one after another, but are never processed one by one. Each has a ``turn``,
-a value that sorts in queue order, and "first" or "earlier" is a minimum or a comparison of turns.
-A thousand change sets thus cost the same few joins as one.
+its place in the queue, and "first" or "earlier" is a minimum or a comparison of turns. A thousand
+change sets thus cost the same few joins as one.
 """
 
 from collections.abc import Sequence
@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.text import non_empty
+from cohortmill.operators.lookup import Lookup
+from cohortmill.operators.ordering import Numbered, number_rows
 from cohortmill.sources.zone import Status, with_status
 
 STUDY = "cancer_study_identifier"
 
-# SQL for the turn of everything published before, which precedes every pending change set.
-PUBLISHED = f"named_struct('finished_at', {-(2**63)}L, 'change_set_id', '')"
+# The turn of everything that was published before the queue.
+PUBLISHED = 0
 # SQL over descriptors: whether one declares its study.
 DECLARES = "map_contains_key(other, 'type_of_cancer')"
-# SQL over decisions: whether a change set's rows for a study are published.
+# SQL over outcomes: whether a change set's rows for a study are published.
 ADMITTED = "outcome IN ('introduced', 'addition')"
 
 type ChangeSets = str | Sequence[str] | DataFrame
@@ -34,47 +36,68 @@ def change_set_table(spark: SparkSession, change_sets: ChangeSets) -> DataFrame:
     return spark.createDataFrame(pa.table({"change_set_id": pa.array(ids, pa.string())}))
 
 
-def queue_of(log: DataFrame) -> DataFrame:
-    """``change_set_id, turn`` for finished change sets: by their earliest finish, then by id."""
-    turn = "named_struct('finished_at', unix_micros(min(logged_at)), 'change_set_id', change_set_id)"
-    finished = with_status(log, Status.FINISHED_STAGING)
-    return finished.groupBy("change_set_id").agg(F.expr(f"{turn} AS turn"))
+def finished_change_sets(log: DataFrame) -> DataFrame:
+    """Each change set that has finished staging, and ``finished_at``, when it first did."""
+    finishes = with_status(log, Status.FINISHED_STAGING)
+    return finishes.groupBy("change_set_id").agg(F.expr("min(logged_at) AS finished_at"))
 
 
-def earlier_half(queue: DataFrame) -> DataFrame:
-    """The change sets up to about the middle of a queue."""
-    middle = queue.agg(F.percentile_approx("turn.finished_at", 0.5)).first()[0]
-    return queue.where(F.col("turn.finished_at") <= middle)
+def line_up(finished: DataFrame) -> Numbered:
+    """The queue: finished change sets with their ``turn``, by time and then by id."""
+    return number_rows(finished, ["finished_at", "change_set_id"], "turn", after=PUBLISHED)
 
 
-def decide(meta: DataFrame, queue: DataFrame, published: DataFrame | None = None) -> DataFrame:
-    """Judge each study of each change set by itself, given the studies ``published`` before.
+def earlier_half(finished: DataFrame) -> DataFrame:
+    """The finished change sets up to about the middle of their queue."""
+    time = F.unix_micros("finished_at")
+    return finished.where(time <= finished.agg(F.percentile_approx(time, 0.5)).first()[0])
+
+
+class Admission:
+    """Judges each study of each queued change set by itself, given the studies ``published`` before.
 
     The first change set that declares a study exactly once has ``introduced`` it, and later ones
     that don't declare it are an ``addition``. All else is refused as ``unfinished``,
     ``already_published``, ``declared_twice`` or ``unknown_study``.
     """
-    touches = (
-        meta.where(non_empty(STUDY))
-        .groupBy("change_set_id", STUDY)
-        .agg(F.expr("count(*) AS descriptors"), F.expr(f"count_if({DECLARES}) AS declarations"))
-        .join(queue, "change_set_id", "left")
-    )
-    declared = touches.where("declarations = 1").select(STUDY, "turn")
-    if published is not None:
-        declared = declared.union(published.selectExpr(STUDY, PUBLISHED))
-    outcome = """CASE
-        WHEN turn IS NULL THEN 'unfinished'
-        WHEN turn = introduced THEN 'introduced'
-        WHEN declarations > 0 AND introduced < turn THEN 'already_published'
-        WHEN declarations > 1 THEN 'declared_twice'
-        WHEN introduced < turn THEN 'addition'
-        ELSE 'unknown_study'
-    END"""
-    introductions = declared.groupBy(STUDY).agg(F.expr("min(turn) AS introduced"))
-    return touches.join(introductions, STUDY, "left").selectExpr(
-        "change_set_id", STUDY, "turn", "descriptors", "declarations", f"{outcome} AS outcome"
-    )
+
+    def __init__(self, meta: DataFrame, queue: Lookup, published: DataFrame | None = None):
+        self._meta = meta.where(non_empty(STUDY))
+        self._turns = queue.select("change_set_id", "turn")
+        declarations = (
+            self._turns.join(self._meta.where(DECLARES), ["change_set_id"])
+            .groupBy(STUDY, "turn")
+            .agg(F.expr("count(*) AS declared"))
+        )
+        if published is not None:
+            declarations = declarations.union(published.selectExpr(STUDY, f"{PUBLISHED}", "1"))
+        self._declarations = Lookup.of(declarations)
+        self._introductions = self._declarations.narrow(
+            lambda rows: rows.where("declared = 1").groupBy(STUDY).agg(F.expr("min(turn) AS since"))
+        )
+
+    def judge(self, rows: DataFrame) -> DataFrame:
+        """Add ``turn`` and ``outcome`` to rows that name a change set and a study."""
+        outcome = """CASE
+            WHEN turn IS NULL THEN 'unfinished'
+            WHEN turn = since THEN 'introduced'
+            WHEN declared > 0 AND since < turn THEN 'already_published'
+            WHEN declared > 1 THEN 'declared_twice'
+            WHEN since < turn THEN 'addition'
+            ELSE 'unknown_study'
+        END"""
+        rows = self._turns.join(rows, ["change_set_id"], "left")
+        rows = self._declarations.join(rows, [STUDY, "turn"], "left")
+        rows = self._introductions.join(rows, [STUDY], "left")
+        return rows.selectExpr("* EXCEPT (declared, since)", f"{outcome} AS outcome")
+
+    def decisions(self) -> DataFrame:
+        """The outcome of each change set and study, with its descriptors and declarations."""
+        return self.judge(
+            self._meta.groupBy("change_set_id", STUDY).agg(
+                F.expr("count(*) AS descriptors"), F.expr(f"count_if({DECLARES}) AS declarations")
+            )
+        )
 
 
 def latest_per_study(meta: DataFrame, log: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.functions.text import non_empty
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import checkpoint, measured, write_scratch
 from cohortmill.publishing.admission import STUDY, ChangeSets, change_set_table
@@ -14,7 +15,7 @@ _TABLE = "current_patient_value"
 _KEY = (STUDY, "patient_id", "attr_id")
 _SCHEMA = (
     f"{STUDY} string, patient_id string, attr_id string, "
-    "latest struct<turn: struct<finished_at: bigint, change_set_id: string>, attr_value: string>, "
+    "latest struct<finished_at: timestamp, change_set_id: string, attr_value: string>, "
     "versions bigint"
 )
 
@@ -33,21 +34,23 @@ class CurrentValues(Zone):
         version, record = latest_commit(self)
         record = {"shards": shards, "runs": [], "holders": {}} | record
         applied = self.log().where(F.col("run").isin(record["runs"]))
-        pending = roster.queue.join(applied, "change_set_id", "left_anti")
+        pending = roster.queue.rows.join(applied, "change_set_id", "left_anti")
         if change_sets is not None:
             pending = pending.join(change_set_table(self.spark, change_sets), "change_set_id", "left_semi")
         pending = checkpoint(pending)
         if pending.isEmpty():
             return
 
-        descriptors = Lookup.of(roster.descriptors.rows.join(pending, "turn", "left_semi"))
+        descriptors = roster.descriptors.rows.join(pending, ["turn", "change_set_id"])
+        values = roster.dataset["staged_patient_values"].where(non_empty("patient_id"))
         changes = (
-            roster.patient_values(descriptors)
-            .groupBy(*_KEY, "turn")
+            Lookup.of(descriptors.select("stage_meta_id", STUDY, "finished_at", "change_set_id"))
+            .join(values, ["stage_meta_id"])
+            .groupBy(*_KEY, "finished_at", "change_set_id")
             .agg(F.max("attr_value").alias("attr_value"))
             .selectExpr(
                 *_KEY,
-                "struct(turn, attr_value) AS latest",
+                "struct(finished_at, change_set_id, attr_value) AS latest",
                 "1L AS versions",
                 f"string(pmod(xxhash64({STUDY}), {record['shards']})) AS shard",
             )
@@ -70,7 +73,7 @@ class CurrentValues(Zone):
         """The current values, each with its change set and the number of change sets that set it."""
         _, record = latest_commit(self)
         return self._read_shards(record.get("holders", {})).select(
-            *_KEY, "latest.attr_value", "latest.turn.change_set_id", "versions"
+            *_KEY, "latest.attr_value", "latest.change_set_id", "versions"
         )
 
     def _read_shards(self, holders: dict[str, str]) -> DataFrame:

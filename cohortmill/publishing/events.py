@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cohortmill.functions.numbers import INT
 from cohortmill.functions.text import literals
 from cohortmill.operators.ordering import number_rows
+from cohortmill.publishing.genes import GeneIndex
+from cohortmill.publishing.roster import Roster, mutation_rows
 
 # Variant classes that cut the protein short, wherever in the gene they strike.
 TRUNCATING_CLASSES = (
@@ -41,6 +43,9 @@ _EVENT_COLUMNS = {
 }
 _LOCUS = ("entrez_gene_id", "chr", "start_position", "end_position")
 
+# An event within its change set. The hash leads, since sorts compare their first key fastest.
+EVENT_KEY = ("event_hash", "turn", "event")
+
 
 @dataclass(frozen=True)
 class EventIdentity:
@@ -57,15 +62,16 @@ class EventIdentity:
         own = {"tumor_seq_allele": self.tumor_seq_allele, "protein_change": self.protein_change}
         return _EVENT_COLUMNS | own
 
-    def event(self) -> Column:
-        """A row's key as one struct, in which nulls are equal when grouped or joined."""
+    def with_event(self, calls: DataFrame) -> DataFrame:
+        """Add ``event``, the key as a struct in which nulls are equal, and its ``event_hash``."""
         fields = ", ".join(f"'{name}', {self.columns[name]}" for name in self.key)
-        return F.expr(f"named_struct({fields}) AS event")
+        keyed = calls.selectExpr("*", f"named_struct({fields}) AS event")
+        return keyed.selectExpr("*", "xxhash64(event) AS event_hash")
 
     def distinct_events(self, calls: DataFrame) -> DataFrame:
         """One row per ``turn`` and ``event``. Other columns take their least non-null value."""
         others = (f"min({sql}) AS {name}" for name, sql in self.columns.items() if name not in self.key)
-        return calls.groupBy("turn", self.event()).agg(
+        return self.with_event(calls).groupBy(*EVENT_KEY).agg(
             F.expr("count(*) AS maf_rows"), *map(F.expr, others)
         )
 
@@ -83,16 +89,19 @@ BY_ALLELE = EventIdentity(
 )
 
 
-def shared_registry(calls: DataFrame) -> DataFrame:
+def shared_registry(roster: Roster) -> DataFrame:
     """Number the events of all change sets together, so that later ones never change a key."""
+    calls = GeneIndex(roster.dataset["gene"]).resolve(roster.placed(mutation_rows(roster.dataset)))
     events = (
-        calls.select("turn", BY_SITE.event())
+        BY_SITE.with_event(calls)
+        .select("turn", "event.*")
         .distinct()
-        .groupBy("event")
-        .agg(F.min("turn").alias("since"), F.count("*").alias("change_sets"))
+        .groupBy(*BY_SITE.key)
+        .agg(F.min("turn").alias("turn"), F.count("*").alias("change_sets"))
     )
-    return number_rows(events, ["since", "event"], "event_id").lookup.rows.selectExpr(
-        "event.*", "event_id", "since.change_set_id AS first_change_set_id", "change_sets"
+    numbered = number_rows(events, ["turn", *BY_SITE.key], "event_id").lookup.rows
+    return roster.with_change_set(numbered).selectExpr(
+        *BY_SITE.key, "event_id", "change_set_id AS first_change_set_id", "change_sets"
     )
 
 

@@ -4,11 +4,16 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortmill.operators.concurrency import run_together
-from cohortmill.operators.materialize import measured
-from cohortmill.publishing.admission import ADMITTED, STUDY, ChangeSets, change_set_table, queue_of
+from cohortmill.publishing.admission import (
+    ADMITTED,
+    STUDY,
+    ChangeSets,
+    change_set_table,
+    finished_change_sets,
+    line_up,
+)
 from cohortmill.publishing.keys import KeyedRoster
 from cohortmill.publishing.model import CORE_MODEL, Model
 from cohortmill.publishing.production import Production
@@ -36,16 +41,16 @@ class PublishRun:
         self.model = model
         self.base = production.snapshot()
         self.base.check_model(model)
+        self._unwritten = set(model.tables)
 
-        queue = self._finished = queue_of(dataset["change_set_log"])
+        chosen = self._finished = finished_change_sets(dataset["change_set_log"])
         self._requested = dataset["staged_meta"].select("change_set_id")
         if change_sets is not None:
             self._requested = change_set_table(production.spark, change_sets)
-            queue = queue.join(self._requested, "change_set_id", "left_semi")
-        pending = queue.join(self.base.published(), "change_set_id", "left_anti")
-        self.queue, metrics = measured(pending, count=F.count("*"))
-        self.change_set_count: int = metrics["count"]
-        self.roster = KeyedRoster(dataset, self.queue, self.base, model.events)
+            chosen = chosen.join(self._requested, "change_set_id", "left_semi")
+        pending = chosen.join(self.base.published(), "change_set_id", "left_anti")
+        queue, self.change_set_count = line_up(pending)
+        self.roster = KeyedRoster(dataset, queue, self.base, model.events)
 
     def complete(self) -> None:
         """Publish the queue. With nothing pending, nothing is written."""
@@ -56,15 +61,18 @@ class PublishRun:
 
     def start(self) -> None:
         """Log that publishing has started."""
-        self.production.mark(self.queue, Status.STARTED_PUBLISHING, self.id)
+        self.production.mark(self.roster.queue.rows, Status.STARTED_PUBLISHING, self.id)
 
     def write(self, tables: Sequence[str]) -> None:
-        """Write tables side by side; each waits only for the keys it needs. Write each only once."""
-        run_together(self.production.spark, [partial(self._write, table) for table in tables])
+        """Write those of the tables that this run hasn't yet. Each waits only for its own keys."""
+        writes = [partial(self._write, table) for table in tables if table in self._unwritten]
+        run_together(self.production.spark, writes)
 
     def finish(self) -> None:
         """Log that publishing has finished, and show that and all tables in one step."""
-        self.production.mark(self.queue, Status.FINISHED_PUBLISHING, self.id)
+        if self._unwritten:
+            raise RuntimeError(f"Not written yet: {', '.join(sorted(self._unwritten))}")
+        self.production.mark(self.roster.queue.rows, Status.FINISHED_PUBLISHING, self.id)
         self.base.commit_run(self.id, self.model, self.roster.last_keys)
 
     def refusals(self) -> DataFrame:
@@ -77,6 +85,7 @@ class PublishRun:
 
     def _write(self, table: str) -> None:
         self.production.append(table, new_rows(self.roster, table), self.id)
+        self._unwritten.remove(table)
 
 
 def publish(

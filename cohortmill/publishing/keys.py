@@ -1,11 +1,12 @@
 """Surrogate keys for a roster, continuing from those of a production database."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortmill.operators.concurrency import computed_once
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.ordering import number_rows
-from cohortmill.publishing.admission import PUBLISHED, STUDY, decide
+from cohortmill.publishing.admission import PUBLISHED, STUDY, Admission
 from cohortmill.publishing.events import EventIdentity
 from cohortmill.publishing.genes import GeneIndex
 from cohortmill.publishing.production import Snapshot
@@ -29,16 +30,21 @@ class KeyedRoster(Roster):
     is partitioned nor on how the queue is cut into runs.
     """
 
-    def __init__(self, dataset: Dataset, queue: DataFrame, base: Snapshot, identity: EventIdentity):
+    def __init__(self, dataset: Dataset, queue: Lookup, base: Snapshot, identity: EventIdentity):
         super().__init__(dataset, queue)
         self.base = base
         self.identity = identity
         self.last_keys: dict[str, int] = {}
 
     @computed_once
-    def decisions(self) -> DataFrame:
+    def admission(self) -> Admission:
         published = self.base["cancer_study"] if STUDIES.table in self.base.last_keys else None
-        return decide(self.dataset["staged_meta"], self.queue, published)
+        return Admission(self.dataset["staged_meta"], self.queue, published)
+
+    @computed_once
+    def sample_ids(self) -> Lookup:
+        named = self.samples.rows.groupBy(STUDY, "sample_id")
+        return Lookup.of(named.agg(F.expr("min(since) AS since")))
 
     @computed_once
     def genes(self) -> GeneIndex:
@@ -56,7 +62,7 @@ class KeyedRoster(Roster):
         order = ["since", *(name for name in candidates.columns if name != "since")]
         if not self.base.last_keys.get(entity.table):
             return self._number(entity.table, candidates, order, entity.key)
-        existing = Lookup.of(self._published(entity).selectExpr("*", f"{PUBLISHED} AS since"))
+        existing = Lookup.of(self._published(entity).selectExpr("*", f"{PUBLISHED}L AS since"))
         new = existing.join(candidates, entity.identity, "left_anti")
         return self._number(entity.table, new, order, entity.key).union(existing)
 

@@ -145,4 +145,3 @@ class Model:
 
 
 CORE_MODEL = Model.of("admission", *CORE_TABLES)
-FULL_MODEL = Model.of(*TABLES)

@@ -7,9 +7,8 @@ table in question and those it needs, and returns the stored rows with names bes
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.operators.lookup import Lookup
-from cohortmill.operators.ordering import number_rows
 from cohortmill.publishing import views
-from cohortmill.publishing.admission import STUDY, decide, earlier_half, latest_per_study, queue_of
+from cohortmill.publishing.admission import STUDY, earlier_half, latest_per_study
 from cohortmill.publishing.current_values import CurrentValues
 from cohortmill.publishing.events import BY_ALLELE, BY_SITE, shared_registry
 from cohortmill.publishing.genes import GeneIndex
@@ -17,7 +16,7 @@ from cohortmill.publishing.job import publish
 from cohortmill.publishing.model import CORE_MODEL, Model
 from cohortmill.publishing.production import Production, Snapshot
 from cohortmill.publishing.revisions import reload_differences
-from cohortmill.publishing.roster import Roster, mutation_rows
+from cohortmill.publishing.roster import Roster
 from cohortmill.sources.dataset import open_dataset
 
 
@@ -38,11 +37,10 @@ def publish_change_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each change set and study whether it would be introduced, added to or refused."""
-    dataset = open_dataset(spark, data_dir)
-    queue = number_rows(queue_of(dataset["change_set_log"]), ["turn"], "queue_position").lookup
-    decisions = decide(dataset["staged_meta"], queue.rows.select("change_set_id", "turn"))
-    placed = queue.select("change_set_id", "queue_position").join(decisions, ["change_set_id"], "left")
-    return _led_by(placed.drop("turn"), "change_set_id", STUDY, "queue_position")
+    decisions = Roster(open_dataset(spark, data_dir)).admission.decisions()
+    return decisions.selectExpr(
+        "change_set_id", STUDY, "turn AS queue_position", "descriptors", "declarations", "outcome"
+    )
 
 
 def publish_cancer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +139,7 @@ def resolve_genes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_shared_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one registry of the mutation events of all change sets, with stable gap-free keys."""
-    dataset = open_dataset(spark, data_dir)
-    placed = Roster(dataset).placed(mutation_rows(dataset))
-    return shared_registry(GeneIndex(dataset["gene"]).resolve(placed))
+    return shared_registry(Roster(open_dataset(spark, data_dir)))
 
 
 def latest_change_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +152,7 @@ def upsert_patient_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each patient's current values: upsert half the queue, the rest, then that half again."""
     roster = Roster(open_dataset(spark, data_dir))
     current = CurrentValues.scratch(spark)
-    first_batch = earlier_half(roster.queue)
+    first_batch = earlier_half(roster.queue.rows)
     for batch in (first_batch, None, first_batch):
         current.upsert(roster, batch)
     return current.table()

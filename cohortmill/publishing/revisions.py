@@ -15,7 +15,7 @@ from cohortmill.publishing.roster import Roster, mutation_rows
 
 def reload_differences(roster: Roster) -> DataFrame:
     """Compare the patient values of each refused reload with those that introduced its study."""
-    decisions = checkpoint(roster.decisions)
+    decisions = checkpoint(roster.admission.decisions())
     reloads = decisions.where("outcome = 'already_published'").selectExpr(
         STUDY, "change_set_id AS reload"
     )
@@ -52,7 +52,7 @@ def mutation_placement(roster: Roster) -> DataFrame:
     counts = mutation_rows(roster.dataset).groupBy("stage_meta_id", "sample_id").count()
     return (
         roster.sample_ids.join(roster.live(counts), [STUDY, "sample_id"], "left")
-        .groupBy(F.expr("turn.change_set_id AS change_set_id"), STUDY)
+        .groupBy("change_set_id", STUDY)
         .agg(
             F.expr("sum(if(since <= turn, count, 0)) AS placed_maf_rows"),
             F.expr("sum(if(since <= turn, 0, count)) AS dropped_maf_rows"),

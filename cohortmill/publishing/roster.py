@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from cohortmill.functions.text import non_empty
 from cohortmill.operators.concurrency import computed_once
 from cohortmill.operators.lookup import Lookup
-from cohortmill.publishing.admission import ADMITTED, DECLARES, STUDY, decide, queue_of
+from cohortmill.publishing.admission import (
+    ADMITTED,
+    DECLARES,
+    STUDY,
+    Admission,
+    finished_change_sets,
+    line_up,
+)
 from cohortmill.sources.dataset import Dataset
 
 PROFILE_COLUMNS = (STUDY, "stable_id", "genetic_alteration_type", "datatype")
@@ -46,32 +53,30 @@ def join_known(rows: DataFrame, entities: Lookup, on: tuple[str, ...]) -> DataFr
 class Roster:
     """The entities of a dataset, by natural key. ``since`` is the turn that introduces each."""
 
-    def __init__(self, dataset: Dataset, queue: DataFrame | None = None):
+    def __init__(self, dataset: Dataset, queue: Lookup | None = None):
         self.dataset = dataset
-        self.queue = queue_of(dataset["change_set_log"]) if queue is None else queue
+        self.queue = queue or line_up(finished_change_sets(dataset["change_set_log"])).lookup
 
     def enrol(self, entity: Entity, candidates: DataFrame) -> Lookup:
         """Turn the entities that the queue names into the roster's own."""
         return Lookup.of(candidates)
 
     @computed_once
-    def decisions(self) -> DataFrame:
-        """The outcome for each change set and study."""
-        return decide(self.dataset["staged_meta"], self.queue)
+    def admission(self) -> Admission:
+        """Which studies each change set may publish."""
+        return Admission(self.dataset["staged_meta"], self.queue)
 
     @computed_once
     def descriptors(self) -> Lookup:
         """The live descriptors, without their bulky properties."""
-        admitted = self.decisions.where(ADMITTED)
-        live = self.dataset["staged_meta"].selectExpr(
+        descriptors = self.dataset["staged_meta"].selectExpr(
             "stage_meta_id",
             "change_set_id",
             *PROFILE_COLUMNS,
             f"{DECLARES} AS declares",
             f"{_NAMES_PROFILE} AS names_profile",
         )
-        on = ["change_set_id", STUDY]
-        return Lookup.of(live.join(admitted.select(*on, "turn"), on).drop("change_set_id"))
+        return Lookup.of(self.admission.judge(descriptors).where(ADMITTED).drop("outcome"))
 
     @computed_once
     def studies(self) -> Lookup:
@@ -99,29 +104,21 @@ class Roster:
 
         That change set introduces one sample per SAMPLE_TYPE it gives, or one without a type.
         """
-        values = self.dataset["staged_sample_values"].where(non_empty("patient_id", "sample_id"))
-        mentions = values.selectExpr(
-            "stage_meta_id",
-            "patient_id",
-            "sample_id",
-            "attr_id IS DISTINCT FROM 'SAMPLE_TYPE' AS untyped",
+        mentions = self._sample_mentions().selectExpr(
+            *SAMPLES.identity,
             "CASE WHEN attr_id = 'SAMPLE_TYPE' THEN attr_value END AS sample_type",
-        ).distinct()
-        patients = self.patients.select(*PATIENTS.identity, "since")
-        precedence = Window.partitionBy(*SAMPLES.identity).orderBy("turn", "untyped")
-        first = (
-            join_known(self.live(mentions), patients, PATIENTS.identity)
-            .withColumn("rank", F.rank().over(precedence))
-            .where("rank = 1")
-            .selectExpr(*SAMPLES.identity, "sample_type", "turn AS since")
+            "turn AS since",
+            "attr_id IS DISTINCT FROM 'SAMPLE_TYPE' AS untyped",
         )
-        return self.enrol(SAMPLES, first.distinct())
+        precedence = Window.partitionBy(*reversed(SAMPLES.identity)).orderBy("since", "untyped")
+        ranked = mentions.distinct().withColumn("rank", F.rank().over(precedence))
+        return self.enrol(SAMPLES, ranked.where("rank = 1").drop("rank", "untyped"))
 
     @computed_once
     def sample_ids(self) -> Lookup:
         """Each study's distinct sample ids. One id may name several samples."""
-        first = F.expr("min(since) AS since")
-        return self.samples.narrow(lambda rows: rows.groupBy(STUDY, "sample_id").agg(first))
+        named = self._sample_mentions().groupBy(STUDY, "sample_id")
+        return Lookup.of(named.agg(F.expr("min(turn) AS since")))
 
     @computed_once
     def profiled_descriptors(self) -> Lookup:
@@ -130,18 +127,27 @@ class Roster:
         return Lookup.of(join_known(self.descriptors.rows, profiles, PROFILE_COLUMNS))
 
     def live(self, rows: DataFrame, descriptors: Lookup | None = None) -> DataFrame:
-        """The staged rows of live descriptors, or of some of them, with their study and turn."""
-        lineage = (descriptors or self.descriptors).select("stage_meta_id", STUDY, "turn")
+        """The staged rows of all or some live descriptors, with change set, study and turn."""
+        descriptors = descriptors or self.descriptors
+        lineage = descriptors.select("stage_meta_id", "change_set_id", STUDY, "turn")
         return lineage.join(rows, ["stage_meta_id"])
 
     def placed(self, rows: DataFrame, descriptors: Lookup | None = None) -> DataFrame:
         """The live rows whose ``sample_id`` is that of a known sample, each of them once."""
         return join_known(self.live(rows, descriptors), self.sample_ids, (STUDY, "sample_id"))
 
-    def patient_values(self, descriptors: Lookup | None = None) -> DataFrame:
+    def patient_values(self) -> DataFrame:
         """The live clinical values of patients."""
-        values = self.dataset["staged_patient_values"].where(non_empty("patient_id"))
-        return self.live(values, descriptors)
+        return self.live(self.dataset["staged_patient_values"].where(non_empty("patient_id")))
+
+    def with_change_set(self, rows: DataFrame) -> DataFrame:
+        """Add the ``change_set_id`` of each row's turn."""
+        return self.queue.select("turn", "change_set_id").join(rows, ["turn"])
+
+    def _sample_mentions(self) -> DataFrame:
+        values = self.dataset["staged_sample_values"].where(non_empty("patient_id", "sample_id"))
+        patients = self.patients.select(*PATIENTS.identity, "since")
+        return join_known(self.live(values), patients, PATIENTS.identity)
 
 
 def mutation_rows(dataset: Dataset) -> DataFrame:

@@ -1,6 +1,6 @@
 """The rows that pending change sets add to each production table.
 
-Each function returns at least its table's columns, with a ``turn`` in place of ``change_set_id``.
+Each function returns at least the columns of its table.
 """
 
 from collections.abc import Callable
@@ -12,14 +12,15 @@ from cohortmill.functions.numbers import DOUBLE
 from cohortmill.operators.lookup import Lookup
 from cohortmill.publishing.admission import PUBLISHED, STUDY
 from cohortmill.publishing.allele_copies import sample_purities, with_allele_copies
-from cohortmill.publishing.events import keyword
+from cohortmill.publishing.events import EVENT_KEY, keyword
 from cohortmill.publishing.keys import KeyedRoster
 from cohortmill.publishing.model import TABLES
 from cohortmill.publishing.roster import PATIENTS, SAMPLES, Roster, join_known, mutation_rows
 
 
-def _new(entities: Lookup) -> DataFrame:
-    return entities.rows.where(f"since != {PUBLISHED}").withColumnRenamed("since", "turn")
+def _new(roster: Roster, entities: Lookup) -> DataFrame:
+    new = entities.rows.where(f"since > {PUBLISHED}")
+    return roster.with_change_set(new.withColumnRenamed("since", "turn"))
 
 
 def _with_study_key(roster: KeyedRoster, rows: DataFrame) -> DataFrame:
@@ -37,15 +38,15 @@ def _with_properties(roster: KeyedRoster, rows: DataFrame, *names: str) -> DataF
 
 def admissions(roster: KeyedRoster) -> DataFrame:
     """What became of each study of each change set, including the refused ones."""
-    return roster.decisions.where("turn IS NOT NULL")
+    return roster.admission.decisions().where("turn IS NOT NULL")
 
 
 def cancer_types(roster: Roster) -> DataFrame:
     """Cancer types belong to no study, so every queued change set publishes its own."""
-    descriptors = roster.dataset["staged_meta"].join(roster.queue, "change_set_id")
+    descriptors = roster.dataset["staged_meta"].join(roster.queue.rows, "change_set_id")
     return (
         roster.dataset["staged_cancer_types"]
-        .join(descriptors.select("stage_meta_id", "turn"), "stage_meta_id")
+        .join(descriptors.select("stage_meta_id", "change_set_id"), "stage_meta_id")
         .withColumnsRenamed(
             {
                 "type_of_cancer": "type_of_cancer_id",
@@ -65,7 +66,7 @@ def studies(roster: KeyedRoster) -> DataFrame:
     )
     names = ("type_of_cancer", "name", "description", "pmid", "groups", "citation", "reference_genome")
     return (
-        _with_properties(roster, _new(roster.studies), *names)
+        _with_properties(roster, _new(roster, roster.studies), *names)
         .join(genomes, "reference_genome", "left")
         .selectExpr(
             "*",
@@ -79,7 +80,7 @@ def studies(roster: KeyedRoster) -> DataFrame:
 
 def patients(roster: KeyedRoster) -> DataFrame:
     """New patients."""
-    return _with_study_key(roster, _new(roster.patients)).withColumnsRenamed(
+    return _with_study_key(roster, _new(roster, roster.patients)).withColumnsRenamed(
         {"patient_key": "internal_id", "patient_id": "stable_id"}
     )
 
@@ -87,7 +88,7 @@ def patients(roster: KeyedRoster) -> DataFrame:
 def attribute_definitions(roster: KeyedRoster) -> DataFrame:
     """Patient and sample attributes share a table; the descriptor's datatype tells the level."""
     level = F.expr("int(datatype <=> 'PATIENT_ATTRIBUTES') AS patient_attribute")
-    descriptors = roster.descriptors.select("stage_meta_id", STUDY, "turn", level)
+    descriptors = roster.descriptors.select("stage_meta_id", "change_set_id", STUDY, level)
     live = descriptors.join(roster.dataset["staged_attributes"], ["stage_meta_id"])
     return _with_study_key(roster, live).withColumnRenamed("attr_type", "datatype")
 
@@ -100,8 +101,8 @@ def patient_values(roster: KeyedRoster) -> DataFrame:
 
 def samples(roster: KeyedRoster) -> DataFrame:
     """New samples, each with the key of its patient."""
-    return _with_patient_key(roster, _with_study_key(roster, _new(roster.samples))).selectExpr(
-        "turn",
+    return _with_patient_key(roster, _with_study_key(roster, _new(roster, roster.samples))).selectExpr(
+        "change_set_id",
         "sample_key AS internal_id",
         "sample_id AS stable_id",
         "sample_type",
@@ -125,18 +126,19 @@ def profiles(roster: KeyedRoster) -> DataFrame:
         "pivot_threshold": DOUBLE.parse("pivot_threshold"),
         "patient_level": F.expr("if(patient_level IN ('true', '1'), 1, 0)"),
     }
-    described = _with_properties(roster, _new(roster.profiles), *texts, *parsed).withColumns(parsed)
+    described = _with_properties(roster, _new(roster, roster.profiles), *texts, *parsed).withColumns(parsed)
     return _with_study_key(roster, described).withColumnRenamed("profile_name", "name")
 
 
 def mutation_events(roster: KeyedRoster) -> DataFrame:
     """Each change set has events of its own. Their keywords are kept in a separate table."""
-    return roster.events.rows.selectExpr("*", "event.*", "1 AS canonical_transcript", "'' AS keyword")
+    events = roster.with_change_set(roster.events.rows)
+    return events.selectExpr("*", "event.*", "1 AS canonical_transcript", "'' AS keyword")
 
 
 def mutation_keywords(roster: KeyedRoster) -> DataFrame:
     """The keyword of each event."""
-    events = roster.genes.genes.join(roster.events.rows.select("*", "event.*"), ["entrez_gene_id"], "left")
+    events = roster.genes.genes.join(mutation_events(roster), ["entrez_gene_id"], "left")
     return events.withColumn("keyword", keyword())
 
 
@@ -144,13 +146,13 @@ def _keyed_calls(roster: KeyedRoster) -> DataFrame:
     """Mutation rows with a known profile, once per matched gene and sample, with all their keys."""
     descriptors = roster.profiled_descriptors.narrow(
         lambda rows: _with_study_key(roster, rows).select(
-            "stage_meta_id", STUDY, "turn", "genetic_profile_id", "cancer_study_id"
+            "stage_meta_id", "change_set_id", STUDY, "turn", "genetic_profile_id", "cancer_study_id"
         )
     )
     live = descriptors.join(mutation_rows(roster.dataset), ["stage_meta_id"])
     calls = roster.genes.resolve(join_known(live, roster.samples, (STUDY, "sample_id")))
-    events = roster.events.select("turn", "event", "mutation_event_id")
-    return events.join(calls.select("*", roster.identity.event()), ["event", "turn"])
+    events = roster.events.select(*EVENT_KEY, "mutation_event_id")
+    return events.join(roster.identity.with_event(calls), EVENT_KEY)
 
 
 def mutations(roster: KeyedRoster) -> DataFrame:
@@ -205,5 +207,4 @@ _BUILDERS: dict[str, Callable[[KeyedRoster], DataFrame]] = {
 
 def new_rows(roster: KeyedRoster, table: str) -> DataFrame:
     """The rows to append to a table, in its stored form."""
-    own_columns = (f"`{name}`" for name in TABLES[table].columns[1:])
-    return _BUILDERS[table](roster).selectExpr("turn.change_set_id AS change_set_id", *own_columns)
+    return _BUILDERS[table](roster).selectExpr(*(f"`{name}`" for name in TABLES[table].columns))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.operators.lookup import Lookup
-from cohortmill.operators.materialize import checkpoint
+from cohortmill.operators.materialize import measured
 from cohortmill.sources.dataset import Dataset, LazyDataset
 from cohortmill.staging import tables
 from cohortmill.staging.area import StagingArea
@@ -33,16 +33,14 @@ def area_dataset(
     finished = area.finished()
     if change_sets is not None:
         finished = finished.join(change_sets, "change_set_id", "left_semi")
-    finished = checkpoint(finished)
     # One value per run folder, all of which Spark lists in this process anyway.
-    in_runs = F.col("run").isin(finished.agg(F.collect_set("run")).first()[0])
-    meta = (
-        area.read(tables.META, tables.META_SCHEMA)
-        .where(in_runs)
-        .join(finished, ["change_set_id", "run"], "left_semi")
-        .drop("run")
-    )
-    visible = Lookup.of(meta.select("stage_meta_id"))
+    finished, metrics = measured(finished, runs=F.collect_set("run"))
+    in_runs = F.col("run").isin(metrics["runs"])
+    all_meta = area.read(tables.META, tables.META_SCHEMA).where(in_runs)
+    meta = all_meta.join(finished, ["change_set_id", "run"], "left_semi").drop("run")
+    # Mostly those runs hold nothing else, and then their rows need no join.
+    exact = all_meta.join(finished, ["change_set_id", "run"], "left_anti").isEmpty()
+    visible = None if exact else Lookup.of(meta.select("stage_meta_id"))
 
     def stored(table: StagingTable, keeps_other: bool) -> DataFrame:
         columns = ["stage_meta_id", *table.columns, *(["other"] if keeps_other else [])]
@@ -59,6 +57,6 @@ def area_dataset(
         rows = stored(first, first.keeps_other)
         for table in others:
             rows = rows.union(stored(table, first.keeps_other).toDF(*rows.columns).to(rows.schema))
-        return visible.join(rows, ["stage_meta_id"], "left_semi")
+        return visible.join(rows, ["stage_meta_id"], "left_semi") if visible else rows
 
     return LazyDataset(open_table)

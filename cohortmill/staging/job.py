@@ -1,7 +1,7 @@
 """The staging job."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -38,6 +38,7 @@ class StagingRun:
         self.intake = Intake(uploads, routes, skip=with_status(area.log(), Status.FINISHED_STAGING))
         self.id = self.intake.run
         self.lenient = lenient
+        self._unloaded = set(self.intake.routes)
 
     @property
     def tables(self) -> list[StagingTable]:
@@ -55,10 +56,12 @@ class StagingRun:
     def complete(self) -> DataFrame:
         """Stage everything, and return :attr:`change_sets`."""
         self.start()
-        if not self.change_sets.where("accepted").isEmpty():
+        if self.change_sets.where("accepted").isEmpty():
+            self.report()
+        else:
             run_together(self.area.spark, [self.store_descriptors, self.load])
-        self.report()
-        self.finish()
+            self.report()
+            self.finish()
         return self.change_sets
 
     def start(self) -> None:
@@ -72,16 +75,17 @@ class StagingRun:
         self.area.append(META, stored.sortWithinPartitions("stage_meta_id"), self.id)
 
     def load(self, routes: Sequence[Route] | None = None) -> None:
-        """Append the typed rows of some routes, by default all. Load each route only once."""
-        routes = routes or self.intake.routes
+        """Append the typed rows of some routes, by default all, unless this run has already."""
+        routes = [route for route in routes or self.intake.routes if route in self._unloaded]
         scanning = [route for route in routes if route.layout.reads_lines]
         if len(scanning) < 2:
-            self._append_tables(routes, dict.fromkeys(routes, self.intake.lines))
-            return
-        with storage.temporary_path(self.area.spark, "routed-lines") as path:
-            routed = self._file_lines_by_route(scanning, path)
-            number = self.intake.routes.index
-            self._append_tables(routes, {r: routed.where(f"lane = {number(r)}") for r in routes})
+            self._append_tables(dict.fromkeys(routes, self.intake.lines))
+        else:
+            with storage.temporary_path(self.area.spark, "routed-lines") as path:
+                routed = self._file_lines_by_route(scanning, path)
+                lane = self.intake.routes.index
+                self._append_tables({r: routed.where(f"lane = {lane(r)}") for r in routes})
+        self._unloaded.difference_update(routes)
 
     def report(self) -> None:
         """Store the files that could not be loaded, and how many cells were no numbers."""
@@ -108,12 +112,18 @@ class StagingRun:
 
     def finish(self) -> None:
         """Log that the accepted change sets are whole, which shows them to readers."""
+        if self._unloaded:
+            raise RuntimeError(f"{len(self._unloaded)} routes are not loaded yet.")
         self.area.mark(self.change_sets.where("accepted"), Status.FINISHED_STAGING, self.id)
 
     def rows(self, table: StagingTable) -> DataFrame:
         """The rows that this run has stored in a table, finished or not."""
         return self.area.read(table.name, table.schema).where(f"run = '{self.id}'").drop("run")
 
+    def problems(self) -> DataFrame:
+        """What this run has reported."""
+        return self.area.problems().where(f"run = '{self.id}'").drop("run")
+
     def loaded_files(self) -> DataFrame:
         """How many rows readers see of each file of the accepted change sets."""
         counts = self.area.row_counts(self.tables)
@@ -139,14 +149,14 @@ class StagingRun:
         lines.write.partitionBy("lane").parquet(path)
         return self.area.spark.read.schema(lines.schema).parquet(storage.escape_glob(path))
 
-    def _append_tables(self, routes: Sequence[Route], lines: Mapping[Route, DataFrame]) -> None:
+    def _append_tables(self, lines: Mapping[Route, DataFrame]) -> None:
         def append(table: StagingTable) -> None:
-            parts = [self._typed_rows(route, lines[route]) for route in routes if route.table == table]
+            parts = [self._typed_rows(r, lines[r]) for r in lines if r.table == table]
             rows = reduce(DataFrame.unionByName, parts)
             ordered = rows.sortWithinPartitions("stage_meta_id", *table.sort_by)
             self.area.append(table.name, ordered, self.id)
 
-        run_together(self.area.spark, [partial(append, table) for table in _tables_of(routes)])
+        run_together(self.area.spark, [partial(append, table) for table in _tables_of(lines)])
 
     def _typed_rows(self, route: Route, lines: DataFrame) -> DataFrame:
         carry = ["stage_meta_id", "line_no"] if route.table.keeps_line_no else ["stage_meta_id"]
@@ -157,7 +167,7 @@ class StagingRun:
         return rows
 
 
-def _tables_of(routes: Sequence[Route]) -> list[StagingTable]:
+def _tables_of(routes: Iterable[Route]) -> list[StagingTable]:
     return list(dict.fromkeys(route.table for route in routes))
 
 

@@ -5,6 +5,7 @@ it stored there, with the path of each row's descriptor in place of its id.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,6 +117,13 @@ def stage_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     return finished.union(failed.selectExpr("change_set_id", "''", f"'{Status.STARTED_STAGING}'", "0L"))
 
 
+def staging_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every upload and show the stored report: why uploads failed, and where numbers were bad."""
+    run = StagingRun(StagingArea.scratch(spark), uploaded_files(spark, data_dir))
+    run.complete()
+    return run.problems()
+
+
 def stage_cancer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the cancer-type files, which have five columns and no header."""
     return _stage_route(spark, data_dir, routes.CANCER_TYPES)
@@ -188,6 +196,11 @@ def stage_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage_route(spark, data_dir, routes.EXPRESSION, ["genetic_alteration_type", "datatype"])
 
 
+def stage_methylation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage only the methylation matrices, which share their table with expression."""
+    return _stage_route(spark, data_dir, replace(routes.EXPRESSION, types=(routes.METHYLATION,)))
+
+
 def stage_protein_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage protein matrices as one row per antibody and sample."""
     return _stage_route(spark, data_dir, routes.PROTEIN_LEVELS)

@@ -82,10 +82,11 @@ CNA_CONTINUOUS = Route(
     ("COPY_NUMBER_ALTERATION/CONTINUOUS", "COPY_NUMBER_ALTERATION/LOG2-VALUE"),
 )
 CNA_SEGMENTS = Route(tables.CNA_SEGMENTS, RECORD, ("COPY_NUMBER_ALTERATION/SEG",))
+METHYLATION = "METHYLATION/CONTINUOUS"
 EXPRESSION = Route(
     tables.MRNA_EXPRESSION,
     GENE_MATRIX,
-    ("MRNA_EXPRESSION/CONTINUOUS", "MRNA_EXPRESSION/Z-SCORE", "METHYLATION/CONTINUOUS"),
+    ("MRNA_EXPRESSION/CONTINUOUS", "MRNA_EXPRESSION/Z-SCORE", METHYLATION),
 )
 MUTATIONS = Route(tables.MAF, RECORD, ("MUTATION_EXTENDED/MAF", "MUTATION_UNCALLED/MAF"))
 GENE_PANELS = Route(tables.GENE_PANEL, FULL_MATRIX, ("GENE_PANEL_MATRIX/GENE_PANEL_MATRIX",))

@@ -168,8 +168,8 @@ definitions AS (
     FROM (
         SELECT meta_path, upload, staging_table, nullif(unnest(grid[5]), '') AS attr_id,
             nullif(unnest(grid[1]), '') AS display_name, nullif(unnest(grid[2]), '') AS description,
-            nullif(unnest(grid[3]), '') AS attr_type,
-            TRY_CAST(regexp_extract(unnest(grid[4]), '^[+-]?[0-9]+$') AS UINTEGER)::BIGINT AS priority
+            nullif(unnest(grid[3]), '') AS attr_type, unnest(grid[4]) AS priority_text,
+            TRY_CAST(regexp_extract(priority_text, '^[+-]?[0-9]+$') AS UINTEGER)::BIGINT AS priority
         FROM routed WHERE outcome = 'ok' AND staging_table LIKE '%attributes'
     )
     WHERE attr_id IS NULL OR attr_id NOT IN ('PATIENT_ID', 'SAMPLE_ID')

@@ -8,14 +8,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cohortmill.sources import storage
+from cohortmill.sources.zone import LOG, LOG_SCHEMA, Zone
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere under a folder, such as a zone's log."""
+    """The rows of the Parquet files that appear anywhere under a folder."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(storage.escape_glob(folder))
 
 
+def log_stream(zone: Zone) -> DataFrame:
+    """A zone's status log as a stream. The zone need not have been written to yet."""
+    storage.make_folder(zone.spark, zone.path(LOG))
+    return folder_stream(zone.spark, zone.path(LOG), LOG_SCHEMA)
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start a stream where its checkpoint left off, let it take in all there is, and stop it."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -44,6 +44,40 @@ def stream_cancer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow_log(spark, data_dir, Model.of("type_of_cancer"))["type_of_cancer"]
 
 
+def stream_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each study when the change set that introduces it finishes."""
+    return _follow_log(spark, data_dir, Model.of("cancer_study"))["cancer_study"].drop("import_date")
+
+
+def stream_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish patients as change sets finish; those seen in an earlier batch keep their keys."""
+    return views.by_study(_follow_log(spark, data_dir, Model.of("patient")), "patient")
+
+
+def stream_attribute_meta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the definitions of patient and sample attributes as change sets finish."""
+    table = "clinical_attribute_meta"
+    return views.by_study(_follow_log(spark, data_dir, Model.of(table)), table)
+
+
+def stream_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish samples as change sets finish, also for patients of an earlier batch."""
+    snapshot = _follow_log(spark, data_dir, Model.of("sample"))
+    return views.by_patient(snapshot, "sample", "patient_id")
+
+
+def stream_genetic_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each molecular profile when the first change set that names it finishes."""
+    table = "genetic_profile"
+    return views.by_study(_follow_log(spark, data_dir, Model.of(table)), table)
+
+
+def stream_mutation_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each change set's mutation events when it finishes."""
+    table = "mutation_event"
+    return _follow_log(spark, data_dir, Model.of(table))[table].drop("maf_rows")
+
+
 def stream_clinical_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish studies, patients, attributes, samples and sample values as change sets finish."""
     snapshot = _follow_log(spark, data_dir, Model.of("clinical_attribute_meta", "clinical_sample"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.operators.materialize import measured
-from cohortmill.publishing.admission import ChangeSets, change_set_table, queue_of
+from cohortmill.publishing.admission import ChangeSets, change_set_table, finished_change_sets
 from cohortmill.sources.dataset import Dataset
 from cohortmill.sources.zone import Status, Zone, new_run_id, with_status
 from cohortmill.validation.rules import find_violations, screen_molecular_rows
@@ -43,7 +43,7 @@ def validate(
 
     By default it takes those that this check has not seen yet. Named ones are checked afresh.
     """
-    chosen = queue_of(dataset["change_set_log"]).select("change_set_id")
+    chosen = finished_change_sets(dataset["change_set_log"]).select("change_set_id")
     if change_sets is None:
         chosen = unchecked(chosen, zone, check)
     else:

@@ -55,12 +55,12 @@ def find_violations(dataset: Dataset, change_sets: DataFrame) -> DataFrame:
         narrow = chosen.select("stage_meta_id", "change_set_id", STUDY, "datatype")
         return Lookup.of(turns.join(narrow, ["stage_meta_id"], "left"))
 
-    def subjects() -> Lookup:
-        def known(entities: Lookup, rule: str, column: str) -> Lookup:
-            return entities.select(STUDY, F.lit(rule).alias("rule"), F.col(column).alias("subject"), "since")
-
-        patients = known(roster.patients, "unknown_patient", "patient_id")
-        return patients.union(known(roster.sample_ids, "unknown_sample", "sample_id"))
+    def subjects() -> DataFrame:
+        patients = roster.patients.rows.selectExpr(
+            STUDY, "'unknown_patient' AS rule", "patient_id AS subject", "since"
+        )
+        samples = roster.sample_ids.rows.selectExpr(STUDY, "'unknown_sample'", "sample_id", "since")
+        return patients.union(samples)
 
     lineage, known_subjects, genes = run_together(
         chosen.sparkSession, [descriptors, subjects, lambda: GeneIndex(dataset["gene"])]
@@ -70,7 +70,7 @@ def find_violations(dataset: Dataset, change_sets: DataFrame) -> DataFrame:
     suspects = reduce(DataFrame.union, (_suspects(name, rows) for name, rows in tables.items()))
     described = lineage.join(suspects, ["stage_meta_id"])
     return (
-        known_subjects.join(described, [STUDY, "rule", "subject"], "left")
+        described.join(known_subjects, [STUDY, "rule", "subject"], "left")
         .where(_CONFIRMED)
         .groupBy("stage_meta_id", "table_name", "rule", "column_name", "change_set_id")
         .agg(F.sum("suspects").alias("violations"))

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from cohortmill.operators.lookup import BROADCAST_SETTING
 from cohortmill.session import build_session
 from tests.support import settings
+from tests.unruly import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,16 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def unruly_dataset(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("unruly"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def empty_dataset(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"), seed=None)
+
+
 @pytest.fixture
 def at_scale(spark):
     """Make small data take the paths of large data: nothing is broadcast, no partitions merge."""
