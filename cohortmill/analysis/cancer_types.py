@@ -30,7 +30,10 @@ def ancestors(roster: Roster) -> DataFrame:
     paths = _lineages(roster)
     returns = paths.selectExpr("target AS source", "source AS target", "true AS returns")
     return paths.join(returns, ["source", "target"], "left").selectExpr(
-        "source AS type_of_cancer", "target AS ancestor", "distance", "returns IS NOT NULL AS in_cycle"
+        "source AS type_of_cancer",
+        "target AS ancestor",
+        "distance",
+        "returns IS NOT NULL AS in_cycle",
     )
 
 
@@ -46,8 +49,12 @@ def rollup(roster: Roster) -> DataFrame:
             .agg(F.expr("count(*) AS studies"), F.expr("coalesce(sum(count), 0) AS patients"))
         )
 
-    own, paths = run_together(roster.queue.rows.sparkSession, [own_counts, lambda: _lineages(roster)])
-    direct = own.rows.selectExpr("source AS type_of_cancer", "studies", "studies AS direct_studies", "patients")
+    own, paths = run_together(
+        roster.queue.rows.sparkSession, [own_counts, lambda: _lineages(roster)]
+    )
+    direct = own.rows.selectExpr(
+        "source AS type_of_cancer", "studies", "studies AS direct_studies", "patients"
+    )
     inherited = own.join(paths, ["source"]).selectExpr("target", "studies", "0", "patients")
     totals = (F.sum(name).alias(name) for name in direct.columns[1:])
     return direct.union(inherited).groupBy("type_of_cancer").agg(*totals)

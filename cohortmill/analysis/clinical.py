@@ -44,7 +44,9 @@ def kaplan_meier(values: DataFrame) -> DataFrame:
             F.expr(f"count_if(OS_STATUS = '{LIVING}') AS censored"),
         )
     )
-    exposed = with_running(times, [STUDY], [F.desc("months")], {"at_risk": F.expr("deaths + censored")})
+    exposed = with_running(
+        times, [STUDY], [F.desc("months")], {"at_risk": F.expr("deaths + censored")}
+    )
     # The product is a sum of logarithms. As decimals they add exactly, so the curve never rises.
     step = "CAST(if(deaths < at_risk, log1p(-deaths / at_risk), 0) AS decimal(24, 20))"
     curve = with_running(exposed, [STUDY], ["months"], {"log_survival": F.expr(step)})

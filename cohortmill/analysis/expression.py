@@ -34,7 +34,7 @@ def expression_cells(dataset: Dataset) -> DataFrame:
 
 
 def zscores(cells: DataFrame) -> DataFrame:
-    """Each cell's distance from its gene's mean in standard deviations; null for a constant gene."""
+    """Each cell's standard deviations from its gene's mean; null for a constant gene."""
     cells = write_scratch(cells)
     return (
         Lookup.of(feature_statistics(cells))
@@ -45,7 +45,7 @@ def zscores(cells: DataFrame) -> DataFrame:
 
 
 def coexpression(cells: DataFrame, min_samples: int = 10, min_strength: float = 0.7) -> DataFrame:
-    """The gene pairs that rise and fall together, or oppose each other, in the samples having both."""
+    """The gene pairs that move with or against each other, in the samples that have both."""
     pairs = correlated_features(cells, min_samples, min_strength)
     return pairs.toDF("stage_meta_id", "gene_a", "gene_b", "samples", "correlation")
 

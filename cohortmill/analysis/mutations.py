@@ -31,14 +31,18 @@ def non_silent_calls(roster: Roster) -> DataFrame:
 def gene_frequencies(roster: Roster) -> DataFrame:
     """Rank each study's genes by the share of all its samples in which they are mutated."""
     genes = GeneIndex(roster.dataset["gene"])
-    placed = roster.placed(mutation_rows(roster.dataset), roster.profiled_descriptors.where(_CALLED))
+    placed = roster.placed(
+        mutation_rows(roster.dataset), roster.profiled_descriptors.where(_CALLED)
+    )
     mutated = (
         genes.resolve(placed)
         .where("entrez_gene_id IS NOT NULL")
         .groupBy(STUDY, "entrez_gene_id")
         .agg(F.count_distinct("sample_id").alias("mutated_samples"))
     )
-    sizes = roster.sample_ids.narrow(lambda rows: rows.groupBy(STUDY).agg(F.expr("count(*) AS study_samples")))
+    sizes = roster.sample_ids.narrow(
+        lambda rows: rows.groupBy(STUDY).agg(F.expr("count(*) AS study_samples"))
+    )
     # This window holds at most one row per gene of the gene table.
     ranking = Window.partitionBy(STUDY).orderBy(F.desc("mutated_samples"), "entrez_gene_id")
     return sizes.join(genes.genes.join(mutated, ["entrez_gene_id"]), [STUDY]).select(
@@ -103,7 +107,9 @@ def alteration_matrix(roster: Roster) -> DataFrame:
     cell = [STUDY, "sample_id", "hugo_symbol"]
     extremes = roster.dataset["staged_gene_values"].where("gene_value IN (-2, 2)")
     sites = roster.dataset["staged_structural_variants"].selectExpr(
-        "stage_meta_id", "sample_id", "explode(array(site1_hugo_symbol, site2_hugo_symbol)) AS hugo_symbol"
+        "stage_meta_id",
+        "sample_id",
+        "explode(array(site1_hugo_symbol, site2_hugo_symbol)) AS hugo_symbol",
     )
     mutated = non_silent_calls(roster).selectExpr(*cell, "'mutated' AS kind")
     copied = roster.placed(extremes, roster.descriptors.where(_DISCRETE_COPY_NUMBERS))
@@ -170,7 +176,9 @@ def distinct_estimates(dataset: Dataset) -> DataFrame:
         parts = ", ".join(f"{column}, {column} IS NULL" for column in counted[name])
         return f"hll_sketch_agg(xxhash64({parts}), 14) AS {name}"
 
-    studies = Lookup.of(dataset["staged_meta"].where(non_empty(STUDY)).select("stage_meta_id", STUDY))
+    studies = Lookup.of(
+        dataset["staged_meta"].where(non_empty(STUDY)).select("stage_meta_id", STUDY)
+    )
     return (
         studies.join(mutation_rows(dataset), ["stage_meta_id"])
         .groupBy(STUDY)

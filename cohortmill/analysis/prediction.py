@@ -27,7 +27,7 @@ _EXAMPLE = (STUDY, "sample_id", "declared_type", "fold")
 
 
 def cross_validated_types(roster: Roster) -> DataFrame:
-    """Each sample of a common type, with the type predicted by a model that has not seen its fold."""
+    """Each sample of a common type, with the prediction of a model of the other folds."""
     rows = roster.live(mutation_rows(roster.dataset).where(non_empty("sample_id")))
     fold = f"int(pmod(xxhash64({STUDY}, sample_id), {FOLDS})) AS fold"
     sightings = write_scratch(
@@ -72,7 +72,9 @@ def _common_type_counts(sightings: DataFrame) -> tuple[Counter, Counter]:
     )
     per_type, metrics = measured(per_type, total=F.expr("coalesce(sum(examples), 0)"))
     common = (
-        per_type.where(f"declared_type != '' AND examples * 100 >= {metrics['total'] * MIN_TYPE_PERCENT}")
+        per_type.where(
+            f"declared_type != '' AND examples * 100 >= {metrics['total'] * MIN_TYPE_PERCENT}"
+        )
         .selectExpr("declared_type", "inline(folds)")
         .collect()
     )
@@ -96,10 +98,13 @@ def _training_shares(counts: Counter, types: list[str]) -> list[str]:
 
 
 def _gene_weights(sightings: DataFrame, types: list[str], shares: list[str]) -> Lookup:
-    """Per gene and fold, the log of how much likelier than usual it is in each type's other folds."""
+    """Per gene and fold: the log of its enrichment in each type, over the other folds."""
     per_fold = sightings.groupBy("gene", "fold").agg(
         F.expr("count(*) AS seen"),
-        *(F.expr(f"count_if(declared_type = {literals(kind)}) AS seen_{n}") for n, kind in enumerate(types)),
+        *(
+            F.expr(f"count_if(declared_type = {literals(kind)}) AS seen_{n}")
+            for n, kind in enumerate(types)
+        ),
     )
 
     def elsewhere(count: str) -> str:

@@ -33,7 +33,7 @@ def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_patient_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each study's patient values as a wide text file in the scratch folder; return the lines."""
+    """Write a wide patient file per study to the scratch folder, and return the lines."""
     lines = write_scratch(patient_lines(_roster(spark, data_dir).patient_values()))
     write_patient_files(lines, storage.scratch_path(spark, "patient-files"))
     return lines

@@ -12,5 +12,6 @@ cells AS (
 SELECT study AS cancer_study_identifier,
     row_number() OVER (PARTITION BY study ORDER BY patient_id NULLS FIRST) AS line_no,
     regexp_replace(coalesce(patient_id, 'PATIENT_ID'), '[\t\r\n]', ' ', 'g') || chr(9)
-        || string_agg(regexp_replace(cell, '[\t\r\n]', ' ', 'g'), chr(9) ORDER BY attr_id) AS line_text
+        || string_agg(regexp_replace(cell, '[\t\r\n]', ' ', 'g'), chr(9) ORDER BY attr_id)
+            AS line_text
 FROM cells GROUP BY study, patient_id

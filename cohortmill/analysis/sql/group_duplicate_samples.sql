@@ -9,5 +9,6 @@ WITH RECURSIVE
 )
 SELECT a.study AS cancer_study_identifier, a.id AS sample_id, kept.study AS kept_study,
     kept.id AS kept_sample_id, group_size
-FROM (SELECT a, first(b ORDER BY size DESC, b) AS kept, count(*) AS group_size FROM reach GROUP BY a)
+FROM (SELECT a, first(b ORDER BY size DESC, b) AS kept, count(*) AS group_size
+    FROM reach GROUP BY a)
 WHERE group_size > 1

@@ -5,7 +5,8 @@ WITH
 , peaks AS (
     SELECT DISTINCT folder, genetic_alteration_type, texts['chromosome'] AS chromosome,
         unsigned['peak_start'] AS peak_start, unsigned['peak_end'] AS peak_end
-    FROM records WHERE staging_table = 'gistic' AND chromosome IS NOT NULL AND peak_start <= peak_end
+    FROM records WHERE staging_table = 'gistic' AND chromosome IS NOT NULL
+        AND peak_start <= peak_end
 )
 SELECT p.*, count(DISTINCT sample_id) AS samples,
     count(DISTINCT sample_id) FILTER (seg_mean >= 2e-1) AS gained_samples,

@@ -2,9 +2,11 @@ WITH
 -- include staging/uploaded_files
 , timeline AS (
     SELECT folder, texts['patient_id'] AS patient_id, texts['sample_id'] AS sample_id,
-        texts['event_type'] AS event_type, texts['agent'] AS agent, wholes['start_date'] AS first_day,
+        texts['event_type'] AS event_type, texts['agent'] AS agent, wholes['start_date']
+            AS first_day,
         if(wholes['stop_date'] >= first_day, wholes['stop_date'], first_day) AS last_day
-    FROM records WHERE staging_table = 'timeline' AND patient_id IS NOT NULL AND first_day IS NOT NULL
+    FROM records WHERE staging_table = 'timeline' AND patient_id IS NOT NULL
+        AND first_day IS NOT NULL
 ),
 specimens AS (
     SELECT DISTINCT folder, patient_id, sample_id, first_day AS specimen_day

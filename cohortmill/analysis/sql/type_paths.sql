@@ -8,6 +8,7 @@ paths(type_of_cancer, ancestor, distance) USING KEY (type_of_cancer, ancestor) A
     UNION ALL
     SELECT DISTINCT p.type_of_cancer, parent, p.distance + 1
     FROM paths p JOIN links ON child = p.ancestor
-    ANTI JOIN recurring.paths seen ON seen.type_of_cancer = p.type_of_cancer AND seen.ancestor = parent
+    ANTI JOIN recurring.paths seen
+        ON seen.type_of_cancer = p.type_of_cancer AND seen.ancestor = parent
     WHERE parent != p.type_of_cancer
 )

@@ -38,7 +38,9 @@ _SEGMENTS = _reading(
     *numbers(UNSIGNED_INT, "loc_start", "loc_end"),
     Field("seg_mean", DOUBLE),
 )
-_PEAKS = _reading(routes.GISTIC_PEAKS, Field("chromosome"), *numbers(UNSIGNED_INT, "peak_start", "peak_end"))
+_PEAKS = _reading(
+    routes.GISTIC_PEAKS, Field("chromosome"), *numbers(UNSIGNED_INT, "peak_start", "peak_end")
+)
 
 
 def _read(intake: Intake, route: Route, *carry: str) -> DataFrame:
@@ -67,7 +69,7 @@ def treatment_history(uploads: LineTable) -> DataFrame:
             "start_date",
             "CASE WHEN event_type = 'SPECIMEN' THEN sample_id END AS sample_id",
             "CASE WHEN event_type = 'TREATMENT' THEN agent END AS agent",
-            "CASE WHEN event_type = 'TREATMENT' THEN greatest(stop_date, start_date) END AS stop_date",
+            "if(event_type = 'TREATMENT', greatest(stop_date, start_date), NULL) AS stop_date",
         )
         .distinct()
     )
@@ -83,7 +85,10 @@ def treatment_history(uploads: LineTable) -> DataFrame:
         marks.groupBy(*marks.columns).count(),
         group=patient,
         order=["day", "phase", "sample_id"],
-        sums={"started": F.expr("if(phase = 0, count, 0)"), "stopped": F.expr("if(phase = 2, count, 0)")},
+        sums={
+            "started": F.expr("if(phase = 0, count, 0)"),
+            "stopped": F.expr("if(phase = 2, count, 0)"),
+        },
         maxima={"last_stop": F.expr("CASE WHEN phase = 2 THEN day END")},
     )
     return swept.where("phase = 1").selectExpr(
@@ -106,7 +111,9 @@ def altered_genome_fractions(uploads: LineTable) -> DataFrame:
         .groupBy("meta_path", "sample_id")
         .agg(
             F.expr(f"sum({bases}) AS measured_bases"),
-            F.expr(f"sum(if(abs(seg_mean) >= {ALTERED_SEGMENT_MEAN}D, {bases}, 0)) AS altered_bases"),
+            F.expr(
+                f"sum(if(abs(seg_mean) >= {ALTERED_SEGMENT_MEAN}D, {bases}, 0)) AS altered_bases"
+            ),
         )
         .selectExpr("*", "altered_bases / measured_bases AS fraction_altered")
     )
@@ -116,7 +123,9 @@ def peak_support(uploads: LineTable) -> DataFrame:
     """For each recurrent peak, the samples of its folder whose segments cover, gain or lose it."""
     intake = Intake(uploads, [_PEAKS, _SEGMENTS])
     peak = ["folder", "genetic_alteration_type", "chromosome", "peak_start", "peak_end"]
-    peaks = _read(intake, _PEAKS, "genetic_alteration_type").dropna().where("peak_start <= peak_end")
+    peaks = _read(intake, _PEAKS, "genetic_alteration_type").dropna().where(
+        "peak_start <= peak_end"
+    )
     peaks = checkpoint(peaks.select(*peak).distinct())
     overlaps = overlap_join(
         _segments(intake),

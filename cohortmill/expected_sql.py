@@ -22,4 +22,6 @@ def expected_sql(query: Callable) -> str:
 
 
 def _read(package: str, name: str) -> str:
-    return expand_includes((files("cohortmill") / package / "sql" / f"{name}.sql").read_text("utf-8"))
+    return expand_includes(
+        (files("cohortmill") / package / "sql" / f"{name}.sql").read_text("utf-8")
+    )

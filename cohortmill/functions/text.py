@@ -1,5 +1,6 @@
 """Text expressions. Text always compares exactly and sorts by code point."""
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -9,8 +10,11 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def literals(*texts: str) -> str:
-    """The texts as a comma-separated list of SQL string literals."""
-    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    """The texts as a comma-separated list of SQL string literals.
+
+    Braces are escaped too, or Spark would take ``${...}`` for a variable.
+    """
+    escaped = (re.sub(r"([\\'{])", r"\\\1", text) for text in texts)
     return ", ".join(f"'{text}'" for text in escaped)
 
 

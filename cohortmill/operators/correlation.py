@@ -63,7 +63,9 @@ def correlated_features(
         return (
             to_tiles(matrices.cells(CENTRED, where), missing=np.nan)
             .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
-            .selectExpr("*", "least(block, partner) AS block_a", "greatest(block, partner) AS block_b")
+            .selectExpr(
+                "*", "least(block, partner) AS block_a", "greatest(block, partner) AS block_b"
+            )
             .groupBy(*_BLOCK_PAIR, "chunk")
         )
 
@@ -101,5 +103,7 @@ def _correlations(moments: np.ndarray) -> np.ndarray:
     n, x, y, xx, yy, xy = moments
     spread_x, spread_y = n * xx - x**2, n * yy - y**2
     varies = (spread_x > _CONSTANT * n * xx) & (spread_y > _CONSTANT * n * yy)
-    scale = np.sqrt(np.where(varies, spread_x, np.nan)) * np.sqrt(np.where(varies, spread_y, np.nan))
+    scale = np.sqrt(np.where(varies, spread_x, np.nan)) * np.sqrt(
+        np.where(varies, spread_y, np.nan)
+    )
     return np.clip((n * xy - x * y) / scale, -1, 1)

@@ -71,7 +71,11 @@ def fit_and_apply(matrices: Matrices, value: str, learner: Learner) -> DataFrame
 def _fit_tiles(tiles: DataFrame, chunks: int, learner: Learner) -> Lookup:
     def reduced(rows: DataFrame, of_tile: Callable[[dict], np.ndarray], merge) -> DataFrame:
         def part(tile: dict) -> dict:
-            return {"matrix": [tile["matrix"]], "chunk": [tile["chunk"]], "array": [pack(of_tile(tile))]}
+            return {
+                "matrix": [tile["matrix"]],
+                "chunk": [tile["chunk"]],
+                "array": [pack(of_tile(tile))],
+            }
 
         parts = _map_rows(rows.drop("samples"), part, "matrix string, chunk bigint, array binary")
         return merge_chunks(parts, ["matrix"], merge, chunks)

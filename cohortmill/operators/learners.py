@@ -43,7 +43,9 @@ class KMeans:
         """Per start and cluster: the sum of its rows, their weight and their cost."""
         distances = _squared_distances(rows, model)
         nearest = distances.argmin(axis=1, keepdims=True)
-        share = (nearest == np.arange(self.clusters)[:, None]) * (1.0 if weights is None else weights)
+        share = (nearest == np.arange(self.clusters)[:, None]) * (
+            1.0 if weights is None else weights
+        )
         return np.dstack([share @ rows, share.sum(axis=2), (share * distances).sum(axis=2)])
 
     def improve(self, model, statistics):

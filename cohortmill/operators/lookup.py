@@ -57,7 +57,9 @@ class Lookup:
     def select(self, *columns: Column | str) -> Lookup:
         """The lookup with only these columns. A large one is measured again, but not copied."""
         rows = self.rows.select(*columns)
-        return Lookup(rows, self.size if self.fits_broadcast else rows.agg(total_size(rows)).first()[0])
+        return Lookup(
+            rows, self.size if self.fits_broadcast else rows.agg(total_size(rows)).first()[0]
+        )
 
     def where(self, condition: Column | str) -> Lookup:
         """The lookup with only the rows that meet the condition."""

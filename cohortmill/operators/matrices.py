@@ -94,7 +94,7 @@ def to_dense(cells: pa.Table, missing: float) -> tuple[pa.Array, np.ndarray]:
 
 
 def to_tiles(cells: DataFrame, missing: float) -> DataFrame:
-    """One row per tile: ``matrix, blocks, block, chunk``, its ``samples`` and their packed ``array``."""
+    """One row per tile, with its ``samples`` and their rows as a packed ``array``."""
     keys = ["matrix", "blocks", "block", "chunk"]
 
     def tile(group: pa.Table) -> pa.Table:
@@ -120,7 +120,9 @@ def merge_chunks(
 
     parts = parts.select(*columns, "array")
     while chunks > 1:
-        grouped = parts.withColumns({"previous": F.col("chunk"), "chunk": F.expr(f"chunk div {_FAN_IN}")})
+        grouped = parts.withColumns(
+            {"previous": F.col("chunk"), "chunk": F.expr(f"chunk div {_FAN_IN}")}
+        )
         parts = grouped.groupBy(*columns).applyInArrow(merged, parts.schema)
         chunks = -(-chunks // _FAN_IN)
     return parts.drop("chunk")

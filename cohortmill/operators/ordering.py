@@ -88,7 +88,7 @@ def with_running(
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``median`` of the non-null values, without gathering them as Spark's own does."""
+    """Each group's ``median`` of the non-null values. Spark's own gathers them in one task."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
     ranked = with_running(counts, group, [value], sums={"through": F.col("count")})
     sizes = Lookup.of(rows.groupBy(*group).agg(F.count(value).alias("size")))

@@ -88,7 +88,9 @@ class SimilarSets:
             .where("leader IS NULL OR leader = family")
             .drop("leader")
         )
-        links = self._verified(self._candidates(self._larger, leading)).select("family_a", "family_b")
+        links = self._verified(self._candidates(self._larger, leading)).select(
+            "family_a", "family_b"
+        )
         if crowds.size:
             links = checkpoint(links)
             late = self._verified(self._unsettled_candidates(crowds, links))
@@ -97,7 +99,9 @@ class SimilarSets:
 
     def _candidates(self, larger: DataFrame, smaller: Lookup, condition: str = "true") -> DataFrame:
         def suffixed(rows: DataFrame, suffix: str) -> DataFrame:
-            return rows.withColumnsRenamed({c: f"{c}_{suffix}" for c in rows.columns if c != "token"})
+            return rows.withColumnsRenamed(
+                {c: f"{c}_{suffix}" for c in rows.columns if c != "token"}
+            )
 
         return (
             Lookup(suffixed(smaller.rows, "a"), smaller.size)
@@ -126,13 +130,17 @@ class SimilarSets:
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """``family_a, family_b, shared, jaccard`` for the candidates that are similar."""
         tokens = self._tokens.select("family", "token")
-        of_a, of_b = (Lookup(tokens.rows.toDF(f"family_{side}", "token"), tokens.size) for side in "ab")
+        of_a, of_b = (
+            Lookup(tokens.rows.toDF(f"family_{side}", "token"), tokens.size) for side in "ab"
+        )
         return (
             of_b.join(of_a.join(candidates.distinct(), ["family_a"]), ["family_b", "token"])
             .groupBy(*candidates.columns)
             .agg(F.count("*").alias("shared"))
             .where(self._enough("shared"))
-            .selectExpr("family_a", "family_b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
+            .selectExpr(
+                "family_a", "family_b", "shared", "shared / (size_a + size_b - shared) AS jaccard"
+            )
         )
 
     def _enough(self, overlap: str) -> str:

@@ -23,7 +23,9 @@ from cohortmill.staging.routes import STANDARD_ROUTES, Route
 from cohortmill.validation.job import ALL_RULES, unchecked, validate
 
 
-def validate_area(area: StagingArea, lookups: Dataset, change_sets: ChangeSets | None = None) -> int:
+def validate_area(
+    area: StagingArea, lookups: Dataset, change_sets: ChangeSets | None = None
+) -> int:
     """Validate change sets, by default those not validated yet, and store the findings in the area.
 
     They are judged together with all other change sets of their studies.

@@ -58,7 +58,9 @@ def stage_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     names = {"descriptors": tables.META} | {column: table.name for column, table in counted.items()}
     totals = (f"sum(if(staging_table = '{t}', row_count, 0)) AS {c}" for c, t in names.items())
-    counts = area.row_counts(list(counted.values())).groupBy("change_set_id").agg(*map(F.expr, totals))
+    counts = area.row_counts(list(counted.values())).groupBy("change_set_id").agg(
+        *map(F.expr, totals)
+    )
     marks = with_status(area.log(), Status.FINISHED_STAGING).groupBy("change_set_id")
     return marks.agg(F.count("*").alias("finished_marks")).join(counts, "change_set_id")
 
@@ -85,7 +87,7 @@ def publish_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_additions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish half the queue, merge the rest into it, and show what each addition to a study did."""
+    """Publish half the queue, merge in the rest, and show what each addition to a study did."""
     dataset, production = open_dataset(spark, data_dir), Production.scratch(spark)
     finished = finished_change_sets(dataset["change_set_log"])
     earlier = publish(dataset, production, earlier_half(finished))

@@ -1,7 +1,8 @@
 WITH
 -- include staging/uploaded_files
 , change_set_log AS (
-    SELECT upload AS change_set_id, 'FINISHED_STAGING' AS status, 0 AS logged_at FROM finished_uploads
+    SELECT upload AS change_set_id, 'FINISHED_STAGING' AS status, 0 AS logged_at
+        FROM finished_uploads
 ),
 staged_meta AS (
     SELECT meta_path AS stage_meta_id, props['cancer_study_identifier'] AS cancer_study_identifier,

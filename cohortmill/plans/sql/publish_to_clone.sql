@@ -1,6 +1,7 @@
 WITH reordered_log AS (
     SELECT change_set_id, status,
-        (NOT bool_or(status = 'FINISHED_PUBLISHING') OVER (PARTITION BY change_set_id)) AS is_pending,
+        (NOT bool_or(status = 'FINISHED_PUBLISHING') OVER (PARTITION BY change_set_id))
+            AS is_pending,
         (is_pending, log.logged_at) AS logged_at
     FROM change_set_log log
 )

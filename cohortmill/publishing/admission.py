@@ -54,7 +54,7 @@ def earlier_half(finished: DataFrame) -> DataFrame:
 
 
 class Admission:
-    """Judges each study of each queued change set by itself, given the studies ``published`` before.
+    """Judges each study of each change set by itself, given the studies ``published`` before.
 
     The first change set that declares a study exactly once has ``introduced`` it, and later ones
     that don't declare it are an ``addition``. All else is refused as ``unfinished``,

@@ -25,7 +25,9 @@ class CurrentValues(Zone):
     that it touches; the commit record says which run holds each shard.
     """
 
-    def upsert(self, roster: Roster, change_sets: ChangeSets | None = None, shards: int = 16) -> None:
+    def upsert(
+        self, roster: Roster, change_sets: ChangeSets | None = None, shards: int = 16
+    ) -> None:
         """Apply some change sets, by default all. Those applied before are skipped.
 
         The latest change set wins in whatever order they are applied. Within one, the greatest
@@ -36,7 +38,9 @@ class CurrentValues(Zone):
         applied = self.log().where(F.col("run").isin(record["runs"]))
         pending = roster.queue.rows.join(applied, "change_set_id", "left_anti")
         if change_sets is not None:
-            pending = pending.join(change_set_table(self.spark, change_sets), "change_set_id", "left_semi")
+            pending = pending.join(
+                change_set_table(self.spark, change_sets), "change_set_id", "left_semi"
+            )
         pending = checkpoint(pending)
         if pending.isEmpty():
             return
@@ -70,7 +74,7 @@ class CurrentValues(Zone):
         commit(self, version, record | {"runs": [*record["runs"], run], "holders": holders})
 
     def table(self) -> DataFrame:
-        """The current values, each with its change set and the number of change sets that set it."""
+        """The current values, each with its change set and how many change sets have set it."""
         _, record = latest_commit(self)
         return self._read_shards(record.get("holders", {})).select(
             *_KEY, "latest.attr_value", "latest.change_set_id", "versions"

@@ -49,7 +49,7 @@ EVENT_KEY = ("event_hash", "turn", "event")
 
 @dataclass(frozen=True)
 class EventIdentity:
-    """The columns that tell events apart, and SQL for the two columns that depend on that choice."""
+    """The columns that tell events apart, and SQL for the two that depend on that choice."""
 
     name: str
     key: tuple[str, ...]
@@ -70,7 +70,9 @@ class EventIdentity:
 
     def distinct_events(self, calls: DataFrame) -> DataFrame:
         """One row per ``turn`` and ``event``. Other columns take their least non-null value."""
-        others = (f"min({sql}) AS {name}" for name, sql in self.columns.items() if name not in self.key)
+        others = (
+            f"min({sql}) AS {name}" for name, sql in self.columns.items() if name not in self.key
+        )
         return self.with_event(calls).groupBy(*EVENT_KEY).agg(
             F.expr("count(*) AS maf_rows"), *map(F.expr, others)
         )

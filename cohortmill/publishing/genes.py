@@ -41,7 +41,9 @@ class GeneIndex:
 
     def explain_matches(self, rows: DataFrame) -> DataFrame:
         """For each distinct symbol and id of the rows, which genes they match and how."""
-        references = rows.groupBy("hugo_symbol", "entrez_gene_id").agg(F.expr("count(*) AS maf_rows"))
+        references = rows.groupBy("hugo_symbol", "entrez_gene_id").agg(
+            F.expr("count(*) AS maf_rows")
+        )
         matched_by = """CASE
             WHEN matched_gene_id IS NULL THEN 'none'
             WHEN matched_gene_id IS DISTINCT FROM gene_by_id THEN 'symbol'

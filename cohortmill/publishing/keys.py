@@ -89,6 +89,9 @@ class KeyedRoster(Roster):
         if entity == PATIENTS:
             return patients
         samples = self.base["sample"].selectExpr(
-            "patient_id AS patient_key", "stable_id AS sample_id", "sample_type", "internal_id AS sample_key"
+            "patient_id AS patient_key",
+            "stable_id AS sample_id",
+            "sample_type",
+            "internal_id AS sample_key",
         )
         return samples.join(patients, "patient_key").drop("patient_key")

@@ -127,7 +127,7 @@ CORE_TABLES = (
 
 @dataclass(frozen=True)
 class Model:
-    """The tables that a database keeps, and how it tells events apart. Fixed by its first publish."""
+    """A database's tables and how it tells events apart. Its first publish fixes both."""
 
     tables: tuple[str, ...]
     events: EventIdentity

@@ -29,7 +29,7 @@ class Production(Zone):
         return started.union(self.snapshot().published())
 
     def clone(self, root: str) -> Production:
-        """Start a new database with the same content, at no cost and without any effect on this one.
+        """Start a new database with the same content, without copying data or affecting this one.
 
         The clone reads the folders committed so far where they are; they never change.
         """

@@ -74,7 +74,9 @@ def publish_clinical_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the samples of known patients, with their types."""
-    samples = views.by_patient(_publish(spark, data_dir, Model.of("sample")), "sample", "patient_id")
+    samples = views.by_patient(
+        _publish(spark, data_dir, Model.of("sample")), "sample", "patient_id"
+    )
     return _led_by(
         samples, STUDY, "patient_stable_id", "stable_id", "sample_type", "internal_id", "patient_id"
     )

@@ -66,7 +66,10 @@ def addition_summary(snapshot: Snapshot, placement: DataFrame) -> DataFrame:
     valued = snapshot["clinical_patient"].groupBy(*key, "internal_id").count()
     parts = [
         valued.selectExpr(*key, "'valued' AS kind", "count"),
-        *(snapshot[t].selectExpr(*key, f"'{t}'", "0") for t in ("patient", "sample", "genetic_profile")),
+        *(
+            snapshot[t].selectExpr(*key, f"'{t}'", "0")
+            for t in ("patient", "sample", "genetic_profile")
+        ),
     ]
     stored = (
         reduce(DataFrame.union, parts)
@@ -106,7 +109,9 @@ def clone_growth(original: Snapshot, clone: Snapshot) -> DataFrame:
 
     added = keyed_rows(clone, "new").join(original.published(), "change_set_id", "left_anti")
     # A row without keys keeps an empty table in the report.
-    every_table = added.sparkSession.sql(f"SELECT explode(array({literals(*keys)})) AS target_table")
+    every_table = added.sparkSession.sql(
+        f"SELECT explode(array({literals(*keys)})) AS target_table"
+    )
     return (
         keyed_rows(original, "base")
         .unionByName(added, allowMissingColumns=True)

@@ -33,7 +33,9 @@ def _with_patient_key(roster: KeyedRoster, rows: DataFrame) -> DataFrame:
 
 def _with_properties(roster: KeyedRoster, rows: DataFrame, *names: str) -> DataFrame:
     properties = (f"other['{name}'] AS {name}" for name in names)
-    return rows.join(roster.dataset["staged_meta"].selectExpr("stage_meta_id", *properties), "stage_meta_id")
+    return rows.join(
+        roster.dataset["staged_meta"].selectExpr("stage_meta_id", *properties), "stage_meta_id"
+    )
 
 
 def admissions(roster: KeyedRoster) -> DataFrame:
@@ -64,7 +66,15 @@ def studies(roster: KeyedRoster) -> DataFrame:
         .groupBy(F.expr("genome_name AS reference_genome"))
         .agg(F.expr("min(reference_genome_id) AS reference_genome_id"))
     )
-    names = ("type_of_cancer", "name", "description", "pmid", "groups", "citation", "reference_genome")
+    names = (
+        "type_of_cancer",
+        "name",
+        "description",
+        "pmid",
+        "groups",
+        "citation",
+        "reference_genome",
+    )
     return (
         _with_properties(roster, _new(roster, roster.studies), *names)
         .join(genomes, "reference_genome", "left")
@@ -101,7 +111,9 @@ def patient_values(roster: KeyedRoster) -> DataFrame:
 
 def samples(roster: KeyedRoster) -> DataFrame:
     """New samples, each with the key of its patient."""
-    return _with_patient_key(roster, _with_study_key(roster, _new(roster, roster.samples))).selectExpr(
+    return _with_patient_key(
+        roster, _with_study_key(roster, _new(roster, roster.samples))
+    ).selectExpr(
         "change_set_id",
         "sample_key AS internal_id",
         "sample_id AS stable_id",
@@ -126,7 +138,9 @@ def profiles(roster: KeyedRoster) -> DataFrame:
         "pivot_threshold": DOUBLE.parse("pivot_threshold"),
         "patient_level": F.expr("if(patient_level IN ('true', '1'), 1, 0)"),
     }
-    described = _with_properties(roster, _new(roster, roster.profiles), *texts, *parsed).withColumns(parsed)
+    described = _with_properties(
+        roster, _new(roster, roster.profiles), *texts, *parsed
+    ).withColumns(parsed)
     return _with_study_key(roster, described).withColumnRenamed("profile_name", "name")
 
 

@@ -30,7 +30,8 @@ profiles AS (
         QUALIFY row_number() OVER (PARTITION BY study, stable_id ORDER BY turn, stage_meta_id) = 1
     )
 ),
-patient_values AS (FROM staged_patient_values JOIN live USING (stage_meta_id) WHERE patient_id != ''),
+patient_values AS (FROM staged_patient_values JOIN live USING (stage_meta_id)
+    WHERE patient_id != ''),
 patients AS (
     SELECT study, patient_id, min(turn) AS since, arg_min(change_set_id, turn) AS introduced_by,
         row_number() OVER (ORDER BY min(turn), study, patient_id) AS patient_key
@@ -38,12 +39,14 @@ patients AS (
 ),
 sample_values AS (FROM staged_sample_values JOIN live USING (stage_meta_id)),
 samples AS (
-    SELECT *, row_number() OVER (ORDER BY since, study, patient_id, sample_id, sample_type NULLS FIRST)
+    SELECT *, row_number() OVER (ORDER BY since, study, patient_id, sample_id,
+        sample_type NULLS FIRST)
         AS sample_key
     FROM (
         SELECT DISTINCT study, patient_id, patient_key, sample_id, turn AS since,
             change_set_id AS introduced_by,
-            unnest(coalesce(list(attr_value) FILTER (attr_id = 'SAMPLE_TYPE'), [NULL])) AS sample_type
+            unnest(coalesce(list(attr_value) FILTER (attr_id = 'SAMPLE_TYPE'), [NULL]))
+                AS sample_type
         FROM (
             FROM sample_values JOIN patients USING (study, patient_id)
             WHERE since <= turn AND sample_id != ''

@@ -19,7 +19,9 @@ SAMPLE_NAMES = ("patient_stable_id", "sample_stable_id", "sample_type")
 def _named(rows: DataFrame, names: Sequence[str], joined: DataFrame) -> DataFrame:
     """The change set, then the names, then the table's other columns."""
     leading = ["change_set_id", *names]
-    return joined.select(*leading, *(c for c in rows.columns if c not in (*leading, "cancer_study_id")))
+    return joined.select(
+        *leading, *(c for c in rows.columns if c not in (*leading, "cancer_study_id"))
+    )
 
 
 def by_study(snapshot: Snapshot, table: str) -> DataFrame:
@@ -32,13 +34,19 @@ def by_study(snapshot: Snapshot, table: str) -> DataFrame:
 def by_patient(snapshot: Snapshot, table: str, key: str) -> DataFrame:
     """A table with the names of the patient that its column ``key`` refers to."""
     rows = by_study(snapshot, table)
-    patients = snapshot["patient"].selectExpr(f"internal_id AS {key}", "stable_id AS patient_stable_id")
+    patients = snapshot["patient"].selectExpr(
+        f"internal_id AS {key}", "stable_id AS patient_stable_id"
+    )
     return _named(rows, [STUDY, "patient_stable_id"], rows.join(patients, key))
 
 
 def _sample_names(snapshot: Snapshot, key: str) -> DataFrame:
     return by_patient(snapshot, "sample", "patient_id").selectExpr(
-        f"internal_id AS {key}", STUDY, "patient_stable_id", "stable_id AS sample_stable_id", "sample_type"
+        f"internal_id AS {key}",
+        STUDY,
+        "patient_stable_id",
+        "stable_id AS sample_stable_id",
+        "sample_type",
     )
 
 
@@ -84,7 +92,9 @@ def dangling_mutations(snapshot: Snapshot) -> DataFrame:
 
 def rows_added(snapshot: Snapshot, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
     """How many rows each change set has in each table."""
-    parts = (snapshot[name].selectExpr("change_set_id", f"'{name}' AS target_table") for name in tables)
+    parts = (
+        snapshot[name].selectExpr("change_set_id", f"'{name}' AS target_table") for name in tables
+    )
     return (
         reduce(DataFrame.union, parts)
         .groupBy("change_set_id", "target_table")
@@ -94,7 +104,9 @@ def rows_added(snapshot: Snapshot, tables: Sequence[str] = CORE_TABLES) -> DataF
 
 def study_counts(snapshot: Snapshot, counted: Mapping[str, DataFrame]) -> DataFrame:
     """Each study's row, with a column per entry of ``counted`` for its number of those rows."""
-    parts = (rows.selectExpr("cancer_study_id", f"'{name}' AS kind") for name, rows in counted.items())
+    parts = (
+        rows.selectExpr("cancer_study_id", f"'{name}' AS kind") for name, rows in counted.items()
+    )
     counts = (
         reduce(DataFrame.union, parts)
         .groupBy("cancer_study_id")

@@ -57,7 +57,9 @@ class LazyDataset(Mapping[str, DataFrame]):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of a folder, be it one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(storage.escape_glob(f"{data_dir}/{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(
+        storage.escape_glob(f"{data_dir}/{name}.parquet")
+    )
 
 
 def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:

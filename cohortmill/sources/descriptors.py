@@ -26,7 +26,7 @@ def descriptor_lines(lines: DataFrame) -> DataFrame:
 
 
 def find_descriptors(lines: DataFrame) -> DataFrame:
-    """One row per file that is named like a descriptor; it is usable if it has a line with a colon."""
+    """One row per file named like a descriptor. It is usable if some line has a colon."""
     return (
         descriptor_lines(lines)
         .groupBy("file_path")
@@ -35,7 +35,9 @@ def find_descriptors(lines: DataFrame) -> DataFrame:
             "file_path",
             upload_of("file_path").alias("upload"),
             folder_of("file_path").alias("folder"),
-            F.when(F.col("file_path").rlike(_META_PATH), "meta").otherwise("case_list").alias("kind"),
+            F.when(
+                F.col("file_path").rlike(_META_PATH), "meta"
+            ).otherwise("case_list").alias("kind"),
             "pair_lines",
             (F.col("pair_lines") > 0).alias("usable"),
         )

@@ -21,7 +21,8 @@ OPENING_LINES = 5
 
 
 def _without_mark(text: str, opens_file: str) -> str:
-    return f"if({opens_file} AND startswith({text}, '{BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
+    marked = f"{opens_file} AND startswith({text}, '{BYTE_ORDER_MARK}')"
+    return f"if({marked}, substr({text}, 2), {text})"
 
 
 def _without_return(text: str) -> str:
@@ -41,7 +42,10 @@ def file_heads(lines: DataFrame) -> DataFrame:
     """
     # A byte-order mark is dropped only where it opens a file, so whether a marked line is skipped
     # is not known yet. The earliest lines of each kind settle it.
-    kind = [F.expr(_is_skipped("line_text")), F.expr(_is_skipped(_without_mark("line_text", "true")))]
+    kind = [
+        F.expr(_is_skipped("line_text")),
+        F.expr(_is_skipped(_without_mark("line_text", "true"))),
+    ]
     place = F.row_number().over(Window.partitionBy("file_path", *kind).orderBy("line_no"))
     earliest = (
         lines.withColumn("place", place)

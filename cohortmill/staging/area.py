@@ -41,7 +41,9 @@ class StagingArea(Zone):
 
         Every descriptor also counts as one row of the table ``meta``.
         """
-        rows = self.read(META, META_SCHEMA).selectExpr("stage_meta_id", f"'{META}' AS staging_table")
+        rows = self.read(META, META_SCHEMA).selectExpr(
+            "stage_meta_id", f"'{META}' AS staging_table"
+        )
         for table in tables:
             stored = self.read(table.name, table.schema)
             rows = rows.union(stored.selectExpr("stage_meta_id", f"'{table.name}'"))

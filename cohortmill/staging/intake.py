@@ -104,7 +104,12 @@ class Intake:
         """How each typed descriptor's file is read, where it goes and whether it can be loaded."""
         shared = ("change_set_id", "stage_meta_id", "meta_path")
         routed = self.files.rows.selectExpr(
-            *shared, "staging_table", "layout", "file_path AS data_path", "outcome", "fault AS detail"
+            *shared,
+            "staging_table",
+            "layout",
+            "file_path AS data_path",
+            "outcome",
+            "fault AS detail",
         )
         unsupported = self.unsupported().selectExpr(
             *shared,
@@ -121,7 +126,7 @@ class Intake:
         return (files or self.files).where(f"outcome = 'ok' AND {self._among(routes)}")
 
     def read(self, route: Route, carry: Sequence[str]) -> DataFrame:
-        """The typed rows of a route straight from the files, with the columns ``carry`` of those."""
+        """A route's typed rows straight from the files, with the columns ``carry`` of those."""
         return route.layout.read(self.lines, self.readable([route]), route.table, carry)
 
     def _among(self, routes) -> str:

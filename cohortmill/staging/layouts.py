@@ -40,7 +40,7 @@ class Layout(ABC):
     def read_text(
         self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
     ) -> DataFrame:
-        """The columns ``carry`` of lines and files, the table's columns as text, maybe ``other``."""
+        """The table's columns as text, maybe ``other``, and ``carry`` from lines and files."""
 
     def read(
         self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
@@ -52,7 +52,9 @@ class Layout(ABC):
             "*", *(f"{kind.parse_sql(f'`{name}`')} AS `_{name}`" for name, kind in numbers.items())
         )
         bad = [f"if(`{name}` != '{NA}' AND `_{name}` IS NULL, 1, 0)" for name in numbers]
-        columns = [f"`_{name}` AS `{name}`" if name in numbers else f"`{name}`" for name in table.columns]
+        columns = [
+            f"`_{name}` AS `{name}`" if name in numbers else f"`{name}`" for name in table.columns
+        ]
         if table.keeps_other:
             has_other = "other" in text.columns
             columns.append("other" if has_other else "CAST(map() AS map<string,string>) AS other")
@@ -148,9 +150,11 @@ class Matrix(Layout):
             for name in self.ids
         ] or ["0"]
         bound = files.narrow(
-            lambda rows: rows.selectExpr("*", f"array({', '.join(last_places)}) AS places").selectExpr(
+            lambda rows: rows.selectExpr(
+                "*", f"array({', '.join(last_places)}) AS places"
+            ).selectExpr(
                 "* EXCEPT (header, opening)",
-                "transform(header, (cell, i) -> if(array_contains(places, i), NULL, cell)) AS labels",
+                "transform(header, (c, i) -> if(array_contains(places, i), NULL, c)) AS labels",
             )
         )
         ids = [f"id_{number}" for number in range(len(last_places))]
@@ -161,7 +165,11 @@ class Matrix(Layout):
         melted = rows.selectExpr(
             *carry, *ids, "posexplode(arrays_zip(labels, cells)) AS (place, pair)"
         ).selectExpr(
-            *carry, *ids, "place + 1 AS column_no", "pair.labels AS column_name", "pair.cells AS cell_text"
+            *carry,
+            *ids,
+            "place + 1 AS column_no",
+            "pair.labels AS column_name",
+            "pair.cells AS cell_text",
         )
         observed = f"cell_text NOT IN ({literals(*self.missing)})" if self.missing else "true"
         return melted.where(

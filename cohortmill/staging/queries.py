@@ -31,14 +31,16 @@ from cohortmill.staging.tables import Field, StagingTable, texts
 
 def _load(spark: SparkSession, data_dir: str, *chosen: Route) -> StagingRun:
     """Load every readable file of the routes, and report the others and the bad numbers."""
-    run = StagingRun(StagingArea.scratch(spark), uploaded_files(spark, data_dir), chosen, lenient=True)
+    run = StagingRun(
+        StagingArea.scratch(spark), uploaded_files(spark, data_dir), chosen, lenient=True
+    )
     run.load()
     run.report()
     return run
 
 
 def _stored(run: StagingRun, table: StagingTable, details: Sequence[str] = ()) -> DataFrame:
-    """A table's rows after ``meta_path`` and the SQL expressions ``details`` of their descriptor."""
+    """A table's rows, led by their descriptor's path and the SQL ``details`` over it."""
     descriptors = run.intake.catalog.select("stage_meta_id", "meta_path", *map(F.expr, details))
     stored = run.rows(table).drop("bad_numbers")
     rows = descriptors.join(stored, ["stage_meta_id"])
@@ -112,13 +114,17 @@ def stage_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     finished = (
         area.row_counts(run.tables)
         .groupBy("change_set_id", "staging_table")
-        .agg(F.expr(f"'{Status.FINISHED_STAGING}' AS status"), F.sum("row_count").alias("row_count"))
+        .agg(
+            F.expr(f"'{Status.FINISHED_STAGING}' AS status"), F.sum("row_count").alias("row_count")
+        )
+    )
+    return finished.union(
+        failed.selectExpr("change_set_id", "''", f"'{Status.STARTED_STAGING}'", "0L")
     )
-    return finished.union(failed.selectExpr("change_set_id", "''", f"'{Status.STARTED_STAGING}'", "0L"))
 
 
 def staging_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage every upload and show the stored report: why uploads failed, and where numbers were bad."""
+    """Stage every upload and show why some failed and where cells were no numbers."""
     run = StagingRun(StagingArea.scratch(spark), uploaded_files(spark, data_dir))
     run.complete()
     return run.problems()
@@ -227,7 +233,7 @@ def stage_driver_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_study_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage each study's tags: the lines of its ``tags_file``, its groups and its free-form keys."""
+    """Stage each study's tags: its ``tags_file``, its groups and its free-form keys."""
     return _stage_route(spark, data_dir, routes.STUDY_TAGS, ["cancer_study_identifier"])
 
 

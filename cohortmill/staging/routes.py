@@ -54,7 +54,9 @@ class Route:
 
     def file_name_sql(self) -> str:
         """SQL over the catalog for the file's name as the descriptor gives it."""
-        return DATA_FILE_KEY if self.file_key == DATA_FILE_KEY else f"other[{literals(self.file_key)}]"
+        if self.file_key == DATA_FILE_KEY:
+            return DATA_FILE_KEY
+        return f"other[{literals(self.file_key)}]"
 
 
 def _resources(table: StagingTable, resource_type: str) -> Route:
@@ -91,7 +93,9 @@ EXPRESSION = Route(
 MUTATIONS = Route(tables.MAF, RECORD, ("MUTATION_EXTENDED/MAF", "MUTATION_UNCALLED/MAF"))
 GENE_PANELS = Route(tables.GENE_PANEL, FULL_MATRIX, ("GENE_PANEL_MATRIX/GENE_PANEL_MATRIX",))
 STRUCTURAL_VARIANTS = Route(tables.STRUCTURAL_VARIANT, RECORD, ("STRUCTURAL_VARIANT/SV",))
-GISTIC_PEAKS = Route(tables.GISTIC, RECORD, ("GISTIC_GENES_AMP/Q-VALUE", "GISTIC_GENES_DEL/Q-VALUE"))
+GISTIC_PEAKS = Route(
+    tables.GISTIC, RECORD, ("GISTIC_GENES_AMP/Q-VALUE", "GISTIC_GENES_DEL/Q-VALUE")
+)
 MUTSIG = Route(tables.MUTSIG, Record(renames=(("N", "n_total"),)), ("MUTSIG/Q-VALUE",))
 GENESET_SCORES = Route(
     tables.GENESET, FULL_MATRIX, ("GENESET_SCORE/GSVA-SCORE", "GENESET_SCORE/P-VALUE")

@@ -10,6 +10,7 @@ LEFT JOIN (
     SELECT meta_path, string_agg(meta_key || '=' || meta_value, chr(10) ORDER BY meta_key) AS other
     FROM properties
     WHERE meta_key NOT IN (
-        'cancer_study_identifier', 'genetic_alteration_type', 'datatype', 'stable_id', 'data_filename')
+        'cancer_study_identifier', 'genetic_alteration_type', 'datatype', 'stable_id',
+            'data_filename')
     GROUP BY meta_path
 ) USING (meta_path)

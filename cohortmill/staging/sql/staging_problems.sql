@@ -50,5 +50,6 @@ SELECT upload AS change_set_id, meta_path, data_path, coalesce(staging_table, ''
 FROM routed WHERE outcome != 'ok'
 UNION ALL
 SELECT upload, meta_path, data_path, staging_table, 'bad_numbers', count(*)
-FROM bad_cells JOIN routed USING (meta_path, staging_table) SEMI JOIN finished_uploads USING (upload)
+FROM bad_cells JOIN routed USING (meta_path, staging_table)
+    SEMI JOIN finished_uploads USING (upload)
 GROUP BY ALL

@@ -2,7 +2,8 @@
 lines AS (
     SELECT file_path, line_no,
         row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS place,
-        regexp_replace(if(place = 1, regexp_replace(line_text, '^\x{FEFF}', ''), line_text), '\r$', '')
+        regexp_replace(if(place = 1, regexp_replace(line_text, '^\x{FEFF}', ''), line_text), '\r$',
+            '')
             AS text
     FROM study_files
 ),
@@ -11,7 +12,8 @@ properties AS (
         regexp_replace(left(text, strpos(text, ':') - 1), '^[[:space:]]+|[[:space:]]+$', '', 'g')
             AS meta_key,
         regexp_replace(
-            arg_max(substr(text, strpos(text, ':') + 1), line_no), '^[[:space:]]+|[[:space:]]+$', '', 'g'
+            arg_max(substr(text, strpos(text, ':') + 1), line_no), '^[[:space:]]+|[[:space:]]+$',
+                '', 'g'
         ) AS meta_value
     FROM lines
     WHERE contains(text, ':')
@@ -90,7 +92,8 @@ routed AS (
             WHEN t.layout IS NULL THEN 'unsupported'
             WHEN f.total_lines IS NULL THEN 'absent'
             WHEN t.layout = 'record' AND list_unique(record_names) < len(f.header) THEN 'faulty'
-            WHEN t.layout = 'gene_matrix' AND NOT list_contains(f.header, 'Hugo_Symbol') THEN 'faulty'
+            WHEN t.layout = 'gene_matrix' AND NOT list_contains(f.header, 'Hugo_Symbol')
+                THEN 'faulty'
             WHEN t.layout = 'clinical' AND (
                 len(f.opening) < 5 OR list_contains(f.opening, '')
                 OR list_unique(list_transform(f.grid, lambda line: len(line))) > 1
@@ -182,7 +185,8 @@ stored_rows AS (
         SELECT upload, meta_path, 'meta' AS staging_table FROM descriptors
         UNION ALL SELECT upload, meta_path, staging_table FROM observations
         UNION ALL SELECT upload, meta_path, staging_table FROM definitions
-        UNION ALL SELECT upload, meta_path, staging_table FROM routed JOIN kept_lines USING (data_path)
+        UNION ALL SELECT upload, meta_path, staging_table
+            FROM routed JOIN kept_lines USING (data_path)
             WHERE layout = 'headerless' OR layout = 'record' AND NOT is_header
     )
     SEMI JOIN finished_uploads USING (upload)

@@ -33,7 +33,7 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 class Replay:
-    """Delivers a stored table to a stream in parts, to rebuild a streaming job's state from history.
+    """Delivers a stored table to a stream in parts, to rebuild a job's state from history.
 
     With ``in_order_of``, a timestamp column, no part has a row earlier than the part before.
     Otherwise the rows are dealt out by hash, and so arrive in no order at all.

@@ -27,7 +27,10 @@ type OpenStaged = Callable[[DataFrame], Dataset]
 def take_arrivals(log: DataFrame, folder: str) -> DataFrame:
     """Read a log stream up to now, and return every FINISHED_STAGING row it has ever brought."""
     finished = with_status(log, Status.FINISHED_STAGING)
-    drain(finished.writeStream.format("parquet").option("path", f"{folder}/arrivals"), f"{folder}/stream")
+    drain(
+        finished.writeStream.format("parquet").option("path", f"{folder}/arrivals"),
+        f"{folder}/stream",
+    )
     return log.sparkSession.read.schema(LOG_SCHEMA).parquet(f"{folder}/arrivals")
 
 

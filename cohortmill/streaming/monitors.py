@@ -63,7 +63,9 @@ class StatusBoard(Monitor):
         # Each start of publishing is a key of its own, which counts them without a list per key.
         attempt = f"CASE WHEN status = '{Status.STARTED_PUBLISHING}' THEN logged_at END"
         return (
-            self.stream.selectExpr("*", f"array_position({_STATUSES}, status) AS rank", f"{attempt} AS attempt")
+            self.stream.selectExpr(
+                "*", f"array_position({_STATUSES}, status) AS rank", f"{attempt} AS attempt"
+            )
             .where("rank > 0")
             .groupBy("change_set_id", "attempt")
             .agg(
@@ -166,7 +168,9 @@ class MutatedSamples(Monitor):
 
     def __init__(self, stream: DataFrame, zone: Zone, meta: DataFrame):
         super().__init__(stream, zone)
-        called = meta.where(non_empty(STUDY) & F.expr("genetic_alteration_type = 'MUTATION_EXTENDED'"))
+        called = meta.where(
+            non_empty(STUDY) & F.expr("genetic_alteration_type = 'MUTATION_EXTENDED'")
+        )
         self._descriptors = Lookup.of(called.select("stage_meta_id", STUDY))
 
     def aggregate(self) -> DataFrame:

@@ -14,7 +14,13 @@ from cohortmill.sources.dataset import open_dataset, read_table
 from cohortmill.sources.zone import LOG, Zone
 from cohortmill.streaming.files import Replay
 from cohortmill.streaming.followers import publish_arrivals, screen_arrivals
-from cohortmill.streaming.monitors import Monitor, MutatedSamples, StatusBoard, StepTimer, Throughput
+from cohortmill.streaming.monitors import (
+    Monitor,
+    MutatedSamples,
+    StatusBoard,
+    StepTimer,
+    Throughput,
+)
 from cohortmill.validation.job import MOLECULAR_SCREEN, findings
 
 
@@ -46,7 +52,9 @@ def stream_cancer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each study when the change set that introduces it finishes."""
-    return _follow_log(spark, data_dir, Model.of("cancer_study"))["cancer_study"].drop("import_date")
+    return _follow_log(
+        spark, data_dir, Model.of("cancer_study")
+    )["cancer_study"].drop("import_date")
 
 
 def stream_patients(spark: SparkSession, data_dir: str) -> DataFrame:

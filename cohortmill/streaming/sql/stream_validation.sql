@@ -1,11 +1,13 @@
 WITH checked AS (
     SELECT stage_meta_id, tumor_sample_barcode AS sample_id,
         NOT EXISTS (FROM gene g
-            WHERE hugo_gene_symbol = m.hugo_symbol OR g.entrez_gene_id = m.entrez_gene_id) AS no_gene,
+            WHERE hugo_gene_symbol = m.hugo_symbol OR g.entrez_gene_id = m.entrez_gene_id)
+                AS no_gene,
         false AS off_scale
     FROM staged_maf m
     UNION ALL
-    SELECT stage_meta_id, sample_id, false, gene_value IS NULL OR gene_value NOT IN (-2, -1, 0, 1, 2)
+    SELECT stage_meta_id, sample_id, false, gene_value IS NULL
+        OR gene_value NOT IN (-2, -1, 0, 1, 2)
     FROM staged_gene_values
 )
 SELECT change_set_id, count(sample_id) AS checked_rows,

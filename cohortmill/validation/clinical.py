@@ -22,13 +22,17 @@ def type_mismatches(dataset: Dataset) -> DataFrame:
     Values are tested for every type while they are counted, so only the counts need a join.
     """
     key = ["stage_meta_id", "attr_id"]
-    misfits = [f"CASE WHEN {test} THEN attr_value END AS not_{kind}" for kind, test in _MISFITS.items()]
+    misfits = [
+        f"CASE WHEN {test} THEN attr_value END AS not_{kind}" for kind, test in _MISFITS.items()
+    ]
     patient, sample = (
-        dataset[f"staged_{level}_values"].selectExpr(f"'{level}' AS attr_level", *key, "attr_value", *misfits)
+        dataset[f"staged_{level}_values"].selectExpr(
+            f"'{level}' AS attr_level", *key, "attr_value", *misfits
+        )
         for level in ("patient", "sample")
     )
     summaries = [
-        f"named_struct('bad_values', count(not_{kind}), 'first_bad_value', min(not_{kind})) AS as_{kind}"
+        f"struct(count(not_{kind}) AS bad_values, min(not_{kind}) AS first_bad_value) AS as_{kind}"
         for kind in _MISFITS
     ]
     counts = (
@@ -62,7 +66,7 @@ def type_mismatches(dataset: Dataset) -> DataFrame:
 
 
 def conflicts(roster: Roster) -> DataFrame:
-    """Patients and samples with several values of an attribute, and samples with several patients."""
+    """Patients and samples with two values of an attribute, and samples with two patients."""
     claim = "(conflict, entity_id, attr_id, value)"
     patients = roster.dataset["staged_patient_values"].selectExpr(
         "stage_meta_id", f"stack(1, 'patient_value', patient_id, attr_id, attr_value) AS {claim}"

@@ -18,7 +18,9 @@ BAD_CELLS_SCHEMA = (
 )
 
 
-def blank_required_columns(uploads: Uploads, routes: tuple[Route, ...] = STANDARD_ROUTES) -> DataFrame:
+def blank_required_columns(
+    uploads: Uploads, routes: tuple[Route, ...] = STANDARD_ROUTES
+) -> DataFrame:
     """The required columns that a record file's header lacks or some of its rows leave blank."""
     intake = Intake(uploads, [route for route in routes if isinstance(route.layout, Record)])
     required = " ".join(
@@ -65,9 +67,13 @@ def bad_matrix_cells(uploads: Uploads, routes: tuple[Route, ...] = STANDARD_ROUT
         )
         return (
             Matrix("filled_cells", ids, missing=("", NA))
-            .observations(intake.lines, intake.readable(alike), ["meta_path", "line_no", "staging_table"])
+            .observations(
+                intake.lines, intake.readable(alike), ["meta_path", "line_no", "staging_table"]
+            )
             .where(f"CASE staging_table {unparsed} END")
-            .select("meta_path", "line_no", "column_no", "staging_table", "column_name", "cell_text")
+            .select(
+                "meta_path", "line_no", "column_no", "staging_table", "column_name", "cell_text"
+            )
         )
 
     return reduce(DataFrame.union, map(bad_cells, dict.fromkeys(r.layout.ids for r in numeric)))

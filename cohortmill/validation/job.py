@@ -15,7 +15,7 @@ from cohortmill.validation.rules import find_violations, screen_molecular_rows
 
 @dataclass(frozen=True)
 class Check:
-    """A kind of validation: the table of its findings, and how to find them for some change sets."""
+    """A kind of validation: the table of its findings, and how to find them."""
 
     table: str
     schema: str
@@ -47,7 +47,9 @@ def validate(
     if change_sets is None:
         chosen = unchecked(chosen, zone, check)
     else:
-        chosen = chosen.join(change_set_table(zone.spark, change_sets), "change_set_id", "left_semi")
+        chosen = chosen.join(
+            change_set_table(zone.spark, change_sets), "change_set_id", "left_semi"
+        )
     chosen, metrics = measured(chosen, count=F.count("*"))
     if metrics["count"]:
         run = f"{check.table}-{new_run_id()}"

@@ -1,4 +1,4 @@
-"""Validation jobs over a dataset folder. Reports and quarantines go to the shared scratch folder."""
+"""Validation jobs over a dataset folder. What they store goes to the shared scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +24,9 @@ def validate_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every matrix cell that should be a number but isn't, so that its owner can fix it."""
     quarantine = Zone.scratch(spark)
-    quarantine.append("matrix_cells", files.bad_matrix_cells(uploaded_files(spark, data_dir)), new_run_id())
+    quarantine.append(
+        "matrix_cells", files.bad_matrix_cells(uploaded_files(spark, data_dir)), new_run_id()
+    )
     return quarantine.read("matrix_cells", files.BAD_CELLS_SCHEMA).drop("run")
 
 

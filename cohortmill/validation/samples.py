@@ -44,10 +44,14 @@ def orphan_samples(roster: Roster) -> DataFrame:
     counts = mentions.groupBy(*mentions.columns).agg(F.count("*").alias("orphan_rows"))
     orphans = roster.sample_ids.join(roster.live(counts), [STUDY, "sample_id"], "left")
 
-    listed = roster.live(roster.dataset["staged_sample_values"].select("stage_meta_id", "sample_id"))
+    listed = roster.live(
+        roster.dataset["staged_sample_values"].select("stage_meta_id", "sample_id")
+    )
     listed = listed.selectExpr(STUDY, "sample_id", "true AS is_listed").distinct()
     spelling = ascii_upper(F.trim("sample_id")).alias("spelling")
-    spellings = roster.samples.rows.groupBy(STUDY, spelling).agg(F.min("since").alias("spelt_since"))
+    spellings = roster.samples.rows.groupBy(STUDY, spelling).agg(
+        F.min("since").alias("spelt_since")
+    )
     reason = """CASE
         WHEN sample_id = '' THEN 'blank'
         WHEN since IS NOT NULL THEN 'late'
@@ -88,7 +92,9 @@ def sample_coverage(roster: Roster) -> DataFrame:
     mentions = _sample_mentions(roster.dataset).select("stage_meta_id", "sample_id").distinct()
     descriptors = roster.descriptors.select("stage_meta_id", STUDY, "stable_id", "turn")
     files = (
-        roster.sample_ids.join(descriptors.join(mentions, ["stage_meta_id"]), [STUDY, "sample_id"], "left")
+        roster.sample_ids.join(
+            descriptors.join(mentions, ["stage_meta_id"]), [STUDY, "sample_id"], "left"
+        )
         .groupBy(*descriptors.rows.columns)
         .agg(
             F.expr("count_if(sample_id != '') AS file_samples"),

@@ -1,7 +1,8 @@
 WITH
 -- include publishing/roster
 , required AS (
-    SELECT stage_meta_id, 'staged_cancer_types' AS table_name, type_of_cancer FROM staged_cancer_types
+    SELECT stage_meta_id, 'staged_cancer_types' AS table_name, type_of_cancer
+        FROM staged_cancer_types
     UNION ALL BY NAME
     SELECT stage_meta_id, 'staged_attributes' AS table_name, attr_id FROM staged_attributes
     UNION ALL BY NAME
@@ -12,10 +13,12 @@ WITH
     FROM staged_sample_values
     UNION ALL BY NAME
     SELECT stage_meta_id, 'staged_maf' AS table_name, hugo_symbol, ncbi_build, chromosome,
-        variant_classification, reference_allele, tumor_seq_allele2, tumor_sample_barcode, hgvsp_short
+        variant_classification, reference_allele, tumor_seq_allele2, tumor_sample_barcode,
+            hgvsp_short
     FROM staged_maf
     UNION ALL BY NAME
-    SELECT stage_meta_id, 'staged_structural_variants' AS table_name, sample_id, sv_status, ncbi_build
+    SELECT stage_meta_id, 'staged_structural_variants' AS table_name, sample_id, sv_status,
+        ncbi_build
     FROM staged_structural_variants
     UNION ALL BY NAME
     SELECT stage_meta_id, 'staged_gene_values' AS table_name, sample_id FROM staged_gene_values
@@ -34,12 +37,14 @@ broken AS (
     SELECT stage_meta_id, 'staged_maf', if(matches = 0, 'unknown_gene', 'ambiguous_gene'), ''
     FROM (
         SELECT stage_meta_id, (SELECT count(*) FROM gene g
-            WHERE hugo_gene_symbol = m.hugo_symbol OR g.entrez_gene_id = m.entrez_gene_id) AS matches
+            WHERE hugo_gene_symbol = m.hugo_symbol OR g.entrez_gene_id = m.entrez_gene_id)
+                AS matches
         FROM staged_maf m
     )
     WHERE matches != 1
     UNION ALL
-    SELECT stage_meta_id, table_name, 'not_live', '' FROM required ANTI JOIN live USING (stage_meta_id)
+    SELECT stage_meta_id, table_name, 'not_live', ''
+        FROM required ANTI JOIN live USING (stage_meta_id)
     WHERE table_name != 'staged_cancer_types'
     UNION ALL
     SELECT stage_meta_id, 'staged_sample_values', 'unknown_patient', ''

@@ -12,7 +12,11 @@ from tests.unruly import write_dataset
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session(
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

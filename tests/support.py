@@ -5,13 +5,16 @@ import math
 import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cohortmill.sources.dataset import SCHEMAS
 
@@ -47,6 +50,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
+    """A small table that needs no Python worker. Columns that a dict lacks are null."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    named = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, arrow_schema))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The text of the physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
     """Rows as a multiset of tuples."""
     if isinstance(rows, DataFrame):

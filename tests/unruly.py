@@ -20,9 +20,54 @@ from cohortmill.staging import routes
 from cohortmill.staging.layouts import ClinicalValues, Matrix, Record
 from cohortmill.staging.routes import Route
 
-NUMBERS = ["0", "1", "2", "-2", "+7", "007", "40", "300", "9000000", "0.2", "-0.2", ".5", "1.", "1e-50"]
-NON_NUMBERS = ["", "NA", " 2", "2 ", "NaN", "inf", "1,5", "1f", "0x1", "1e39", "1e999", "4294967296", "٣"]
-TEXTS = ["", "NA", "[Not Available]", "a", "A", " a", 'q"q', "it's", "\\n", "#x", "é", "e\u0301", "\uffee", "𝛼", "x\ry"]
+NUMBERS = [
+    "0",
+    "1",
+    "2",
+    "-2",
+    "+7",
+    "007",
+    "40",
+    "300",
+    "9000000",
+    "0.2",
+    "-0.2",
+    ".5",
+    "1.",
+    "1e-50",
+]
+NON_NUMBERS = [
+    "",
+    "NA",
+    " 2",
+    "2 ",
+    "NaN",
+    "inf",
+    "1,5",
+    "1f",
+    "0x1",
+    "1e39",
+    "1e999",
+    "4294967296",
+    "٣",
+]
+TEXTS = [
+    "",
+    "NA",
+    "[Not Available]",
+    "a",
+    "A",
+    " a",
+    'q"q',
+    "it's",
+    "\\n",
+    "#x",
+    "é",
+    "e\u0301",
+    "\uffee",
+    "𝛼",
+    "x\ry",
+]
 STUDIES = ["one", "two", "Two", "th/ré e", "four"]
 PATIENTS = ["P1", "P2", "P3", "P4", "P5", "p1", "NA", ""]
 SAMPLES = [*(f"S{number}" for number in range(12)), "s1 ", "ſ1", ""]
@@ -62,7 +107,11 @@ class _Builder(random.Random):
             return rows + self.sample(rows, count // 10)
 
         mutations = staged(900, self.mutation)
-        copies = [row | {"tumor_sample_barcode": "S11"} for row in mutations if row["tumor_sample_barcode"] == "S0"]
+        copies = [
+            row | {"tumor_sample_barcode": "S11"}
+            for row in mutations
+            if row["tumor_sample_barcode"] == "S0"
+        ]
         return {
             "study_files": self.study_files(),
             "change_set_log": [self.log_entry(self.choice(change_sets)) for _ in range(90)],
@@ -71,15 +120,23 @@ class _Builder(random.Random):
             "staged_attributes": staged(400, self.definition),
             "staged_patient_values": staged(450, self.clinical_value),
             "staged_sample_values": staged(300, self.clinical_value),
-            "staged_maf": [row for row in mutations if row["tumor_sample_barcode"] != "S11"] + copies,
+            "staged_maf": [
+                row for row in mutations if row["tumor_sample_barcode"] != "S11"
+            ] + copies,
             "staged_structural_variants": staged(100, self.rearrangement),
-            "staged_gene_values": staged(600, self.gene_value) + staged(500, self.gene_value, ids[:1]),
+            "staged_gene_values": staged(600, self.gene_value) + staged(
+                500, self.gene_value, ids[:1]
+            ),
             "gene": [{"entrez_gene_id": key, "hugo_gene_symbol": symbol} for key, symbol in GENES],
-            "reference_genome": [{"reference_genome_id": key, "genome_name": "hg19"} for key in (4, 2)],
+            "reference_genome": [
+                {"reference_genome_id": key, "genome_name": "hg19"} for key in (4, 2)
+            ],
         }
 
     def log_entry(self, change_set_id: str) -> dict:
-        status = self.choice([*Status, Status.FINISHED_STAGING, Status.FINISHED_STAGING, "FINISHED_X"])
+        status = self.choice(
+            [*Status, Status.FINISHED_STAGING, Status.FINISHED_STAGING, "FINISHED_X"]
+        )
         time = datetime(2024, 1, 1, 22, tzinfo=UTC) + timedelta(minutes=30 * self.randrange(9))
         return {"change_set_id": change_set_id, "status": str(status), "logged_at": time}
 
@@ -106,15 +163,24 @@ class _Builder(random.Random):
             "genetic_alteration_type": alteration,
             "datatype": datatype,
             "stable_id": self.choice(["a", "a", "b", "", None]),
-            "other": {k: self.choice(pool) for k, (odds, pool) in optional.items() if self.random() < odds},
+            "other": {
+                k: self.choice(pool) for k, (odds, pool) in optional.items() if self.random() < odds
+            },
         }
 
     def cancer_type(self) -> dict:
-        return {"type_of_cancer": self.choice(TYPES), "parent_type_of_cancer": self.choice([*TYPES, None])}
+        return {
+            "type_of_cancer": self.choice(TYPES),
+            "parent_type_of_cancer": self.choice([*TYPES, None]),
+        }
 
     def definition(self) -> dict:
         kind = self.choice(["NUMBER", "number", "BOOLEAN", "ſtring", "", None])
-        return {"attr_id": self.choice(list(VALUES)), "attr_type": kind, "priority": self.choice([1, None])}
+        return {
+            "attr_id": self.choice(list(VALUES)),
+            "attr_type": kind,
+            "priority": self.choice([1, None]),
+        }
 
     def clinical_value(self) -> dict:
         attribute = self.choice(list(VALUES))
@@ -156,7 +222,12 @@ class _Builder(random.Random):
         noise = self.choice([-2, 2, 0, -0.0, 0.1, 3, float("nan"), float("inf"), None])
         trend = SAMPLES.index(sample)
         value = {"G4": 0.1, "G5": trend, "G6": 1e6 - trend + self.random()}.get(symbol, noise)
-        return {"hugo_symbol": symbol, "entrez_gene_id": None, "sample_id": sample, "gene_value": value}
+        return {
+            "hugo_symbol": symbol,
+            "entrez_gene_id": None,
+            "sample_id": sample,
+            "gene_value": value,
+        }
 
     def study_files(self) -> list[dict]:
         files: dict[str, list[str]] = {"bare/README": ["x: y"], "bare/f/meta_none": ["no colon"]}
@@ -205,7 +276,10 @@ class _Builder(random.Random):
         }
         kinds = ["DEFINITION", "DEFINITION", self.choice(["STUDY", "PATIENT", "SAMPLE", "sample"])]
         for place, kind in enumerate(kinds):
-            files[f"{folder}/meta_r{place}"] = [f"resource_type: {kind}", f"data_filename: r{place}"]
+            files[f"{folder}/meta_r{place}"] = [
+                f"resource_type: {kind}",
+                f"data_filename: r{place}",
+            ]
             route = routes.RESOURCE_DEFINITIONS if place < 2 else routes.RESOURCE_LINKS[-1]
             files[f"{folder}/r{place}"] = self.data_file(route)
         return files
@@ -232,7 +306,9 @@ class _Builder(random.Random):
         if isinstance(route.layout, Record):
             names = [field.source for field in route.table.fields if self.random() < 0.93]
             names = [self.choice([name, name.title(), name.replace("_", ".")]) for name in names]
-            names += self.sample(["AGENT", "Zed", "zed0", "É", ""], 2) + ["ZED"] * (self.random() < 0.05)
+            names += self.sample(
+                ["AGENT", "Zed", "zed0", "É", ""], 2
+            ) + ["ZED"] * (self.random() < 0.05)
             names = [{"N": "n", "n_total": "N"}.get(name, name) for name in names]
         else:
             ids = route.layout.ids if isinstance(route.layout, Matrix) else ()
