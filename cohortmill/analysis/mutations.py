@@ -15,6 +15,7 @@ from cohortmill.sources.dataset import Dataset
 
 VARIANT = ("chromosome", "start_position", "end_position", "reference_allele", "tumor_seq_allele2")
 
+_SKETCH_BITS = 14
 _CALLED = "genetic_alteration_type = 'MUTATION_EXTENDED'"
 _DISCRETE_COPY_NUMBERS = """genetic_alteration_type = 'COPY_NUMBER_ALTERATION'
     AND datatype IN ('DISCRETE', 'DISCRETE_LONG')"""
@@ -167,27 +168,29 @@ def cooccurrence(roster: Roster, top_genes: int = 10) -> DataFrame:
 def distinct_estimates(dataset: Dataset) -> DataFrame:
     """Estimate the distinct variants, genes and samples per study, and in all under an empty name.
 
-    The total merges the studies' HyperLogLog sketches, whose standard error is under 1%.
+    The total merges the studies' theta sketches. Those keep the smallest hashes, so an estimate
+    depends on neither the order nor the repeats of rows. Its standard error is under 1%.
     """
     counted = {"variants": VARIANT, "genes": ("hugo_symbol",), "samples": (STUDY, "sample_id")}
 
     def sketch(name: str) -> str:
         # The hash skips nulls, so it is told where they are.
         parts = ", ".join(f"{column}, {column} IS NULL" for column in counted[name])
-        return f"hll_sketch_agg(xxhash64({parts}), 14) AS {name}"
+        return f"theta_sketch_agg(xxhash64({parts}), {_SKETCH_BITS}) AS {name}"
+
+    def estimate(name: str) -> str:
+        return f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS})) AS {name}"
 
     studies = Lookup.of(
         dataset["staged_meta"].where(non_empty(STUDY)).select("stage_meta_id", STUDY)
     )
+    empty_total = studies.rows.sparkSession.sql(f"SELECT '' AS {STUDY}, 0L AS maf_rows")
     return (
         studies.join(mutation_rows(dataset), ["stage_meta_id"])
         .groupBy(STUDY)
         .agg(F.expr("count(*) AS maf_rows"), *(F.expr(sketch(name)) for name in counted))
         .withColumn(STUDY, F.expr(f"explode(array({STUDY}, ''))"))
-        .unionByName(studies.rows.sparkSession.sql(f"SELECT '' AS {STUDY}, 0L AS maf_rows"), True)
+        .unionByName(empty_total, allowMissingColumns=True)
         .groupBy(STUDY)
-        .agg(
-            F.expr("sum(maf_rows) AS maf_rows"),
-            *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in counted),
-        )
+        .agg(F.expr("sum(maf_rows) AS maf_rows"), *(F.expr(estimate(name)) for name in counted))
     )

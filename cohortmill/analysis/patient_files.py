@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.ordering import with_running
 from cohortmill.publishing.admission import STUDY
+from cohortmill.session import shuffle_partitions
 from cohortmill.staging.layouts import NA
 
 
@@ -58,10 +59,9 @@ def write_patient_files(lines: DataFrame, folder: str) -> None:
     """
     simplified = f"left(regexp_replace(lower({STUDY}), '[^a-z0-9_]', '_'), 100)"
     name = f"if({STUDY} = {simplified}, {STUDY}, {simplified} || '-' || md5({STUDY}))"
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.selectExpr(f"coalesce({name}, '') AS study", "line_no", "line_text")
-        .repartitionByRange(partitions, "study", "line_no")
+        lines.selectExpr(f"{name} AS study", "line_no", "line_text")
+        .repartitionByRange(shuffle_partitions(lines.sparkSession), "study", "line_no")
         .sortWithinPartitions("study", "line_no")
         .drop("line_no")
         .write.partitionBy("study")

@@ -104,6 +104,7 @@ def treatment_history(uploads: LineTable) -> DataFrame:
 def altered_genome_fractions(uploads: LineTable) -> DataFrame:
     """For each sample of each segment file, the share of measured bases that are gained or lost."""
     bases = "loc_end - loc_start + 1"
+    altered = f"abs(seg_mean) >= {ALTERED_SEGMENT_MEAN}D"
     return (
         _segments(Intake(uploads, [_SEGMENTS]))
         .drop("folder")
@@ -111,9 +112,7 @@ def altered_genome_fractions(uploads: LineTable) -> DataFrame:
         .groupBy("meta_path", "sample_id")
         .agg(
             F.expr(f"sum({bases}) AS measured_bases"),
-            F.expr(
-                f"sum(if(abs(seg_mean) >= {ALTERED_SEGMENT_MEAN}D, {bases}, 0)) AS altered_bases"
-            ),
+            F.expr(f"sum(if({altered}, {bases}, 0)) AS altered_bases"),
         )
         .selectExpr("*", "altered_bases / measured_bases AS fraction_altered")
     )
@@ -123,10 +122,8 @@ def peak_support(uploads: LineTable) -> DataFrame:
     """For each recurrent peak, the samples of its folder whose segments cover, gain or lose it."""
     intake = Intake(uploads, [_PEAKS, _SEGMENTS])
     peak = ["folder", "genetic_alteration_type", "chromosome", "peak_start", "peak_end"]
-    peaks = _read(intake, _PEAKS, "genetic_alteration_type").dropna().where(
-        "peak_start <= peak_end"
-    )
-    peaks = checkpoint(peaks.select(*peak).distinct())
+    complete = _read(intake, _PEAKS, "genetic_alteration_type").dropna()
+    peaks = checkpoint(complete.where("peak_start <= peak_end").select(*peak).distinct())
     overlaps = overlap_join(
         _segments(intake),
         ("loc_start", "loc_end"),

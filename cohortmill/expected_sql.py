@@ -22,6 +22,5 @@ def expected_sql(query: Callable) -> str:
 
 
 def _read(package: str, name: str) -> str:
-    return expand_includes(
-        (files("cohortmill") / package / "sql" / f"{name}.sql").read_text("utf-8")
-    )
+    path = files("cohortmill") / package / "sql" / f"{name}.sql"
+    return expand_includes(path.read_text("utf-8"))

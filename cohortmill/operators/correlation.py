@@ -4,13 +4,15 @@ The sums behind Pearson's coefficient, taken over the samples that have both fea
 products of a pair of tiles and their masks. Only pairs that pass the threshold ever become rows.
 """
 
+from functools import reduce
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortmill.operators.matrices import (
-    CENTRED,
     TILE_CELLS,
     Matrices,
     merge_chunks,
@@ -20,11 +22,12 @@ from cohortmill.operators.matrices import (
     unpack,
 )
 
-BLOCK_WIDTH = 512
-# A variance this small against the sum of squares is the rounding error of a constant feature.
-_CONSTANT = 1e-12
-_BLOCK_PAIR = ["matrix", "block_a", "block_b"]
+BLOCK_WIDTH = 384
+# The share of a sum of squares that rounding may leave behind as the variance of a constant.
+_ROUNDING = 1e-12
+_BLOCKS = ("block_a", "block_b")
 _PAIRS_SCHEMA = "matrix string, place_a bigint, place_b bigint, samples bigint, correlation double"
+_MOMENTS_SCHEMA = "matrix string, block_a bigint, block_b bigint, chunk bigint, array binary"
 
 
 def correlated_features(
@@ -36,74 +39,127 @@ def correlated_features(
 ) -> DataFrame:
     """``matrix, feature_a, feature_b, samples, correlation``, with ``feature_a`` the smaller."""
     matrices = Matrices(cells, min_samples, 2, block_width, tile_cells)
+    block_pair = ["matrix", *_BLOCKS]
 
-    def strong_pairs(group: pa.Table, moments: np.ndarray) -> pa.Table:
-        correlation = _correlations(moments)
-        a, b = np.nonzero((moments[0] >= min_samples) & (np.abs(correlation) >= min_strength))
-        first_a, first_b = (group[name][0].as_py() * block_width for name in _BLOCK_PAIR[1:])
+    def strong_pairs(group: pa.Table, moments: _Moments) -> pa.Table:
+        correlation = moments.correlation()
+        a, b = np.nonzero((moments.n >= min_samples) & (np.abs(correlation) >= min_strength))
+        first_a, first_b = (group[name][0].as_py() * block_width for name in _BLOCKS)
         pairs = {
             "matrix": pa.repeat(group["matrix"][0], len(a)),
             "place_a": first_a + a,
             "place_b": first_b + b,
-            "samples": moments[0][a, b].astype(np.int64),
+            "samples": moments.n[a, b].astype(np.int64),
             "correlation": correlation[a, b],
         }
         return pa.table(pairs).filter(pa.array(first_a + a < first_b + b))
 
     def from_tiles(group: pa.Table) -> pa.Table:
-        return strong_pairs(group, _moments(group))
+        return strong_pairs(group, _moments_of(group))
 
     def chunk_moments(group: pa.Table) -> pa.Table:
-        return one_row(group, [*_BLOCK_PAIR, "chunk"], array=pack(_moments(group)))
+        return one_row(group, [*block_pair, "chunk"], array=pack(np.stack(_moments_of(group))))
 
     def from_moments(group: pa.Table) -> pa.Table:
-        return strong_pairs(group, unpack(group["array"][0].as_py()))
-
-    def tile_pairs(where: str):
-        return (
-            to_tiles(matrices.cells(CENTRED, where), missing=np.nan)
-            .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
-            .selectExpr(
-                "*", "least(block, partner) AS block_a", "greatest(block, partner) AS block_b"
-            )
-            .groupBy(*_BLOCK_PAIR, "chunk")
-        )
+        return strong_pairs(group, _Moments(*unpack(group["array"][0].as_py())))
 
-    pairs = tile_pairs("chunks = 1").applyInArrow(from_tiles, _PAIRS_SCHEMA)
+    pairs = _tile_pairs(matrices, "chunks = 1").applyInArrow(from_tiles, _PAIRS_SCHEMA)
     if matrices.most_chunks > 1:
-        schema = "matrix string, block_a bigint, block_b bigint, chunk bigint, array binary"
-        parts = tile_pairs("chunks > 1").applyInArrow(chunk_moments, schema)
-        totals = merge_chunks(parts, _BLOCK_PAIR, sum, matrices.most_chunks)
-        pairs = pairs.union(totals.groupBy(*_BLOCK_PAIR).applyInArrow(from_moments, _PAIRS_SCHEMA))
+        parts = _tile_pairs(matrices, "chunks > 1").applyInArrow(chunk_moments, _MOMENTS_SCHEMA)
+        totals = merge_chunks(parts, block_pair, _merge_moments, matrices.most_chunks)
+        pairs = pairs.union(totals.groupBy(*block_pair).applyInArrow(from_moments, _PAIRS_SCHEMA))
+    names = matrices.features.select("matrix", "place", "feature")
     for side in "ab":
-        names = matrices.features.select(
-            "matrix", F.expr(f"bigint(place) AS place_{side}"), F.expr(f"feature AS feature_{side}")
-        )
-        pairs = names.join(pairs, ["matrix", f"place_{side}"])
+        named = names.renamed(place=f"place_{side}", feature=f"feature_{side}")
+        pairs = named.join(pairs, ["matrix", f"place_{side}"])
     return pairs.select("matrix", "feature_a", "feature_b", "samples", "correlation")
 
 
-def _moments(group: pa.Table) -> np.ndarray:
-    """For each feature of one tile and each of the other: n, Σx, Σy, Σx², Σy² and Σxy."""
+def _tile_pairs(matrices: Matrices, where: str) -> GroupedData:
+    return (
+        to_tiles(matrices.cells("value", where), missing=np.nan)
+        .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
+        .withColumn("block_a", F.least("block", "partner"))
+        .withColumn("block_b", F.greatest("block", "partner"))
+        .groupBy("matrix", *_BLOCKS, "chunk")
+    )
+
+
+class _Moments(NamedTuple):
+    """For each feature x of one block and y of another, over the ``n`` samples that have both.
+
+    ``xx``, ``yy`` and ``xy`` sum the products of deviations from the two means. A sum of squares
+    that is not above its ``noise`` belongs to a constant feature.
+    """
+
+    n: np.ndarray
+    mean_x: np.ndarray
+    mean_y: np.ndarray
+    xx: np.ndarray
+    yy: np.ndarray
+    xy: np.ndarray
+    noise_x: np.ndarray
+    noise_y: np.ndarray
+
+    def correlation(self) -> np.ndarray:
+        varies = (self.xx > self.noise_x) & (self.yy > self.noise_y)
+        return np.clip(self.xy / np.sqrt(np.where(varies, self.xx * self.yy, np.nan)), -1, 1)
+
+    def plus(self, other: "_Moments") -> "_Moments":
+        """The moments of both sets of samples (Chan, Golub and LeVeque, 1979)."""
+        share = other.n / np.maximum(self.n + other.n, 1)
+        dx, dy = other.mean_x - self.mean_x, other.mean_y - self.mean_y
+        return _Moments(
+            n=self.n + other.n,
+            mean_x=self.mean_x + dx * share,
+            mean_y=self.mean_y + dy * share,
+            xx=self.xx + other.xx + dx * dx * self.n * share,
+            yy=self.yy + other.yy + dy * dy * self.n * share,
+            xy=self.xy + other.xy + dx * dy * self.n * share,
+            noise_x=self.noise_x + other.noise_x,
+            noise_y=self.noise_y + other.noise_y,
+        )
+
+
+def _merge_moments(parts: list[np.ndarray]) -> np.ndarray:
+    return np.stack(reduce(_Moments.plus, (_Moments(*part) for part in parts)))
+
+
+def _moments_of(group: pa.Table) -> _Moments:
+    (x, has_x, centre_x), (y, has_y, centre_y) = map(_centred, _shared_rows(group))
+    n, sum_x, sum_y = has_x.T @ has_y, x.T @ has_y, has_x.T @ y
+    squares_x, squares_y = (x * x).T @ has_y, has_x.T @ (y * y)
+    shift_x, shift_y = sum_x / np.maximum(n, 1), sum_y / np.maximum(n, 1)
+    return _Moments(
+        n=n,
+        mean_x=(centre_x[:, None] + shift_x) * (n > 0),
+        mean_y=(centre_y + shift_y) * (n > 0),
+        xx=squares_x - sum_x * shift_x,
+        yy=squares_y - sum_y * shift_y,
+        xy=x.T @ y - sum_x * shift_y,
+        noise_x=squares_x * _ROUNDING,
+        noise_y=squares_y * _ROUNDING,
+    )
+
+
+def _shared_rows(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a pair of tiles for the samples in both. A tile without cells doesn't exist."""
     tiles = {row["block"]: row for row in group.select(["block", "samples", "array"]).to_pylist()}
-    a, b = (tiles.get(group[name][0].as_py()) for name in _BLOCK_PAIR[1:])
+    a, b = (tiles.get(group[name][0].as_py()) for name in _BLOCKS)
     if a is None or b is None:
-        width = unpack((a or b)["array"]).shape[1]
-        return np.zeros((6, width, width))
+        nothing = unpack((a or b)["array"])[:0]
+        return nothing, nothing
     samples = (np.array(tile["samples"], dtype=object) for tile in (a, b))
     _, rows_a, rows_b = np.intersect1d(*samples, assume_unique=True, return_indices=True)
-    x, y = unpack(a["array"])[rows_a].T, unpack(b["array"])[rows_b]
-    has_x, has_y = 1.0 - np.isnan(x), 1.0 - np.isnan(y)
-    x, y = np.nan_to_num(x), np.nan_to_num(y)
-    return np.stack([has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y])
-
-
-def _correlations(moments: np.ndarray) -> np.ndarray:
-    """Pearson's coefficients, NaN where a feature is constant over the shared samples."""
-    n, x, y, xx, yy, xy = moments
-    spread_x, spread_y = n * xx - x**2, n * yy - y**2
-    varies = (spread_x > _CONSTANT * n * xx) & (spread_y > _CONSTANT * n * yy)
-    scale = np.sqrt(np.where(varies, spread_x, np.nan)) * np.sqrt(
-        np.where(varies, spread_y, np.nan)
-    )
-    return np.clip((n * xy - x * y) / scale, -1, 1)
+    return unpack(a["array"])[rows_a], unpack(b["array"])[rows_b]
+
+
+def _centred(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deviations from each feature's median, the mask of present cells, and those medians.
+
+    Around a mean, one wild value would drown the rest even for pairs that don't share its sample.
+    """
+    present = ~np.isnan(rows)
+    ordered = np.sort(np.vstack([rows, np.full(rows.shape[1], np.nan)]), axis=0)
+    centre = np.nan_to_num(ordered[present.sum(axis=0) // 2, np.arange(rows.shape[1])])
+    return np.where(present, rows - centre, 0), present.astype(float), centre

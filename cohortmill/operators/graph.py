@@ -67,8 +67,7 @@ def with_components(
 
 
 def _relabel(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
-    renamed = Lookup(merges.rows.select("node", "merged").toDF(column, "_merged"), merges.size)
-    joined = renamed.join(rows, [column], "left")
+    joined = merges.renamed(merged="_merged").renamed(node=column).join(rows, [column], "left")
     return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
 
 

@@ -20,14 +20,13 @@ class KMeans:
     tolerance: float = 1e-4
     output_schema = "cluster int"
 
-    def fit(self, rows, weights=None):
-        weights = np.ones(len(rows)) if weights is None else weights
+    def fit(self, rows, weights=1.0):
         model, converged = self._seed(rows, weights), False
         while not converged:
             model, converged = self.improve(model, self.statistics(rows, model, weights))
         return model
 
-    def summarise(self, rows, weights=None):
+    def summarise(self, rows, weights=1.0):
         finer = KMeans(SUMMARY_ROWS, starts=1, tolerance=1e-2)
         centres = finer.fit(rows, weights)
         return np.column_stack([centres[0], finer.statistics(rows, centres, weights)[0, :, -2]])
@@ -39,13 +38,11 @@ class KMeans:
     def start(self, summary):
         return self.fit(summary[:, :-1], summary[:, -1])
 
-    def statistics(self, rows, model, weights=None):
+    def statistics(self, rows, model, weights=1.0):
         """Per start and cluster: the sum of its rows, their weight and their cost."""
         distances = _squared_distances(rows, model)
         nearest = distances.argmin(axis=1, keepdims=True)
-        share = (nearest == np.arange(self.clusters)[:, None]) * (
-            1.0 if weights is None else weights
-        )
+        share = (nearest == np.arange(self.clusters)[:, None]) * weights
         return np.dstack([share @ rows, share.sum(axis=2), (share * distances).sum(axis=2)])
 
     def improve(self, model, statistics):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortmill.operators.materialize import Store, checkpoint, measured
+from cohortmill.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.cohortmill.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -57,9 +58,12 @@ class Lookup:
     def select(self, *columns: Column | str) -> Lookup:
         """The lookup with only these columns. A large one is measured again, but not copied."""
         rows = self.rows.select(*columns)
-        return Lookup(
-            rows, self.size if self.fits_broadcast else rows.agg(total_size(rows)).first()[0]
-        )
+        size = self.size if self.fits_broadcast else rows.agg(total_size(rows)).first()[0]
+        return Lookup(rows, size)
+
+    def renamed(self, **new_names: str) -> Lookup:
+        """The lookup with some columns under other names."""
+        return Lookup(self.rows.withColumnsRenamed(new_names), self.size)
 
     def where(self, condition: Column | str) -> Lookup:
         """The lookup with only the rows that meet the condition."""
@@ -97,8 +101,7 @@ def _salts_needed(facts: DataFrame, on: Sequence[str]) -> Column:
     """For a row's key, the salts that bring it down to half a shuffle partition; mostly 1."""
     bucket = F.pmod(F.xxhash64(*on), F.lit(_KEY_BUCKETS))
     counts = dict(facts.groupBy(bucket).count().collect())
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = sum(counts.values()) / (2 * partitions)
+    share = sum(counts.values()) / (2 * shuffle_partitions(facts.sparkSession))
     hot = [f"{number}L, {math.ceil(n / share)}" for number, n in counts.items() if n > share]
     salts_by_bucket = F.expr(f"CAST(map({', '.join(hot)}) AS map<bigint, int>)")
     return F.coalesce(F.try_element_at(salts_by_bucket, bucket), F.lit(1))

@@ -15,6 +15,7 @@ from cohortmill.operators.graph import with_components
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import checkpoint, write_scratch
 from cohortmill.operators.ordering import with_running
+from cohortmill.session import shuffle_partitions
 
 CROWD_SIZE = 64
 
@@ -59,10 +60,10 @@ class SimilarSets:
         across = self._verified(self._candidates(self._larger, self._smaller))
         repeated = self.owners.rows.groupBy("family", "size").count().where("count > 1")
         within = repeated.selectExpr("family", "family", "size", "1D")
-        a = self.owners.select(F.expr("family AS family_a"), F.expr("owner AS a"))
-        b = self.owners.select(F.expr("family AS family_b"), F.expr("owner AS b"))
+        owners = self.owners.select("family", "owner")
+        a, b = (owners.renamed(family=f"family_{side}", owner=side) for side in "ab")
         # Spreading the first owners keeps the pairs of a large family out of a single task.
-        partitions = int(across.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(across.sparkSession)
         halves = a.join(across.union(within), ["family_a"]).repartition(partitions, "a")
         return (
             b.join(halves, ["family_b"])
@@ -88,24 +89,17 @@ class SimilarSets:
             .where("leader IS NULL OR leader = family")
             .drop("leader")
         )
-        links = self._verified(self._candidates(self._larger, leading)).select(
-            "family_a", "family_b"
-        )
+        links = self._links(self._candidates(self._larger, leading))
         if crowds.size:
             links = checkpoint(links)
-            late = self._verified(self._unsettled_candidates(crowds, links))
-            links = links.union(late.select("family_a", "family_b"))
+            links = links.union(self._links(self._unsettled_candidates(crowds, links)))
         return with_components(self.owners.rows, "family", links)
 
     def _candidates(self, larger: DataFrame, smaller: Lookup, condition: str = "true") -> DataFrame:
-        def suffixed(rows: DataFrame, suffix: str) -> DataFrame:
-            return rows.withColumnsRenamed(
-                {c: f"{c}_{suffix}" for c in rows.columns if c != "token"}
-            )
-
+        as_a, as_b = ({c: f"{c}_{side}" for c in larger.columns if c != "token"} for side in "ab")
         return (
-            Lookup(suffixed(smaller.rows, "a"), smaller.size)
-            .join(suffixed(larger, "b"), ["token"])
+            smaller.renamed(**as_a)
+            .join(larger.withColumnsRenamed(as_b), ["token"])
             .where("size_a < size_b OR size_a = size_b AND family_a < family_b")
             .where(f"{self._enough('least(remaining_a, remaining_b)')} AND {condition}")
             .select("family_a", "size_a", "family_b", "size_b")
@@ -130,19 +124,19 @@ class SimilarSets:
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """``family_a, family_b, shared, jaccard`` for the candidates that are similar."""
         tokens = self._tokens.select("family", "token")
-        of_a, of_b = (
-            Lookup(tokens.rows.toDF(f"family_{side}", "token"), tokens.size) for side in "ab"
-        )
+        of_a, of_b = tokens.renamed(family="family_a"), tokens.renamed(family="family_b")
+        jaccard = "shared / (size_a + size_b - shared) AS jaccard"
         return (
             of_b.join(of_a.join(candidates.distinct(), ["family_a"]), ["family_b", "token"])
             .groupBy(*candidates.columns)
             .agg(F.count("*").alias("shared"))
             .where(self._enough("shared"))
-            .selectExpr(
-                "family_a", "family_b", "shared", "shared / (size_a + size_b - shared) AS jaccard"
-            )
+            .selectExpr("family_a", "family_b", "shared", jaccard)
         )
 
+    def _links(self, candidates: DataFrame) -> DataFrame:
+        return self._verified(candidates).select("family_a", "family_b")
+
     def _enough(self, overlap: str) -> str:
         """SQL, in whole numbers, for whether an overlap makes two sets similar."""
         return f"{overlap} * {self._part + self._whole} >= (size_a + size_b) * {self._part}"

@@ -58,9 +58,8 @@ def stage_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     names = {"descriptors": tables.META} | {column: table.name for column, table in counted.items()}
     totals = (f"sum(if(staging_table = '{t}', row_count, 0)) AS {c}" for c, t in names.items())
-    counts = area.row_counts(list(counted.values())).groupBy("change_set_id").agg(
-        *map(F.expr, totals)
-    )
+    stored = area.row_counts(list(counted.values()))
+    counts = stored.groupBy("change_set_id").agg(*map(F.expr, totals))
     marks = with_status(area.log(), Status.FINISHED_STAGING).groupBy("change_set_id")
     return marks.agg(F.count("*").alias("finished_marks")).join(counts, "change_set_id")
 

@@ -36,6 +36,13 @@ def change_set_table(spark: SparkSession, change_sets: ChangeSets) -> DataFrame:
     return spark.createDataFrame(pa.table({"change_set_id": pa.array(ids, pa.string())}))
 
 
+def only(rows: DataFrame, change_sets: ChangeSets | None) -> DataFrame:
+    """The rows of some change sets, or all rows if none are named."""
+    if change_sets is None:
+        return rows
+    return rows.join(change_set_table(rows.sparkSession, change_sets), "change_set_id", "left_semi")
+
+
 def finished_change_sets(log: DataFrame) -> DataFrame:
     """Each change set that has finished staging, and ``finished_at``, when it first did."""
     finishes = with_status(log, Status.FINISHED_STAGING)

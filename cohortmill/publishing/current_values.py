@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.text import non_empty
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import checkpoint, measured, write_scratch
-from cohortmill.publishing.admission import STUDY, ChangeSets, change_set_table
+from cohortmill.publishing.admission import STUDY, ChangeSets, only
 from cohortmill.publishing.roster import Roster
 from cohortmill.sources.commits import commit, latest_commit
 from cohortmill.sources.zone import Status, Zone, new_run_id
@@ -21,8 +21,9 @@ _SCHEMA = (
 
 
 class CurrentValues(Zone):
-    """The stored table. It is split into shards by study, and an upsert rewrites only the shards
-    that it touches; the commit record says which run holds each shard.
+    """The stored table, split into shards by study.
+
+    An upsert rewrites only the shards that it touches. The commit record says which run holds each.
     """
 
     def upsert(
@@ -36,12 +37,8 @@ class CurrentValues(Zone):
         version, record = latest_commit(self)
         record = {"shards": shards, "runs": [], "holders": {}} | record
         applied = self.log().where(F.col("run").isin(record["runs"]))
-        pending = roster.queue.rows.join(applied, "change_set_id", "left_anti")
-        if change_sets is not None:
-            pending = pending.join(
-                change_set_table(self.spark, change_sets), "change_set_id", "left_semi"
-            )
-        pending = checkpoint(pending)
+        chosen = only(roster.queue.rows, change_sets)
+        pending = checkpoint(chosen.join(applied, "change_set_id", "left_anti"))
         if pending.isEmpty():
             return
 

@@ -13,10 +13,11 @@ from cohortmill.publishing.admission import (
     change_set_table,
     finished_change_sets,
     line_up,
+    only,
 )
 from cohortmill.publishing.keys import KeyedRoster
 from cohortmill.publishing.model import CORE_MODEL, Model
-from cohortmill.publishing.production import Production
+from cohortmill.publishing.production import REFUSALS, Production
 from cohortmill.publishing.rows import new_rows
 from cohortmill.sources.dataset import Dataset
 from cohortmill.sources.zone import Status, new_run_id
@@ -43,11 +44,10 @@ class PublishRun:
         self.base.check_model(model)
         self._unwritten = set(model.tables)
 
-        chosen = self._finished = finished_change_sets(dataset["change_set_log"])
-        self._requested = dataset["staged_meta"].select("change_set_id")
-        if change_sets is not None:
-            self._requested = change_set_table(production.spark, change_sets)
-            chosen = chosen.join(self._requested, "change_set_id", "left_semi")
+        self._finished = finished_change_sets(dataset["change_set_log"])
+        requested = dataset["staged_meta"] if change_sets is None else change_sets
+        self._requested = change_set_table(production.spark, requested)
+        chosen = only(self._finished, change_sets)
         pending = chosen.join(self.base.published(), "change_set_id", "left_anti")
         queue, self.change_set_count = line_up(pending)
         self.roster = KeyedRoster(dataset, queue, self.base, model.events)
@@ -56,17 +56,21 @@ class PublishRun:
         """Publish the queue. With nothing pending, nothing is written."""
         if self.change_set_count:
             self.start()
-            self.write(self.model.tables)
+            run_together(self.production.spark, [self.write, self.report])
             self.finish()
 
     def start(self) -> None:
         """Log that publishing has started."""
         self.production.mark(self.roster.queue.rows, Status.STARTED_PUBLISHING, self.id)
 
-    def write(self, tables: Sequence[str]) -> None:
-        """Write those of the tables that this run hasn't yet. Each waits only for its own keys."""
-        writes = [partial(self._write, table) for table in tables if table in self._unwritten]
-        run_together(self.production.spark, writes)
+    def write(self, tables: Sequence[str] | None = None) -> None:
+        """Write some tables, by default all, side by side. Each waits only for its own keys."""
+        due = [table for table in tables or self.model.tables if table in self._unwritten]
+        run_together(self.production.spark, [partial(self._write, table) for table in due])
+
+    def report(self) -> None:
+        """Store the :meth:`refusals`."""
+        self.production.append(REFUSALS, self.refusals(), self.id)
 
     def finish(self) -> None:
         """Log that publishing has finished, and show that and all tables in one step."""

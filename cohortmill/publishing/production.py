@@ -12,6 +12,8 @@ from cohortmill.sources import storage
 from cohortmill.sources.commits import commit, latest_commit
 from cohortmill.sources.zone import LOG, LOG_SCHEMA, Status, Zone, empty_table, with_status
 
+REFUSALS = "refusals"
+
 
 class Production(Zone):
     """The database under one root folder, which need not exist yet."""
@@ -28,6 +30,10 @@ class Production(Zone):
         started = with_status(super().log(), Status.STARTED_PUBLISHING).drop("run")
         return started.union(self.snapshot().published())
 
+    def refusals(self) -> DataFrame:
+        """What each run was asked to publish but refused."""
+        return self.read(REFUSALS, TABLES["admission"].schema)
+
     def clone(self, root: str) -> Production:
         """Start a new database with the same content, without copying data or affecting this one.
 

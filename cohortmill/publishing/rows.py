@@ -33,9 +33,8 @@ def _with_patient_key(roster: KeyedRoster, rows: DataFrame) -> DataFrame:
 
 def _with_properties(roster: KeyedRoster, rows: DataFrame, *names: str) -> DataFrame:
     properties = (f"other['{name}'] AS {name}" for name in names)
-    return rows.join(
-        roster.dataset["staged_meta"].selectExpr("stage_meta_id", *properties), "stage_meta_id"
-    )
+    described = roster.dataset["staged_meta"].selectExpr("stage_meta_id", *properties)
+    return rows.join(described, "stage_meta_id")
 
 
 def admissions(roster: KeyedRoster) -> DataFrame:
@@ -111,9 +110,8 @@ def patient_values(roster: KeyedRoster) -> DataFrame:
 
 def samples(roster: KeyedRoster) -> DataFrame:
     """New samples, each with the key of its patient."""
-    return _with_patient_key(
-        roster, _with_study_key(roster, _new(roster, roster.samples))
-    ).selectExpr(
+    new = _with_study_key(roster, _new(roster, roster.samples))
+    return _with_patient_key(roster, new).selectExpr(
         "change_set_id",
         "sample_key AS internal_id",
         "sample_id AS stable_id",
@@ -138,10 +136,9 @@ def profiles(roster: KeyedRoster) -> DataFrame:
         "pivot_threshold": DOUBLE.parse("pivot_threshold"),
         "patient_level": F.expr("if(patient_level IN ('true', '1'), 1, 0)"),
     }
-    described = _with_properties(
-        roster, _new(roster, roster.profiles), *texts, *parsed
-    ).withColumns(parsed)
-    return _with_study_key(roster, described).withColumnRenamed("profile_name", "name")
+    new = _with_study_key(roster, _new(roster, roster.profiles))
+    described = _with_properties(roster, new, *texts, *parsed).withColumns(parsed)
+    return described.withColumnRenamed("profile_name", "name")
 
 
 def mutation_events(roster: KeyedRoster) -> DataFrame:

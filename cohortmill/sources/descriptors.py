@@ -27,6 +27,7 @@ def descriptor_lines(lines: DataFrame) -> DataFrame:
 
 def find_descriptors(lines: DataFrame) -> DataFrame:
     """One row per file named like a descriptor. It is usable if some line has a colon."""
+    kind = F.when(F.col("file_path").rlike(_META_PATH), "meta").otherwise("case_list")
     return (
         descriptor_lines(lines)
         .groupBy("file_path")
@@ -35,9 +36,7 @@ def find_descriptors(lines: DataFrame) -> DataFrame:
             "file_path",
             upload_of("file_path").alias("upload"),
             folder_of("file_path").alias("folder"),
-            F.when(
-                F.col("file_path").rlike(_META_PATH), "meta"
-            ).otherwise("case_list").alias("kind"),
+            kind.alias("kind"),
             "pair_lines",
             (F.col("pair_lines") > 0).alias("usable"),
         )

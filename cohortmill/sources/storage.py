@@ -84,11 +84,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a session that runs on one machine may leave the setting out.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if shared is None and not context.master.startswith("local"):
+    shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if shared and not (current or "").startswith(qualify(spark, shared)):
+        context.setCheckpointDir(shared)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="cohortmill-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortmill-"))
     return context.getCheckpointDir()
 
 

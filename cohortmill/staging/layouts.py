@@ -149,13 +149,10 @@ class Matrix(Layout):
             f"int(size(header) - nullif(array_position(reverse(header), {literals(name)}), 0))"
             for name in self.ids
         ] or ["0"]
+        places = f"array({', '.join(last_places)}) AS places"
+        labels = "transform(header, (c, i) -> if(array_contains(places, i), NULL, c)) AS labels"
         bound = files.narrow(
-            lambda rows: rows.selectExpr(
-                "*", f"array({', '.join(last_places)}) AS places"
-            ).selectExpr(
-                "* EXCEPT (header, opening)",
-                "transform(header, (c, i) -> if(array_contains(places, i), NULL, c)) AS labels",
-            )
+            lambda rows: rows.selectExpr("*", places).selectExpr("* EXCEPT (header)", labels)
         )
         ids = [f"id_{number}" for number in range(len(last_places))]
         # The ids are taken out first, so that no array is carried into the melted rows.
@@ -198,7 +195,7 @@ class ClinicalValues(Matrix):
 
     def fault_sql(self):
         return f"""CASE
-            WHEN array_size(array_remove(opening, '')) < {OPENING_LINES}
+            WHEN array_size(filter(opening, line -> trim(line) != '')) < {OPENING_LINES}
                 THEN 'one of the first five lines is lacking or empty'
             WHEN size(array_distinct(transform({_OPENING_CELLS}, cells -> size(cells)))) > 1
                 THEN 'the first five lines differ in width'

@@ -95,7 +95,7 @@ routed AS (
             WHEN t.layout = 'gene_matrix' AND NOT list_contains(f.header, 'Hugo_Symbol')
                 THEN 'faulty'
             WHEN t.layout = 'clinical' AND (
-                len(f.opening) < 5 OR list_contains(f.opening, '')
+                len(f.opening) < 5 OR list_contains([trim(line, ' ') FOR line IN f.opening], '')
                 OR list_unique(list_transform(f.grid, lambda line: len(line))) > 1
                 OR NOT list_contains(f.header, 'PATIENT_ID')) THEN 'faulty'
             ELSE 'ok'

@@ -16,6 +16,7 @@ from cohortmill.publishing.job import PublishRun, publish
 from cohortmill.publishing.model import CORE_MODEL, Model
 from cohortmill.publishing.production import Production
 from cohortmill.sources.dataset import Dataset
+from cohortmill.sources.storage import escape_glob
 from cohortmill.sources.zone import LOG_SCHEMA, Status, Zone, with_status
 from cohortmill.streaming.files import drain
 from cohortmill.validation.job import MOLECULAR_SCREEN, unchecked, validate
@@ -27,11 +28,9 @@ type OpenStaged = Callable[[DataFrame], Dataset]
 def take_arrivals(log: DataFrame, folder: str) -> DataFrame:
     """Read a log stream up to now, and return every FINISHED_STAGING row it has ever brought."""
     finished = with_status(log, Status.FINISHED_STAGING)
-    drain(
-        finished.writeStream.format("parquet").option("path", f"{folder}/arrivals"),
-        f"{folder}/stream",
-    )
-    return log.sparkSession.read.schema(LOG_SCHEMA).parquet(f"{folder}/arrivals")
+    sink = finished.writeStream.format("parquet").option("path", f"{folder}/arrivals")
+    drain(sink, f"{folder}/stream")
+    return log.sparkSession.read.schema(LOG_SCHEMA).parquet(escape_glob(f"{folder}/arrivals"))
 
 
 def publish_arrivals(

@@ -59,6 +59,10 @@ class StatusBoard(Monitor):
         "publish_attempts bigint"
     )
 
+    def __init__(self, stream: DataFrame, zone: Zone):
+        super().__init__(stream, zone)
+        self._store = Zone(zone.spark, zone.path("status_board"))
+
     def aggregate(self) -> DataFrame:
         # Each start of publishing is a key of its own, which counts them without a list per key.
         attempt = f"CASE WHEN status = '{Status.STARTED_PUBLISHING}' THEN logged_at END"
@@ -82,14 +86,14 @@ class StatusBoard(Monitor):
             F.expr("min(first_seen_at) AS first_seen_at"),
             F.expr("count(attempt) AS publish_attempts"),
         )
-        (version, _), run = latest_commit(self.zone), new_run_id()
-        self.zone.append(self.TABLE, board, run)
-        commit(self.zone, version, {"run": run})
+        (version, _), run = latest_commit(self._store), new_run_id()
+        self._store.append(self.TABLE, board, run)
+        commit(self._store, version, {"run": run})
 
     def report(self) -> DataFrame:
         """The stored table. Of two rows with the same time, the later status counts."""
-        _, record = latest_commit(self.zone)
-        stored = self.zone.read(self.TABLE, self.SCHEMA)
+        _, record = latest_commit(self._store)
+        stored = self._store.read(self.TABLE, self.SCHEMA)
         return stored.where(F.col("run") == record.get("run")).drop("run")
 
 

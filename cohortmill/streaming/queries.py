@@ -52,9 +52,8 @@ def stream_cancer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each study when the change set that introduces it finishes."""
-    return _follow_log(
-        spark, data_dir, Model.of("cancer_study")
-    )["cancer_study"].drop("import_date")
+    table = "cancer_study"
+    return _follow_log(spark, data_dir, Model.of(table))[table].drop("import_date")
 
 
 def stream_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.operators.materialize import measured
-from cohortmill.publishing.admission import ChangeSets, change_set_table, finished_change_sets
+from cohortmill.publishing.admission import ChangeSets, finished_change_sets, only
 from cohortmill.sources.dataset import Dataset
 from cohortmill.sources.zone import Status, Zone, new_run_id, with_status
 from cohortmill.validation.rules import find_violations, screen_molecular_rows
@@ -43,13 +43,11 @@ def validate(
 
     By default it takes those that this check has not seen yet. Named ones are checked afresh.
     """
-    chosen = finished_change_sets(dataset["change_set_log"]).select("change_set_id")
+    finished = finished_change_sets(dataset["change_set_log"]).select("change_set_id")
     if change_sets is None:
-        chosen = unchecked(chosen, zone, check)
+        chosen = unchecked(finished, zone, check)
     else:
-        chosen = chosen.join(
-            change_set_table(zone.spark, change_sets), "change_set_id", "left_semi"
-        )
+        chosen = only(finished, change_sets)
     chosen, metrics = measured(chosen, count=F.count("*"))
     if metrics["count"]:
         run = f"{check.table}-{new_run_id()}"

@@ -30,7 +30,7 @@ def as_table(values: np.ndarray) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def tables() -> dict[str, pd.DataFrame]:
-    """Clusters with gaps and a constant gene, wide noise, a lone outlier, and no spread at all."""
+    """Clusters with gaps and a constant gene, wide noise, outliers, and no spread at all."""
     random = np.random.default_rng(0)
     clustered = random.normal(size=(3, 12))[random.integers(3, size=1200)] * 3 + 1e4
     clustered += random.normal(size=clustered.shape)
@@ -39,7 +39,10 @@ def tables() -> dict[str, pd.DataFrame]:
     clustered[15:, 10:] = np.nan
     outlier = random.normal(size=(300, 20))
     outlier[7] += 500
+    drowned = random.normal(size=(150, 1)) + random.normal(size=(150, 2))
+    drowned[0] = 1e30, np.nan
     shapes = {
+        "drowned": drowned,
         "clustered": clustered,
         "noise": random.normal(size=(200, 130)),
         "outlier": outlier,

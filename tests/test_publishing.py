@@ -71,6 +71,7 @@ def test_refusals_are_reported_and_hold_nothing_back(dataset, production):
         ("d", "z", "declared_twice"),
     ]
     assert bag(run.refusals()) == bag([*refused, ("e", None, "unfinished")])
+    assert bag(production.refusals().drop("run")) == bag(run.refusals())
     assert bag(refused) <= bag(production.snapshot()["admission"])
     assert patients(production) == ALL_PATIENTS
 
