@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.dataset import Dataset
 from cohortmill.functions.numbers import is_finite
 from cohortmill.functions.text import non_empty
 from cohortmill.operators.correlation import correlated_features
@@ -11,7 +12,6 @@ from cohortmill.operators.learners import KMeans, PrincipalAxes
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import write_scratch
 from cohortmill.operators.matrices import CENTRED, Z_SCORE, Matrices, feature_statistics
-from cohortmill.sources.dataset import Dataset
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 

@@ -5,13 +5,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.dataset import Dataset
 from cohortmill.operators.graph import with_components
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import checkpoint
 from cohortmill.operators.similarity import SimilarSets
 from cohortmill.publishing.admission import STUDY
 from cohortmill.publishing.roster import Roster, mutation_rows
-from cohortmill.sources.dataset import Dataset
 
 SAME_TUMOUR_JACCARD = Fraction(3, 5)
 MIN_VARIANTS = 5

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortmill.dataset import Dataset
 from cohortmill.functions.text import non_empty
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import checkpoint
@@ -11,7 +12,6 @@ from cohortmill.publishing.admission import STUDY
 from cohortmill.publishing.allele_copies import ALLELE_FRACTION
 from cohortmill.publishing.genes import GeneIndex
 from cohortmill.publishing.roster import Roster, mutation_rows
-from cohortmill.sources.dataset import Dataset
 
 VARIANT = ("chromosome", "start_position", "end_position", "reference_allele", "tumor_seq_allele2")
 

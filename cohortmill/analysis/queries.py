@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmill.analysis import cancer_types, clinical, expression, identity, mutations, uploads
 from cohortmill.analysis.patient_files import patient_lines, write_patient_files
 from cohortmill.analysis.prediction import cross_validated_types
+from cohortmill.dataset import open_dataset, read_table, uploaded_files
 from cohortmill.operators.materialize import write_scratch
 from cohortmill.publishing.roster import Roster
 from cohortmill.sources import storage
-from cohortmill.sources.dataset import open_dataset, read_table, uploaded_files
 
 
 def _roster(spark: SparkSession, data_dir: str) -> Roster:

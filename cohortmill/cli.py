@@ -9,13 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmill.dataset import open_dataset
 from cohortmill.plans.importing import history, publish_area, validate_area
 from cohortmill.publishing.events import BY_ALLELE, BY_SITE
 from cohortmill.publishing.job import PublishRun
 from cohortmill.publishing.model import CORE_MODEL, TABLES, Model
 from cohortmill.publishing.production import Production
 from cohortmill.session import build_session
-from cohortmill.sources.dataset import open_dataset
 from cohortmill.sources.uploads import NoDescriptorError
 from cohortmill.staging.area import StagingArea
 from cohortmill.staging.export import area_dataset
@@ -102,6 +102,12 @@ def _clone(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    """merge the small files of many publishes"""
+    Production(spark, args.production).compact()
+    return 0
+
+
 def _status(spark: SparkSession, args: argparse.Namespace) -> int:
     """show the latest entries of the status logs"""
     log = history(StagingArea(spark, args.area), Production(spark, args.production))
@@ -129,6 +135,7 @@ _COMMANDS = {
     "publish": (_publish, ("change_sets", *_PUBLISHING)),
     "follow": (_follow, (*_PUBLISHING, "--every")),
     "clone": (_clone, ("target", "--production")),
+    "compact": (_compact, ("--production",)),
     "status": (_status, ("--area", "--production")),
 }
 

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from cohortmill.dataset import Dataset
 from cohortmill.functions.text import non_empty
 from cohortmill.operators.materialize import checkpoint
 from cohortmill.publishing.admission import STUDY, ChangeSets, change_set_table
 from cohortmill.publishing.job import PublishRun, publish
 from cohortmill.publishing.model import CORE_MODEL, Model
 from cohortmill.publishing.production import Production
-from cohortmill.sources.dataset import Dataset
 from cohortmill.sources.uploads import Uploads
 from cohortmill.staging.area import StagingArea
 from cohortmill.staging.export import area_dataset

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmill.dataset import open_dataset, uploaded_files
 from cohortmill.operators.concurrency import run_together
 from cohortmill.plans.importing import import_uploads
 from cohortmill.publishing import views
@@ -17,7 +18,6 @@ from cohortmill.publishing.job import PublishRun, publish
 from cohortmill.publishing.model import Model
 from cohortmill.publishing.production import Production
 from cohortmill.publishing.revisions import addition_summary, clone_growth, mutation_placement
-from cohortmill.sources.dataset import open_dataset, uploaded_files
 from cohortmill.sources.zone import Status, with_status
 from cohortmill.staging import tables
 from cohortmill.staging.area import StagingArea

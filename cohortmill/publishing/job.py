@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from cohortmill.dataset import Dataset
 from cohortmill.operators.concurrency import run_together
 from cohortmill.publishing.admission import (
     ADMITTED,
@@ -19,7 +20,6 @@ from cohortmill.publishing.keys import KeyedRoster
 from cohortmill.publishing.model import CORE_MODEL, Model
 from cohortmill.publishing.production import REFUSALS, Production
 from cohortmill.publishing.rows import new_rows
-from cohortmill.sources.dataset import Dataset
 from cohortmill.sources.zone import Status, new_run_id
 
 
@@ -77,7 +77,7 @@ class PublishRun:
         if self._unwritten:
             raise RuntimeError(f"Not written yet: {', '.join(sorted(self._unwritten))}")
         self.production.mark(self.roster.queue.rows, Status.FINISHED_PUBLISHING, self.id)
-        self.base.commit_run(self.id, self.model, self.roster.last_keys)
+        self.base.with_run(self.id, self.model, self.roster.last_keys).commit()
 
     def refusals(self) -> DataFrame:
         """What was asked for but is not published: unfinished change sets and refused studies."""

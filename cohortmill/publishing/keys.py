@@ -1,10 +1,14 @@
 """Surrogate keys for a roster, continuing from those of a production database."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.dataset import Dataset
 from cohortmill.operators.concurrency import computed_once
-from cohortmill.operators.lookup import Lookup
+from cohortmill.operators.lookup import Lookup, total_size
+from cohortmill.operators.materialize import measured
 from cohortmill.operators.ordering import number_rows
 from cohortmill.publishing.admission import PUBLISHED, STUDY, Admission
 from cohortmill.publishing.events import EventIdentity
@@ -19,7 +23,17 @@ from cohortmill.publishing.roster import (
     Roster,
     mutation_rows,
 )
-from cohortmill.sources.dataset import Dataset
+
+
+class _Studies(NamedTuple):
+    names: Lookup
+    lowest_key: int
+    highest_key: int
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        """These studies' rows, with their names. The key range lets the scan skip other files."""
+        nearby = table.where(F.col(STUDIES.key).between(self.lowest_key, self.highest_key))
+        return self.names.join(nearby, [STUDIES.key])
 
 
 class KeyedRoster(Roster):
@@ -60,7 +74,7 @@ class KeyedRoster(Roster):
 
     def enrol(self, entity: Entity, candidates: DataFrame) -> Lookup:
         order = ["since", *(name for name in candidates.columns if name != "since")]
-        if not self.base.last_keys.get(entity.table):
+        if self._touched is None:
             return self._number(entity.table, candidates, order, entity.key)
         existing = Lookup.of(self._published(entity).selectExpr("*", f"{PUBLISHED}L AS since"))
         new = existing.join(candidates, entity.identity, "left_anti")
@@ -71,27 +85,36 @@ class KeyedRoster(Roster):
         self.last_keys[table] = numbered.last
         return numbered.lookup
 
+    @computed_once
+    def _touched(self) -> _Studies | None:
+        """The published studies that the queue adds to, if any."""
+        if STUDIES.table not in self.base.last_keys:
+            return None
+        studies = self.base["cancer_study"].select(STUDIES.key, STUDY)
+        touched = studies.join(self.descriptors.rows.select(STUDY).distinct(), STUDY)
+        touched, metrics = measured(
+            touched, size=total_size(touched), low=F.min(STUDIES.key), high=F.max(STUDIES.key)
+        )
+        if not metrics["size"]:
+            return None
+        return _Studies(Lookup(touched, metrics["size"]), metrics["low"], metrics["high"])
+
     def _published(self, entity: Entity) -> DataFrame:
-        """The published entities of the studies that the queue touches, by natural key."""
+        """The published entities of those studies, by natural key."""
         no_descriptor = "string(NULL) AS stage_meta_id"
-        studies = self.base["cancer_study"].select("cancer_study_id", STUDY)
-        studies = self.descriptors.select(STUDY).join(studies, [STUDY], "left_semi")
         if entity == STUDIES:
-            return studies.selectExpr("*", no_descriptor)
+            return self._touched.names.rows.selectExpr("*", no_descriptor)
+        rows = self._touched.rows_of(self.base[entity.table])
         if entity == PROFILES:
-            profiles = self.base["genetic_profile"].join(studies, "cancer_study_id")
-            return profiles.selectExpr(*PROFILE_COLUMNS, PROFILES.key, no_descriptor)
-        patients = (
-            self.base["patient"]
-            .join(studies, "cancer_study_id")
-            .selectExpr(STUDY, "stable_id AS patient_id", "internal_id AS patient_key")
-        )
+            return rows.selectExpr(*PROFILE_COLUMNS, PROFILES.key, no_descriptor)
         if entity == PATIENTS:
-            return patients
-        samples = self.base["sample"].selectExpr(
+            return rows.selectExpr(STUDY, "stable_id AS patient_id", "internal_id AS patient_key")
+        samples = rows.selectExpr(
+            STUDY,
             "patient_id AS patient_key",
             "stable_id AS sample_id",
             "sample_type",
             "internal_id AS sample_key",
         )
-        return samples.join(patients, "patient_key").drop("patient_key")
+        patients = self.patients.select("patient_key", "patient_id")
+        return patients.join(samples, ["patient_key"]).drop("patient_key")

@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from cohortmill.operators.concurrency import run_together
 from cohortmill.publishing.model import TABLES, Model
 from cohortmill.sources import storage
 from cohortmill.sources.commits import commit, latest_commit
-from cohortmill.sources.zone import LOG, LOG_SCHEMA, Status, Zone, empty_table, with_status
+from cohortmill.sources.zone import (
+    LOG,
+    LOG_SCHEMA,
+    Status,
+    Zone,
+    empty_table,
+    new_run_id,
+    with_status,
+)
 
 REFUSALS = "refusals"
 
@@ -42,9 +52,27 @@ class Production(Zone):
         original = self.snapshot()
         runs = {run: home or self.root for run, home in original.runs.items()}
         clone = Production(self.spark, root)
-        commit(clone, 0, {"runs": runs, "last_keys": original.last_keys, "model": original.model})
+        replace(original, production=clone, version=0, runs=runs).commit()
         return clone
 
+    def compact(self) -> None:
+        """Rewrite all committed runs as one with well-sized files. Readers notice nothing.
+
+        The old folders stay, since older snapshots and clones may still read them.
+        """
+        base, run = self.snapshot(), new_run_id()
+        if len(base.runs) < 2:
+            return
+
+        def rewrite(table: str, rows: DataFrame) -> None:
+            # Reading packs small files into full tasks, so no shuffle is needed.
+            order = [name for name in ("cancer_study_id", "change_set_id") if name in rows.columns]
+            self.append(table, rows.sortWithinPartitions(*order), run)
+
+        tables = {table: base[table] for table in base.model["tables"]} | {LOG: base.published()}
+        run_together(self.spark, [partial(rewrite, *entry) for entry in tables.items()])
+        replace(base, runs={run: None}).commit()
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -74,13 +102,18 @@ class Snapshot:
         if self.model and self.model != _describe(model):
             raise ValueError(f"{self.production.root} was published with {self.model}.")
 
-    def commit_run(self, run: str, model: Model, last_keys: Mapping[str, int]) -> None:
-        """Show a run that was built on this version. Fails if another run was committed since."""
-        record = {
-            "runs": {**self.runs, run: None},
-            "last_keys": {**self.last_keys, **last_keys},
-            "model": _describe(model),
-        }
+    def with_run(self, run: str, model: Model, last_keys: Mapping[str, int]) -> Snapshot:
+        """This version plus a run that was built on it, ready to be committed."""
+        return replace(
+            self,
+            runs={**self.runs, run: None},
+            last_keys={**self.last_keys, **last_keys},
+            model=_describe(model),
+        )
+
+    def commit(self) -> None:
+        """Make this content the next version. Fails if another was committed in the meantime."""
+        record = {"runs": self.runs, "last_keys": self.last_keys, "model": self.model}
         commit(self.production, self.version, record)
 
     def _read(self, table: str, schema: str) -> DataFrame:

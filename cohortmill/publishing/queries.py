@@ -6,6 +6,7 @@ table in question and those it needs, and returns the stored rows with names bes
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortmill.dataset import open_dataset
 from cohortmill.operators.lookup import Lookup
 from cohortmill.publishing import views
 from cohortmill.publishing.admission import STUDY, earlier_half, latest_per_study
@@ -17,7 +18,6 @@ from cohortmill.publishing.model import CORE_MODEL, Model
 from cohortmill.publishing.production import Production, Snapshot
 from cohortmill.publishing.revisions import reload_differences
 from cohortmill.publishing.roster import Roster
-from cohortmill.sources.dataset import open_dataset
 
 
 def _publish(spark: SparkSession, data_dir: str, model: Model) -> Snapshot:

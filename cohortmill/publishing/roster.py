@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortmill.dataset import Dataset
 from cohortmill.functions.text import non_empty
 from cohortmill.operators.concurrency import computed_once
 from cohortmill.operators.lookup import Lookup
@@ -22,7 +23,6 @@ from cohortmill.publishing.admission import (
     finished_change_sets,
     line_up,
 )
-from cohortmill.sources.dataset import Dataset
 
 PROFILE_COLUMNS = (STUDY, "stable_id", "genetic_alteration_type", "datatype")
 

@@ -44,18 +44,15 @@ def admissions(roster: KeyedRoster) -> DataFrame:
 
 def cancer_types(roster: Roster) -> DataFrame:
     """Cancer types belong to no study, so every queued change set publishes its own."""
-    descriptors = roster.dataset["staged_meta"].join(roster.queue.rows, "change_set_id")
-    return (
-        roster.dataset["staged_cancer_types"]
-        .join(descriptors.select("stage_meta_id", "change_set_id"), "stage_meta_id")
-        .withColumnsRenamed(
-            {
-                "type_of_cancer": "type_of_cancer_id",
-                "cancer_name": "name",
-                "parent_type_of_cancer": "parent",
-            }
-        )
-    )
+    descriptors = roster.queue.join(roster.dataset["staged_meta"], ["change_set_id"])
+    lineage = Lookup.of(descriptors.select("stage_meta_id", "change_set_id"))
+    new_names = {
+        "type_of_cancer": "type_of_cancer_id",
+        "cancer_name": "name",
+        "parent_type_of_cancer": "parent",
+    }
+    types = roster.dataset["staged_cancer_types"].withColumnsRenamed(new_names)
+    return lineage.join(types, ["stage_meta_id"])
 
 
 def studies(roster: KeyedRoster) -> DataFrame:

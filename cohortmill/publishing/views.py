@@ -19,25 +19,23 @@ SAMPLE_NAMES = ("patient_stable_id", "sample_stable_id", "sample_type")
 def _named(rows: DataFrame, names: Sequence[str], joined: DataFrame) -> DataFrame:
     """The change set, then the names, then the table's other columns."""
     leading = ["change_set_id", *names]
-    return joined.select(
-        *leading, *(c for c in rows.columns if c not in (*leading, "cancer_study_id"))
-    )
+    others = (name for name in rows.columns if name not in (*leading, "cancer_study_id"))
+    return joined.select(*leading, *others)
 
 
 def by_study(snapshot: Snapshot, table: str) -> DataFrame:
     """A table with the study's identifier in place of its key."""
     rows = snapshot[table]
-    studies = snapshot["cancer_study"].select("cancer_study_id", STUDY)
-    return _named(rows, [STUDY], rows.join(studies, "cancer_study_id"))
+    studies = Lookup.of(snapshot["cancer_study"].select("cancer_study_id", STUDY))
+    return _named(rows, [STUDY], studies.join(rows, ["cancer_study_id"]))
 
 
 def by_patient(snapshot: Snapshot, table: str, key: str) -> DataFrame:
     """A table with the names of the patient that its column ``key`` refers to."""
     rows = by_study(snapshot, table)
-    patients = snapshot["patient"].selectExpr(
-        f"internal_id AS {key}", "stable_id AS patient_stable_id"
-    )
-    return _named(rows, [STUDY, "patient_stable_id"], rows.join(patients, key))
+    patients = Lookup.of(snapshot["patient"].select("internal_id", "stable_id"))
+    named = patients.renamed(internal_id=key, stable_id="patient_stable_id").join(rows, [key])
+    return _named(rows, [STUDY, "patient_stable_id"], named)
 
 
 def _sample_names(snapshot: Snapshot, key: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.dataset import Dataset, LazyDataset
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import measured
-from cohortmill.sources.dataset import Dataset, LazyDataset
 from cohortmill.staging import tables
 from cohortmill.staging.area import StagingArea
 from cohortmill.staging.tables import StagingTable

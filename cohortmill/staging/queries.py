@@ -11,11 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmill.dataset import uploaded_files
 from cohortmill.functions.numbers import BIGINT
 from cohortmill.functions.paths import folder_of, upload_of
 from cohortmill.functions.text import render_map
 from cohortmill.operators.materialize import checkpoint
-from cohortmill.sources.dataset import uploaded_files
 from cohortmill.sources.descriptors import descriptor_lines, find_descriptors, parse_properties
 from cohortmill.sources.zone import Status, new_run_id
 from cohortmill.staging import routes, tables

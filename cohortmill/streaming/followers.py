@@ -12,10 +12,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from cohortmill.dataset import Dataset
 from cohortmill.publishing.job import PublishRun, publish
 from cohortmill.publishing.model import CORE_MODEL, Model
 from cohortmill.publishing.production import Production
-from cohortmill.sources.dataset import Dataset
 from cohortmill.sources.storage import escape_glob
 from cohortmill.sources.zone import LOG_SCHEMA, Status, Zone, with_status
 from cohortmill.streaming.files import drain

@@ -10,13 +10,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.dataset import Dataset
 from cohortmill.functions.text import literals, non_empty
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import measured
 from cohortmill.publishing.admission import STUDY
 from cohortmill.sources import storage
 from cohortmill.sources.commits import commit, latest_commit
-from cohortmill.sources.dataset import Dataset
 from cohortmill.sources.zone import Status, Zone, empty_table, new_run_id, with_status
 from cohortmill.streaming.files import drain
 
@@ -121,7 +121,9 @@ class StepTimer(Monitor):
         start, finish = "unix_micros(started_at)", "unix_micros(finished_at)"
         patience = patience_minutes * 60 * 10**6
         return (
-            starts.join(finishes, key, "left")
+            Lookup.of(starts)
+            .join(finishes, key)
+            .unionByName(starts, allowMissingColumns=True)
             .groupBy(*key, "started_at")
             .agg(F.expr("min(finished_at) FILTER (WHERE finished_at >= started_at) AS finished_at"))
             .selectExpr(

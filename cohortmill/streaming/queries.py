@@ -5,12 +5,12 @@ Every job is stopped after each part and restarted from its checkpoint for the n
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortmill.dataset import open_dataset, read_table
 from cohortmill.publishing import views
 from cohortmill.publishing.admission import STUDY
 from cohortmill.publishing.events import BY_SITE
 from cohortmill.publishing.model import CORE_MODEL, Model
 from cohortmill.publishing.production import Production, Snapshot
-from cohortmill.sources.dataset import open_dataset, read_table
 from cohortmill.sources.zone import LOG, Zone
 from cohortmill.streaming.files import Replay
 from cohortmill.streaming.followers import publish_arrivals, screen_arrivals

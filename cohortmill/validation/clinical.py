@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.dataset import Dataset
 from cohortmill.functions.numbers import DOUBLE
 from cohortmill.functions.text import ascii_upper
 from cohortmill.publishing.admission import STUDY
 from cohortmill.publishing.roster import Roster
-from cohortmill.sources.dataset import Dataset
 
 # For each declared type that restricts its values, SQL for a value that doesn't fit.
 _MISFITS = {

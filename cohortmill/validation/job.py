@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.dataset import Dataset
 from cohortmill.operators.materialize import measured
 from cohortmill.publishing.admission import ChangeSets, finished_change_sets, only
-from cohortmill.sources.dataset import Dataset
 from cohortmill.sources.zone import Status, Zone, new_run_id, with_status
 from cohortmill.validation.rules import find_violations, screen_molecular_rows
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortmill.dataset import open_dataset, uploaded_files
 from cohortmill.publishing.roster import Roster
-from cohortmill.sources.dataset import open_dataset, uploaded_files
 from cohortmill.sources.zone import Zone, new_run_id
 from cohortmill.validation import clinical, files, samples
 from cohortmill.validation.job import findings, validate

@@ -5,13 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.dataset import STAGED_TABLES, Dataset
 from cohortmill.functions.text import is_blank
 from cohortmill.operators.concurrency import run_together
 from cohortmill.operators.lookup import Lookup
 from cohortmill.publishing.admission import STUDY
 from cohortmill.publishing.genes import GeneIndex
 from cohortmill.publishing.roster import Roster, mutation_rows
-from cohortmill.sources.dataset import STAGED_TABLES, Dataset
 
 _IS_DISCRETE = "datatype IN ('DISCRETE', 'DISCRETE_LONG')"
 _NO_COPY_NUMBER = "NOT coalesce(gene_value IN (-2, -1, 0, 1, 2), false)"

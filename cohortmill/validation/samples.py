@@ -5,13 +5,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.dataset import Dataset
 from cohortmill.functions.text import ascii_upper
 from cohortmill.operators.concurrency import run_together
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.ordering import with_running
 from cohortmill.publishing.admission import STUDY
 from cohortmill.publishing.roster import Roster
-from cohortmill.sources.dataset import Dataset
 from cohortmill.sources.zone import Zone, new_run_id
 
 # The molecular tables, each with its column for the sample id.

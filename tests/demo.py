@@ -5,7 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmill.sources.dataset import SCHEMAS
+from cohortmill.dataset import SCHEMAS
 from cohortmill.sources.uploads import LineTable
 from tests.support import frame
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortmill.sources.dataset import SCHEMAS
+from cohortmill.dataset import SCHEMAS
 
 
 def data_dir(name: str) -> str:

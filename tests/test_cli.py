@@ -36,6 +36,7 @@ def test_stage_validate_publish_clone_and_follow(spark, tmp_path, run):
     assert run("clone @trial --production @db")[0] == 0
     assert run("stage @twin --area @area")[0] == 0
     assert run(f"follow {sources} --production @trial") == (0, "Published 1 change set(s).\n")
+    assert run("compact --production @trial")[0] == 0
     assert run("status --area @area --production @trial")[1].count("FINISHED_PUBLISHING") == 2
 
     def patients(database):

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from cohortmill.analysis import queries
 from cohortmill.analysis.prediction import cross_validated_types
+from cohortmill.dataset import open_dataset
 from cohortmill.expected_sql import expand_includes
 from cohortmill.operators.correlation import correlated_features
 from cohortmill.operators.fitting import fit_and_apply
 from cohortmill.operators.learners import KMeans, PrincipalAxes
 from cohortmill.operators.matrices import CENTRED, Z_SCORE, Matrices
 from cohortmill.publishing.roster import Roster
-from cohortmill.sources.dataset import open_dataset
 from tests.support import bag, data_dir, frame, run_sql
 
 CELLS_SCHEMA = "matrix string, feature string, sample string, value double"

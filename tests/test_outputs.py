@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from cohortmill.analysis.patient_files import write_patient_files
+from cohortmill.dataset import SCHEMAS, open_dataset
 from cohortmill.publishing.roster import Roster
 from cohortmill.sources import storage
-from cohortmill.sources.dataset import SCHEMAS, open_dataset
 from cohortmill.sources.zone import Zone
 from cohortmill.validation.samples import MOLECULAR_TABLES, quarantine_orphans
 from tests.support import bag, frame

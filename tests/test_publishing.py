@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from cohortmill.dataset import SCHEMAS, open_dataset
 from cohortmill.publishing import queries, views
 from cohortmill.publishing.allele_copies import with_allele_copies
 from cohortmill.publishing.current_values import CurrentValues
@@ -14,7 +15,6 @@ from cohortmill.publishing.model import Model
 from cohortmill.publishing.production import Production
 from cohortmill.publishing.roster import Roster, mutation_rows
 from cohortmill.sources.commits import ConcurrentCommitError
-from cohortmill.sources.dataset import SCHEMAS, open_dataset
 from tests import demo
 from tests.support import bag, data_dir, frame, plan_of
 
@@ -125,6 +125,17 @@ def test_a_clone_grows_apart_from_its_original(dataset, production, tmp_path):
         publish(dataset, clone, model=Model.of("sample"))
 
 
+def test_compacting_changes_neither_rows_nor_later_keys(dataset, production):
+    for change_set in "ab":
+        publish(dataset, production, change_set, PATIENTS)
+    before, log = production.snapshot(), bag(production.log())
+    production.compact()
+    assert len(production.snapshot().runs) == 1 and bag(production.log()) == log
+    assert bag(production.snapshot()["cancer_study"]) == bag(before["cancer_study"])
+    publish(dataset, production, model=PATIENTS)
+    assert patients(production) == ALL_PATIENTS
+
+
 def test_upserts_give_the_same_table_in_any_order(spark, dataset, tmp_path):
     roster, current = Roster(dataset), CurrentValues(spark, str(tmp_path))
     for change_sets in ("c", "d", "b", None):

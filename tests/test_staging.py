@@ -6,8 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cohortmill.dataset import uploaded_files
 from cohortmill.operators.concurrency import run_together
-from cohortmill.sources.dataset import uploaded_files
 from cohortmill.sources.uploads import LineTable
 from cohortmill.staging import routes, tables
 from cohortmill.staging.area import StagingArea

@@ -4,9 +4,9 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from cohortmill.dataset import SCHEMAS, read_table
 from cohortmill.publishing.model import Model
 from cohortmill.publishing.production import Production
-from cohortmill.sources.dataset import SCHEMAS, read_table
 from cohortmill.sources.zone import LOG, LOG_SCHEMA, Zone, new_run_id
 from cohortmill.streaming.files import Replay, log_stream
 from cohortmill.streaming.followers import publish_arrivals, take_arrivals

@@ -13,8 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortmill.dataset import SCHEMAS
 from cohortmill.functions.text import BYTE_ORDER_MARK
-from cohortmill.sources.dataset import SCHEMAS
 from cohortmill.sources.zone import Status
 from cohortmill.staging import routes
 from cohortmill.staging.layouts import ClinicalValues, Matrix, Record
