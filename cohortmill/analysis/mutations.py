@@ -130,6 +130,8 @@ def cooccurrence(roster: Roster, top_genes: int = 10) -> DataFrame:
     Each sample is reduced to a bit mask of those genes, so pairs are formed from at most
     ``2 ** top_genes`` counted masks per study and never from its samples.
     """
+    if top_genes > 62:
+        raise ValueError("A sample's genes must fit the bits of one number.")
     calls = non_silent_calls(roster)
     ranking = Window.partitionBy(STUDY).orderBy(F.desc("samples"), "hugo_symbol")
     leaders = Lookup.of(

@@ -36,17 +36,19 @@ def resolve_beside(file_path: str, name: str) -> Column:
     own_root = f"nullif(regexp_extract({file_path}, '{_ROOT}', 0), '')"
     root = f"coalesce({own_root}, if({absolute}, '/', ''))"
     directory = f"if({absolute}, '', regexp_replace({file_path}, r'{_ROOT}|[^/]*\\z', ''))"
-    return F.expr(
-        f"""aggregate(
-            split({directory} || {name}, '/'),
-            CAST(array() AS array<string>),
-            (kept, segment) -> CASE
-                WHEN segment IN ('', '.') THEN kept
-                WHEN segment != '..' THEN array_append(kept, segment)
-                WHEN try_element_at(kept, -1) != '..' THEN slice(kept, 1, size(kept) - 1)
-                WHEN {root} != '' THEN kept
-                ELSE array_append(kept, segment)
-            END,
-            kept -> coalesce(nullif({root} || array_join(kept, '/'), ''), '.')
-        )"""
-    )
+    resolved = f"""aggregate(
+        split({directory} || {name}, '/'),
+        CAST(array() AS array<string>),
+        (kept, segment) -> CASE
+            WHEN segment IN ('', '.') THEN kept
+            WHEN segment != '..' THEN array_append(kept, segment)
+            WHEN try_element_at(kept, -1) != '..' THEN slice(kept, 1, size(kept) - 1)
+            WHEN {root} != '' THEN kept
+            ELSE array_append(kept, segment)
+        END,
+        kept -> coalesce(nullif({root} || array_join(kept, '/'), ''), '.')
+    )"""
+    # Most names are plain, and are spared the walk over their segments.
+    is_plain = f"NOT contains({name}, '/') AND {name} NOT IN ('', '.', '..')"
+    beside = f"regexp_extract({file_path}, '(?s)^.*/', 0) || {name}"
+    return F.expr(f"if({is_plain}, {beside}, {resolved})")

@@ -16,6 +16,7 @@ from cohortmill.operators.lookup import Lookup, total_size
 from cohortmill.operators.materialize import checkpoint, measured, write_scratch
 from cohortmill.operators.matrices import Matrices, merge_chunks, pack, to_dense, to_tiles, unpack
 
+MAX_PASSES = 500
 _MODEL_SCHEMA = "matrix string, model binary, converged boolean"
 
 
@@ -90,7 +91,7 @@ def _fit_tiles(tiles: DataFrame, chunks: int, learner: Learner) -> Lookup:
 
     summaries = reduced(tiles, lambda tile: learner.summarise(unpack(tile["array"])), learner.merge)
     latest = _map_rows(summaries, started, _MODEL_SCHEMA)
-    while True:
+    for _ in range(MAX_PASSES):
         stored, metrics = measured(
             latest, write_scratch, size=total_size(latest), done=F.bool_and("converged")
         )
@@ -105,6 +106,7 @@ def _fit_tiles(tiles: DataFrame, chunks: int, learner: Learner) -> Lookup:
         )
         updated = _map_rows(totals.join(moving.rows, "matrix"), improved, _MODEL_SCHEMA)
         latest = stored.where("converged").union(updated)
+    raise RuntimeError(f"Some models have not converged after {MAX_PASSES} passes.")
 
 
 def _map_rows(rows: DataFrame, columns_of: Callable[[dict], dict], schema: str) -> DataFrame:

@@ -32,6 +32,8 @@ def measured(
     rows: DataFrame, store: Store = checkpoint, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Store the rows and return them with aggregates that were taken in the same pass."""
+    if not metrics:
+        return store(rows), {}
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())
     return store(rows.observe(observation, *named)), observation.get

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from cohortmill.dataset import Dataset
 from cohortmill.functions.text import non_empty
 from cohortmill.operators.materialize import checkpoint
-from cohortmill.publishing.admission import STUDY, ChangeSets, change_set_table
+from cohortmill.publishing.admission import STUDY
 from cohortmill.publishing.job import PublishRun, publish
 from cohortmill.publishing.model import CORE_MODEL, Model
 from cohortmill.publishing.production import Production
+from cohortmill.sources.change_sets import ChangeSets, change_set_table
 from cohortmill.sources.uploads import Uploads
 from cohortmill.staging.area import StagingArea
 from cohortmill.staging.export import area_dataset
@@ -47,7 +48,7 @@ def publish_area(
     model: Model = CORE_MODEL,
 ) -> PublishRun:
     """Publish change sets of the area, by default all that the database doesn't have yet."""
-    asked = change_set_table(area.spark, area.log() if change_sets is None else change_sets)
+    asked = change_set_table(area.spark, area.finished() if change_sets is None else change_sets)
     pending = asked.join(production.snapshot().published(), "change_set_id", "left_anti")
     return publish(area_dataset(area, lookups, pending), production, pending, model)
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cohortmill.functions.text import non_empty
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import checkpoint, measured, write_scratch
-from cohortmill.publishing.admission import STUDY, ChangeSets, only
+from cohortmill.publishing.admission import STUDY
 from cohortmill.publishing.roster import Roster
+from cohortmill.sources.change_sets import ChangeSets, only
 from cohortmill.sources.commits import commit, latest_commit
 from cohortmill.sources.zone import Status, Zone, new_run_id
 

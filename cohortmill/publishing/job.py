@@ -1,27 +1,25 @@
 """The publishing job."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortmill.dataset import Dataset
 from cohortmill.operators.concurrency import run_together
-from cohortmill.publishing.admission import (
-    ADMITTED,
-    STUDY,
-    ChangeSets,
-    change_set_table,
-    finished_change_sets,
-    line_up,
-    only,
-)
+from cohortmill.publishing.admission import ADMITTED, STUDY, finished_change_sets, line_up
 from cohortmill.publishing.keys import KeyedRoster
 from cohortmill.publishing.model import CORE_MODEL, Model
 from cohortmill.publishing.production import REFUSALS, Production
+from cohortmill.publishing.roster import STUDIES
 from cohortmill.publishing.rows import new_rows
+from cohortmill.sources.change_sets import ChangeSets, change_set_table, only
 from cohortmill.sources.zone import Status, new_run_id
 
+logger = logging.getLogger(__name__)
+
 
 class PublishRun:
     """One attempt at publishing the finished change sets that a database doesn't have yet.
@@ -69,8 +67,10 @@ class PublishRun:
         run_together(self.production.spark, [partial(self._write, table) for table in due])
 
     def report(self) -> None:
-        """Store the :meth:`refusals`."""
-        self.production.append(REFUSALS, self.refusals(), self.id)
+        """Store the :meth:`refusals` and warn of them."""
+        totals = self.production.append(REFUSALS, self.refusals(), self.id, count=F.count("*"))
+        if totals["count"]:
+            logger.warning("%d refusals; see %s", totals["count"], self.production.path(REFUSALS))
 
     def finish(self) -> None:
         """Log that publishing has finished, and show that and all tables in one step."""
@@ -81,11 +81,14 @@ class PublishRun:
 
     def refusals(self) -> DataFrame:
         """What was asked for but is not published: unfinished change sets and refused studies."""
-        unfinished = self._requested.distinct().join(self._finished, "change_set_id", "left_anti")
-        refused = new_rows(self.roster, "admission").where(f"NOT {ADMITTED}")
-        return refused.unionByName(
-            unfinished.selectExpr("change_set_id", f"NULL AS {STUDY}", "'unfinished' AS outcome")
+        unfinished = (
+            self._requested.distinct()
+            .join(self._finished, "change_set_id", "left_anti")
+            .selectExpr("change_set_id", f"string(NULL) AS {STUDY}", "'unfinished' AS outcome")
         )
+        if STUDIES.table not in self.model.tables:
+            return unfinished
+        return unfinished.union(new_rows(self.roster, "admission").where(f"NOT {ADMITTED}"))
 
     def _write(self, table: str) -> None:
         self.production.append(table, new_rows(self.roster, table), self.id)

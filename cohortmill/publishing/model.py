@@ -28,7 +28,8 @@ class ProductionTable:
         return [definition.split()[0] for definition in self.schema.split(",")]
 
 
-# Rows that belong to a study carry its key, so that one study can be read without any join.
+# The table and column names that consumers of the study model expect. In addition, every row that
+# belongs to a study carries its key, so that one study can be read without any join.
 TABLES = {
     "type_of_cancer": ProductionTable(
         "type_of_cancer_id string, name string, dedicated_color string, short_name string, "

@@ -1,6 +1,6 @@
 """Descriptors: the ``key: value`` files that describe a study, its data files and case lists."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmill.functions.paths import folder_of, upload_of
@@ -9,25 +9,21 @@ from cohortmill.functions.text import BYTE_ORDER_MARK, strip_white_space
 DESCRIPTOR_PREFIX = "meta_"
 CASE_LIST_FOLDER = "case_lists"
 
-_IN_STUDY_FOLDER = "^[^/]*/[^/]*/"
-_META_PATH = rf"{_IN_STUDY_FOLDER}{DESCRIPTOR_PREFIX}[^/]*\z"
-_CASE_LIST_PATH = rf"{_IN_STUDY_FOLDER}{CASE_LIST_FOLDER}/[^/]*\z"
-
-
-def may_be_descriptor(path: Column) -> Column:
-    """A loose test of a file's path that scans can push down."""
-    return path.contains(f"/{DESCRIPTOR_PREFIX}") | path.contains(f"/{CASE_LIST_FOLDER}/")
+# How the path of a descriptor ends, after its study folder.
+DESCRIPTOR_ENDING = rf"/({DESCRIPTOR_PREFIX}|{CASE_LIST_FOLDER}/)[^/]*\z"
 
 
 def descriptor_lines(lines: DataFrame) -> DataFrame:
     """The lines of the files UPLOAD/FOLDER/meta_* and UPLOAD/FOLDER/case_lists/*."""
     path = F.col("file_path")
-    return lines.where(may_be_descriptor(path) & path.rlike(f"{_META_PATH}|{_CASE_LIST_PATH}"))
+    # The plain tests add nothing to the pattern, but a Parquet scan can skip data by them.
+    likely = path.contains(f"/{DESCRIPTOR_PREFIX}") | path.contains(f"/{CASE_LIST_FOLDER}/")
+    return lines.where(likely & path.rlike(f"^[^/]*/[^/]*{DESCRIPTOR_ENDING}"))
 
 
 def find_descriptors(lines: DataFrame) -> DataFrame:
     """One row per file named like a descriptor. It is usable if some line has a colon."""
-    kind = F.when(F.col("file_path").rlike(_META_PATH), "meta").otherwise("case_list")
+    kind = F.when(F.size(F.split("file_path", "/")) == 3, "meta").otherwise("case_list")
     return (
         descriptor_lines(lines)
         .groupBy("file_path")
@@ -43,6 +39,12 @@ def find_descriptors(lines: DataFrame) -> DataFrame:
     )
 
 
+def uploads_without_descriptors(lines: DataFrame, found: DataFrame) -> DataFrame:
+    """The uploads in which :func:`find_descriptors` has found nothing usable."""
+    uploads = lines.select(upload_of("file_path").alias("upload")).distinct()
+    return uploads.join(found.where("usable").select("upload").distinct(), "upload", "left_anti")
+
+
 def parse_properties(lines: DataFrame) -> DataFrame:
     """``meta_path, meta_key, meta_value`` for the lines of descriptors.
 

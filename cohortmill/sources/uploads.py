@@ -15,9 +15,9 @@ from cohortmill.operators.concurrency import run_together
 from cohortmill.sources import storage
 from cohortmill.sources.descriptors import (
     CASE_LIST_FOLDER,
+    DESCRIPTOR_ENDING,
     DESCRIPTOR_PREFIX,
     descriptor_lines,
-    may_be_descriptor,
     property_maps,
 )
 from cohortmill.sources.lines import read_lines
@@ -85,7 +85,7 @@ class StudyFolders:
         places = [place for found in run_together(self.spark, searches) for place in found]
         if not places:
             raise NoDescriptorError("The given paths match no study folder and no descriptor.")
-        wanted = may_be_descriptor(F.col("_metadata.file_path"))
+        wanted = F.col("_metadata.file_path").rlike(DESCRIPTOR_ENDING)
         lines = read_lines(self.spark, (place.folder for place in places), wanted)
 
         path, folder = F.col("meta_path"), parent_of("meta_path")

@@ -5,16 +5,20 @@ to folders of its own, ``TABLE/run=ID``, so runs never collide and nothing is ev
 deleted. What a run wrote counts only once the log says that it finished.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from enum import StrEnum
-from typing import Self
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cohortmill.operators.materialize import measured
 from cohortmill.sources import storage
 
+logger = logging.getLogger(__name__)
+
 LOG = "change_set_log"
 LOG_SCHEMA = "change_set_id string, status string, logged_at timestamp"
 
@@ -62,11 +66,25 @@ class Zone:
         return f"{self.root}/{table}"
 
     def append(
-        self, table: str, rows: DataFrame, run: str, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Add rows to a table. One run must not append to one table from two threads."""
+        self,
+        table: str,
+        rows: DataFrame,
+        run: str,
+        partition_by: Sequence[str] = (),
+        **metrics: Column,
+    ) -> dict[str, Any]:
+        """Add rows to a table, and return any aggregates ``metrics`` of them.
+
+        One run must not append to one table from two threads.
+        """
         folder = f"{self.path(table)}/run={run}"
-        rows.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
+
+        def write(rows: DataFrame) -> DataFrame:
+            rows.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
+            logger.info("Wrote %s", folder)
+            return rows
+
+        return measured(rows, write, **metrics)[1]
 
     def read(self, table: str, schema: str) -> DataFrame:
         """The rows of all runs, finished or not, with a ``run`` column that prunes folders."""

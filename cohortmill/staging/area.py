@@ -1,12 +1,17 @@
-"""Reading a staging area."""
+"""A staging area: its tables as readers see them, and its report of problems."""
+
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortmill.operators.lookup import Lookup
 from cohortmill.sources.zone import Status, Zone, with_status
 from cohortmill.staging.tables import META, META_SCHEMA, StagingTable
 
+logger = logging.getLogger(__name__)
+
 PROBLEMS = "staging_problems"
 PROBLEMS_SCHEMA = (
     "change_set_id string, meta_path string, data_path string, staging_table string, "
@@ -59,5 +64,18 @@ class StagingArea(Zone):
         return self.read(PROBLEMS, PROBLEMS_SCHEMA)
 
     def report(self, problems: DataFrame, run: str) -> None:
-        """Store problems. Columns that don't apply to them may be left out."""
-        self.append(PROBLEMS, problems.to(self.problems().drop("run").schema), run)
+        """Store problems and warn of them. Columns that don't apply may be left out."""
+        totals = self.append(
+            PROBLEMS,
+            problems.to(StructType.fromDDL(PROBLEMS_SCHEMA)),
+            run,
+            unloaded=F.expr("count_if(cells IS NULL)"),
+            cells=F.expr("coalesce(sum(cells), 0)"),
+        )
+        if any(totals.values()):
+            message = "%d inputs could not be loaded and %d cells were no numbers; see %s"
+            logger.warning(message, totals["unloaded"], totals["cells"], self.path(PROBLEMS))
+
+    def report_without_descriptors(self, change_sets: DataFrame, run: str) -> None:
+        """Report change sets that can't even start, for lack of a usable descriptor."""
+        self.report(change_sets.selectExpr("change_set_id", "'no_descriptor' AS problem"), run)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortmill.dataset import Dataset, LazyDataset
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import measured
+from cohortmill.sources.change_sets import ChangeSets, only
 from cohortmill.staging import tables
 from cohortmill.staging.area import StagingArea
 from cohortmill.staging.tables import StagingTable
@@ -23,18 +24,15 @@ _PARTS = {
 
 
 def area_dataset(
-    area: StagingArea, lookups: Dataset, change_sets: DataFrame | None = None
+    area: StagingArea, lookups: Dataset, change_sets: ChangeSets | None = None
 ) -> Dataset:
     """The change sets that are finished now, with ``gene`` and ``reference_genome`` of ``lookups``.
 
     Given ``change_sets``, only the folders of the runs that staged them are read, so that the
     cost of a small publish doesn't grow with the area.
     """
-    finished = area.finished()
-    if change_sets is not None:
-        finished = finished.join(change_sets, "change_set_id", "left_semi")
     # One value per run folder, all of which Spark lists in this process anyway.
-    finished, metrics = measured(finished, runs=F.collect_set("run"))
+    finished, metrics = measured(only(area.finished(), change_sets), runs=F.collect_set("run"))
     in_runs = F.col("run").isin(metrics["runs"])
     all_meta = area.read(tables.META, tables.META_SCHEMA).where(in_runs)
     meta = all_meta.join(finished, ["change_set_id", "run"], "left_semi").drop("run")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cohortmill.operators.concurrency import computed_once, run_together
 from cohortmill.operators.lookup import Lookup
-from cohortmill.operators.materialize import checkpoint
+from cohortmill.operators.materialize import checkpoint, measured
 from cohortmill.sources import storage
+from cohortmill.sources.change_sets import change_set_table
 from cohortmill.sources.uploads import NoDescriptorError, StudyFolders, Uploads
 from cohortmill.sources.zone import Status, with_status
 from cohortmill.staging.area import StagingArea
@@ -38,7 +39,7 @@ class StagingRun:
         self.intake = Intake(uploads, routes, skip=with_status(area.log(), Status.FINISHED_STAGING))
         self.id = self.intake.run
         self.lenient = lenient
-        self._unloaded = set(self.intake.routes)
+        self._unstored: set[Route | str] = {META, *self.intake.routes}
 
     @property
     def tables(self) -> list[StagingTable]:
@@ -69,14 +70,17 @@ class StagingRun:
         self.area.mark(self.change_sets, Status.STARTED_STAGING, self.id)
 
     def store_descriptors(self) -> None:
-        """Store the catalog, without its paths."""
+        """Store the catalog, without its paths, unless this run has already."""
+        if META not in self._unstored:
+            return
         descriptors = self._accepted(self.intake.catalog).rows
         stored = descriptors.select("stage_meta_id", *FIXED_KEYS, "other", "change_set_id")
         self.area.append(META, stored.sortWithinPartitions("stage_meta_id"), self.id)
+        self._unstored.remove(META)
 
     def load(self, routes: Sequence[Route] | None = None) -> None:
         """Append the typed rows of some routes, by default all, unless this run has already."""
-        routes = [route for route in routes or self.intake.routes if route in self._unloaded]
+        routes = [route for route in routes or self.intake.routes if route in self._unstored]
         scanning = [route for route in routes if route.layout.reads_lines]
         if len(scanning) < 2:
             self._append_tables(dict.fromkeys(routes, self.intake.lines))
@@ -85,7 +89,7 @@ class StagingRun:
                 routed = self._file_lines_by_route(scanning, path)
                 lane = self.intake.routes.index
                 self._append_tables({r: routed.where(f"lane = {lane(r)}") for r in routes})
-        self._unloaded.difference_update(routes)
+        self._unstored.difference_update(routes)
 
     def report(self) -> None:
         """Store the files that could not be loaded, and how many cells were no numbers."""
@@ -112,8 +116,8 @@ class StagingRun:
 
     def finish(self) -> None:
         """Log that the accepted change sets are whole, which shows them to readers."""
-        if self._unloaded:
-            raise RuntimeError(f"{len(self._unloaded)} routes are not loaded yet.")
+        if self._unstored:
+            raise RuntimeError("The descriptors or some routes are not loaded yet.")
         self.area.mark(self.change_sets.where("accepted"), Status.FINISHED_STAGING, self.id)
 
     def rows(self, table: StagingTable) -> DataFrame:
@@ -189,12 +193,21 @@ def stage_folders(
 ) -> StagingRun:
     """Stage study folders and globs from storage, and return the completed run.
 
-    A list of paths becomes one change set with a new id. A mapping names the change sets.
+    A list of paths becomes one change set with a new id. A mapping names the change sets; those of
+    them that have no descriptor are reported, and it is an error if none has one.
     """
     change_sets = paths if isinstance(paths, Mapping) else {str(uuid.uuid4()): paths}
-    uploads = StudyFolders(area.spark, change_sets)
-    run = StagingRun(area, uploads, routes)
-    if run.intake.catalog.rows.isEmpty() and uploads.descriptors().isEmpty():
+    run = StagingRun(area, StudyFolders(area.spark, change_sets), routes)
+    described = run.intake.catalog.rows.select("change_set_id").distinct()
+    barren, metrics = measured(
+        change_set_table(area.spark, list(change_sets))
+        .join(described, "change_set_id", "left_anti")
+        .join(area.finished(), "change_set_id", "left_anti"),
+        count=F.count("*"),
+    )
+    if metrics["count"] == len(change_sets):
         raise NoDescriptorError("The given paths hold no descriptor with a 'key: value' line.")
+    if metrics["count"]:
+        area.report_without_descriptors(barren, run.id)
     run.complete()
     return run

@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 
 from cohortmill.dataset import uploaded_files
 from cohortmill.functions.numbers import BIGINT
-from cohortmill.functions.paths import folder_of, upload_of
+from cohortmill.functions.paths import folder_of
 from cohortmill.functions.text import render_map
 from cohortmill.operators.materialize import checkpoint
-from cohortmill.sources.descriptors import descriptor_lines, find_descriptors, parse_properties
+from cohortmill.sources.descriptors import (
+    descriptor_lines,
+    find_descriptors,
+    parse_properties,
+    uploads_without_descriptors,
+)
 from cohortmill.sources.zone import Status, new_run_id
 from cohortmill.staging import routes, tables
 from cohortmill.staging.area import StagingArea
@@ -59,15 +64,8 @@ def discover_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the descriptors and case lists, and report the uploads that have no usable one."""
     lines = uploaded_files(spark, data_dir).table
     found = checkpoint(find_descriptors(lines))
-    barren = (
-        lines.select(upload_of("file_path").alias("upload"), F.lit(False).alias("usable"))
-        .unionByName(found.select("upload", "usable"))
-        .groupBy("upload")
-        .agg(F.bool_or("usable").alias("usable"))
-        .where("NOT usable")
-        .selectExpr("upload AS change_set_id", "'no_descriptor' AS problem")
-    )
-    StagingArea.scratch(spark).report(barren, new_run_id())
+    barren = uploads_without_descriptors(lines, found).toDF("change_set_id")
+    StagingArea.scratch(spark).report_without_descriptors(barren, new_run_id())
     return found
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortmill.dataset import Dataset
 from cohortmill.operators.materialize import measured
-from cohortmill.publishing.admission import ChangeSets, finished_change_sets, only
+from cohortmill.publishing.admission import finished_change_sets
+from cohortmill.sources.change_sets import ChangeSets, only
 from cohortmill.sources.zone import Status, Zone, new_run_id, with_status
 from cohortmill.validation.rules import find_violations, screen_molecular_rows
 

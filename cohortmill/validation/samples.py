@@ -49,7 +49,7 @@ def orphan_samples(roster: Roster) -> DataFrame:
     )
     listed = listed.selectExpr(STUDY, "sample_id", "true AS is_listed").distinct()
     spelling = ascii_upper(F.trim("sample_id")).alias("spelling")
-    spellings = roster.samples.rows.groupBy(STUDY, spelling).agg(
+    spellings = roster.sample_ids.rows.groupBy(STUDY, spelling).agg(
         F.min("since").alias("spelt_since")
     )
     reason = """CASE

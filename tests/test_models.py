@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortmill.analysis import queries
+from cohortmill.analysis.mutations import distinct_estimates
 from cohortmill.analysis.prediction import cross_validated_types
-from cohortmill.dataset import open_dataset
+from cohortmill.dataset import SCHEMAS, open_dataset
 from cohortmill.expected_sql import expand_includes
 from cohortmill.operators.correlation import correlated_features
 from cohortmill.operators.fitting import fit_and_apply
@@ -181,6 +182,37 @@ def test_distinct_counts_are_close(spark, any_dataset):
         assert counts == pytest.approx(exact[study], rel=0.04, abs=1)
 
 
+def test_repeats_and_order_do_not_change_an_estimate(spark):
+    dataset = dict(open_dataset(spark, data_dir("sf0.1")))
+    shuffled = dataset["staged_maf"].union(dataset["staged_maf"]).repartition(5, "start_position")
+    first, second = (
+        bag(distinct_estimates(dataset | {"staged_maf": rows}).drop("maf_rows"))
+        for rows in (dataset["staged_maf"], shuffled)
+    )
+    assert first == second
+
+
+def test_a_misfiled_sample_is_predicted_as_its_true_type(spark):
+    sizes = {"lung": 150, "it's skin": 100, "rare": 2, "": 9}
+    calls = [
+        {"stage_meta_id": kind, "tumor_sample_barcode": f"S{number}", "hugo_symbol": gene}
+        for kind, size in sizes.items()
+        for number in range(size)
+        for gene in ("COMMON", "COMMON", "", f"marker of {kind if number else 'lung'}")
+    ]
+    rows = {
+        "change_set_log": [("cs", "FINISHED_STAGING", 0)],
+        "staged_meta": [(k, f"study {k}", "", "", "", {"type_of_cancer": k}, "cs") for k in sizes],
+        "staged_maf": calls,
+    }
+    roster = Roster({name: frame(spark, table, SCHEMAS[name]) for name, table in rows.items()})
+    assert bag(cross_validated_types(roster), "declared_type", "predicted_type") == {
+        ("lung", "lung"): 150,
+        ("it's skin", "it's skin"): 99,
+        ("it's skin", "lung"): 1,
+    }
+
+
 def test_predictions_beat_guessing_the_commonest_type(spark):
     rows = queries.predict_cancer_type(spark, data_dir("sf0.01")).collect()
     commonest = max(Counter(row.declared_type for row in rows).values())

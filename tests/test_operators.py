@@ -83,6 +83,15 @@ class TestOrdering:
         assert dict(numbered.rows.collect()) == {name: key for key, name in enumerate(names, 11)}
         assert last == 10 + len(names)
 
+    def test_numbers_outlive_the_loss_of_all_shuffle_output(self, spark, at_scale):
+        """The source differs each time it is computed, so any recomputation would show."""
+        fickle = spark.range(300).selectExpr("reflect('java.util.UUID', 'randomUUID') AS name")
+        numbered = number_rows(fickle.distinct(), ["name"], "key").lookup.rows
+        before = bag(numbered.select("*"))
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert bag(numbered.select("*")) == before
+
     def test_numbering_nothing_uses_no_number(self, spark, any_scale):
         numbered, last = number_rows(spark.range(9).where("id < 0"), ["id"], "key", after=4)
         assert (numbered.rows.count(), last) == (0, 4)

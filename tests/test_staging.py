@@ -5,9 +5,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cohortmill.dataset import uploaded_files
 from cohortmill.operators.concurrency import run_together
+from cohortmill.sources.descriptors import find_descriptors, uploads_without_descriptors
 from cohortmill.sources.uploads import LineTable
 from cohortmill.staging import routes, tables
 from cohortmill.staging.area import StagingArea
@@ -121,6 +124,17 @@ def test_concurrent_runs_count_each_change_set_once(spark):
     assert bag(counts, "change_set_id", "row_count") == bag([("one", 2), ("two", 2), ("three", 2)])
 
 
+def test_finds_the_uploads_without_a_usable_descriptor(spark):
+    folders = {
+        "fine": TYPES_ONLY,
+        "mute": {"meta_x": ["no pair"]},
+        "bare": {"old/meta_x": ["a: b"]},
+    }
+    lines = demo.uploads(spark, **folders).table
+    barren = uploads_without_descriptors(lines, find_descriptors(lines))
+    assert bag(barren) == bag([("mute",), ("bare",)])
+
+
 def test_a_user_route_makes_its_type_supported(spark):
     notes = StagingTable("notes", texts("order", "text"), keeps_other=True)
     files = {"meta_n": descriptor("NOTES/TSV", "n"), "n": tsv("Text|By.Whom|ORDER", "fine|me|1")}
@@ -143,6 +157,28 @@ def test_tags_come_from_the_tags_file_and_the_descriptor(spark):
     )
 
 
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["-2", "0", "1", "9", "x", "", "NA"]), max_size=6)))
+def test_a_matrix_and_its_long_form_stage_the_same_rows(spark, matrix):
+    samples = ["S1", "S2", "S2", "S3"]
+    rows = [[f"G{number}", *cells] for number, cells in enumerate([["2", "NA"], *matrix])]
+    observations = [
+        f"{gene}|{sample}|{cell}"
+        for gene, *cells in rows
+        for sample, cell in zip(samples, cells + [""] * len(samples))
+        if cell != "NA"
+    ]
+    files = {
+        "meta_wide": descriptor("COPY_NUMBER_ALTERATION/DISCRETE", "wide"),
+        "wide": ["\t".join(row) for row in [["Hugo_Symbol", *samples], *rows]],
+        "meta_long": descriptor("COPY_NUMBER_ALTERATION/DISCRETE_LONG", "long"),
+        "long": tsv("Hugo_Symbol|Sample_Id|Value", *observations),
+    }
+    intake = Intake(demo.uploads(spark, one=files), [routes.CNA_DISCRETE, routes.CNA_DISCRETE_LONG])
+    wide, long = (bag(intake.read(route, []).drop("other")) for route in intake.routes)
+    assert wide == long and wide.total() == len(observations)
+
+
 def test_melts_a_matrix_of_thirty_thousand_columns(spark):
     numbers = [str(number) for number in range(30_000)]
     matrix = ["\t".join([*numbers, last]) for last in ("Hugo_Symbol", "GENEA", "GENEB")]

@@ -80,9 +80,11 @@ def test_stages_files_wherever_descriptors_point(spark, tmp_path):
     write_files(tmp_path, files)
     (tmp_path / "shared/packed.seg.gz").write_bytes(gzip.compress(b"loc.end\tID\n5\tS2"))
     area = StagingArea(spark, f"{tmp_path}/area [1]")
-    paths = {"whole": [f"{tmp_path}/study [1]"], "broken": [f"{tmp_path}/broken"]}
+    paths = {name: [f"{tmp_path}/{name}"] for name in ("study [1]", "broken", "shared")}
     run = stage_folders(area, paths, [routes.CNA_SEGMENTS])
     assert bag(area.table(tables.CNA_SEGMENTS), "sample_id", "loc_end") == bag(
         [("S1", 3 * 10**9), ("S2", 5)]
     )
-    assert bag(run.problems(), "change_set_id", "problem") == bag([("broken", "absent")])
+    assert bag(run.problems(), "change_set_id", "problem") == bag(
+        [("broken", "absent"), ("shared", "no_descriptor")]
+    )
