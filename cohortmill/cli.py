@@ -19,7 +19,7 @@ from cohortmill.session import build_session
 from cohortmill.sources.uploads import NoDescriptorError
 from cohortmill.staging.area import StagingArea
 from cohortmill.staging.export import area_dataset
-from cohortmill.staging.job import stage_folders
+from cohortmill.staging.job import Strictness, stage_folders
 from cohortmill.staging.routes import COMPANION_ROUTES, STANDARD_ROUTES
 from cohortmill.streaming.files import log_stream
 from cohortmill.streaming.followers import publish_arrivals, screen_arrivals
@@ -52,8 +52,9 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> int:
     area = StagingArea(spark, args.area)
     change_set_id = args.change_set or str(uuid.uuid4())
     routes = (*STANDARD_ROUTES, *COMPANION_ROUTES) if args.companions else STANDARD_ROUTES
+    strictness = Strictness.WHOLE_CELLS if args.strict else Strictness.WHOLE_FILES
     try:
-        run = stage_folders(area, {change_set_id: args.paths}, routes)
+        run = stage_folders(area, {change_set_id: args.paths}, routes, strictness)
     except NoDescriptorError as error:
         print(error)
         return 1
@@ -124,13 +125,14 @@ _OPTIONS = {
     "--lookups": {"required": True, "help": "folder of gene.parquet and reference_genome.parquet"},
     "--change-set": {"help": "id of the change set; by default a new one"},
     "--companions": {"action": "store_true", "help": "also stage annotations, resources and tags"},
+    "--strict": {"action": "store_true", "help": "fail if a number cell holds something else"},
     "--all-tables": {"action": "store_true", "help": "also keep the optional production tables"},
     "--events-by-allele": {"action": "store_true", "help": "tell events apart by tumour allele"},
     "--every": {"type": float, "help": "seconds between passes; by default make one and stop"},
 }
 _PUBLISHING = ("--area", "--lookups", "--production", "--all-tables", "--events-by-allele")
 _COMMANDS = {
-    "stage": (_stage, ("paths", "--area", "--change-set", "--companions")),
+    "stage": (_stage, ("paths", "--area", "--change-set", "--companions", "--strict")),
     "validate": (_validate, ("change_sets", "--area", "--lookups")),
     "publish": (_publish, ("change_sets", *_PUBLISHING)),
     "follow": (_follow, (*_PUBLISHING, "--every")),

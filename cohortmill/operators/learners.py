@@ -6,6 +6,8 @@ import numpy as np
 
 SUMMARY_ROWS = 32
 
+Weights = np.ndarray | float
+
 
 @dataclass(frozen=True)
 class KMeans:
@@ -20,44 +22,44 @@ class KMeans:
     tolerance: float = 1e-4
     output_schema = "cluster int"
 
-    def fit(self, rows, weights=1.0):
+    def fit(self, rows: np.ndarray, weights: Weights = 1.0) -> np.ndarray:
         model, converged = self._seed(rows, weights), False
         while not converged:
             model, converged = self.improve(model, self.statistics(rows, model, weights))
         return model
 
-    def summarise(self, rows, weights=1.0):
+    def summarise(self, rows: np.ndarray, weights: Weights = 1.0) -> np.ndarray:
         finer = KMeans(SUMMARY_ROWS, starts=1, tolerance=1e-2)
         centres = finer.fit(rows, weights)
         return np.column_stack([centres[0], finer.statistics(rows, centres, weights)[0, :, -2]])
 
-    def merge(self, summaries):
+    def merge(self, summaries: list[np.ndarray]) -> np.ndarray:
         stacked = np.vstack(summaries)
         return self.summarise(stacked[:, :-1], stacked[:, -1])
 
-    def start(self, summary):
+    def start(self, summary: np.ndarray) -> np.ndarray:
         return self.fit(summary[:, :-1], summary[:, -1])
 
-    def statistics(self, rows, model, weights=1.0):
+    def statistics(self, rows: np.ndarray, model: np.ndarray, weights: Weights = 1.0) -> np.ndarray:
         """Per start and cluster: the sum of its rows, their weight and their cost."""
         distances = _squared_distances(rows, model)
         nearest = distances.argmin(axis=1, keepdims=True)
         share = (nearest == np.arange(self.clusters)[:, None]) * weights
         return np.dstack([share @ rows, share.sum(axis=2), (share * distances).sum(axis=2)])
 
-    def improve(self, model, statistics):
+    def improve(self, model: np.ndarray, statistics: np.ndarray) -> tuple[np.ndarray, bool]:
         sums, weights, costs = statistics[..., :-2], statistics[..., -2:-1], statistics[..., -1]
         centres = np.divide(sums, weights, out=model.copy(), where=weights > 0)
         gain, cost = (weights * (centres - model) ** 2).sum(axis=(1, 2)), costs.sum(axis=1)
         converged = (gain <= self.tolerance * cost + 1e-9).all()
         return centres[np.argsort(cost - gain, kind="stable")], converged
 
-    def apply(self, rows, model):
+    def apply(self, rows: np.ndarray, model: np.ndarray) -> dict[str, np.ndarray]:
         # Starts that agree but for their labels must not make the labels depend on rounding.
         centres = model[0][np.lexsort(model[0].round(6).T)]
         return {"cluster": _squared_distances(rows, centres).argmin(axis=0).astype(np.int32)}
 
-    def _seed(self, rows, weights):
+    def _seed(self, rows: np.ndarray, weights: Weights) -> np.ndarray:
         random = np.random.default_rng(0)
         centres, nearest = [], np.ones((self.starts, len(rows)))
         for _ in range(self.clusters):
@@ -85,23 +87,23 @@ class PrincipalAxes:
     tolerance: float = 1e-4
     output_schema = "pc1 double, pc2 double"
 
-    def fit(self, rows):
+    def fit(self, rows: np.ndarray) -> np.ndarray:
         return np.linalg.svd(rows, full_matrices=False).Vh[:SUMMARY_ROWS]
 
-    def summarise(self, rows):
+    def summarise(self, rows: np.ndarray) -> np.ndarray:
         _, strengths, axes = np.linalg.svd(rows, full_matrices=False)
         return (strengths[:, None] * axes)[:SUMMARY_ROWS]
 
-    def merge(self, summaries):
+    def merge(self, summaries: list[np.ndarray]) -> np.ndarray:
         return self.summarise(np.vstack(summaries))
 
-    def start(self, summary):
+    def start(self, summary: np.ndarray) -> np.ndarray:
         return self.fit(summary)
 
-    def statistics(self, rows, model):
+    def statistics(self, rows: np.ndarray, model: np.ndarray) -> np.ndarray:
         return model @ rows.T @ rows
 
-    def improve(self, model, statistics):
+    def improve(self, model: np.ndarray, statistics: np.ndarray) -> tuple[np.ndarray, bool]:
         variances, mixes = np.linalg.eigh(statistics @ model.T)
         variances, mixes = variances[::-1][:SUMMARY_ROWS], mixes.T[::-1][:SUMMARY_ROWS]
         axes = mixes @ model
@@ -109,7 +111,7 @@ class PrincipalAxes:
         converged = np.linalg.norm(residuals[:2], axis=1).max() <= self.tolerance * variances[0]
         return np.linalg.qr(np.vstack([axes, residuals, model[:SUMMARY_ROWS]]).T).Q.T, converged
 
-    def apply(self, rows, model):
+    def apply(self, rows: np.ndarray, model: np.ndarray) -> dict[str, np.ndarray]:
         axes = model[:2]
         signs = np.sign(axes[[0, 1], np.abs(axes).argmax(axis=1)])
         return dict(zip(("pc1", "pc2"), (signs[:, None] * axes) @ rows.T))

@@ -1,6 +1,7 @@
 """Cutting lineage on shared storage, so that intermediate results survive lost executors."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -22,10 +23,21 @@ def write_scratch(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table supports column pruning and has true size statistics, which
     matters for large results and for loops, where estimates would compound.
     """
-    spark = rows.sparkSession
-    path = storage.scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(storage.escape_glob(path))
+    return _write_and_read(rows, storage.scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
+    """The rows as a partitioned Parquet table that is removed when the block ends."""
+    with storage.temporary_path(rows.sparkSession, "table") as path:
+        yield _write_and_read(rows, path, partition_by)
+
+
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    # One row may hold megabytes, so Parquet must not wait a hundred rows before it sizes a page.
+    writer = rows.write.option("parquet.page.size.row.check.min", 4)
+    writer.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.escape_glob(path))
 
 
 def measured(

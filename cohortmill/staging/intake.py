@@ -1,6 +1,6 @@
 """Everything that can be known about uploads before a row is written."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -129,7 +129,7 @@ class Intake:
         """A route's typed rows straight from the files, with the columns ``carry`` of those."""
         return route.layout.read(self.lines, self.readable([route]), route.table, carry)
 
-    def _among(self, routes) -> str:
+    def _among(self, routes: Iterable[Route]) -> str:
         return f"route IN ({', '.join(['-1', *(str(self.routes.index(r)) for r in routes)])})"
 
     @computed_once

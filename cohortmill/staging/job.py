@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from enum import Enum
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.operators.concurrency import computed_once, run_together
 from cohortmill.operators.lookup import Lookup
-from cohortmill.operators.materialize import checkpoint, measured
-from cohortmill.sources import storage
+from cohortmill.operators.materialize import checkpoint, measured, temporary_table
 from cohortmill.sources.change_sets import change_set_table
 from cohortmill.sources.uploads import NoDescriptorError, StudyFolders, Uploads
 from cohortmill.sources.zone import Status, with_status
@@ -20,12 +20,19 @@ from cohortmill.staging.routes import STANDARD_ROUTES, Route
 from cohortmill.staging.tables import META, StagingTable
 
 
+class Strictness(Enum):
+    """What makes a change set fail."""
+
+    LENIENT = "nothing: files that can't be loaded are skipped, as are types without a route"
+    WHOLE_FILES = "a file that is unsupported, absent or faulty"
+    WHOLE_CELLS = "such a file, or any cell that should be a number but isn't"
+
+
 class StagingRun:
     """One attempt at staging the change sets of some uploads that the area hasn't finished yet.
 
-    :meth:`complete` takes all steps in order. A change set with an unsupported, absent or faulty
-    file fails as a whole and stores nothing but the reason. With ``lenient``, such files are
-    skipped and the rest is staged, which is also the way to stage only some routes.
+    :meth:`complete` takes all steps in order. Files are checked before anything is written, so a
+    change set that fails for one of them stores nothing but the reason.
     """
 
     def __init__(
@@ -33,12 +40,12 @@ class StagingRun:
         area: StagingArea,
         uploads: Uploads,
         routes: Sequence[Route] = STANDARD_ROUTES,
-        lenient: bool = False,
+        strictness: Strictness = Strictness.WHOLE_FILES,
     ):
         self.area = area
         self.intake = Intake(uploads, routes, skip=with_status(area.log(), Status.FINISHED_STAGING))
         self.id = self.intake.run
-        self.lenient = lenient
+        self.strictness = strictness
         self._unstored: set[Route | str] = {META, *self.intake.routes}
 
     @property
@@ -46,18 +53,18 @@ class StagingRun:
         """The tables that the routes fill."""
         return _tables_of(self.intake.routes)
 
-    @computed_once
+    @property
     def change_sets(self) -> DataFrame:
-        """``change_set_id, accepted`` for each change set of this run."""
-        accepted = F.bool_and(F.lit(self.lenient) | (F.col("outcome") == "ok")).alias("accepted")
-        every = self.intake.catalog.rows.selectExpr("change_set_id", "'ok' AS outcome")
-        outcomes = every.unionByName(self.intake.routing().select("change_set_id", "outcome"))
-        return checkpoint(outcomes.groupBy("change_set_id").agg(accepted))
+        """``change_set_id, accepted`` for each change set of this run, as far as is known yet."""
+        if self.strictness is not Strictness.WHOLE_CELLS:
+            return self._loadable
+        spoiled = self.problems().where("cells > 0").selectExpr("change_set_id", "false")
+        return _all_accepted(self._loadable.union(spoiled))
 
     def complete(self) -> DataFrame:
         """Stage everything, and return :attr:`change_sets`."""
         self.start()
-        if self.change_sets.where("accepted").isEmpty():
+        if self._loadable.where("accepted").isEmpty():
             self.report()
         else:
             run_together(self.area.spark, [self.store_descriptors, self.load])
@@ -67,7 +74,7 @@ class StagingRun:
 
     def start(self) -> None:
         """Log that staging has started."""
-        self.area.mark(self.change_sets, Status.STARTED_STAGING, self.id)
+        self.area.mark(self._loadable, Status.STARTED_STAGING, self.id)
 
     def store_descriptors(self) -> None:
         """Store the catalog, without its paths, unless this run has already."""
@@ -85,15 +92,15 @@ class StagingRun:
         if len(scanning) < 2:
             self._append_tables(dict.fromkeys(routes, self.intake.lines))
         else:
-            with storage.temporary_path(self.area.spark, "routed-lines") as path:
-                routed = self._file_lines_by_route(scanning, path)
+            # Lines are sorted into a folder per route once, so that no route scans the others'.
+            with temporary_table(self._lines_by_route(scanning), "lane") as routed:
                 lane = self.intake.routes.index
                 self._append_tables({r: routed.where(f"lane = {lane(r)}") for r in routes})
         self._unstored.difference_update(routes)
 
     def report(self) -> None:
         """Store the files that could not be loaded, and how many cells were no numbers."""
-        ignored = ["ok", "unsupported"] if self.lenient else ["ok"]
+        ignored = ["ok", "unsupported"] if self.strictness is Strictness.LENIENT else ["ok"]
         routing = self.intake.routing().withColumnRenamed("outcome", "problem")
         problems = routing.where(~F.col("problem").isin(ignored))
         spoiled = [
@@ -134,24 +141,29 @@ class StagingRun:
         loaded = self._files.rows.join(counts, ["stage_meta_id", "staging_table"], "left")
         return loaded.select("meta_path", "staging_table", "row_count").fillna(0)
 
+    @computed_once
+    def _loadable(self) -> DataFrame:
+        verdicts = self.intake.catalog.rows.selectExpr("change_set_id", "true AS accepted")
+        if self.strictness is not Strictness.LENIENT:
+            files = self.intake.routing().selectExpr("change_set_id", "outcome = 'ok'")
+            verdicts = verdicts.union(files)
+        return checkpoint(_all_accepted(verdicts))
+
     @computed_once
     def _files(self) -> Lookup:
         return self._accepted(self.intake.files)
 
     def _accepted(self, lookup: Lookup) -> Lookup:
-        if self.lenient:
+        if self.strictness is Strictness.LENIENT:
             return lookup
-        accepted = self.change_sets.where("accepted")
+        accepted = self._loadable.where("accepted")
         return Lookup.of(lookup.rows.join(accepted, "change_set_id", "left_semi"))
 
-    def _file_lines_by_route(self, routes: Sequence[Route], path: str) -> DataFrame:
-        """Write each route's lines to a folder of its own, so that no route scans the others'."""
+    def _lines_by_route(self, routes: Sequence[Route]) -> DataFrame:
         lanes = self.intake.readable(routes, self._files).narrow(
             lambda files: files.selectExpr("file_path", "route AS lane").distinct()
         )
-        lines = lanes.join(self.intake.lines, ["file_path"])
-        lines.write.partitionBy("lane").parquet(path)
-        return self.area.spark.read.schema(lines.schema).parquet(storage.escape_glob(path))
+        return lanes.join(self.intake.lines, ["file_path"])
 
     def _append_tables(self, lines: Mapping[Route, DataFrame]) -> None:
         def append(table: StagingTable) -> None:
@@ -171,25 +183,33 @@ class StagingRun:
         return rows
 
 
+def _all_accepted(verdicts: DataFrame) -> DataFrame:
+    return verdicts.groupBy("change_set_id").agg(F.bool_and("accepted").alias("accepted"))
+
+
 def _tables_of(routes: Iterable[Route]) -> list[StagingTable]:
     return list(dict.fromkeys(route.table for route in routes))
 
 
 def stage(
-    area: StagingArea, uploads: Uploads, routes: Sequence[Route] = STANDARD_ROUTES
+    area: StagingArea,
+    uploads: Uploads,
+    routes: Sequence[Route] = STANDARD_ROUTES,
+    strictness: Strictness = Strictness.WHOLE_FILES,
 ) -> DataFrame:
     """Stage one upload or many, and return ``change_set_id, accepted`` for those attempted.
 
     Finished change sets are left alone, so after any failure the job is simply run again.
     :meth:`StagingArea.problems` says why a change set was not accepted.
     """
-    return StagingRun(area, uploads, routes).complete()
+    return StagingRun(area, uploads, routes, strictness).complete()
 
 
 def stage_folders(
     area: StagingArea,
     paths: Sequence[str] | Mapping[str, Sequence[str]],
     routes: Sequence[Route] = STANDARD_ROUTES,
+    strictness: Strictness = Strictness.WHOLE_FILES,
 ) -> StagingRun:
     """Stage study folders and globs from storage, and return the completed run.
 
@@ -197,7 +217,7 @@ def stage_folders(
     them that have no descriptor are reported, and it is an error if none has one.
     """
     change_sets = paths if isinstance(paths, Mapping) else {str(uuid.uuid4()): paths}
-    run = StagingRun(area, StudyFolders(area.spark, change_sets), routes)
+    run = StagingRun(area, StudyFolders(area.spark, change_sets), routes, strictness)
     described = run.intake.catalog.rows.select("change_set_id").distinct()
     barren, metrics = measured(
         change_set_table(area.spark, list(change_sets))

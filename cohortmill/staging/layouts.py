@@ -76,7 +76,9 @@ class Headerless(Layout):
 
     name: str = "headerless"
 
-    def read_text(self, lines, files, table, carry):
+    def read_text(
+        self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
+    ) -> DataFrame:
         cells = [f"get(cells, {place})" for place in range(len(table.fields))]
         return data_rows(lines, files, has_header=False).selectExpr(*carry, *_named(cells, table))
 
@@ -98,11 +100,13 @@ class Record(Layout):
             name = f"if(cell = {literals(old)}, {literals(new)}, {name})"
         return f"transform(header, cell -> replace(lower({name}), '.', '_'))"
 
-    def fault_sql(self):
+    def fault_sql(self) -> str:
         repeats = f"size(array_distinct({self.names_sql()})) < size(header)"
         return f"CASE WHEN {repeats} THEN 'two columns have the same name' END"
 
-    def read_text(self, lines, files, table, carry):
+    def read_text(
+        self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
+    ) -> DataFrame:
         wanted = literals(*(field.source for field in table.fields))
         bound = files.narrow(
             lambda rows: rows.selectExpr("*", f"{self.names_sql()} AS names").selectExpr(
@@ -137,7 +141,7 @@ class Matrix(Layout):
     missing: tuple[str, ...] = ()
     pads: bool = False
 
-    def fault_sql(self):
+    def fault_sql(self) -> str:
         if not self.ids:
             return super().fault_sql()
         lacks = f"NOT array_contains(header, {literals(self.ids[0])})"
@@ -173,7 +177,9 @@ class Matrix(Layout):
             f"column_name IS NOT NULL AND if(cell_text IS NULL, {self.pads}, {observed})"
         )
 
-    def read_text(self, lines, files, table, carry):
+    def read_text(
+        self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
+    ) -> DataFrame:
         ids = [f"id_{number}" for number in range(len(table.fields) - 2)]
         columns = _named([*ids, "column_name", "cell_text"], table)
         return self.observations(lines, files, carry).selectExpr(*carry, *columns)
@@ -193,7 +199,7 @@ class ClinicalValues(Matrix):
     missing: tuple[str, ...] = (NA, NOT_AVAILABLE)
     pads: bool = True
 
-    def fault_sql(self):
+    def fault_sql(self) -> str:
         return f"""CASE
             WHEN array_size(filter(opening, line -> trim(line) != '')) < {OPENING_LINES}
                 THEN 'one of the first five lines is lacking or empty'
@@ -210,10 +216,12 @@ class ClinicalDefinitions(Layout):
     name: str = "clinical"
     reads_lines: ClassVar[bool] = False
 
-    def fault_sql(self):
+    def fault_sql(self) -> str:
         return ClinicalValues().fault_sql()
 
-    def read_text(self, lines, files, table, carry):
+    def read_text(
+        self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
+    ) -> DataFrame:
         parts = ["display_name", "description", "attr_type", "priority", "attr_id"]
         lined_up = files.rows.selectExpr(*carry, f"{_OPENING_CELLS} AS grid").selectExpr(
             *carry, *(f"get(grid, {number}) AS {part}" for number, part in enumerate(parts))
@@ -231,7 +239,9 @@ class KeyValueLines(Layout):
 
     name: str = "key_value"
 
-    def read_text(self, lines, files, table, carry):
+    def read_text(
+        self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
+    ) -> DataFrame:
         parts = [f"btrim(get(split(content, ':', 2), {part}), ' ' || chr(9))" for part in (0, 1)]
         rows = content_lines(lines, files).where("NOT skipped")
         return rows.selectExpr(*carry, *_named(parts, table))

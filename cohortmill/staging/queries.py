@@ -26,7 +26,7 @@ from cohortmill.sources.zone import Status, new_run_id
 from cohortmill.staging import routes, tables
 from cohortmill.staging.area import StagingArea
 from cohortmill.staging.intake import FIXED_KEYS, Intake
-from cohortmill.staging.job import StagingRun
+from cohortmill.staging.job import StagingRun, Strictness
 from cohortmill.staging.layouts import RECORD
 from cohortmill.staging.resources import DEFINED_COLUMNS, with_definitions
 from cohortmill.staging.routes import Route
@@ -36,9 +36,8 @@ from cohortmill.staging.tables import Field, StagingTable, texts
 
 def _load(spark: SparkSession, data_dir: str, *chosen: Route) -> StagingRun:
     """Load every readable file of the routes, and report the others and the bad numbers."""
-    run = StagingRun(
-        StagingArea.scratch(spark), uploaded_files(spark, data_dir), chosen, lenient=True
-    )
+    uploads = uploaded_files(spark, data_dir)
+    run = StagingRun(StagingArea.scratch(spark), uploads, chosen, Strictness.LENIENT)
     run.load()
     run.report()
     return run
@@ -76,7 +75,8 @@ def parse_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def descriptor_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog of descriptors, and show it with the paths that are not stored."""
-    run = StagingRun(StagingArea.scratch(spark), uploaded_files(spark, data_dir), lenient=True)
+    uploads = uploaded_files(spark, data_dir)
+    run = StagingRun(StagingArea.scratch(spark), uploads, strictness=Strictness.LENIENT)
     run.store_descriptors()
     return run.intake.catalog.rows.select(
         "meta_path",

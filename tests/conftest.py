@@ -3,9 +3,8 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from cohortmill.operators.lookup import BROADCAST_SETTING
 from cohortmill.session import build_session
-from tests.support import settings
+from tests.support import LARGE_DATA_SETTINGS, settings
 from tests.unruly import write_dataset
 
 
@@ -34,14 +33,7 @@ def empty_dataset(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small data take the paths of large data: nothing is broadcast, no partitions merge."""
-    large = {
-        BROADCAST_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-    }
-    with settings(spark, large):
+    with settings(spark, LARGE_DATA_SETTINGS):
         yield
 
 

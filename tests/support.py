@@ -17,6 +17,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortmill.dataset import SCHEMAS
+from cohortmill.operators.lookup import BROADCAST_SETTING
+
+# These make small data take the paths of large data: nothing is broadcast, no partitions merge.
+LARGE_DATA_SETTINGS = {
+    BROADCAST_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
 
 
 def data_dir(name: str) -> str:

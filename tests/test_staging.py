@@ -14,8 +14,9 @@ from cohortmill.sources.descriptors import find_descriptors, uploads_without_des
 from cohortmill.sources.uploads import LineTable
 from cohortmill.staging import routes, tables
 from cohortmill.staging.area import StagingArea
+from cohortmill.staging.export import area_dataset
 from cohortmill.staging.intake import Intake
-from cohortmill.staging.job import StagingRun, stage
+from cohortmill.staging.job import StagingRun, Strictness, stage
 from cohortmill.staging.layouts import RECORD
 from cohortmill.staging.routes import Route
 from cohortmill.staging.tables import StagingTable, texts
@@ -114,6 +115,30 @@ def test_a_stopped_run_is_invisible_and_a_restart_doubles_nothing(spark):
     assert bag(area.log(), "status") == {("STARTED_STAGING",): 2, ("FINISHED_STAGING",): 1}
 
 
+@pytest.mark.parametrize(
+    ("strictness", "accepted"),
+    [
+        (Strictness.LENIENT, {"clean", "bad_cell", "bad_file"}),
+        (Strictness.WHOLE_FILES, {"clean", "bad_cell"}),
+        (Strictness.WHOLE_CELLS, {"clean"}),
+    ],
+)
+def test_strictness_decides_which_change_sets_finish(spark, strictness, accepted):
+    clean = {"meta_m": descriptor("MUTATION_EXTENDED/MAF", "m"), "m": ["t_alt_count", "5"]}
+    uploads = demo.uploads(
+        spark,
+        clean=clean,
+        bad_cell=clean | {"m": ["t_alt_count", "five"]},
+        bad_file=clean | {"meta_x": descriptor("MUTATION_EXTENDED/MAF", "gone")},
+    )
+    area = StagingArea.scratch(spark)
+    verdicts = stage(area, uploads, [routes.MUTATIONS], strictness).collect()
+    assert len(verdicts) == 3 and {
+        row.change_set_id for row in verdicts if row.accepted
+    } == accepted
+    assert area_dataset(area, {})["staged_maf"].count() == len(accepted)
+
+
 def test_concurrent_runs_count_each_change_set_once(spark):
     area = StagingArea.scratch(spark)
     lines = demo.uploads(spark, one=TYPES_ONLY, two=TYPES_ONLY, three=TYPES_ONLY).table
