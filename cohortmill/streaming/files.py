@@ -10,11 +10,14 @@ from pyspark.sql.types import StructType
 from cohortmill.sources import storage
 from cohortmill.sources.zone import LOG, LOG_SCHEMA, Zone
 
+# A large backlog is taken in several batches, so that a failure repeats only one of them.
+MAX_BATCH_BYTES = 64 * 2**30
+
 
 def folder_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under a folder."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.parquet(storage.escape_glob(folder))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.parquet(storage.escape_glob(folder), recursiveFileLookup=True)
 
 
 def log_stream(zone: Zone) -> DataFrame:
