@@ -91,6 +91,9 @@ def salted_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str)
     The salt is the number of the partition that a fact comes from: it spreads even identical
     rows and, unlike a random number, is the same when a lost task runs again.
     """
+    # Equal keys must hash alike on both sides, which an int and a bigint don't.
+    wanted = {key: kind for key, kind in set(facts.dtypes) - set(other.dtypes) if key in on}
+    other = other.withColumns({key: F.col(key).try_cast(kind) for key, kind in wanted.items()})
     salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salts_needed(facts, on)
     spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -110,7 +110,7 @@ class Roster:
             "turn AS since",
             "attr_id IS DISTINCT FROM 'SAMPLE_TYPE' AS untyped",
         )
-        precedence = Window.partitionBy(*reversed(SAMPLES.identity)).orderBy("since", "untyped")
+        precedence = Window.partitionBy(*SAMPLES.identity).orderBy("since", "untyped")
         ranked = mentions.distinct().withColumn("rank", F.rank().over(precedence))
         return self.enrol(SAMPLES, ranked.where("rank = 1").drop("rank", "untyped"))
 

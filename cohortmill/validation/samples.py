@@ -91,10 +91,9 @@ def sample_coverage(roster: Roster) -> DataFrame:
     """For each live molecular file, the share of its study's known samples that it covers."""
     mentions = _sample_mentions(roster.dataset).select("stage_meta_id", "sample_id").distinct()
     descriptors = roster.descriptors.select("stage_meta_id", STUDY, "stable_id", "turn")
+    live = descriptors.join(mentions, ["stage_meta_id"])
     files = (
-        roster.sample_ids.join(
-            descriptors.join(mentions, ["stage_meta_id"]), [STUDY, "sample_id"], "left"
-        )
+        roster.sample_ids.join(live, [STUDY, "sample_id"], "left")
         .groupBy(*descriptors.rows.columns)
         .agg(
             F.expr("count_if(sample_id != '') AS file_samples"),

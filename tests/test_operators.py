@@ -51,6 +51,10 @@ class TestLookup:
             facts.join(partners, "key", how)
         )
 
+    def test_keys_may_differ_in_width(self, facts, partners, at_scale):
+        narrow = partners.withColumn("key", F.col("key").cast("int"))
+        assert bag(Lookup.of(narrow).join(facts, ["key"])) == bag(facts.join(partners, "key"))
+
     def test_spreads_a_hot_key(self, spark, facts, partners, at_scale):
         with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
             joined = Lookup.of(partners.dropDuplicates(["key"])).join(facts, ["key"], "left")
