@@ -48,6 +48,25 @@ def number_rows(
     return Numbered(Lookup(numbered, metrics["size"]), after + metrics["count"])
 
 
+def place_in_task() -> Column:
+    """How many rows come before this one in its task."""
+    return F.monotonically_increasing_id() % 2**_PLACE_BITS
+
+
+def packed_order(**bits: int) -> Column:
+    """Columns of whole numbers from 0 up as one number that sorts like them, in at most 63 bits.
+
+    A sort that leads with it hardly ever has to look at its other keys. A value too large for its
+    bits only makes ties, which those keys then settle.
+    """
+    packed, used = "0L", 0
+    for name, width in reversed(bits.items()):
+        within = f"shiftleft(bigint({name}), {used}) + {packed}"
+        used += width
+        packed = f"if({name} < {2**width - 1}, {within}, {2**used - 1}L)"
+    return F.expr(packed)
+
+
 def with_running(
     rows: DataFrame,
     group: Sequence[str],

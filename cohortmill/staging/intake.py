@@ -9,9 +9,11 @@ from cohortmill.functions.paths import resolve_beside
 from cohortmill.functions.text import literals
 from cohortmill.operators.concurrency import computed_once
 from cohortmill.operators.lookup import Lookup
+from cohortmill.operators.ordering import number_rows
 from cohortmill.sources.lines import file_heads
 from cohortmill.sources.uploads import Uploads
 from cohortmill.sources.zone import new_run_id
+from cohortmill.staging.descriptor_ids import descriptor_id
 from cohortmill.staging.routes import DATA_FILE_KEY, STANDARD_ROUTES, Route
 
 # The descriptor keys that are columns of the catalog.
@@ -23,20 +25,19 @@ _DESCRIPTOR = ("stage_meta_id", "change_set_id", "meta_path", "genetic_alteratio
 def build_catalog(descriptors: DataFrame, run: str) -> Lookup:
     """Give each descriptor an id, and split its properties into fixed columns and ``other``.
 
-    Ids are short because every staged row carries one. They contain the run, so that the rows of
-    an abandoned run belong to no later descriptor, and within a change set they sort like the
-    paths, so that ties between descriptors always fall the same way.
+    Within a change set the ids sort like the paths, so that ties between descriptors always fall
+    the same way.
     """
     lifted = (*FIXED_KEYS, DATA_FILE_KEY)
-    catalog = descriptors.orderBy("change_set_id", "meta_path").selectExpr(
-        f"'{run}-' || lpad(hex(monotonically_increasing_id()), 14, '0') AS stage_meta_id",
+    data_path = F.when(F.col(DATA_FILE_KEY) != "", resolve_beside("meta_path", DATA_FILE_KEY))
+    catalog = descriptors.selectExpr(
         "change_set_id",
         "meta_path",
         *(f"coalesce(properties['{key}'], '') AS {key}" for key in lifted),
         f"map_filter(properties, (key, _) -> key NOT IN ({literals(*lifted)})) AS other",
-    )
-    data_path = F.when(F.col(DATA_FILE_KEY) != "", resolve_beside("meta_path", DATA_FILE_KEY))
-    return Lookup.of(catalog.withColumn("data_path", data_path.otherwise("")))
+    ).withColumn("data_path", data_path.otherwise(""))
+    numbered = number_rows(catalog, ["change_set_id", "meta_path"], "number").lookup
+    return numbered.select(descriptor_id("number", run).alias("stage_meta_id"), *catalog.columns)
 
 
 class Intake:

@@ -167,19 +167,18 @@ class StagingRun:
 
     def _append_tables(self, lines: Mapping[Route, DataFrame]) -> None:
         def append(table: StagingTable) -> None:
-            parts = [self._typed_rows(r, lines[r]) for r in lines if r.table == table]
-            rows = reduce(DataFrame.unionByName, parts)
-            ordered = rows.sortWithinPartitions("stage_meta_id", *table.sort_by)
-            self.area.append(table.name, ordered, self.id)
+            parts = [self._sorted_rows(r, lines[r]) for r in lines if r.table == table]
+            self.area.append(table.name, reduce(DataFrame.unionByName, parts), self.id)
 
         run_together(self.area.spark, [partial(append, table) for table in _tables_of(lines)])
 
-    def _typed_rows(self, route: Route, lines: DataFrame) -> DataFrame:
+    def _sorted_rows(self, route: Route, lines: DataFrame) -> DataFrame:
         carry = ["stage_meta_id", "line_no"] if route.table.keeps_line_no else ["stage_meta_id"]
         files = self.intake.readable([route], self._files)
-        rows = route.layout.read(lines, files, route.table, carry)
+        rows = route.layout.read_sorted(lines, files, route.table, carry)
         if route.supplement:
-            rows = rows.unionByName(route.supplement(self._accepted(self.intake.catalog).rows))
+            more = route.supplement(self._accepted(self.intake.catalog).rows)
+            rows = rows.unionByName(more.sortWithinPartitions(*route.table.order))
         return rows
 
 

@@ -11,10 +11,13 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortmill.functions.text import literals
 from cohortmill.operators.lookup import Lookup
+from cohortmill.operators.ordering import packed_order, place_in_task
 from cohortmill.sources.lines import OPENING_LINES, content_lines, data_rows
+from cohortmill.staging.descriptor_ids import descriptor_number
 from cohortmill.staging.tables import StagingTable
 
 # How study files spell a missing value.
@@ -46,19 +49,28 @@ class Layout(ABC):
         self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
     ) -> DataFrame:
         """The typed rows. Cells that aren't numbers become null and count in ``bad_numbers``."""
-        text = self.read_text(lines, files, table, carry)
-        numbers = {field.name: field.number for field in table.fields if field.number}
-        parsed = text.selectExpr(
-            "*", *(f"{kind.parse_sql(f'`{name}`')} AS `_{name}`" for name, kind in numbers.items())
-        )
-        bad = [f"if(`{name}` != '{NA}' AND `_{name}` IS NULL, 1, 0)" for name in numbers]
-        columns = [
-            f"`_{name}` AS `{name}`" if name in numbers else f"`{name}`" for name in table.columns
-        ]
-        if table.keeps_other:
-            has_other = "other" in text.columns
-            columns.append("other" if has_other else "CAST(map() AS map<string,string>) AS other")
-        return parsed.selectExpr(*carry, *columns, f"{' + '.join(bad) or 0} AS bad_numbers")
+        return _typed(self.read_text(lines, files, table, carry), table, carry)
+
+    def read_sorted(
+        self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
+    ) -> DataFrame:
+        """The typed rows, each task's in the table's order. ``carry`` has ``stage_meta_id``."""
+        return self.read(lines, files, table, carry).sortWithinPartitions(*table.order)
+
+
+def _typed(text: DataFrame, table: StagingTable, carry: Sequence[str]) -> DataFrame:
+    numbers = {field.name: field.number for field in table.fields if field.number}
+    parsed = text.selectExpr(
+        "*", *(f"{kind.parse_sql(f'`{name}`')} AS `_{name}`" for name, kind in numbers.items())
+    )
+    bad = [f"if(`{name}` != '{NA}' AND `_{name}` IS NULL, 1, 0)" for name in numbers]
+    columns = [
+        f"`_{name}` AS `{name}`" if name in numbers else f"`{name}`" for name in table.columns
+    ]
+    if table.keeps_other:
+        has_other = "other" in text.columns
+        columns.append("other" if has_other else "CAST(map() AS map<string,string>) AS other")
+    return parsed.selectExpr(*carry, *columns, f"{' + '.join(bad) or 0} AS bad_numbers")
 
 
 def _text_or_null(cell: str, *missing: str) -> str:
@@ -149,6 +161,47 @@ class Matrix(Layout):
 
     def observations(self, lines: DataFrame, files: Lookup, carry: Sequence[str]) -> DataFrame:
         """``carry``, ``id_0, id_1, ...``, ``column_no``, ``column_name`` and ``cell_text``."""
+        return self._melt(self._rows(lines, files), carry)
+
+    def read_text(
+        self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
+    ) -> DataFrame:
+        return self._as_table(self.observations(lines, files, carry), table, carry)
+
+    def read_sorted(
+        self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
+    ) -> DataFrame:
+        """A table that is stored by sample and then by gene is the transpose of its files.
+
+        Comparing names for every cell would cost more than all the rest of staging. Names are
+        therefore compared only to rank the columns and the lines, and cells sort by those ranks.
+        """
+        *ids, label, _ = table.fields
+        if table.sort_by != tuple(field.name for field in (label, *ids)):
+            return super().read_sorted(lines, files, table, carry)
+        by_ids = (
+            field.number.parse(name) if field.number else F.expr(_text_or_null(name))
+            for field, name in zip(ids, self._id_columns)
+        )
+        ranks = {"file_rank": descriptor_number("stage_meta_id"), "line_rank": place_in_task()}
+        rows = (
+            self._rows(lines, files.narrow(_rank_columns))
+            .sortWithinPartitions("stage_meta_id", *by_ids)
+            .withColumns(ranks)
+        )
+        cells = self._melt(rows, [*carry, *ranks], "column_rank").withColumn(
+            "cell_rank", packed_order(file_rank=24, column_rank=18, line_rank=21)
+        )
+        carry = [*carry, "cell_rank"]
+        typed = _typed(self._as_table(cells, table, carry), table, carry)
+        return typed.sortWithinPartitions("cell_rank", *table.order).drop("cell_rank")
+
+    @property
+    def _id_columns(self) -> list[str]:
+        return [f"id_{number}" for number in range(len(self.ids) or 1)]
+
+    def _rows(self, lines: DataFrame, files: Lookup) -> DataFrame:
+        """Each row's ids and ``cells``, beside the header's ``labels``, which are null for ids."""
         last_places = [
             f"int(size(header) - nullif(array_position(reverse(header), {literals(name)}), 0))"
             for name in self.ids
@@ -158,31 +211,42 @@ class Matrix(Layout):
         bound = files.narrow(
             lambda rows: rows.selectExpr("*", places).selectExpr("* EXCEPT (header)", labels)
         )
-        ids = [f"id_{number}" for number in range(len(last_places))]
         # The ids are taken out first, so that no array is carried into the melted rows.
-        rows = data_rows(lines, bound).selectExpr(
-            "*", *(f"get(cells, places[{number}]) AS {name}" for number, name in enumerate(ids))
-        )
-        melted = rows.selectExpr(
-            *carry, *ids, "posexplode(arrays_zip(labels, cells)) AS (place, pair)"
-        ).selectExpr(
-            *carry,
-            *ids,
+        ids = (f"get(cells, places[{n}]) AS {name}" for n, name in enumerate(self._id_columns))
+        return data_rows(lines, bound).selectExpr("*", *ids)
+
+    def _melt(self, rows: DataFrame, carry: Sequence[str], *per_column: str) -> DataFrame:
+        """One row per observation, with its entry of each array in ``per_column``."""
+        kept = [*carry, *self._id_columns]
+        zipped = ", ".join(["labels", "cells", *per_column])
+        exploded = rows.selectExpr(*kept, f"posexplode(arrays_zip({zipped})) AS (place, entry)")
+        melted = exploded.selectExpr(
+            *kept,
             "place + 1 AS column_no",
-            "pair.labels AS column_name",
-            "pair.cells AS cell_text",
+            "entry.labels AS column_name",
+            "entry.cells AS cell_text",
+            *(f"entry.{name}" for name in per_column),
         )
         observed = f"cell_text NOT IN ({literals(*self.missing)})" if self.missing else "true"
         return melted.where(
             f"column_name IS NOT NULL AND if(cell_text IS NULL, {self.pads}, {observed})"
         )
 
-    def read_text(
-        self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
-    ) -> DataFrame:
-        ids = [f"id_{number}" for number in range(len(table.fields) - 2)]
-        columns = _named([*ids, "column_name", "cell_text"], table)
-        return self.observations(lines, files, carry).selectExpr(*carry, *columns)
+    def _as_table(self, cells: DataFrame, table: StagingTable, carry: Sequence[str]) -> DataFrame:
+        ids = self._id_columns[: len(table.fields) - 2]
+        return cells.selectExpr(*carry, *_named([*ids, "column_name", "cell_text"], table))
+
+
+def _rank_columns(files: DataFrame) -> DataFrame:
+    """Add the array ``column_rank``: for each header cell, how many others sort before it."""
+    by_name = "sort_array(transform(header, (c, i) -> named_struct('name', c, 'place', i)))"
+    ranks = """sort_array(transform(by_name, (cell, rank) -> named_struct(
+        'place', cell.place,
+        'rank', if(cell.name = get(by_name, rank - 1).name,
+            array_position(by_name.name, cell.name) - 1, rank)
+    ))).rank"""
+    named = files.selectExpr("*", f"{by_name} AS by_name")
+    return named.selectExpr("* EXCEPT (by_name)", f"{ranks} AS column_rank")
 
 
 # The cells of a clinical file's opening: display names, descriptions, types, priorities and ids.

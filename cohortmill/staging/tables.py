@@ -58,6 +58,11 @@ class StagingTable:
         """The names of the table's own columns."""
         return [field.name for field in self.fields]
 
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The columns that each stored file is sorted by."""
+        return ("stage_meta_id", *self.sort_by)
+
     @property
     def has_numbers(self) -> bool:
         """Whether any cell is parsed as a number."""

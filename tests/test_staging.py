@@ -82,6 +82,22 @@ def test_creates_every_table_with_rows_in_sort_order(area):
     assert sum(map(len, barcodes)) == 6 and barcodes == [sorted(part) for part in barcodes]
 
 
+def test_matrices_are_stored_by_sample_and_gene_despite_repeats_and_blanks(spark, any_scale):
+    header = "S9|Entrez_Gene_Id|é|S10|Hugo_Symbol||S9|A"
+    genes = [("B", "10"), ("B", "9"), ("", "3"), ("B", "x"), ("A", ""), ("B", "9"), ("NA", "-1")]
+    files = {"m": tsv(header, *(f"1|{gene_id}|2|3|{symbol}|4|5" for symbol, gene_id in genes))}
+    files |= {f"meta_{n}": descriptor("MRNA_EXPRESSION/CONTINUOUS", "m") for n in range(40)}
+    area, table = StagingArea.scratch(spark), tables.MRNA_EXPRESSION
+    stage(area, LineTable(demo.uploads(spark, one=files).table.coalesce(1)), [routes.EXPRESSION])
+
+    folder = Path(area.path(table.name).removeprefix("file:"))
+    parts = [pq.read_table(file, columns=list(table.order)) for file in folder.rglob("*.parquet")]
+    assert sum(map(len, parts)) == 40 * len(genes) * 6
+    for part in parts:
+        keys = [[(value is not None, value) for value in row.values()] for row in part.to_pylist()]
+        assert keys == sorted(keys)
+
+
 def test_failed_uploads_store_only_their_reason(area):
     assert bag(area.descriptors(), "change_set_id") == {("good",): 7, ("bare",): 1}
     assert area.read(tables.MAF.name, tables.MAF.schema).count() == 6
