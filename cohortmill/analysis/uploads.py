@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.numbers import BIGINT, DOUBLE, UNSIGNED_INT
 from cohortmill.functions.paths import folder_of
-from cohortmill.operators.intervals import overlap_join
+from cohortmill.operators.intervals import OverlapCount
 from cohortmill.operators.materialize import checkpoint
 from cohortmill.operators.ordering import with_running
 from cohortmill.sources.uploads import LineTable
@@ -124,21 +124,16 @@ def peak_support(uploads: LineTable) -> DataFrame:
     peak = ["folder", "genetic_alteration_type", "chromosome", "peak_start", "peak_end"]
     complete = _read(intake, _PEAKS, "genetic_alteration_type").dropna()
     peaks = checkpoint(complete.where("peak_start <= peak_end").select(*peak).distinct())
-    overlaps = overlap_join(
-        _segments(intake),
-        ("loc_start", "loc_end"),
-        peaks,
-        ("peak_start", "peak_end"),
-        on=["folder", "chromosome"],
+    support = OverlapCount(
+        fact_bounds=("loc_start", "loc_end"),
+        region_bounds=("peak_start", "peak_end"),
+        on=("folder", "chromosome"),
+        owner="sample_id",
+        kinds={
+            "samples": "true",
+            "gained_samples": f"seg_mean >= {ALTERED_SEGMENT_MEAN}D",
+            "lost_samples": f"seg_mean <= -{ALTERED_SEGMENT_MEAN}D",
+        },
         bin_width=_BIN_WIDTH,
     )
-    support = (
-        overlaps.groupBy(*peak, "sample_id")
-        .agg(F.expr("max(seg_mean) AS highest"), F.expr("min(seg_mean) AS lowest"))
-        .unionByName(peaks, allowMissingColumns=True)
-    )
-    return support.groupBy(*peak).agg(
-        F.expr("count(sample_id) AS samples"),
-        F.expr(f"count_if(highest >= {ALTERED_SEGMENT_MEAN}D) AS gained_samples"),
-        F.expr(f"count_if(lowest <= -{ALTERED_SEGMENT_MEAN}D) AS lost_samples"),
-    )
+    return support.of(_segments(intake), peaks)

@@ -1,11 +1,17 @@
-"""Joining intervals that overlap."""
+"""Joining and counting intervals that overlap."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.operators.lookup import Lookup
+from cohortmill.operators.ordering import with_running
+
+CROWD_SIZE = 256
+# Enough for every position up to 2**32, which is one past the last.
+_POSITION_BITS = 33
 
 
 def overlap_join(
@@ -35,3 +41,96 @@ def overlap_join(
         .where(f"{begins} <= {ends} AND _bin = {begins} div {bin_width}")
         .drop("_bin")
     )
+
+
+@dataclass(frozen=True)
+class OverlapCount:
+    """Counts, for each region, the distinct ``owner`` values of the facts that overlap it.
+
+    ``kinds`` names the counts, each with the SQL condition that its facts meet. Positions run from
+    0 to ``2**32 - 1``, regions must be distinct, and no column of ``on`` may be null.
+    """
+
+    fact_bounds: tuple[str, str]
+    region_bounds: tuple[str, str]
+    on: tuple[str, ...]
+    owner: str
+    kinds: Mapping[str, str]
+    bin_width: int
+
+    def of(self, facts: DataFrame, regions: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
+        """The regions with their exact counts.
+
+        A fact is joined to at most ``crowd_size`` regions. Where a value of ``on`` has more of
+        them, they are counted by a sweep that forms no pairs at all.
+        """
+        sizes = regions.groupBy(*self.on).count()
+        crowds = Lookup.of(sizes.where(f"count > {crowd_size}").drop("count"))
+        if not crowds.size:
+            return self._by_join(facts, regions)
+        joined = self._by_join(facts, crowds.join(regions, self.on, "left_anti"))
+        crowded = (crowds.join(rows, self.on, "left_semi") for rows in (facts, regions))
+        return joined.unionByName(self._by_sweep(*crowded)).select(*regions.columns, *self.kinds)
+
+    def _by_join(self, facts: DataFrame, regions: DataFrame) -> DataFrame:
+        pairs = overlap_join(
+            facts, self.fact_bounds, regions, self.region_bounds, self.on, self.bin_width
+        )
+        return (
+            pairs.groupBy(*regions.columns, self.owner)
+            .agg(*(F.expr(f"bool_or({test}) AS {kind}") for kind, test in self.kinds.items()))
+            .unionByName(regions, allowMissingColumns=True)
+            .groupBy(*regions.columns)
+            .agg(*(F.count_if(kind).alias(kind) for kind in self.kinds))
+        )
+
+    def _by_sweep(self, facts: DataFrame, regions: DataFrame) -> DataFrame:
+        """Sum, for each region, the :meth:`_steps` that lie before both its start and its end.
+
+        Of two different numbers, the smaller has a 0 at the highest bit where they differ. Steps
+        and regions therefore meet once, in the group of that bit and the bits above it, where a
+        running sum by position settles the second condition.
+        """
+
+        def by_bit(rows: DataFrame, number: str, value: int) -> DataFrame:
+            bits = rows.selectExpr("*", f"explode(sequence(0, {_POSITION_BITS - 1})) AS _bit")
+            chosen = bits.where(f"getbit(bigint({number}), _bit) = {value}")
+            return chosen.selectExpr("*", f"shiftright(bigint({number}), _bit + 1) AS _above")
+
+        start, end = self.region_bounds
+        group = [*self.on, "_bit", "_above"]
+        steps = (
+            by_bit(self._steps(facts), "coalesce(_reach + 1, 0)", 0)
+            .groupBy(*group, "_position")
+            .agg(*(F.expr(f"sum(if(_kind = '{k}', _step, 0)) AS {k}") for k in self.kinds))
+        )
+        asked = by_bit(regions, f"{start} + 1", 1).selectExpr(
+            "*", f"{end} AS _position", "true AS _is_region"
+        )
+        swept = with_running(
+            steps.unionByName(asked, allowMissingColumns=True),
+            group,
+            order=["_position", "_is_region", start],
+            sums={kind: F.coalesce(kind, F.lit(0)) for kind in self.kinds},
+        )
+        totals = (F.sum(kind).alias(kind) for kind in self.kinds)
+        return swept.where("_is_region").groupBy(*regions.columns).agg(*totals)
+
+    def _steps(self, facts: DataFrame) -> DataFrame:
+        """Each start gives +1 where its owner's earlier facts reach, and -1 where they reach then.
+
+        An owner overlaps a region exactly if its first fact to reach the region's start begins by
+        the region's end. Only for that fact does one step lie before the start and the other not.
+        """
+        start, end = self.fact_bounds
+        kinds = ", ".join(f"if({test}, '{kind}', NULL)" for kind, test in self.kinds.items())
+        owned = [*self.on, self.owner, "_kind"]
+        steps = (
+            facts.selectExpr("*", f"explode(array({kinds})) AS _kind")
+            .where("_kind IS NOT NULL")
+            .groupBy(*owned, F.col(start).alias("_position"))
+            .agg(F.max(end).alias("_end"))
+            .selectExpr("*", "explode(array(1, -1)) AS _step")
+        )
+        reach = {"_reach": F.expr("CASE WHEN _step < 0 THEN _end END")}
+        return with_running(steps, owned, ["_position", F.desc("_step")], {}, reach)
