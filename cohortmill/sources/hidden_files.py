@@ -1,0 +1,45 @@
+"""Text files that Spark's readers skip for their name, such as ``_all.txt`` or ``.calls``.
+
+A study may call its case lists and data files anything, so the few with such a name are streamed
+through Arrow's file systems instead. Like a compressed file, each is read by one task.
+"""
+
+import io
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortmill.operators.materialize import write_scratch
+from cohortmill.session import shuffle_partitions
+from cohortmill.sources.lines import LINES_SCHEMA
+from cohortmill.sources.zone import empty_table
+
+_BATCH_CHARACTERS = 2**23
+
+
+def read_hidden_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The numbered lines of existing files, given by their qualified paths."""
+    if not paths:
+        return empty_table(spark, LINES_SCHEMA)
+    files = spark.createDataFrame(pa.table({"file_path": sorted(set(paths))}))
+    spread = files.repartition(min(len(paths), shuffle_partitions(spark)), "file_path")
+    return write_scratch(spread.mapInArrow(_stream_lines, LINES_SCHEMA))
+
+
+def _stream_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        system, name = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
+        with io.TextIOWrapper(system.open_input_stream(name), "utf-8", "replace", "\n") as text:
+            first = 1
+            while lines := text.readlines(_BATCH_CHARACTERS):
+                columns = {
+                    "file_path": pa.repeat(path, len(lines)),
+                    "line_no": range(first, first + len(lines)),
+                    "line_text": [line.removesuffix("\n") for line in lines],
+                }
+                yield pa.record_batch(columns)
+                first += len(lines)

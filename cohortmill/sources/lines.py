@@ -133,9 +133,13 @@ def _uri_to_path(uri: str) -> Column:
 
 
 def _outermost(folders: Iterable[str]) -> list[str]:
-    """The distinct folders that lie inside none of the others."""
-    kept: list[str] = []
-    for folder in sorted({f"{folder}/" for folder in folders}):
-        if not kept or not folder.startswith(kept[-1]):
-            kept.append(folder)
-    return kept
+    """The distinct folders that the listing of no other one reaches."""
+    given = set(folders)
+
+    def is_reached(folder: str) -> bool:
+        parent = folder.rpartition("/")[0]
+        if not parent or storage.is_hidden(folder):
+            return False
+        return parent in given or is_reached(parent)
+
+    return sorted(f"{folder}/" for folder in given if not is_reached(folder))

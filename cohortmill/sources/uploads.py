@@ -1,6 +1,6 @@
 """Where study files come from: a table of lines, or folders on storage."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Protocol
@@ -20,6 +20,7 @@ from cohortmill.sources.descriptors import (
     descriptor_lines,
     property_maps,
 )
+from cohortmill.sources.hidden_files import read_hidden_lines
 from cohortmill.sources.lines import read_lines
 
 
@@ -70,7 +71,7 @@ class StudyFolders:
     """Text files on storage: for each change set, a list of study folders and globs.
 
     A folder yields its ``meta_*`` files and its case lists. A glob yields only the ``meta_*``
-    files that it matches. Spark never reads a file whose name starts with ``.`` or ``_``.
+    files that it matches.
     """
 
     spark: SparkSession
@@ -87,6 +88,8 @@ class StudyFolders:
             raise NoDescriptorError("The given paths match no study folder and no descriptor.")
         wanted = F.col("_metadata.file_path").rlike(DESCRIPTOR_ENDING)
         lines = read_lines(self.spark, (place.folder for place in places), wanted)
+        studies = {storage.escape_glob(p.folder) for p in places if p.place == p.folder}
+        lines = lines.union(self._hidden(f"{study}/{CASE_LIST_FOLDER}/[._]*" for study in studies))
 
         path, folder = F.col("meta_path"), parent_of("meta_path")
         is_meta = name_of(path).startswith(DESCRIPTOR_PREFIX)
@@ -107,13 +110,22 @@ class StudyFolders:
     def lines(self, files: DataFrame) -> DataFrame:
         # Spark's readers take their paths from this process, and list every file under them here.
         # The distinct folders and names are never more than that listing.
-        folders, names = files.agg(
-            F.collect_set(parent_of("file_path")), F.collect_set(name_of("file_path"))
+        folders, names, hidden = files.agg(
+            F.collect_set(parent_of("file_path")),
+            F.collect_set(name_of("file_path")),
+            F.collect_set(F.when(name_of("file_path").rlike("^[._]"), F.col("file_path"))),
         ).first()
         checks = [partial(storage.is_folder, self.spark, folder) for folder in folders]
         existing = [f for f, found in zip(folders, run_together(self.spark, checks)) if found]
         name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-        return read_lines(self.spark, existing, F.expr(f"{name} IN ({literals('', *names)})"))
+        lines = read_lines(self.spark, existing, F.expr(f"{name} IN ({literals('', *names)})"))
+        return lines.union(self._hidden(map(storage.escape_glob, hidden)))
+
+    def _hidden(self, globs: Iterable[str]) -> DataFrame:
+        """The lines of the matching files that :func:`read_lines` doesn't see."""
+        searches = [partial(storage.glob_files, self.spark, glob) for glob in globs]
+        matches = (path for found in run_together(self.spark, searches) for path in found)
+        return read_hidden_lines(self.spark, list(filter(storage.is_hidden, matches)))
 
     def _places(self, change_set_id: str, path: str) -> list[_Place]:
         if storage.is_folder(self.spark, path):

@@ -88,3 +88,23 @@ def test_stages_files_wherever_descriptors_point(spark, tmp_path):
     assert bag(run.problems(), "change_set_id", "problem") == bag(
         [("broken", "absent"), ("shared", "no_descriptor")]
     )
+
+
+def test_names_that_start_with_a_dot_or_an_underscore_are_read_like_any_other(spark, tmp_path):
+    names = ["_a b.seg", ".b.seg", "_c=1.seg", "_tables/d.seg", "_tables/.old/_e.seg"]
+    files = {"case_lists/_all.txt": ["stable_id: all"], "case_lists/.few": ["stable_id: few"]}
+    for number, name in enumerate([*names, "_f.seg.gz"]):
+        files[f"meta_{number}"] = descriptor("COPY_NUMBER_ALTERATION/SEG", name)
+        files[name] = tsv(f"{BYTE_ORDER_MARK}ID|loc.end\r", f"lone\rreturn é|{number}\r")
+    study = write_files(tmp_path / "_study", files)
+    (tmp_path / "_study/_f.seg.gz").write_bytes(gzip.compress(b"loc.end\tID\n5\tS2"))
+    broken = write_files(tmp_path / "broken", {"meta_0": files["meta_0"]})
+
+    area = StagingArea.scratch(spark)
+    run = stage_folders(area, {"good": [study], "broken": [broken]}, [routes.CNA_SEGMENTS])
+    assert bag(area.table(tables.CNA_SEGMENTS), "sample_id", "loc_end") == bag(
+        [*(("lone\rreturn é", number) for number in range(len(names))), ("S2", 5)]
+    )
+    case_lists = area.descriptors().where("stable_id != ''")
+    assert bag(case_lists, "stable_id") == bag([("all",), ("few",)])
+    assert bag(run.problems(), "change_set_id", "problem") == bag([("broken", "absent")])
