@@ -71,7 +71,7 @@ def correlated_features(
     names = matrices.features.select("matrix", "place", "feature")
     for side in "ab":
         named = names.renamed(place=f"place_{side}", feature=f"feature_{side}")
-        pairs = named.join(pairs, ["matrix", f"place_{side}"])
+        pairs = named.join(pairs, ["matrix", f"place_{side}"], costly=True)
     return pairs.select("matrix", "feature_a", "feature_b", "samples", "correlation")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortmill.operators.materialize import Store, checkpoint, measured
+from cohortmill.operators.materialize import Store, checkpoint, measured, write_scratch
 from cohortmill.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.cohortmill.broadcastBytes"
@@ -73,11 +73,17 @@ class Lookup:
         """The rows of both lookups."""
         return Lookup(self.rows.unionByName(other.rows), self.size + other.size)
 
-    def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """``facts.join(rows, on, how)`` for an inner, left, left_semi or left_anti join."""
+    def join(
+        self, facts: DataFrame, on: Sequence[str], how: str = "inner", costly: bool = False
+    ) -> DataFrame:
+        """``facts.join(rows, on, how)`` for an inner, left, left_semi or left_anti join.
+
+        A salted join counts the keys of the facts beforehand. Where the facts are ``costly``, as
+        an aggregate is, it stores them first so that they are not computed twice.
+        """
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), list(on), how)
-        return salted_join(facts, self.rows, on, how)
+        return salted_join(write_scratch(facts) if costly else facts, self.rows, on, how)
 
     def prefilter(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
         """Drop facts without a match if that needs no shuffle, and otherwise keep them all."""

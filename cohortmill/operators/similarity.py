@@ -64,9 +64,9 @@ class SimilarSets:
         a, b = (owners.renamed(family=f"family_{side}", owner=side) for side in "ab")
         # Spreading the first owners keeps the pairs of a large family out of a single task.
         partitions = shuffle_partitions(across.sparkSession)
-        halves = a.join(across.union(within), ["family_a"]).repartition(partitions, "a")
+        halves = a.join(across.union(within), ["family_a"], costly=True)
         return (
-            b.join(halves, ["family_b"])
+            b.join(halves.repartition(partitions, "a"), ["family_b"])
             .where("family_a != family_b OR a < b")
             .selectExpr("least(a, b) AS owner_a", "greatest(a, b) AS owner_b", "shared", "jaccard")
         )
@@ -126,8 +126,9 @@ class SimilarSets:
         tokens = self._tokens.select("family", "token")
         of_a, of_b = tokens.renamed(family="family_a"), tokens.renamed(family="family_b")
         jaccard = "shared / (size_a + size_b - shared) AS jaccard"
+        offered = of_a.join(candidates.distinct(), ["family_a"], costly=True)
         return (
-            of_b.join(of_a.join(candidates.distinct(), ["family_a"]), ["family_b", "token"])
+            of_b.join(offered, ["family_b", "token"])
             .groupBy(*candidates.columns)
             .agg(F.count("*").alias("shared"))
             .where(self._enough("shared"))

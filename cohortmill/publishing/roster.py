@@ -126,16 +126,26 @@ class Roster:
         profiles = self.profiles.narrow(lambda rows: rows.drop("stage_meta_id"))
         return Lookup.of(join_known(self.descriptors.rows, profiles, PROFILE_COLUMNS))
 
-    def live(self, rows: DataFrame, descriptors: Lookup | None = None) -> DataFrame:
+    def live(
+        self, rows: DataFrame, descriptors: Lookup | None = None, costly: bool = False
+    ) -> DataFrame:
         """The staged rows of all or some live descriptors, with change set, study and turn."""
         descriptors = descriptors or self.descriptors
         lineage = descriptors.select("stage_meta_id", "change_set_id", STUDY, "turn")
-        return lineage.join(rows, ["stage_meta_id"])
+        return lineage.join(rows, ["stage_meta_id"], costly=costly)
 
     def placed(self, rows: DataFrame, descriptors: Lookup | None = None) -> DataFrame:
         """The live rows whose ``sample_id`` is that of a known sample, each of them once."""
         return join_known(self.live(rows, descriptors), self.sample_ids, (STUDY, "sample_id"))
 
+    def with_sample_turn(self, mentions: DataFrame) -> DataFrame:
+        """The live rows of an aggregate by descriptor and ``sample_id``, with that id's ``since``.
+
+        It is null for an id that the study never gets.
+        """
+        live = self.live(mentions, costly=True)
+        return self.sample_ids.join(live, [STUDY, "sample_id"], "left", costly=True)
+
     def patient_values(self) -> DataFrame:
         """The live clinical values of patients."""
         return self.live(self.dataset["staged_patient_values"].where(non_empty("patient_id")))

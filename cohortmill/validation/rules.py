@@ -31,20 +31,17 @@ _SUBJECTS = {
     "staged_structural_variants": ("unknown_sample", "sample_id"),
     "staged_gene_values": ("unknown_sample", "sample_id"),
 }
-# Whether suspect rows do break their rule, once their descriptor and subject are looked up.
-_CONFIRMED = f"""CASE
-    WHEN rule = 'not_live' THEN turn IS NULL AND table_name != 'staged_cancer_types'
-    WHEN rule IN ('unknown_patient', 'unknown_sample')
-        THEN turn IS NOT NULL AND NOT coalesce(since <= turn, false)
-    WHEN rule = 'cna_range' THEN {_IS_DISCRETE}
-    ELSE true
+# The rule that all rows of a tally break, if any, once its descriptor and subject are looked up.
+_DROPPED_BY = """CASE
+    WHEN turn IS NULL THEN if(table_name = 'staged_cancer_types', NULL, 'not_live')
+    WHEN since IS NULL OR since > turn THEN nullif(subject_rule, '')
 END"""
 
 
 def find_violations(dataset: Dataset, change_sets: DataFrame) -> DataFrame:
     """Count the rows of some finished change sets that break a rule, per descriptor and rule.
 
-    Each table is scanned once and reduced to counts per descriptor and subject. Only those counts
+    Each table is scanned once and reduced to one tally per descriptor and subject. Only the tallies
     are joined to the roster, which is that of the dataset's whole queue.
     """
     roster = Roster(dataset)
@@ -55,47 +52,47 @@ def find_violations(dataset: Dataset, change_sets: DataFrame) -> DataFrame:
         narrow = chosen.select("stage_meta_id", "change_set_id", STUDY, "datatype")
         return Lookup.of(turns.join(narrow, ["stage_meta_id"], "left"))
 
-    def subjects() -> DataFrame:
-        patients = roster.patients.rows.selectExpr(
-            STUDY, "'unknown_patient' AS rule", "patient_id AS subject", "since"
-        )
-        samples = roster.sample_ids.rows.selectExpr(STUDY, "'unknown_sample'", "sample_id", "since")
-        return patients.union(samples)
+    def subjects() -> Lookup:
+        def named(entities: Lookup, rule: str, column: str) -> Lookup:
+            subject = F.lit(rule).alias("subject_rule"), F.col(column).alias("subject")
+            return entities.select(STUDY, *subject, "since")
+
+        patients = named(roster.patients, "unknown_patient", "patient_id")
+        return patients.union(named(roster.sample_ids, "unknown_sample", "sample_id"))
 
     lineage, known_subjects, genes = run_together(
         chosen.sparkSession, [descriptors, subjects, lambda: GeneIndex(dataset["gene"])]
     )
     tables = {name: dataset[name] for name in STAGED_TABLES}
     tables["staged_maf"] = genes.with_matches(tables["staged_maf"])
-    suspects = reduce(DataFrame.union, (_suspects(name, rows) for name, rows in tables.items()))
-    described = lineage.join(suspects, ["stage_meta_id"])
+    tallies = reduce(DataFrame.union, (_tallies(name, rows) for name, rows in tables.items()))
+    described = lineage.join(tallies, ["stage_meta_id"], costly=True)
+    dropped = _finding(_DROPPED_BY, "", "row_count")
     return (
-        described.join(known_subjects, [STUDY, "rule", "subject"], "left")
-        .where(_CONFIRMED)
+        known_subjects.join(described, [STUDY, "subject_rule", "subject"], "left", costly=True)
+        .selectExpr("* EXCEPT (faults)", f"inline(array_append(faults, {dropped}))")
+        .where(f"rule IS NOT NULL AND (rule != 'cna_range' OR {_IS_DISCRETE})")
         .groupBy("stage_meta_id", "table_name", "rule", "column_name", "change_set_id")
-        .agg(F.sum("suspects").alias("violations"))
+        .agg(F.sum("violations").alias("violations"))
     )
 
 
-def _suspects(name: str, rows: DataFrame) -> DataFrame:
-    """Per descriptor, subject and rule, how many rows of a table may break the rule."""
+def _finding(rule: str, column: str, violations: str) -> str:
+    return f"named_struct('rule', {rule}, 'column_name', '{column}', 'violations', {violations})"
+
+
+def _tallies(name: str, rows: DataFrame) -> DataFrame:
+    """Per descriptor and subject, a table's rows and the ``faults`` they have by themselves."""
     required = [field.name for field in STAGED_TABLES[name].fields if field.required]
     tests = [("blank_required", column, f"coalesce({column}, '') = ''") for column in required]
     tests += [(rule, "", test) for rule, test in _ROW_RULES.get(name, {}).items()]
-    tests.append(("not_live", "", "true"))
-    subject = "''"
-    if name in _SUBJECTS:
-        rule, subject = _SUBJECTS[name]
-        tests.append((rule, "", "true"))
-    counts = ", ".join(
-        f"named_struct('rule', '{rule}', 'column_name', '{column}', 'suspects', count_if({test}))"
-        for rule, column, test in tests
-    )
-    return (
-        rows.groupBy("stage_meta_id", F.expr(f"{subject} AS subject"))
-        .agg(F.expr(f"array({counts}) AS counts"))
-        .selectExpr("stage_meta_id", f"'{name}' AS table_name", "subject", "inline(counts)")
-        .where("suspects > 0")
+    faults = ", ".join(_finding(f"'{rule}'", c, f"count_if({test})") for rule, c, test in tests)
+    subject_rule, subject = _SUBJECTS.get(name, ("", "''"))
+    return rows.groupBy("stage_meta_id", F.expr(f"{subject} AS subject")).agg(
+        F.expr(f"'{name}' AS table_name"),
+        F.expr(f"'{subject_rule}' AS subject_rule"),
+        F.expr("count(*) AS row_count"),
+        F.expr(f"filter(array({faults}), fault -> fault.violations > 0) AS faults"),
     )
 
 

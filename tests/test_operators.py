@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from cohortmill.operators.concurrency import computed_once, run_together
 from cohortmill.operators.graph import transitive_closure, with_components
-from cohortmill.operators.intervals import overlap_join
+from cohortmill.operators.intervals import OverlapCount, overlap_join
 from cohortmill.operators.lookup import BROADCAST_SETTING, Lookup
-from cohortmill.operators.ordering import exact_medians, number_rows, with_running
+from cohortmill.operators.ordering import exact_medians, number_rows, packed_order, with_running
 from cohortmill.operators.similarity import SimilarSets
 from tests.support import bag, frame, plan_of, settings
 
@@ -55,6 +55,20 @@ class TestLookup:
         narrow = partners.withColumn("key", F.col("key").cast("int"))
         assert bag(Lookup.of(narrow).join(facts, ["key"])) == bag(facts.join(partners, "key"))
 
+    def test_costly_facts_are_computed_once(self, spark, facts, partners, at_scale):
+        seen = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        joined = Lookup.of(partners).join(
+            facts.mapInArrow(counted, facts.schema), ["key"], costly=True
+        )
+        assert bag(joined) == bag(facts.join(partners, "key"))
+        assert seen.value == facts.count()
+
     def test_spreads_a_hot_key(self, spark, facts, partners, at_scale):
         with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
             joined = Lookup.of(partners.dropDuplicates(["key"])).join(facts, ["key"], "left")
@@ -100,6 +114,13 @@ class TestOrdering:
         numbered, last = number_rows(spark.range(9).where("id < 0"), ["id"], "key", after=4)
         assert (numbered.rows.count(), last) == (0, 4)
 
+    def test_packed_numbers_never_sort_against_their_parts(self, spark):
+        parts = frame(spark, itertools.product(range(6), repeat=3), "a int, b int, c int")
+        packed = parts.withColumn("packed", packed_order(a=2, b=2, c=2)).orderBy(*parts.columns)
+        numbers = [row.packed for row in packed.collect()]
+        assert numbers == sorted(numbers)
+        assert len(bag(packed.where("greatest(a, b, c) < 3"), "packed")) == 27
+
     def test_running_totals_cross_range_boundaries(self, spark, rows, any_scale):
         table = frame(spark, rows, "name string, place int, value int")
         totals = with_running(
@@ -193,6 +214,32 @@ def test_overlapping_intervals_pair_once(spark, any_scale):
     assert bag(pairs) == bag(facts.join(regions, "axis").where("a <= d AND c <= b"))
 
 
+@pytest.mark.parametrize("crowd_size", [0, 30, 1000])
+def test_overlap_counts_are_exact_however_regions_crowd(spark, crowd_size, any_scale):
+    dice = random.Random(0)
+    positions = [*range(40), 2**31, 2**32 - 1]
+
+    def interval():
+        first = dice.randrange(len(positions))
+        return dice.choice("xxxy"), positions[first], dice.choice(positions[first : first + 9])
+
+    facts = [(*interval(), dice.randrange(12), dice.randint(-1, 1)) for _ in range(90)] * 2
+    regions = {interval() for _ in range(80)} | {("x", 0, 0), ("x", 0, 2**32 - 1), ("z", 1, 5)}
+    counts = OverlapCount(
+        ("a", "b"), ("c", "d"), ("axis",), "owner", {"seen": "true", "raised": "level > 0"}, 2**23
+    ).of(
+        frame(spark, facts, "axis string, a long, b long, owner int, level int"),
+        frame(spark, regions, "axis string, c long, d long"),
+        crowd_size,
+    )
+
+    def owners(axis, c, d, lowest):
+        met = (fact for fact in facts if fact[0] == axis and fact[1] <= d and c <= fact[2])
+        return len({owner for *_, owner, level in met if level >= lowest})
+
+    assert bag(counts) == bag((*r, owners(*r, -1), owners(*r, 1)) for r in regions)
+
+
 def test_threads_share_one_computation_and_the_job_group(spark):
     class Shared:
         calls = 0
