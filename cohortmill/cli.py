@@ -9,7 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmill.catalog import QUERIES, describe_queries
 from cohortmill.dataset import open_dataset
+from cohortmill.operators.materialize import checkpoint
 from cohortmill.plans.importing import history, publish_area, validate_area
 from cohortmill.publishing.events import BY_ALLELE, BY_SITE
 from cohortmill.publishing.job import PublishRun
@@ -23,6 +25,7 @@ from cohortmill.staging.job import Strictness, stage_folders
 from cohortmill.staging.routes import COMPANION_ROUTES, STANDARD_ROUTES
 from cohortmill.streaming.files import log_stream
 from cohortmill.streaming.followers import publish_arrivals, screen_arrivals
+from cohortmill.validation.integrity import audit
 from cohortmill.validation.job import findings
 
 SHOWN_ROWS = 50
@@ -116,13 +119,33 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    """check that the keys of a database are unique, gap-free and resolvable"""
+    report = checkpoint(audit(Production(spark, args.production).snapshot()))
+    print(f"Made {report.count()} check(s).")
+    return int(_show("Violations:", report.where("violations > 0")))
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> int:
+    """run a ready-made query on a dataset folder"""
+    result = QUERIES[args.query](spark, args.data)
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
+    return 0
+
+
 _OPTIONS = {
+    "query": {"choices": QUERIES, "metavar": "query", "help": "one of the names below"},
     "paths": {"nargs": "*", "default": ["."], "help": "study folders, or globs of meta_* files"},
     "change_sets": {"nargs": "*", "help": "change set ids; by default all that are pending"},
     "target": {"help": "folder of the new database"},
     "--area": {"required": True, "help": "folder of the staging area"},
     "--production": {"required": True, "help": "folder of the production database"},
     "--lookups": {"required": True, "help": "folder of gene.parquet and reference_genome.parquet"},
+    "--data": {"required": True, "help": "folder of the dataset's Parquet tables"},
+    "--out": {"help": "new folder for the whole result; by default its first rows are shown"},
     "--change-set": {"help": "id of the change set; by default a new one"},
     "--companions": {"action": "store_true", "help": "also stage annotations, resources and tags"},
     "--strict": {"action": "store_true", "help": "fail if a number cell holds something else"},
@@ -139,11 +162,13 @@ _COMMANDS = {
     "clone": (_clone, ("target", "--production")),
     "compact": (_compact, ("--production",)),
     "status": (_status, ("--area", "--production")),
+    "audit": (_audit, ("--production",)),
+    "query": (_query, ("query", "--data", "--out")),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if staging failed or something was refused."""
+    """Run a command. The exit status is 1 if staging or an audit failed, or on a refusal."""
     parser = argparse.ArgumentParser(prog="cohortmill", description=__doc__)
     commands = parser.add_subparsers(required=True)
     for name, (handler, options) in _COMMANDS.items():
@@ -151,5 +176,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         command.set_defaults(handler=handler)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+        if "query" in options:
+            command.epilog = describe_queries()
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
     args = parser.parse_args(argv)
     return args.handler(build_session(), args)

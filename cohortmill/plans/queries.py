@@ -23,6 +23,7 @@ from cohortmill.staging import tables
 from cohortmill.staging.area import StagingArea
 from cohortmill.staging.job import StagingRun, stage
 from cohortmill.staging.routes import CLINICAL_ROUTES
+from cohortmill.validation.integrity import audit
 
 
 def import_studies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +103,10 @@ def publish_to_clone(spark: SparkSession, data_dir: str) -> DataFrame:
     clone = original.clone(Production.scratch(spark).root)
     publish(dataset, clone)
     return clone_growth(original.snapshot(), clone.snapshot())
+
+
+def audit_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the queue, then check that all stored keys are unique, gap-free and resolvable."""
+    production = Production.scratch(spark)
+    publish(open_dataset(spark, data_dir), production)
+    return audit(production.snapshot())

@@ -9,13 +9,14 @@ from cohortmill.publishing.events import BY_SITE, EventIdentity
 
 @dataclass(frozen=True)
 class ProductionTable:
-    """A table's columns, and the tables that it refers to or is derived from.
+    """A table's columns, the tables that it refers to or is derived from, and its surrogate key.
 
     Every table also has ``change_set_id``, the change set that published the row.
     """
 
     own_columns: str
     needs: tuple[str, ...] = ()
+    key: str | None = None
 
     @property
     def schema(self) -> str:
@@ -38,10 +39,13 @@ TABLES = {
     "cancer_study": ProductionTable(
         "cancer_study_id bigint, cancer_study_identifier string, type_of_cancer_id string, "
         "name string, description string, public int, pmid string, groups string, "
-        "citation string, status int, import_date timestamp, reference_genome_id bigint"
+        "citation string, status int, import_date timestamp, reference_genome_id bigint",
+        key="cancer_study_id",
     ),
     "patient": ProductionTable(
-        "internal_id bigint, stable_id string, cancer_study_id bigint", needs=("cancer_study",)
+        "internal_id bigint, stable_id string, cancer_study_id bigint",
+        needs=("cancer_study",),
+        key="internal_id",
     ),
     "clinical_attribute_meta": ProductionTable(
         "attr_id string, display_name string, description string, datatype string, "
@@ -56,6 +60,7 @@ TABLES = {
         "internal_id bigint, stable_id string, sample_type string, patient_id bigint, "
         "cancer_study_id bigint",
         needs=("patient",),
+        key="internal_id",
     ),
     "clinical_sample": ProductionTable(
         "internal_id bigint, attr_id string, attr_value string, cancer_study_id bigint",
@@ -67,6 +72,7 @@ TABLES = {
         "description string, show_profile_in_analysis_tab int, pivot_threshold double, "
         "sort_order string, patient_level int",
         needs=("cancer_study",),
+        key="genetic_profile_id",
     ),
     "mutation_event": ProductionTable(
         "entrez_gene_id bigint, chr string, start_position bigint, end_position bigint, "
@@ -76,6 +82,7 @@ TABLES = {
         "codon_change string, uniprot_accession string, protein_pos_start int, "
         "protein_pos_end int, canonical_transcript int, keyword string, maf_rows bigint",
         needs=("sample",),
+        key="mutation_event_id",
     ),
     "mutation": ProductionTable(
         "mutation_event_id bigint, genetic_profile_id bigint, sample_id bigint, "
@@ -100,6 +107,16 @@ TABLES = {
         "rna_support string, annotation string, cancer_study_id bigint",
         needs=("sample",),
     ),
+    "gene_value": ProductionTable(
+        "genetic_profile_id bigint, sample_id bigint, entrez_gene_id bigint, hugo_symbol string, "
+        "gene_value float, cancer_study_id bigint",
+        needs=("sample", "genetic_profile"),
+    ),
+    "case_list_member": ProductionTable(
+        "stable_id string, name string, list_position bigint, sample_id bigint, "
+        "cancer_study_id bigint",
+        needs=("sample",),
+    ),
     "mutation_keyword": ProductionTable(
         "mutation_event_id bigint, keyword string", needs=("mutation_event",)
     ),

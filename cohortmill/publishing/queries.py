@@ -119,6 +119,18 @@ def publish_structural_variants(spark: SparkSession, data_dir: str) -> DataFrame
     return views.by_sample(_publish(spark, data_dir, Model.of(table)), table, "sample_id")
 
 
+def publish_gene_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish copy-number, expression and methylation values by profile, sample and gene."""
+    table = "gene_value"
+    return views.by_profile_and_sample(_publish(spark, data_dir, Model.of(table)), table)
+
+
+def publish_case_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the members of each case list under the keys of their samples."""
+    table = "case_list_member"
+    return views.by_sample(_publish(spark, data_dir, Model.of(table)), table, "sample_id")
+
+
 def publish_allele_copy_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each mutation's mutant copies and clonality, as reported or from reads and purity."""
     table = "allele_specific_copy_number"

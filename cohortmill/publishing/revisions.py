@@ -9,6 +9,7 @@ from cohortmill.functions.text import literals, non_empty
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import checkpoint
 from cohortmill.publishing.admission import STUDY
+from cohortmill.publishing.model import TABLES
 from cohortmill.publishing.production import Snapshot
 from cohortmill.publishing.roster import Roster, mutation_rows
 
@@ -51,7 +52,7 @@ def mutation_placement(roster: Roster) -> DataFrame:
     """For each change set and study, how many live mutation rows are placed and dropped."""
     counts = mutation_rows(roster.dataset).groupBy("stage_meta_id", "sample_id").count()
     return (
-        roster.sample_ids.join(roster.live(counts), [STUDY, "sample_id"], "left")
+        roster.with_sample_turn(counts)
         .groupBy("change_set_id", STUDY)
         .agg(
             F.expr("sum(if(since <= turn, count, 0)) AS placed_maf_rows"),
@@ -91,12 +92,7 @@ def addition_summary(snapshot: Snapshot, placement: DataFrame) -> DataFrame:
 
 def clone_growth(original: Snapshot, clone: Snapshot) -> DataFrame:
     """For each table of entities: the original's rows, and the rows and keys that a clone added."""
-    keys = {
-        "cancer_study": "cancer_study_id",
-        "patient": "internal_id",
-        "sample": "internal_id",
-        "genetic_profile": "genetic_profile_id",
-    }
+    keys = {t: TABLES[t].key for t in ("cancer_study", "patient", "sample", "genetic_profile")}
 
     def keyed_rows(snapshot: Snapshot, side: str) -> DataFrame:
         parts = (

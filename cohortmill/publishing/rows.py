@@ -8,10 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.functions.numbers import DOUBLE
+from cohortmill.functions.numbers import DOUBLE, is_finite
 from cohortmill.operators.lookup import Lookup
 from cohortmill.publishing.admission import PUBLISHED, STUDY
 from cohortmill.publishing.allele_copies import sample_purities, with_allele_copies
+from cohortmill.publishing.case_lists import listed_samples
 from cohortmill.publishing.events import EVENT_KEY, keyword
 from cohortmill.publishing.keys import KeyedRoster
 from cohortmill.publishing.model import TABLES
@@ -31,6 +32,12 @@ def _with_patient_key(roster: KeyedRoster, rows: DataFrame) -> DataFrame:
     return roster.patients.select(*PATIENTS.identity, PATIENTS.key).join(rows, PATIENTS.identity)
 
 
+def _with_sample_key(roster: KeyedRoster, rows: DataFrame) -> DataFrame:
+    """Each live row once per known sample with its ``sample_id``."""
+    samples = roster.samples.select(STUDY, "sample_id", "since", SAMPLES.key)
+    return join_known(rows, samples, (STUDY, "sample_id"))
+
+
 def _with_properties(roster: KeyedRoster, rows: DataFrame, *names: str) -> DataFrame:
     properties = (f"other['{name}'] AS {name}" for name in names)
     described = roster.dataset["staged_meta"].selectExpr("stage_meta_id", *properties)
@@ -150,15 +157,19 @@ def mutation_keywords(roster: KeyedRoster) -> DataFrame:
     return events.withColumn("keyword", keyword())
 
 
-def _keyed_calls(roster: KeyedRoster) -> DataFrame:
-    """Mutation rows with a known profile, once per matched gene and sample, with all their keys."""
+def _profiled(roster: KeyedRoster, staged: DataFrame) -> DataFrame:
+    """Molecular rows with a known profile, once per matched gene and sample, with their keys."""
     descriptors = roster.profiled_descriptors.narrow(
         lambda rows: _with_study_key(roster, rows).select(
             "stage_meta_id", "change_set_id", STUDY, "turn", "genetic_profile_id", "cancer_study_id"
         )
     )
-    live = descriptors.join(mutation_rows(roster.dataset), ["stage_meta_id"])
-    calls = roster.genes.resolve(join_known(live, roster.samples, (STUDY, "sample_id")))
+    live = descriptors.join(staged, ["stage_meta_id"])
+    return roster.genes.resolve(_with_sample_key(roster, live))
+
+
+def _keyed_calls(roster: KeyedRoster) -> DataFrame:
+    calls = _profiled(roster, mutation_rows(roster.dataset))
     events = roster.events.select(*EVENT_KEY, "mutation_event_id")
     return events.join(roster.identity.with_event(calls), EVENT_KEY)
 
@@ -191,7 +202,23 @@ def allele_copy_numbers(roster: KeyedRoster) -> DataFrame:
 def structural_variants(roster: KeyedRoster) -> DataFrame:
     """Each variant once per known sample with its id. It needs no profile."""
     live = _with_study_key(roster, roster.live(roster.dataset["staged_structural_variants"]))
-    keyed = join_known(live, roster.samples, (STUDY, "sample_id"))
+    return _with_sample_key(roster, live).withColumn("sample_id", F.col("sample_key"))
+
+
+def gene_values(roster: KeyedRoster) -> DataFrame:
+    """Copy numbers, expression and methylation, matched to genes and samples as mutations are.
+
+    The symbol stays as uploaded, so that a value which matches no gene can still be told apart.
+    NaN and infinities become null, as they do in a file, or one would spoil every average.
+    """
+    finite = F.when(is_finite("gene_value"), F.col("gene_value"))
+    keyed = _profiled(roster, roster.dataset["staged_gene_values"].withColumn("gene_value", finite))
+    return keyed.withColumn("sample_id", F.col("sample_key"))
+
+
+def case_list_members(roster: KeyedRoster) -> DataFrame:
+    """The known samples that each case list names. A list that comes again is appended again."""
+    keyed = _with_sample_key(roster, _with_study_key(roster, listed_samples(roster)))
     return keyed.withColumn("sample_id", F.col("sample_key"))
 
 
@@ -208,6 +235,8 @@ _BUILDERS: dict[str, Callable[[KeyedRoster], DataFrame]] = {
     "mutation_event": mutation_events,
     "mutation": mutations,
     "structural_variant": structural_variants,
+    "gene_value": gene_values,
+    "case_list_member": case_list_members,
     "mutation_keyword": mutation_keywords,
     "allele_specific_copy_number": allele_copy_numbers,
 }

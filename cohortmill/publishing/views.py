@@ -55,11 +55,21 @@ def by_sample(snapshot: Snapshot, table: str, key: str) -> DataFrame:
     return _named(rows, [STUDY, *SAMPLE_NAMES], samples.join(rows, [key]))
 
 
+def _profile_names(snapshot: Snapshot) -> DataFrame:
+    profiles = snapshot["genetic_profile"]
+    return profiles.selectExpr("genetic_profile_id", "stable_id AS profile_stable_id")
+
+
+def by_profile_and_sample(snapshot: Snapshot, table: str) -> DataFrame:
+    """A table of molecular values with the names of their profile and sample."""
+    rows = by_sample(snapshot, table, "sample_id")
+    named = Lookup.of(_profile_names(snapshot)).join(rows, ["genetic_profile_id"])
+    return _named(rows, [STUDY, "profile_stable_id", *SAMPLE_NAMES], named)
+
+
 def _join_call_keys(snapshot: Snapshot, rows: DataFrame, how: str) -> DataFrame:
     targets = {
-        "genetic_profile_id": snapshot["genetic_profile"].selectExpr(
-            "genetic_profile_id", "stable_id AS profile_stable_id"
-        ),
+        "genetic_profile_id": _profile_names(snapshot),
         "sample_id": _sample_names(snapshot, "sample_id"),
         "mutation_event_id": snapshot["mutation_event"].selectExpr(
             "mutation_event_id", "true AS has_event", *BY_SITE.key

@@ -11,6 +11,7 @@ from cohortmill.operators.concurrency import run_together
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.ordering import with_running
 from cohortmill.publishing.admission import STUDY
+from cohortmill.publishing.case_lists import listed_samples
 from cohortmill.publishing.roster import Roster
 from cohortmill.sources.zone import Zone, new_run_id
 
@@ -42,7 +43,7 @@ def orphan_samples(roster: Roster) -> DataFrame:
     """
     mentions = _sample_mentions(roster.dataset)
     counts = mentions.groupBy(*mentions.columns).agg(F.count("*").alias("orphan_rows"))
-    orphans = roster.sample_ids.join(roster.live(counts), [STUDY, "sample_id"], "left")
+    orphans = roster.with_sample_turn(counts)
 
     listed = roster.live(
         roster.dataset["staged_sample_values"].select("stage_meta_id", "sample_id")
@@ -91,9 +92,9 @@ def sample_coverage(roster: Roster) -> DataFrame:
     """For each live molecular file, the share of its study's known samples that it covers."""
     mentions = _sample_mentions(roster.dataset).select("stage_meta_id", "sample_id").distinct()
     descriptors = roster.descriptors.select("stage_meta_id", STUDY, "stable_id", "turn")
-    live = descriptors.join(mentions, ["stage_meta_id"])
+    live = descriptors.join(mentions, ["stage_meta_id"], costly=True)
     files = (
-        roster.sample_ids.join(live, [STUDY, "sample_id"], "left")
+        roster.sample_ids.join(live, [STUDY, "sample_id"], "left", costly=True)
         .groupBy(*descriptors.rows.columns)
         .agg(
             F.expr("count_if(sample_id != '') AS file_samples"),
@@ -124,16 +125,8 @@ def sample_coverage(roster: Roster) -> DataFrame:
 
 def case_list_members(roster: Roster) -> DataFrame:
     """The distinct members of each live case list, and whether each is a known sample."""
-    entries = "array_remove(transform(split(other['case_list_ids'], chr(9)), e -> trim(e)), '')"
-    members = (
-        roster.dataset["staged_meta"]
-        .selectExpr("stage_meta_id", f"posexplode({entries}) AS (place, sample_id)")
-        .groupBy("stage_meta_id", "sample_id")
-        .agg(F.expr("min(place) + 1L AS list_position"), F.expr("count(*) AS mentions"))
-    )
-    descriptors = roster.descriptors.select("stage_meta_id", STUDY, "stable_id", "turn")
-    live = descriptors.join(members, ["stage_meta_id"])
-    return roster.sample_ids.join(live, [STUDY, "sample_id"], "left").selectExpr(
+    listed = listed_samples(roster)
+    return roster.sample_ids.join(listed, [STUDY, "sample_id"], "left", costly=True).selectExpr(
         "stage_meta_id",
         "sample_id",
         STUDY,

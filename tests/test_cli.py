@@ -3,10 +3,10 @@
 import pytest
 
 from cohortmill.cli import main
-from cohortmill.publishing import views
+from cohortmill.publishing import queries, views
 from cohortmill.publishing.production import Production
 from tests import demo
-from tests.support import bag
+from tests.support import bag, data_dir
 
 
 @pytest.fixture
@@ -37,6 +37,7 @@ def test_stage_validate_publish_clone_and_follow(spark, tmp_path, run):
     assert run("stage @twin --area @area")[0] == 0
     assert run(f"follow {sources} --production @trial") == (0, "Published 1 change set(s).\n")
     assert run("compact --production @trial")[0] == 0
+    assert run("audit --production @trial") == (0, "Made 23 check(s).\n")
     assert run("status --area @area --production @trial")[1].count("FINISHED_PUBLISHING") == 2
 
     def patients(database):
@@ -52,3 +53,14 @@ def test_staging_says_why_it_failed(tmp_path, run):
     status, output = run("stage @study --area @area")
     assert status == 1 and "absent" in output and "failed" in output
     assert run("stage @nowhere --area @area")[0] == 1
+
+
+def test_runs_and_lists_ready_made_queries(spark, tmp_path, run, capsys):
+    command = f"query latest_change_sets --data {data_dir('sf0.001')}"
+    assert "finished_at" in run(command)[1]
+    assert run(f"{command} --out @result") == (0, "")
+    expected = queries.latest_change_sets(spark, data_dir("sf0.001"))
+    assert bag(spark.read.parquet(f"{tmp_path}/result")) == bag(expected)
+    with pytest.raises(SystemExit):
+        run("query --help")
+    assert queries.latest_change_sets.__doc__ in capsys.readouterr().out

@@ -10,6 +10,7 @@ from cohortmill.publishing.production import Production
 from cohortmill.staging import routes
 from cohortmill.staging.area import StagingArea
 from cohortmill.staging.job import stage
+from cohortmill.validation.integrity import audit
 from cohortmill.validation.job import findings
 from tests import demo
 from tests.support import bag
@@ -79,6 +80,33 @@ def test_events_merge_alleles_and_split_ambiguous_genes(tables):
     assert views.dangling_mutations(tables).isEmpty()
 
 
+def test_matrices_and_case_lists_are_published_under_sample_keys(tables):
+    columns = ["genetic_profile_id", "sample_id", "entrez_gene_id", "gene_value"]
+    assert bag(tables["gene_value"], *columns) == bag(
+        [(1, 1, 101, -2), (1, 1, 102, 0), (1, 2, 102, None)]
+    )
+    assert bag(tables["case_list_member"], "list_position", "sample_id") == bag([(1, 1), (2, 2)])
+
+
+def test_an_audit_finds_repeated_skipped_and_dangling_keys(spark, tables):
+    assert audit(tables).where("violations != 0").isEmpty()
+    damaged, model = Production.scratch(spark), Model.of("sample")
+    assert audit(damaged.snapshot()).isEmpty()
+
+    # Both patients get the key 4, which their samples know nothing of.
+    patients = tables["patient"].replace([1, 2], 4, "internal_id")
+    for table in model.tables:
+        damaged.append(table, patients if table == "patient" else tables[table], "edit")
+    damaged.snapshot().with_run("edit", model, {}).commit()
+    assert bag(audit(damaged.snapshot()).where("violations != 0")) == bag(
+        [
+            ("patient", "internal_id", "repeated_key", 2, 1),
+            ("patient", "internal_id", "skipped_key", 2, 3),
+            ("sample", "patient_id", "dangling_key", 2, 2),
+        ]
+    )
+
+
 def test_keywords(tables):
     assert dict(tables["mutation_keyword"].drop("change_set_id").collect()) == {
         1: None,
