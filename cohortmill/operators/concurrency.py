@@ -21,6 +21,12 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     return [future.result() for future in futures]
 
 
+def ask_storage[T](call: Callable[..., T], *arguments: Iterable) -> list[T]:
+    """``map(call, *arguments)`` side by side, for file-system calls, which start no Spark job."""
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
+        return list(pool.map(call, *arguments))
+
+
 def computed_once[T](method: Callable[..., T]) -> property:
     """A cached property that other threads wait for instead of computing it again."""
     value_name, lock_name = f"_{method.__name__}_value", f"_{method.__name__}_lock"

@@ -7,7 +7,6 @@ large side is never shuffled; beyond it the join shuffles, with hot keys salted
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,16 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortmill.operators.materialize import Store, checkpoint, measured, write_scratch
-from cohortmill.session import shuffle_partitions
+from cohortmill.operators.salting import salted_join
 
 BROADCAST_SETTING = "spark.cohortmill.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
-# Hot keys are found by counting rows per hash bucket, which bounds the size of that count.
-_KEY_BUCKETS = 2**16
-# A stream can't be counted beforehand, so each of its keys gets this many salts.
-_STREAM_SALTS = 32
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -74,48 +68,29 @@ class Lookup:
         return Lookup(self.rows.unionByName(other.rows), self.size + other.size)
 
     def join(
-        self, facts: DataFrame, on: Sequence[str], how: str = "inner", costly: bool = False
+        self,
+        facts: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        *,
+        costly: bool = False,
+        uses: str | None = None,
     ) -> DataFrame:
         """``facts.join(rows, on, how)`` for an inner, left, left_semi or left_anti join.
 
-        A salted join counts the keys of the facts beforehand. Where the facts are ``costly``, as
-        an aggregate is, it stores them first so that they are not computed twice.
+        A salted join counts the keys of the facts beforehand, unless the lookup has those counts
+        in its column ``uses``. Facts that are ``costly``, as an aggregate is, are stored first so
+        that they are not computed twice.
         """
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), list(on), how)
-        return salted_join(write_scratch(facts) if costly else facts, self.rows, on, how)
+        return salted_join(write_scratch(facts) if costly else facts, self.rows, on, how, uses)
 
     def prefilter(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
         """Drop facts without a match if that needs no shuffle, and otherwise keep them all."""
         return self.join(facts, on, "left_semi") if self.fits_broadcast else facts
 
 
-def salted_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Shuffle join in which no task gets much more than an even share of ``facts``.
-
-    Facts with a hot key are dealt out over several salts, and their partners are copied to each.
-    The salt is the number of the partition that a fact comes from: it spreads even identical
-    rows and, unlike a random number, is the same when a lost task runs again.
-    """
-    # Equal keys must hash alike on both sides, which an int and a bigint don't.
-    wanted = {key: kind for key, kind in set(facts.dtypes) - set(other.dtypes) if key in on}
-    other = other.withColumns({key: F.col(key).try_cast(kind) for key, kind in wanted.items()})
-    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salts_needed(facts, on)
-    spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
-
-
-def _salts_needed(facts: DataFrame, on: Sequence[str]) -> Column:
-    """For a row's key, the salts that bring it down to half a shuffle partition; mostly 1."""
-    bucket = F.pmod(F.xxhash64(*on), F.lit(_KEY_BUCKETS))
-    counts = dict(facts.groupBy(bucket).count().collect())
-    share = sum(counts.values()) / (2 * shuffle_partitions(facts.sparkSession))
-    hot = [f"{number}L, {math.ceil(n / share)}" for number, n in counts.items() if n > share]
-    salts_by_bucket = F.expr(f"CAST(map({', '.join(hot)}) AS map<bigint, int>)")
-    return F.coalesce(F.try_element_at(salts_by_bucket, bucket), F.lit(1))
-
-
 def total_size(rows: DataFrame) -> Column:
     """An aggregate for the bytes that the rows take in memory, roughly."""
     sizes = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema)

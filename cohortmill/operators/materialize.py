@@ -1,10 +1,11 @@
 """Cutting lineage on shared storage, so that intermediate results survive lost executors."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cohortmill.sources import storage
 
@@ -26,6 +27,13 @@ def write_scratch(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, storage.scratch_path(rows.sparkSession, "table"))
 
 
+@contextmanager
+def temporary_store(spark: SparkSession) -> Iterator[Store]:
+    """Like :func:`write_scratch`, but its tables are removed when the block ends."""
+    with storage.temporary_path(spark, "tables") as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def temporary_table(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
     """The rows as a partitioned Parquet table that is removed when the block ends."""

@@ -24,6 +24,8 @@ from cohortmill.publishing.admission import (
     line_up,
 )
 
+# What a staged row takes from its descriptor.
+LINEAGE = ("stage_meta_id", "change_set_id", STUDY, "turn")
 PROFILE_COLUMNS = (STUDY, "stable_id", "genetic_alteration_type", "datatype")
 
 _NAMES_PROFILE = """map_contains_key(other, 'profile_name') AND stable_id != '' AND datatype != ''
@@ -130,8 +132,7 @@ class Roster:
         self, rows: DataFrame, descriptors: Lookup | None = None, costly: bool = False
     ) -> DataFrame:
         """The staged rows of all or some live descriptors, with change set, study and turn."""
-        descriptors = descriptors or self.descriptors
-        lineage = descriptors.select("stage_meta_id", "change_set_id", STUDY, "turn")
+        lineage = (descriptors or self.descriptors).select(*LINEAGE)
         return lineage.join(rows, ["stage_meta_id"], costly=costly)
 
     def placed(self, rows: DataFrame, descriptors: Lookup | None = None) -> DataFrame:

@@ -16,7 +16,14 @@ from cohortmill.publishing.case_lists import listed_samples
 from cohortmill.publishing.events import EVENT_KEY, keyword
 from cohortmill.publishing.keys import KeyedRoster
 from cohortmill.publishing.model import TABLES
-from cohortmill.publishing.roster import PATIENTS, SAMPLES, Roster, join_known, mutation_rows
+from cohortmill.publishing.roster import (
+    LINEAGE,
+    PATIENTS,
+    SAMPLES,
+    Roster,
+    join_known,
+    mutation_rows,
+)
 
 
 def _new(roster: Roster, entities: Lookup) -> DataFrame:
@@ -28,6 +35,14 @@ def _with_study_key(roster: KeyedRoster, rows: DataFrame) -> DataFrame:
     return roster.studies.select(STUDY, "cancer_study_id").join(rows, [STUDY])
 
 
+def _live(roster: KeyedRoster, rows: DataFrame) -> DataFrame:
+    """The live rows with their study's key, which is joined to the descriptors and not to them."""
+    lineage = roster.descriptors.narrow(
+        lambda descriptors: _with_study_key(roster, descriptors.select(*LINEAGE))
+    )
+    return lineage.join(rows, ["stage_meta_id"])
+
+
 def _with_patient_key(roster: KeyedRoster, rows: DataFrame) -> DataFrame:
     return roster.patients.select(*PATIENTS.identity, PATIENTS.key).join(rows, PATIENTS.identity)
 
@@ -108,7 +123,7 @@ def attribute_definitions(roster: KeyedRoster) -> DataFrame:
 
 def patient_values(roster: KeyedRoster) -> DataFrame:
     """Values are appended as they come, even where a patient has the attribute already."""
-    keyed = _with_patient_key(roster, _with_study_key(roster, roster.patient_values()))
+    keyed = _with_patient_key(roster, _live(roster, roster.dataset["staged_patient_values"]))
     return keyed.withColumnRenamed("patient_key", "internal_id")
 
 
@@ -127,7 +142,7 @@ def samples(roster: KeyedRoster) -> DataFrame:
 
 def sample_values(roster: KeyedRoster) -> DataFrame:
     """Each value once per known sample with its patient and sample id."""
-    live = _with_study_key(roster, roster.live(roster.dataset["staged_sample_values"]))
+    live = _live(roster, roster.dataset["staged_sample_values"])
     keyed = join_known(live, roster.samples, SAMPLES.identity)
     return keyed.withColumnRenamed("sample_key", "internal_id")
 
@@ -160,9 +175,7 @@ def mutation_keywords(roster: KeyedRoster) -> DataFrame:
 def _profiled(roster: KeyedRoster, staged: DataFrame) -> DataFrame:
     """Molecular rows with a known profile, once per matched gene and sample, with their keys."""
     descriptors = roster.profiled_descriptors.narrow(
-        lambda rows: _with_study_key(roster, rows).select(
-            "stage_meta_id", "change_set_id", STUDY, "turn", "genetic_profile_id", "cancer_study_id"
-        )
+        lambda rows: _with_study_key(roster, rows.select(*LINEAGE, "genetic_profile_id"))
     )
     live = descriptors.join(staged, ["stage_meta_id"])
     return roster.genes.resolve(_with_sample_key(roster, live))
@@ -170,8 +183,8 @@ def _profiled(roster: KeyedRoster, staged: DataFrame) -> DataFrame:
 
 def _keyed_calls(roster: KeyedRoster) -> DataFrame:
     calls = _profiled(roster, mutation_rows(roster.dataset))
-    events = roster.events.select(*EVENT_KEY, "mutation_event_id")
-    return events.join(roster.identity.with_event(calls), EVENT_KEY)
+    events = roster.events.select(*EVENT_KEY, "mutation_event_id", "maf_rows")
+    return events.join(roster.identity.with_event(calls), EVENT_KEY, uses="maf_rows")
 
 
 def mutations(roster: KeyedRoster) -> DataFrame:
@@ -201,7 +214,7 @@ def allele_copy_numbers(roster: KeyedRoster) -> DataFrame:
 
 def structural_variants(roster: KeyedRoster) -> DataFrame:
     """Each variant once per known sample with its id. It needs no profile."""
-    live = _with_study_key(roster, roster.live(roster.dataset["staged_structural_variants"]))
+    live = _live(roster, roster.dataset["staged_structural_variants"])
     return _with_sample_key(roster, live).withColumn("sample_id", F.col("sample_key"))
 
 

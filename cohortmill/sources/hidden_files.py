@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmill.operators.materialize import write_scratch
+from cohortmill.operators.materialize import Store
 from cohortmill.session import shuffle_partitions
 from cohortmill.sources.lines import LINES_SCHEMA
 from cohortmill.sources.zone import empty_table
@@ -21,13 +21,13 @@ from cohortmill.sources.zone import empty_table
 _BATCH_CHARACTERS = 2**23
 
 
-def read_hidden_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_hidden_lines(spark: SparkSession, paths: Sequence[str], store: Store) -> DataFrame:
     """The numbered lines of existing files, given by their qualified paths."""
     if not paths:
         return empty_table(spark, LINES_SCHEMA)
     files = spark.createDataFrame(pa.table({"file_path": sorted(set(paths))}))
     spread = files.repartition(min(len(paths), shuffle_partitions(spark)), "file_path")
-    return write_scratch(spread.mapInArrow(_stream_lines, LINES_SCHEMA))
+    return store(spread.mapInArrow(_stream_lines, LINES_SCHEMA))
 
 
 def _stream_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.text import BYTE_ORDER_MARK
 from cohortmill.operators.lookup import Lookup
-from cohortmill.operators.materialize import write_scratch
+from cohortmill.operators.materialize import Store, write_scratch
 from cohortmill.sources import storage
 from cohortmill.sources.zone import empty_table
 
@@ -89,7 +89,9 @@ def data_rows(lines: DataFrame, files: Lookup, has_header: bool = True) -> DataF
     return rows.selectExpr("* EXCEPT (content, skipped)", "split(content, chr(9)) AS cells")
 
 
-def read_lines(spark: SparkSession, folders: Iterable[str], wanted: Column) -> DataFrame:
+def read_lines(
+    spark: SparkSession, folders: Iterable[str], wanted: Column, store: Store = write_scratch
+) -> DataFrame:
     """The numbered lines of UTF-8 files anywhere under the folders, by their qualified paths.
 
     ``wanted`` is a condition on ``_metadata``; files that fail it are never opened. A large file
@@ -100,7 +102,7 @@ def read_lines(spark: SparkSession, folders: Iterable[str], wanted: Column) -> D
         return empty_table(spark, LINES_SCHEMA)
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(wanted)
     # Serial numbers hold within one scan only, so the scan is stored before they are used.
-    scanned = write_scratch(
+    scanned = store(
         text.selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS split_start",

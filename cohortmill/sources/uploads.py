@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.paths import name_of, parent_of, upload_of
 from cohortmill.functions.text import literals
-from cohortmill.operators.concurrency import run_together
+from cohortmill.operators.concurrency import ask_storage
+from cohortmill.operators.materialize import Store, write_scratch
 from cohortmill.sources import storage
 from cohortmill.sources.descriptors import (
     CASE_LIST_FOLDER,
@@ -71,23 +73,20 @@ class StudyFolders:
     """Text files on storage: for each change set, a list of study folders and globs.
 
     A folder yields its ``meta_*`` files and its case lists. A glob yields only the ``meta_*``
-    files that it matches.
+    files that it matches. The lines that are read are kept in ``store``.
     """
 
     spark: SparkSession
     paths: Mapping[str, Sequence[str]]
+    store: Store = write_scratch
 
     def descriptors(self) -> DataFrame:
-        searches = [
-            partial(self._places, change_set_id, path)
-            for change_set_id, paths in self.paths.items()
-            for path in paths
-        ]
-        places = [place for found in run_together(self.spark, searches) for place in found]
+        given = [(name, path) for name, paths in self.paths.items() for path in paths]
+        places = [place for found in ask_storage(self._places, *zip(*given)) for place in found]
         if not places:
             raise NoDescriptorError("The given paths match no study folder and no descriptor.")
         wanted = F.col("_metadata.file_path").rlike(DESCRIPTOR_ENDING)
-        lines = read_lines(self.spark, (place.folder for place in places), wanted)
+        lines = read_lines(self.spark, (place.folder for place in places), wanted, self.store)
         studies = {storage.escape_glob(p.folder) for p in places if p.place == p.folder}
         lines = lines.union(self._hidden(f"{study}/{CASE_LIST_FOLDER}/[._]*" for study in studies))
 
@@ -115,17 +114,17 @@ class StudyFolders:
             F.collect_set(name_of("file_path")),
             F.collect_set(F.when(name_of("file_path").rlike("^[._]"), F.col("file_path"))),
         ).first()
-        checks = [partial(storage.is_folder, self.spark, folder) for folder in folders]
-        existing = [f for f, found in zip(folders, run_together(self.spark, checks)) if found]
+        existing = compress(folders, ask_storage(partial(storage.is_folder, self.spark), folders))
         name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-        lines = read_lines(self.spark, existing, F.expr(f"{name} IN ({literals('', *names)})"))
+        wanted = F.expr(f"{name} IN ({literals('', *names)})")
+        lines = read_lines(self.spark, existing, wanted, self.store)
         return lines.union(self._hidden(map(storage.escape_glob, hidden)))
 
     def _hidden(self, globs: Iterable[str]) -> DataFrame:
         """The lines of the matching files that :func:`read_lines` doesn't see."""
-        searches = [partial(storage.glob_files, self.spark, glob) for glob in globs]
-        matches = (path for found in run_together(self.spark, searches) for path in found)
-        return read_hidden_lines(self.spark, list(filter(storage.is_hidden, matches)))
+        matches = ask_storage(partial(storage.glob_files, self.spark), globs)
+        hidden = [path for found in matches for path in found if storage.is_hidden(path)]
+        return read_hidden_lines(self.spark, hidden, self.store)
 
     def _places(self, change_set_id: str, path: str) -> list[_Place]:
         if storage.is_folder(self.spark, path):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.operators.concurrency import computed_once, run_together
 from cohortmill.operators.lookup import Lookup
-from cohortmill.operators.materialize import checkpoint, measured, temporary_table
+from cohortmill.operators.materialize import checkpoint, measured, temporary_store, temporary_table
 from cohortmill.sources.change_sets import change_set_table
 from cohortmill.sources.uploads import NoDescriptorError, StudyFolders, Uploads
 from cohortmill.sources.zone import Status, with_status
@@ -216,17 +216,22 @@ def stage_folders(
     them that have no descriptor are reported, and it is an error if none has one.
     """
     change_sets = paths if isinstance(paths, Mapping) else {str(uuid.uuid4()): paths}
-    run = StagingRun(area, StudyFolders(area.spark, change_sets), routes, strictness)
+    with temporary_store(area.spark) as store:
+        run = StagingRun(area, StudyFolders(area.spark, change_sets, store), routes, strictness)
+        _require_descriptors(run, list(change_sets))
+        run.complete()
+    return run
+
+
+def _require_descriptors(run: StagingRun, change_sets: Sequence[str]) -> None:
     described = run.intake.catalog.rows.select("change_set_id").distinct()
     barren, metrics = measured(
-        change_set_table(area.spark, list(change_sets))
+        change_set_table(run.area.spark, change_sets)
         .join(described, "change_set_id", "left_anti")
-        .join(area.finished(), "change_set_id", "left_anti"),
+        .join(run.area.finished(), "change_set_id", "left_anti"),
         count=F.count("*"),
     )
     if metrics["count"] == len(change_sets):
         raise NoDescriptorError("The given paths hold no descriptor with a 'key: value' line.")
     if metrics["count"]:
-        area.report_without_descriptors(barren, run.id)
-    run.complete()
-    return run
+        run.area.report_without_descriptors(barren, run.id)

@@ -75,6 +75,17 @@ class TestLookup:
             loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
         assert max(loads) < 0.2 * sum(loads)
 
+    def test_known_uses_spread_a_hot_key_without_reading_the_facts(self, spark, facts, at_scale):
+        with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+            lookup = Lookup.of(facts.groupBy("key").count())
+            lookup.join(facts.where("raise_error('read too early') IS NULL"), ["key"], uses="count")
+            joined = lookup.join(facts, ["key"], uses="count")
+            loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(loads) < 0.2 * sum(loads)
+
+    def test_even_keys_are_not_salted(self, facts, partners, at_scale):
+        assert "_salt" not in plan_of(Lookup.of(partners).join(facts.where("key != 7"), ["key"]))
+
     def test_broadcasts_only_within_the_limit(self, spark, facts, partners, at_scale):
         with settings(spark, {BROADCAST_SETTING: "50000"}):
             whole = Lookup.of(partners)
@@ -158,9 +169,8 @@ class TestGraph:
 
     @pytest.mark.parametrize("edges_per_task", [0, 20, 10_000])
     def test_components_of_a_chain_a_star_and_loose_nodes(self, spark, edges_per_task):
-        edges = [(n, n + 1) for n in range(60)] + [
-            (99, n) for n in range(70, 95)
-        ] + [(65, 65), (1, 0)]
+        chain, star = [(n, n + 1) for n in range(60)], [(99, n) for n in range(70, 95)]
+        edges = [*chain, *star, (65, 65), (1, 0)]
         labelled = with_components(
             spark.range(100), "id", frame(spark, edges, "a long, b long"), edges_per_task
         )

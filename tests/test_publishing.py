@@ -202,11 +202,8 @@ def test_allele_copies_prefer_reported_numbers(spark):
 
 
 def test_derived_tables_have_one_row_per_event_and_mutation(spark, unruly_dataset):
-    event, call = ["mutation_event_id", "chr"], [
-        "mutation_event_id",
-        "sample_id",
-        "genetic_profile_id",
-    ]
+    event = ["mutation_event_id", "chr"]
+    call = ["mutation_event_id", "sample_id", "genetic_profile_id"]
     keywords = queries.derive_mutation_keywords(spark, unruly_dataset)
     assert bag(keywords, *event) == bag(
         queries.publish_mutation_events(spark, unruly_dataset), *event

@@ -1,11 +1,13 @@
 """Reading study folders from storage."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortmill.functions.text import BYTE_ORDER_MARK
+from cohortmill.sources import storage
 from cohortmill.sources.lines import read_lines
 from cohortmill.sources.uploads import NoDescriptorError, StudyFolders
 from cohortmill.staging import routes, tables
@@ -81,7 +83,10 @@ def test_stages_files_wherever_descriptors_point(spark, tmp_path):
     (tmp_path / "shared/packed.seg.gz").write_bytes(gzip.compress(b"loc.end\tID\n5\tS2"))
     area = StagingArea(spark, f"{tmp_path}/area [1]")
     paths = {name: [f"{tmp_path}/{name}"] for name in ("study [1]", "broken", "shared")}
+    scratch = Path(storage.checkpoint_folder(spark).removeprefix("file:"))
+    earlier_tables = set(scratch.glob("table*"))
     run = stage_folders(area, paths, [routes.CNA_SEGMENTS])
+    assert set(scratch.glob("table*")) == earlier_tables
     assert bag(area.table(tables.CNA_SEGMENTS), "sample_id", "loc_end") == bag(
         [("S1", 3 * 10**9), ("S2", 5)]
     )
