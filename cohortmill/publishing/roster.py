@@ -15,6 +15,7 @@ from cohortmill.dataset import Dataset
 from cohortmill.functions.text import non_empty
 from cohortmill.operators.concurrency import computed_once
 from cohortmill.operators.lookup import Lookup
+from cohortmill.operators.materialize import checkpoint
 from cohortmill.publishing.admission import (
     ADMITTED,
     DECLARES,
@@ -52,6 +53,25 @@ def join_known(rows: DataFrame, entities: Lookup, on: tuple[str, ...]) -> DataFr
     return entities.join(rows, on).where("since <= turn").drop("since")
 
 
+def join_subjects(
+    rows: DataFrame, lineage: Lookup, entities: Lookup, subject: tuple[str, ...]
+) -> DataFrame:
+    """Pair staged rows with their descriptor, and the known entities that ``subject`` names.
+
+    Where neither lookup can be broadcast, both are joined to the distinct descriptors and subjects
+    of the rows, so that the rows themselves are shuffled once at most.
+    """
+
+    def look_up(mentions: DataFrame) -> DataFrame:
+        return join_known(lineage.join(mentions, ["stage_meta_id"]), entities, (STUDY, *subject))
+
+    if lineage.fits_broadcast or entities.fits_broadcast:
+        return look_up(rows)
+    key = ["stage_meta_id", *subject]
+    counted = checkpoint(rows.groupBy(*key).agg(F.expr("count(*) AS _uses")))
+    return Lookup.of(look_up(counted)).join(rows, key, uses="_uses").drop("_uses")
+
+
 class Roster:
     """The entities of a dataset, by natural key. ``since`` is the turn that introduces each."""
 
@@ -137,7 +157,8 @@ class Roster:
 
     def placed(self, rows: DataFrame, descriptors: Lookup | None = None) -> DataFrame:
         """The live rows whose ``sample_id`` is that of a known sample, each of them once."""
-        return join_known(self.live(rows, descriptors), self.sample_ids, (STUDY, "sample_id"))
+        lineage = (descriptors or self.descriptors).select(*LINEAGE)
+        return join_subjects(rows, lineage, self.sample_ids, ("sample_id",))
 
     def with_sample_turn(self, mentions: DataFrame) -> DataFrame:
         """The live rows of an aggregate by descriptor and ``sample_id``, with that id's ``since``.
@@ -158,7 +179,7 @@ class Roster:
     def _sample_mentions(self) -> DataFrame:
         values = self.dataset["staged_sample_values"].where(non_empty("patient_id", "sample_id"))
         patients = self.patients.select(*PATIENTS.identity, "since")
-        return join_known(self.live(values), patients, PATIENTS.identity)
+        return join_subjects(values, self.descriptors.select(*LINEAGE), patients, ("patient_id",))
 
 
 def mutation_rows(dataset: Dataset) -> DataFrame:

@@ -22,6 +22,7 @@ from cohortmill.publishing.roster import (
     SAMPLES,
     Roster,
     join_known,
+    join_subjects,
     mutation_rows,
 )
 
@@ -35,22 +36,13 @@ def _with_study_key(roster: KeyedRoster, rows: DataFrame) -> DataFrame:
     return roster.studies.select(STUDY, "cancer_study_id").join(rows, [STUDY])
 
 
-def _live(roster: KeyedRoster, rows: DataFrame) -> DataFrame:
-    """The live rows with their study's key, which is joined to the descriptors and not to them."""
-    lineage = roster.descriptors.narrow(
-        lambda descriptors: _with_study_key(roster, descriptors.select(*LINEAGE))
-    )
-    return lineage.join(rows, ["stage_meta_id"])
-
-
-def _with_patient_key(roster: KeyedRoster, rows: DataFrame) -> DataFrame:
-    return roster.patients.select(*PATIENTS.identity, PATIENTS.key).join(rows, PATIENTS.identity)
+def _lineage(roster: KeyedRoster, descriptors: Lookup, *details: str) -> Lookup:
+    """The descriptors with their study's key, which then reaches rows without a join of its own."""
+    return descriptors.narrow(lambda rows: _with_study_key(roster, rows.select(*LINEAGE, *details)))
 
 
-def _with_sample_key(roster: KeyedRoster, rows: DataFrame) -> DataFrame:
-    """Each live row once per known sample with its ``sample_id``."""
-    samples = roster.samples.select(STUDY, "sample_id", "since", SAMPLES.key)
-    return join_known(rows, samples, (STUDY, "sample_id"))
+def _sample_keys(roster: KeyedRoster) -> Lookup:
+    return roster.samples.select(STUDY, "sample_id", "since", SAMPLES.key)
 
 
 def _with_properties(roster: KeyedRoster, rows: DataFrame, *names: str) -> DataFrame:
@@ -123,14 +115,16 @@ def attribute_definitions(roster: KeyedRoster) -> DataFrame:
 
 def patient_values(roster: KeyedRoster) -> DataFrame:
     """Values are appended as they come, even where a patient has the attribute already."""
-    keyed = _with_patient_key(roster, _live(roster, roster.dataset["staged_patient_values"]))
+    staged, lineage = roster.dataset["staged_patient_values"], _lineage(roster, roster.descriptors)
+    keyed = join_subjects(staged, lineage, roster.patients, ("patient_id",))
     return keyed.withColumnRenamed("patient_key", "internal_id")
 
 
 def samples(roster: KeyedRoster) -> DataFrame:
     """New samples, each with the key of its patient."""
     new = _with_study_key(roster, _new(roster, roster.samples))
-    return _with_patient_key(roster, new).selectExpr(
+    patient_keys = roster.patients.select(*PATIENTS.identity, PATIENTS.key)
+    return patient_keys.join(new, PATIENTS.identity).selectExpr(
         "change_set_id",
         "sample_key AS internal_id",
         "sample_id AS stable_id",
@@ -142,8 +136,8 @@ def samples(roster: KeyedRoster) -> DataFrame:
 
 def sample_values(roster: KeyedRoster) -> DataFrame:
     """Each value once per known sample with its patient and sample id."""
-    live = _live(roster, roster.dataset["staged_sample_values"])
-    keyed = join_known(live, roster.samples, SAMPLES.identity)
+    staged, lineage = roster.dataset["staged_sample_values"], _lineage(roster, roster.descriptors)
+    keyed = join_subjects(staged, lineage, roster.samples, ("patient_id", "sample_id"))
     return keyed.withColumnRenamed("sample_key", "internal_id")
 
 
@@ -174,11 +168,9 @@ def mutation_keywords(roster: KeyedRoster) -> DataFrame:
 
 def _profiled(roster: KeyedRoster, staged: DataFrame) -> DataFrame:
     """Molecular rows with a known profile, once per matched gene and sample, with their keys."""
-    descriptors = roster.profiled_descriptors.narrow(
-        lambda rows: _with_study_key(roster, rows.select(*LINEAGE, "genetic_profile_id"))
-    )
-    live = descriptors.join(staged, ["stage_meta_id"])
-    return roster.genes.resolve(_with_sample_key(roster, live))
+    lineage = _lineage(roster, roster.profiled_descriptors, "genetic_profile_id")
+    keyed = join_subjects(staged, lineage, _sample_keys(roster), ("sample_id",))
+    return roster.genes.resolve(keyed)
 
 
 def _keyed_calls(roster: KeyedRoster) -> DataFrame:
@@ -214,8 +206,10 @@ def allele_copy_numbers(roster: KeyedRoster) -> DataFrame:
 
 def structural_variants(roster: KeyedRoster) -> DataFrame:
     """Each variant once per known sample with its id. It needs no profile."""
-    live = _live(roster, roster.dataset["staged_structural_variants"])
-    return _with_sample_key(roster, live).withColumn("sample_id", F.col("sample_key"))
+    staged = roster.dataset["staged_structural_variants"]
+    lineage = _lineage(roster, roster.descriptors)
+    keyed = join_subjects(staged, lineage, _sample_keys(roster), ("sample_id",))
+    return keyed.withColumn("sample_id", F.col("sample_key"))
 
 
 def gene_values(roster: KeyedRoster) -> DataFrame:
@@ -231,7 +225,8 @@ def gene_values(roster: KeyedRoster) -> DataFrame:
 
 def case_list_members(roster: KeyedRoster) -> DataFrame:
     """The known samples that each case list names. A list that comes again is appended again."""
-    keyed = _with_sample_key(roster, _with_study_key(roster, listed_samples(roster)))
+    listed = _with_study_key(roster, listed_samples(roster))
+    keyed = join_known(listed, _sample_keys(roster), (STUDY, "sample_id"))
     return keyed.withColumn("sample_id", F.col("sample_key"))
 
 

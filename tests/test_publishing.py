@@ -157,6 +157,12 @@ def test_placing_mutations_prunes_columns_and_needs_no_nested_loop(spark):
     )
 
 
+def test_without_broadcasts_mutations_are_placed_by_a_single_shuffle_join(spark, at_scale):
+    dataset = open_dataset(spark, data_dir("sf0.001"))
+    plan = plan_of(Roster(dataset).placed(mutation_rows(dataset)))
+    assert plan.count(") SortMergeJoin") == 1
+
+
 def test_keywords_group_like_effects(spark):
     cases = {
         ("Missense_Mutation", "p.V600E", None): "G V600 missense",
