@@ -5,9 +5,9 @@ salt is the number of the partition that a row comes from: it spreads even ident
 unlike a random number, is the same when a lost task runs again.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,34 +30,31 @@ def salted_join(
     # Equal keys must hash alike on both sides, which an int and a bigint don't.
     wanted = {key: kind for key, kind in set(facts.dtypes) - set(other.dtypes) if key in on}
     other = other.withColumns({key: F.col(key).try_cast(kind) for key, kind in wanted.items()})
+    bucket = F.pmod(F.xxhash64(*on), F.lit(_KEY_BUCKETS)).cast("int")
+    counted, load = (other, F.sum(uses)) if uses else (facts, F.count("*"))
     if facts.isStreaming:
-        facts, other = (rows.withColumn("_salts", F.lit(_STREAM_SALTS)) for rows in (facts, other))
+        salts = F.lit(_STREAM_SALTS)
+    elif hot := _hot_buckets(counted, bucket, load):
+        salts = _salts_of(bucket, hot)
     else:
-        counted, load = (other, F.sum(uses)) if uses else (facts, F.count("*"))
-        hot = _hot_buckets(counted, on, load)
-        if hot is None:
-            return facts.join(other, list(on), how)
-        facts, other = (_with_salts(rows, on, hot) for rows in (facts, other))
-    spread = facts.withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
-    copied = other.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt", "_salts")
-
-
-def _bucket(on: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*on), F.lit(_KEY_BUCKETS)).alias("_bucket")
-
-
-def _hot_buckets(rows: DataFrame, on: Sequence[str], load: Column) -> DataFrame | None:
-    """The buckets above half a shuffle partition, with the ``_salts`` that bring them below it."""
-    spark = rows.sparkSession
-    buckets = rows.groupBy(_bucket(on)).agg(load.alias("load")).toArrow()
-    loads = buckets["load"].to_numpy()
-    salts = np.ceil(loads / loads.sum() * 2 * shuffle_partitions(spark)).astype(np.int32)
-    hot = buckets.select(["_bucket"]).append_column("_salts", [salts]).filter(salts > 1)
-    return spark.createDataFrame(hot.combine_chunks()) if len(hot) else None
-
-
-def _with_salts(rows: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
-    # Fewer than two buckets per shuffle partition can be hot.
-    marked = rows.select("*", _bucket(on)).join(F.broadcast(hot), "_bucket", "left")
-    return marked.drop("_bucket").fillna({"_salts": 1})
+        return facts.join(other, list(on), how)
+    spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_buckets(rows: DataFrame, bucket: Column, load: Column) -> dict[int, int]:
+    """The buckets above half a shuffle partition, with the salts that bring them down to that."""
+    loads = dict(rows.groupBy(bucket).agg(load).collect())
+    share = sum(loads.values()) / (2 * shuffle_partitions(rows.sparkSession))
+    return {number: math.ceil(size / share) for number, size in loads.items() if size > share}
+
+
+def _salts_of(bucket: Column, hot: Mapping[int, int]) -> Column:
+    """A row's number of salts. Spark searches a map entry by entry, so many small ones are used."""
+    slots: list[list[str]] = [[] for _ in hot]
+    for number, salts in hot.items():
+        slots[number % len(slots)].append(f"{number}, {salts}")
+    maps = ", ".join(f"CAST(map({', '.join(slot)}) AS map<int, int>)" for slot in slots)
+    own_map = F.get(F.expr(f"array({maps})"), bucket % len(slots))
+    return F.coalesce(F.try_element_at(own_map, bucket), F.lit(1))
