@@ -80,5 +80,5 @@ class CurrentValues(Zone):
 
     def _read_shards(self, holders: dict[str, str]) -> DataFrame:
         folders = [f"{run}/{shard}" for shard, run in holders.items()]
-        stored = self.read(_TABLE, f"{_SCHEMA}, shard string")
+        stored = self.read(_TABLE, f"{_SCHEMA}, shard string", holders.values())
         return stored.where(F.concat_ws("/", "run", "shard").isin(folders)).drop("run")

@@ -3,11 +3,15 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
+from itertools import compress
 
 from pyspark.sql import SparkSession
 
+from cohortmill.operators.concurrency import ask_storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,6 +43,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def existing_folders(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of the paths that are folders."""
+    return list(compress(paths, ask_storage(partial(is_folder, spark), paths)))
+
+
 def glob_files(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths of the files, not the folders, that match a glob."""
     system, location = _locate(spark, pattern)

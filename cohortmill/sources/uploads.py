@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import compress
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -114,7 +113,7 @@ class StudyFolders:
             F.collect_set(name_of("file_path")),
             F.collect_set(F.when(name_of("file_path").rlike("^[._]"), F.col("file_path"))),
         ).first()
-        existing = compress(folders, ask_storage(partial(storage.is_folder, self.spark), folders))
+        existing = storage.existing_folders(self.spark, folders)
         name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
         wanted = F.expr(f"{name} IN ({literals('', *names)})")
         lines = read_lines(self.spark, existing, wanted, self.store)

@@ -7,7 +7,7 @@ deleted. What a run wrote counts only once the log says that it finished.
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from enum import StrEnum
 from typing import Any, Self
 
@@ -86,12 +86,18 @@ class Zone:
 
         return measured(rows, write, **metrics)[1]
 
-    def read(self, table: str, schema: str) -> DataFrame:
-        """The rows of all runs, finished or not, with a ``run`` column that prunes folders."""
-        schema = f"{schema}, run string"
-        if not storage.is_folder(self.spark, self.path(table)):
+    def read(self, table: str, schema: str, runs: Iterable[str] | None = None) -> DataFrame:
+        """The rows of some runs, by default all, finished or not, with their ``run``.
+
+        Only the folders of those runs are listed, so the cost doesn't grow with the zone.
+        """
+        schema, base = f"{schema}, run string", self.path(table)
+        wanted = [base] if runs is None else [f"{base}/run={run}" for run in set(runs)]
+        folders = storage.existing_folders(self.spark, wanted)
+        if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(storage.escape_glob(self.path(table)))
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*map(storage.escape_glob, folders))
 
     def mark(self, change_sets: DataFrame, status: Status, run: str) -> None:
         """Log a status for the change sets, all with the same current time."""

@@ -1,6 +1,7 @@
 """A staging area: its tables as readers see them, and its report of problems."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,9 +60,9 @@ class StagingArea(Zone):
             .selectExpr("change_set_id", "stage_meta_id", "staging_table", "count AS row_count")
         )
 
-    def problems(self) -> DataFrame:
+    def problems(self, runs: Iterable[str] | None = None) -> DataFrame:
         """What each run found wrong: unsupported, absent and faulty files, and bad numbers."""
-        return self.read(PROBLEMS, PROBLEMS_SCHEMA)
+        return self.read(PROBLEMS, PROBLEMS_SCHEMA, runs)
 
     def report(self, problems: DataFrame, run: str) -> None:
         """Store problems and warn of them. Columns that don't apply may be left out."""

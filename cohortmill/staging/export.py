@@ -33,8 +33,8 @@ def area_dataset(
     """
     # One value per run folder, all of which Spark lists in this process anyway.
     finished, metrics = measured(only(area.finished(), change_sets), runs=F.collect_set("run"))
-    in_runs = F.col("run").isin(metrics["runs"])
-    all_meta = area.read(tables.META, tables.META_SCHEMA).where(in_runs)
+    runs = metrics["runs"]
+    all_meta = area.read(tables.META, tables.META_SCHEMA, runs)
     meta = all_meta.join(finished, ["change_set_id", "run"], "left_semi").drop("run")
     # Mostly those runs hold nothing else, and then their rows need no join.
     exact = all_meta.join(finished, ["change_set_id", "run"], "left_anti").isEmpty()
@@ -42,7 +42,7 @@ def area_dataset(
 
     def stored(table: StagingTable, keeps_other: bool) -> DataFrame:
         columns = ["stage_meta_id", *table.columns, *(["other"] if keeps_other else [])]
-        return area.read(table.name, table.schema).where(in_runs).select(*columns)
+        return area.read(table.name, table.schema, runs).select(*columns)
 
     def open_table(name: str) -> DataFrame:
         if name == "change_set_log":

@@ -129,11 +129,11 @@ class StagingRun:
 
     def rows(self, table: StagingTable) -> DataFrame:
         """The rows that this run has stored in a table, finished or not."""
-        return self.area.read(table.name, table.schema).where(f"run = '{self.id}'").drop("run")
+        return self.area.read(table.name, table.schema, [self.id]).drop("run")
 
     def problems(self) -> DataFrame:
         """What this run has reported."""
-        return self.area.problems().where(f"run = '{self.id}'").drop("run")
+        return self.area.problems([self.id]).drop("run")
 
     def loaded_files(self) -> DataFrame:
         """How many rows readers see of each file of the accepted change sets."""

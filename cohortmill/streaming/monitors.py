@@ -93,8 +93,8 @@ class StatusBoard(Monitor):
     def report(self) -> DataFrame:
         """The stored table. Of two rows with the same time, the later status counts."""
         _, record = latest_commit(self._store)
-        stored = self._store.read(self.TABLE, self.SCHEMA)
-        return stored.where(F.col("run") == record.get("run")).drop("run")
+        current = [record["run"]] if record else []
+        return self._store.read(self.TABLE, self.SCHEMA, current).drop("run")
 
 
 class StepTimer(Monitor):

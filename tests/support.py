@@ -1,14 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
-import inspect
 import math
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -33,16 +31,6 @@ def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
-def queries_of(*modules: ModuleType) -> list[Callable]:
-    """The public functions that the modules define."""
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

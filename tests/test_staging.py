@@ -165,6 +165,17 @@ def test_concurrent_runs_count_each_change_set_once(spark):
     assert bag(counts, "change_set_id", "row_count") == bag([("one", 2), ("two", 2), ("three", 2)])
 
 
+def test_a_small_job_lists_only_the_files_of_its_own_runs(spark):
+    area, only_types = StagingArea.scratch(spark), [routes.CANCER_TYPES]
+    stage(area, demo.uploads(spark, earlier=TYPES_ONLY), only_types)
+    run = StagingRun(area, demo.uploads(spark, later=TYPES_ONLY), only_types)
+    run.complete()
+    dataset = area_dataset(area, {}, "later")
+    for rows in (run.rows(tables.CANCER_TYPE), dataset["staged_cancer_types"]):
+        assert rows.count() == 2 and all(run.id in file for file in rows.inputFiles())
+    assert dataset["staged_maf"].isEmpty()
+
+
 def test_finds_the_uploads_without_a_usable_descriptor(spark):
     folders = {
         "fine": TYPES_ONLY,
