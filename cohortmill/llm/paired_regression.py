@@ -1,98 +1,74 @@
-"""Sparse logistic regression with a penalty on the logit differences within pairs of rows."""
+"""Logistic regression with a penalty on the logit differences within pairs of rows."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from cohortmill.llm.batches import offsets_of, owners_of
+_TOLERANCE = 1e-6
+_MAX_STEPS = 3000
 
-_RIDGE = 0.002
-_TOLERANCE = 1e-2
-_MAX_SWEEPS = 400
 
+class Sparse(NamedTuple):
+    """The cells of a sparse matrix with ``height`` rows."""
 
-class SparseRows(NamedTuple):
-    """Row ``i`` has the binary features ``features[offsets[i] : offsets[i + 1]]``."""
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+    height: int
 
-    features: np.ndarray
-    offsets: np.ndarray
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The matrix times a vector."""
+        return np.bincount(self.row, self.value * weights[self.column], self.height)
 
+    def gather(self, by_row: np.ndarray, width: int) -> np.ndarray:
+        """The transposed matrix times a vector."""
+        return np.bincount(self.column, self.value * by_row[self.row], width)
 
-class _Columns:
-    """A sparse matrix that is stored by column."""
-
-    def __init__(self, row: np.ndarray, column: np.ndarray, value: np.ndarray, width: int):
-        order = np.argsort(column, kind="stable")
-        self._row, self._value = row[order].astype(np.int32), value[order]
-        self._offsets = offsets_of(np.bincount(column, minlength=width))
-
-    def __getitem__(self, column: int) -> tuple[np.ndarray, np.ndarray]:
-        span = slice(self._offsets[column], self._offsets[column + 1])
-        return self._row[span], self._value[span]
-
-    def dot(self, by_row: np.ndarray) -> np.ndarray:
-        return np.diff(np.append(0, np.cumsum(by_row[self._row] * self._value))[self._offsets])
+    def minus(self, other: "Sparse") -> "Sparse":
+        """The difference of two matrices, without the cells that cancel."""
+        both = np.concatenate([side.row << 32 | side.column for side in (self, other)])
+        cells, cell = np.unique(both, return_inverse=True)
+        value = np.bincount(cell, np.concatenate([self.value, -other.value]))
+        cells = cells[value != 0]
+        return Sparse(cells >> 32, cells & 0xFFFFFFFF, value[value != 0], self.height)
 
 
 def fit_paired(
-    rows: SparseRows,
-    labels: np.ndarray,
-    pairs: Sequence[SparseRows],
-    n_features: int,
-    pairing: float,
-    sparsity: float,
+    rows: Sparse, labels: np.ndarray, pairs: Sparse, prior: np.ndarray, pairing: float, ridge: float
 ) -> tuple[np.ndarray, float]:
     """The non-negative weights and the bias that minimise a penalised logistic loss.
 
-    The penalty is ``sparsity`` times the sum of the weights, plus ``pairing`` times the squared
-    logit difference of each row of ``pairs[0]`` and its partner in ``pairs[1]``. Coordinate descent
-    works on the features in use, and takes in those with the steepest gradient sweep by sweep.
+    ``pairs`` holds the difference of each pair of rows. The penalty is ``pairing`` times their
+    squared logits, plus ``ridge`` times the squared distance of the weights from ``prior``. The
+    method is accelerated projected gradient descent with restarts (O'Donoghue and Candès, 2015).
     """
-    ones = np.ones(len(rows.features), np.int8)
-    examples = _Columns(owners_of(rows.offsets), rows.features, ones, n_features)
-    differences = _differences(*pairs, n_features)
-    weights, bias = np.zeros(n_features), np.log((labels.sum() + 0.5) / ((~labels).sum() + 0.5))
-    logits, gaps = np.zeros(len(labels)), np.zeros(len(pairs[0].offsets) - 1)
-
-    def improve(feature: int) -> float:
-        (held, _), (paired, signs) = examples[feature], differences[feature]
-        chance = _sigmoid(logits[held] + bias)
-        slope = (chance - labels[held]).sum() + 2 * pairing * (signs @ gaps[paired]) + sparsity
-        curve = (chance * (1 - chance)).sum() + 2 * pairing * len(paired) + _RIDGE
-        step = _damped((slope + _RIDGE * weights[feature]) / curve)
-        step = max(step, -weights[feature])
-        weights[feature] += step
-        logits[held] += step
-        gaps[paired] += step * signs
-        return abs(step)
-
-    for _ in range(_MAX_SWEEPS):
-        errors = _sigmoid(logits + bias) - labels
-        slopes = examples.dot(errors) + 2 * pairing * differences.dot(gaps) + sparsity
-        used, waiting = np.flatnonzero(weights), np.flatnonzero((weights == 0) & (slopes < 0))
-        steepest = np.argsort(slopes[waiting].round(6), kind="stable")[: 1 + len(used) // 4]
-        moved = max(map(improve, [*waiting[steepest], *used]), default=0)
-        # Half a row of each label keeps the bias finite.
-        chance = _sigmoid(np.append(logits, 0) + bias)
-        step = _damped((chance.sum() - labels.sum() - 0.5) / (chance * (1 - chance)).sum())
-        bias += step
-        if max(moved, abs(step)) < _TOLERANCE:
+    width = len(prior)
+
+    def gradient(point: np.ndarray) -> np.ndarray:
+        weights, bias = point[:-1], point[-1]
+        errors = sigmoid(rows.times(weights) + bias) - labels
+        penalty = pairing * pairs.gather(pairs.times(weights), width) + ridge * (weights - prior)
+        # Half an empty row of each label keeps the bias finite.
+        by_bias = errors.sum() + sigmoid(bias) - 0.5
+        return np.append(rows.gather(errors, width) + 2 * penalty, by_bias)
+
+    # Row sums bound the Hessian by a diagonal, which gives each coordinate a safe step.
+    sizes, ones = pairs._replace(value=np.abs(pairs.value)), np.ones(width)
+    spans = (rows.times(ones) + 1) / 4
+    paired = 2 * pairing * sizes.gather(sizes.times(ones), width)
+    curvature = np.append(rows.gather(spans, width) + paired + 2 * ridge, spans.sum() + 1 / 4)
+
+    best = ahead = np.append(prior, 0.0)
+    floor, run = np.append(np.zeros(width), -np.inf), 0
+    for _ in range(_MAX_STEPS):
+        previous, best = best, np.maximum(ahead - gradient(ahead) / curvature, floor)
+        if np.abs(best - ahead).max() < _TOLERANCE:
             break
-    return weights, float(bias)
-
-
-def _differences(first: SparseRows, second: SparseRows, width: int) -> _Columns:
-    """The matrix ``first - second``, without the cells that cancel."""
-    a, b = (owners_of(side.offsets) << 32 | side.features for side in (first, second))
-    cells = np.setxor1d(a, b, assume_unique=True)
-    return _Columns(cells >> 32, cells & 0xFFFFFFFF, np.where(np.isin(cells, a), 1, -1), width)
-
-
-def _damped(newton: float) -> float:
-    """The step against a Newton direction that can't overshoot a logistic loss."""
-    return -np.sign(newton) * np.log1p(abs(newton))
+        run = 0 if (curvature * (ahead - best)) @ (best - previous) > 0 else run + 1
+        ahead = best + run / (run + 3) * (best - previous)
+    return best[:-1], float(best[-1])
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-logits))
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The probabilities that have these logits."""
+    return np.exp(-np.logaddexp(0, -logits))

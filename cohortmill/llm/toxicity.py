@@ -1,8 +1,8 @@
 """A toxicity classifier that is kept from holding the mention of a group against a text.
 
-A text's features are its words and their beginnings and endings. Those that labelled toxic texts
-have markedly more often are *cues*. A sparse logistic regression gives each cue a weight of zero or
-more for being present at all, so no amount of harmless text hides an insult.
+Words, and their beginnings and endings, are *cues* if labelled toxic texts use them markedly more
+often than clean ones. A text is as toxic as its worst passage: its logit is a bias plus the weights
+of the cues in that passage. So harmless text neither hides an insult nor adds up to one.
 
 Labelled data tend to name some groups mostly in toxic texts. Counterfactual logit pairing (Garg et
 al., 2019) counters that: identity terms in labelled sentences are swapped for others, and the
@@ -20,14 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.llm.batches import (
-    Words,
     as_lists,
     code_points,
-    flat_lists,
     map_texts,
     mix,
     offsets_of,
-    owners_of,
     ranges,
     run_offsets,
     slices,
@@ -35,14 +32,23 @@ from cohortmill.llm.batches import (
     whole_text,
 )
 from cohortmill.llm.identity_terms import IDENTITY_TERMS, counterfactuals
-from cohortmill.llm.paired_regression import SparseRows, fit_paired
-from cohortmill.operators.materialize import measured, temporary_store
+from cohortmill.llm.paired_regression import Sparse, fit_paired, sigmoid
+from cohortmill.llm.parity_sketch import shingle_sets
+from cohortmill.operators.materialize import Store, measured, temporary_store
 
 THRESHOLD = 0.7
+PASSAGE_WORDS = 256
+# In a text that is shorter than a passage, a cue counts for more, up to this factor.
+_MOST_EMPHASIS = 2
+# A word that comes again within this many words adds nothing.
+_ECHO_WORDS = 64
 _PREFIXES, _SUFFIXES = (3, 4, 5, 6), (4, 5)
 # From here on come the scripts that are written without spaces. Each character counts as a word.
 _FIRST_IDEOGRAPH = 0x2E80
-_LEAST_RISK_RATIO = 2
+# A cue is this many times as frequent in toxic texts, by this many standard errors. Of one text's
+# uses, only so many count.
+_LEAST_RATIO, _CONFIDENCE, _MOST_USES = 3, 3, 8
+_PASSAGE = "array<struct<cue: int, value: double>>"
 
 
 @dataclass(frozen=True)
@@ -50,34 +56,66 @@ class Training:
     """The bounds and penalties of a fit.
 
     It uses at most ``max_per_label`` toxic and as many clean documents and ``max_pairs``
-    counterfactual pairs, all picked by hash, and the ``max_cues`` most significant cues.
-    ``counterfactual`` weighs the pairs, and 0 leaves them out.
+    counterfactual pairs, all picked by hash, and the ``max_cues`` strongest cues.
+    ``counterfactual`` weighs the pairs, and 0 leaves them out. ``ridge`` holds each weight near the
+    log ratio of its cue's frequencies.
     """
 
     max_per_label: int = 10_000
     max_pairs: int = 100_000
     max_cues: int = 50_000
     counterfactual: float = 1.0
-    sparsity: float = 0.2
+    ridge: float = 0.2
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the cues, their weights, and the logit of a text without any."""
+    """The hashes of the cues, their weights, and the logit of a text without any.
+
+    A word that has several cues counts as the first of them.
+    """
 
     cues: pd.Index
     weights: np.ndarray
-    bias: float
+    bias: float = 0.0
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that the whole text is toxic. A null or empty one has the lowest."""
         return map_texts(text, self._score_texts, "double")
 
+    def worst_passage(self, text: Column | str = "text") -> Column:
+        """The number of each ``cue`` in the passage that decides the score, and its ``value``."""
+        return map_texts(text, self._list_cues, _PASSAGE)
+
     def _score_texts(self, texts: pa.Array) -> pa.Array:
-        cues, offsets = flat_lists(_cue_lists(texts, self.cues))
-        logits = self.bias + np.bincount(owners_of(offsets), self.weights[cues], len(texts))
-        return pa.array(1 / (1 + np.exp(-logits)))
+        return pa.array(sigmoid(self.bias + self._worst_passages(texts).times(self.weights)))
+
+    def _list_cues(self, texts: pa.Array) -> pa.Array:
+        text, cue, value, _ = self._worst_passages(texts)
+        cells = pa.StructArray.from_arrays([cue.astype(np.int32), value], ["cue", "value"])
+        return as_lists(cells, np.searchsorted(text, np.arange(len(texts) + 1)))
+
+    def _worst_passages(self, texts: pa.Array) -> Sparse:
+        words, none = split_words(texts), len(self.cues)
+        word, hashes = _features(words.distinct)
+        found, cue_of = self.cues.get_indexer(hashes), np.full(len(words.distinct), none)
+        np.minimum.at(cue_of, word[found >= 0], found[found >= 0])
+        at = np.flatnonzero((cue_of < none)[words.codes])
+        code, text = words.codes[at], np.searchsorted(words.offsets, at, "right") - 1
+        # With the texts a passage apart, no passage reaches into the next one.
+        place = at + text * PASSAGE_WORDS
+
+        by_word, fresh = np.argsort(code, kind="stable"), np.ones(len(at), bool)
+        fresh[by_word[1:]] = (np.diff(code[by_word]) > 0) | (np.diff(place[by_word]) > _ECHO_WORDS)
+        cue, text, place = cue_of[code[fresh]], text[fresh], place[fresh]
+
+        ends = np.searchsorted(place, place + PASSAGE_WORDS)
+        running = offsets_of(np.rint(self.weights[cue] * 2**20))
+        worst = np.lexsort((running[:-1] - running[ends], text))[run_offsets(text)[:-1]]
+        chosen = ranges(worst, ends[worst] - worst)
+        emphasis = np.sqrt(PASSAGE_WORDS / np.diff(words.offsets)[text[chosen]])
+        return Sparse(text[chosen], cue[chosen], emphasis.clip(1, _MOST_EMPHASIS), len(texts))
 
 
 def classify(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -92,39 +130,29 @@ def classify(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to the ``doc_id, text`` that have a ``doc_id, toxic`` of 0 or 1.
 
-    Rows without an id or a label teach nothing. Of rows that share an id, the greatest text and
-    label count. Other columns are ignored. Without both kinds of label there are no cues, and every
-    text gets the smoothed share of toxic labels: 0.5 if there are none at all.
+    Copies and near copies of a text count once. Rows without an id, a label or a word teach nothing.
+    Of rows that share an id, the greatest text and label count. Other columns are ignored. Without
+    both kinds of label there are no cues, and every text gets the smoothed share of toxic labels:
+    0.5 if there are none at all.
     """
     with temporary_store(docs.sparkSession) as store:
         chosen, shift = _choose(labels, training.max_per_label)
-        examples, sizes = measured(
-            docs.select("doc_id", whole_text().alias("text"))
-            .join(F.broadcast(chosen), "doc_id")
-            .groupBy("doc_id", "toxic")
-            .agg(F.max("text").alias("text")),
-            store,
-            toxic=F.count_if("toxic"),
-            clean=F.count_if(~F.col("toxic")),
-        )
-        cues = _select_cues(examples, sizes["toxic"], sizes["clean"], training.max_cues)
-
-        def held(text: str) -> Column:
-            return map_texts(text, lambda texts: _cue_lists(texts, cues), "array<int>").alias(text)
-
-        rows = examples.select("doc_id", "toxic", held("text")).toArrow().sort_by("doc_id")
+        examples, sizes = _distinct_examples(docs, chosen, store)
+        counted = _count_cues(examples, sizes["toxic"], sizes["clean"], training.max_cues)
+        rows = examples.select("doc_id", "toxic", counted.worst_passage().alias("cues"))
+        rows = rows.toArrow().sort_by("doc_id")
         swaps = counterfactuals(examples, training.identity_terms)
         swaps = store(swaps.orderBy(F.xxhash64("sentence", "swapped")).limit(training.max_pairs))
-        pairs = swaps.select(held("sentence"), held("swapped")).toArrow()
+        said, swapped = swaps.select(*map(counted.worst_passage, swaps.columns)).toArrow().columns
     weights, bias = fit_paired(
-        SparseRows(*flat_lists(rows["text"].combine_chunks())),
+        _as_matrix(rows["cues"]),
         rows["toxic"].to_numpy(),
-        [SparseRows(*flat_lists(side.combine_chunks())) for side in pairs.columns],
-        n_features=len(cues),
+        _as_matrix(said).minus(_as_matrix(swapped)),
+        prior=counted.weights,
         pairing=training.counterfactual,
-        sparsity=training.sparsity,
+        ridge=training.ridge,
     )
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias + shift)
+    return ToxicityModel(counted.cues, weights, bias + shift)
 
 
 def _choose(labels: DataFrame, most: int) -> tuple[DataFrame, float]:
@@ -144,62 +172,92 @@ def _choose(labels: DataFrame, most: int) -> tuple[DataFrame, float]:
     return toxic.union(clean), math.log(thinned[True] / thinned[False])
 
 
-def _select_cues(examples: DataFrame, n_toxic: int, n_clean: int, most: int) -> pd.Index:
-    """The features that toxic texts have markedly more often, by descending significance."""
-    if not n_toxic or not n_clean:
-        return pd.Index([], np.int64)
-    toxic, clean = F.col("toxic"), F.col("clean")
+def _distinct_examples(
+    docs: DataFrame, chosen: DataFrame, store: Store
+) -> tuple[DataFrame, dict[str, int]]:
+    """The chosen documents without near copies, whose every word would look like a cue.
+
+    A document stays if it is the first of its label with most of its smallest shingle hashes.
+    """
+    examples = store(
+        docs.select("doc_id", whole_text().alias("text"))
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
+        .withColumn("marks", map_texts("text", _smallest_shingles, "array<bigint>"))
+    )
+    firsts, sizes = measured(
+        examples.selectExpr("toxic", "struct(doc_id, size(marks) AS size) AS doc", "explode(marks)")
+        .groupBy("toxic", "col")
+        .agg(F.min("doc").alias("doc"))
+        .groupBy("toxic", "doc")
+        .count()
+        .where("2 * count > doc.size")
+        .select("doc.doc_id", "toxic"),
+        toxic=F.count_if("toxic"),
+        clean=F.count_if(~F.col("toxic")),
+    )
+    return examples.drop("marks").join(F.broadcast(firsts), "doc_id", "left_semi"), sizes
+
+
+def _smallest_shingles(texts: pa.Array) -> pa.Array:
+    sets = shingle_sets(texts, width=5)
+    sizes = np.minimum(sets.sizes, 7)
+    return as_lists(sets.hashes[ranges(sets.offsets[:-1], sizes)].view(np.int64), offsets_of(sizes))
 
-    def deviance(count: Column, size: int) -> Column:
-        expected = (toxic + clean) * size / (n_toxic + n_clean)
-        return F.coalesce(count * F.log(count / expected), F.lit(0))
 
-    best = (
-        examples.mapInArrow(_count_features, "feature bigint, toxic bigint, clean bigint")
+def _count_cues(examples: DataFrame, n_toxic: int, n_clean: int, most: int) -> ToxicityModel:
+    """The cues, strongest first. Each weighs a cautious log ratio of its two frequencies."""
+    if not n_toxic or not n_clean:
+        return ToxicityModel(pd.Index([], np.int64), np.zeros(0))
+    toxic, clean, z = F.col("toxic"), F.col("clean"), _CONFIDENCE
+    # The odds at the lower end of the Wilson interval for the share of toxic uses.
+    doubt = z * F.sqrt(toxic * clean / (toxic + clean) + z**2 / 4)
+    odds = (toxic + z**2 / 2 - doubt) / (clean + z**2 / 2 + doubt)
+    cues = (
+        examples.mapInArrow(_count_features, "feature long, toxic long, clean long, texts long")
         .groupBy("feature")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic >= 2) & (toxic * n_clean >= _LEAST_RISK_RATIO * clean * n_toxic))
-        .orderBy(-deviance(toxic, n_toxic) - deviance(clean, n_clean), "feature")
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "texts")))
+        .withColumn("ratio", odds * n_clean / n_toxic)
+        .where((F.col("texts") > 1) & (F.col("ratio") >= _LEAST_RATIO))
+        .orderBy(F.desc("ratio"), "feature")
         .limit(most)
+        .toArrow()
     )
-    return pd.Index(best.toArrow()["feature"].to_numpy())
+    return ToxicityModel(pd.Index(cues["feature"].to_numpy()), np.log(cues["ratio"].to_numpy()))
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of a slice each feature is."""
+    """For each feature of a slice: its uses in toxic and in clean texts, and its toxic texts."""
     for batch in slices(batches):
         words = split_words(batch["text"])
         word, hashes = _features(words.distinct)
-        numbers, features = pd.factorize(hashes)
-        text, feature = _holders(words, word, numbers)
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
-        counts = (np.bincount(feature[kind], minlength=len(features)) for kind in (toxic, ~toxic))
-        yield pa.record_batch([features, *counts], ["feature", "toxic", "clean"])
-
-
-def _cue_lists(texts: pa.Array, cues: pd.Index) -> pa.Array:
-    """The numbers of the cues that each text has."""
-    words = split_words(texts)
-    word, hashes = _features(words.distinct)
-    numbers = cues.get_indexer(hashes)
-    text, cue = _holders(words, word[numbers >= 0], numbers[numbers >= 0])
-    return as_lists(cue.astype(np.int32), np.searchsorted(text, np.arange(len(texts) + 1)))
-
-
-def _holders(words: Words, word: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text with each feature that one of its words has, once, ordered by text."""
-    per_word = np.bincount(word, minlength=len(words.distinct))
-    by_word = feature[np.argsort(word, kind="stable")]
-    featured = np.flatnonzero(per_word[words.codes])
-    code, text = words.codes[featured], np.searchsorted(words.offsets, featured, "right") - 1
-    held = by_word[ranges(offsets_of(per_word)[code], per_word[code])]
-    pairs = np.sort(np.repeat(text << 32, per_word[code]) | held)
-    pairs = pairs[run_offsets(pairs)[:-1]]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+        numbers, features = pd.factorize(hashes[np.argsort(word, kind="stable")])
+        per_word = np.bincount(word, minlength=len(words.distinct))
+        sizes = per_word[words.codes]
+        pairs = numbers[ranges(offsets_of(per_word)[words.codes], sizes)]
+        pairs |= np.repeat(words.owners << 32, sizes)
+        pairs.sort()
+        runs = run_offsets(pairs)
+        pairs, uses = pairs[runs[:-1]], np.minimum(np.diff(runs), _MOST_USES)
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[pairs >> 32]
+        tallies = (np.bincount(pairs & 0xFFFFFFFF, w) for w in (uses * toxic, uses * ~toxic, toxic))
+        columns = [features, *(tally.astype(np.int64) for tally in tallies)]
+        yield pa.record_batch(columns, ["feature", "toxic", "clean", "texts"])
+
+
+def _as_matrix(passages: pa.ChunkedArray) -> Sparse:
+    lists = passages.combine_chunks()
+    cue, value = (field.to_numpy() for field in lists.flatten().flatten())
+    return Sparse(lists.value_parent_indices().to_numpy(), cue, value, len(lists))
 
 
 def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers and hashes of each run of letters and digits, and of its two ends."""
+    """Word numbers and hashes of each run of letters and digits, and of its two ends.
+
+    The hashes sort by kind, so that of equally strong cues a word counts as its longest prefix,
+    which its other forms share too.
+    """
     points, offsets = code_points(words)
     present = np.flatnonzero(np.bincount(points))
     folded = np.zeros(points.max(initial=0) + 1, np.int64)
@@ -215,16 +273,19 @@ def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     start, stop = bounds[runs], bounds[runs + 1]
     word = np.searchsorted(offsets, start, "right") - 1
 
-    owners, hashes = [word], [mix(sums[stop] - sums[start])]
-    for length in _PREFIXES:
-        long = np.flatnonzero(stop - start >= length)
+    owners, hashes = [], []
+
+    def add(least_length: int, values: np.ndarray) -> None:
+        long = np.flatnonzero(stop - start >= least_length)
         owners.append(word[long])
-        hashes.append(sums[start[long] + length] - sums[start[long]])
+        hashes.append((values[long] >> np.uint64(4)).view(np.int64) | len(hashes) << 60)
+
+    for length in reversed(_PREFIXES):
+        add(length, sums[np.minimum(start + length, stop)] - sums[start])
+    add(1, mix(sums[stop] - sums[start]))
     ending = np.zeros(len(word), np.uint64)
     for length in range(1, max(_SUFFIXES) + 1):
         ending = mix(ending + symbols[np.maximum(stop - length, 0)].view(np.uint64))
         if length in _SUFFIXES:
-            long = np.flatnonzero(stop - start >= length)
-            owners.append(word[long])
-            hashes.append(ending[long])
-    return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
+            add(length, ending)
+    return np.concatenate(owners), np.concatenate(hashes)
