@@ -162,7 +162,9 @@ def _read_record(stream: BinaryIO, size: int) -> dict:
     if not _digest_holds(headers.get("warc-block-digest", ""), block):
         raise _Damage("wrong block digest")
 
+    # No digest covers the fields, so a response is recognised even if its content type is lost.
     is_http = headers.get("content-type", "").lower().startswith("application/http")
+    is_http |= headers["warc-type"] == "response" and block.startswith(b"HTTP/")
     blank_line = re.search(rb"\n\r?\n", block) if is_http else None
     payload = block[blank_line.end() :] if blank_line else block
     return {
