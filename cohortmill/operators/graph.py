@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.operators.lookup import Lookup, total_size
-from cohortmill.operators.materialize import measured, write_scratch
+from cohortmill.operators.materialize import loop_store, measured
 
 EDGES_PER_TASK = 500_000
 
@@ -20,6 +20,7 @@ def transitive_closure(links: DataFrame) -> DataFrame:
     path is found once, not once per node on it. Cycles end the search like anything else.
     """
     paths, reach = links.selectExpr("source", "target", "1 AS distance"), 1
+    store = loop_store(links.sparkSession)
     while True:
         shortest = (
             paths.where("source != target")
@@ -27,7 +28,7 @@ def transitive_closure(links: DataFrame) -> DataFrame:
             .agg(F.min("distance").alias("distance"))
         )
         known, metrics = measured(
-            shortest, write_scratch, size=total_size(shortest), longest=F.max("distance")
+            shortest, store, size=total_size(shortest), longest=F.max("distance")
         )
         if (metrics["longest"] or 0) < reach:
             return known
@@ -48,10 +49,10 @@ def with_components(
     merged in one step.
     """
     merges: list[Lookup] = []
-    edges = edges.toDF("a", "b")
+    edges, store = edges.toDF("a", "b"), loop_store(edges.sparkSession)
     while True:
         simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges, metrics = measured(simple.distinct(), write_scratch, count=F.count("*"))
+        edges, metrics = measured(simple.distinct(), store, count=F.count("*"))
         if metrics["count"] <= edges_per_task:
             break
         lowest = f"min(struct(xxhash64(other, {len(merges)}), other)).other AS merged"
@@ -62,7 +63,7 @@ def with_components(
     schema = edges.toDF("node", "merged").schema
     final = Lookup.of(edges.coalesce(1).mapInArrow(_merge_all, schema))
     for earlier in reversed(merges):
-        final = Lookup.of(_relabel(earlier.rows, "merged", final), write_scratch)
+        final = Lookup.of(_relabel(earlier.rows, "merged", final), store)
     return _relabel(rows.withColumn("component", F.col(node)), "component", final)
 
 

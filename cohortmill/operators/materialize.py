@@ -27,6 +27,12 @@ def write_scratch(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, storage.scratch_path(rows.sparkSession, "table"))
 
 
+def loop_store(spark: SparkSession) -> Store:
+    """Like :func:`write_scratch`, for a loop whose passes each need only the previous table."""
+    paths = storage.successive_paths(spark, "table")
+    return lambda rows: _write_and_read(rows, next(paths))
+
+
 @contextmanager
 def temporary_store(spark: SparkSession) -> Iterator[Store]:
     """Like :func:`write_scratch`, but its tables are removed when the block ends."""

@@ -1,5 +1,6 @@
 """File-system calls, made through Hadoop so that they work wherever Spark can read."""
 
+import os
 import re
 import tempfile
 import uuid
@@ -8,6 +9,7 @@ from contextlib import contextmanager
 from functools import partial
 from itertools import compress
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 from cohortmill.operators.concurrency import ask_storage
@@ -31,10 +33,17 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def is_hidden(path: str) -> bool:
-    """Whether Spark's readers skip a file or folder for its own name."""
+def is_scannable(path: str) -> bool:
+    """Whether Spark's readers can open a qualified path. They skip or misread some names."""
     name = path.rpartition("/")[2]
-    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+    hidden = name.startswith((".", "_")) or name.endswith("._COPYING_")
+    return not hidden and ":" not in re.sub("^[^/]*(//[^/]*)?", "", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file or a folder."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -48,6 +57,26 @@ def existing_folders(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return list(compress(paths, ask_storage(partial(is_folder, spark), paths)))
 
 
+def existing_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of the paths that are files. A path that is impossible is none."""
+
+    def is_file(path: str) -> bool:
+        try:
+            system, location = _locate(spark, path)
+            return system.isFile(location)
+        except IllegalArgumentException:
+            return False
+
+    return list(compress(paths, ask_storage(is_file, paths)))
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The qualified paths of what lies directly in a folder, and nothing if there is no folder."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location) if system.isDirectory(location) else []
+    return sorted(entry.getPath().toString() for entry in entries)
+
+
 def glob_files(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths of the files, not the folders, that match a glob."""
     system, location = _locate(spark, pattern)
@@ -74,9 +103,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
+    try:
+        if system.getScheme() == "file":
+            # A local rename would replace its target, but a link is made only under a free name.
+            os.link(draft.toUri().getPath(), location.toUri().getPath())
+        elif system.exists(location) or not system.rename(draft, location):
+            raise FileExistsError(path)
+    finally:
         system.delete(draft, False)
-        raise FileExistsError(path)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -96,14 +130,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors share.
 
-    Only a session that runs on one machine may leave the setting out.
+    Only a session without executor processes may leave the setting out.
     """
     context = spark.sparkContext
     shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if shared and not (current or "").startswith(qualify(spark, shared)):
         context.setCheckpointDir(shared)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortmill-"))
     return context.getCheckpointDir()
@@ -121,5 +155,19 @@ def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        system, location = _locate(spark, path)
-        system.delete(location, True)
+        _remove(spark, path)
+
+
+def successive_paths(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Fresh scratch paths. Each is removed when the one after the next is asked for."""
+    made: list[str] = []
+    while True:
+        if len(made) == 2:
+            _remove(spark, made.pop(0))
+        made.append(scratch_path(spark, purpose))
+        yield made[-1]
+
+
+def _remove(spark: SparkSession, scratch: str) -> None:
+    system, location = _locate(spark, scratch)
+    system.delete(location, True)

@@ -15,6 +15,7 @@ from cohortmill.functions.text import literals, non_empty
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import measured
 from cohortmill.publishing.admission import STUDY
+from cohortmill.session import keep_state_on_disk
 from cohortmill.sources import storage
 from cohortmill.sources.commits import commit, latest_commit
 from cohortmill.sources.zone import Status, Zone, empty_table, new_run_id, with_status
@@ -37,6 +38,7 @@ class Monitor(ABC):
 
     def catch_up(self) -> None:
         """Take in the rows that have arrived since the last call."""
+        keep_state_on_disk(self.zone.spark)
         drain(self.aggregate().writeStream.format("noop").outputMode("update"), self._checkpoint)
 
     def state(self) -> DataFrame:
