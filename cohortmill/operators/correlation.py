@@ -1,6 +1,6 @@
 """Strongly correlated feature pairs, by tiled matrix products.
 
-The sums behind Pearson's coefficient, taken over the samples that have both features, are six
+The sums behind Pearson's coefficient, taken over the samples that have both features, are a few
 products of a pair of tiles and their masks. Only pairs that pass the threshold ever become rows.
 """
 
@@ -21,10 +21,9 @@ from cohortmill.operators.matrices import (
     to_tiles,
     unpack,
 )
+from cohortmill.operators.moments import Moments, centred, deviations, subset_moments
 
 BLOCK_WIDTH = 384
-# The share of a sum of squares that rounding may leave behind as the variance of a constant.
-_ROUNDING = 1e-12
 _BLOCKS = ("block_a", "block_b")
 _PAIRS_SCHEMA = "matrix string, place_a bigint, place_b bigint, samples bigint, correlation double"
 _MOMENTS_SCHEMA = "matrix string, block_a bigint, block_b bigint, chunk bigint, array binary"
@@ -43,13 +42,13 @@ def correlated_features(
 
     def strong_pairs(group: pa.Table, moments: _Moments) -> pa.Table:
         correlation = moments.correlation()
-        a, b = np.nonzero((moments.n >= min_samples) & (np.abs(correlation) >= min_strength))
+        a, b = np.nonzero((moments.x.n >= min_samples) & (np.abs(correlation) >= min_strength))
         first_a, first_b = (group[name][0].as_py() * block_width for name in _BLOCKS)
         pairs = {
             "matrix": pa.repeat(group["matrix"][0], len(a)),
             "place_a": first_a + a,
             "place_b": first_b + b,
-            "samples": moments.n[a, b].astype(np.int64),
+            "samples": moments.x.n[a, b].astype(np.int64),
             "correlation": correlation[a, b],
         }
         return pa.table(pairs).filter(pa.array(first_a + a < first_b + b))
@@ -58,10 +57,10 @@ def correlated_features(
         return strong_pairs(group, _moments_of(group))
 
     def chunk_moments(group: pa.Table) -> pa.Table:
-        return one_row(group, [*block_pair, "chunk"], array=pack(np.stack(_moments_of(group))))
+        return one_row(group, [*block_pair, "chunk"], array=pack(_moments_of(group).stacked()))
 
     def from_moments(group: pa.Table) -> pa.Table:
-        return strong_pairs(group, _Moments(*unpack(group["array"][0].as_py())))
+        return strong_pairs(group, _Moments.unstack(unpack(group["array"][0].as_py())))
 
     pairs = _tile_pairs(matrices, "chunks = 1").applyInArrow(from_tiles, _PAIRS_SCHEMA)
     if matrices.most_chunks > 1:
@@ -86,60 +85,49 @@ def _tile_pairs(matrices: Matrices, where: str) -> GroupedData:
 
 
 class _Moments(NamedTuple):
-    """For each feature x of one block and y of another, over the ``n`` samples that have both.
+    """For each feature x of one block and y of another, over the samples that have both.
 
-    ``xx``, ``yy`` and ``xy`` sum the products of deviations from the two means. A sum of squares
-    that is not above its ``noise`` belongs to a constant feature.
+    ``xy`` sums the products of the deviations from the two means.
     """
 
-    n: np.ndarray
-    mean_x: np.ndarray
-    mean_y: np.ndarray
-    xx: np.ndarray
-    yy: np.ndarray
+    x: Moments
+    y: Moments
     xy: np.ndarray
-    noise_x: np.ndarray
-    noise_y: np.ndarray
+
+    @classmethod
+    def unstack(cls, stacked: np.ndarray) -> "_Moments":
+        return cls(Moments(*stacked[:3]), Moments(*stacked[3:6]), stacked[6])
+
+    def stacked(self) -> np.ndarray:
+        return np.stack([*self.x, *self.y, self.xy])
 
     def correlation(self) -> np.ndarray:
-        varies = (self.xx > self.noise_x) & (self.yy > self.noise_y)
-        return np.clip(self.xy / np.sqrt(np.where(varies, self.xx * self.yy, np.nan)), -1, 1)
+        spread = np.sqrt(self.x.squares * self.y.squares)
+        return np.clip(self.xy / np.where(spread > 0, spread, np.nan), -1, 1)
 
     def plus(self, other: "_Moments") -> "_Moments":
-        """The moments of both sets of samples (Chan, Golub and LeVeque, 1979)."""
-        share = other.n / np.maximum(self.n + other.n, 1)
-        dx, dy = other.mean_x - self.mean_x, other.mean_y - self.mean_y
-        return _Moments(
-            n=self.n + other.n,
-            mean_x=self.mean_x + dx * share,
-            mean_y=self.mean_y + dy * share,
-            xx=self.xx + other.xx + dx * dx * self.n * share,
-            yy=self.yy + other.yy + dy * dy * self.n * share,
-            xy=self.xy + other.xy + dx * dy * self.n * share,
-            noise_x=self.noise_x + other.noise_x,
-            noise_y=self.noise_y + other.noise_y,
-        )
+        weight = self.x.n * other.x.n / np.maximum(self.x.n + other.x.n, 1)
+        between = (other.x.mean - self.x.mean) * (other.y.mean - self.y.mean) * weight
+        return _Moments(self.x.plus(other.x), self.y.plus(other.y), self.xy + other.xy + between)
 
 
 def _merge_moments(parts: list[np.ndarray]) -> np.ndarray:
-    return np.stack(reduce(_Moments.plus, (_Moments(*part) for part in parts)))
+    return reduce(_Moments.plus, map(_Moments.unstack, parts)).stacked()
 
 
 def _moments_of(group: pa.Table) -> _Moments:
-    (x, has_x, centre_x), (y, has_y, centre_y) = map(_centred, _shared_rows(group))
-    n, sum_x, sum_y = has_x.T @ has_y, x.T @ has_y, has_x.T @ y
-    squares_x, squares_y = (x * x).T @ has_y, has_x.T @ (y * y)
-    shift_x, shift_y = sum_x / np.maximum(n, 1), sum_y / np.maximum(n, 1)
-    return _Moments(
-        n=n,
-        mean_x=(centre_x[:, None] + shift_x) * (n > 0),
-        mean_y=(centre_y + shift_y) * (n > 0),
-        xx=squares_x - sum_x * shift_x,
-        yy=squares_y - sum_y * shift_y,
-        xy=x.T @ y - sum_x * shift_y,
-        noise_x=squares_x * _ROUNDING,
-        noise_y=squares_y * _ROUNDING,
-    )
+    x, y = _shared_rows(group)
+    has_x, has_y = ~np.isnan(x), ~np.isnan(y)
+    (of_x, rough_x), (of_y, rough_y) = subset_moments(x, has_y), subset_moments(y, has_x)
+    (near_x, _), (near_y, _) = centred(x), centred(y)
+    sum_x, sum_y = near_x.T @ has_y.astype(float), has_x.T.astype(float) @ near_y
+    xy = near_x.T @ near_y - sum_x * sum_y / np.maximum(of_x.n, 1)
+    rough = rough_x | rough_y.T
+    for a in np.flatnonzero(rough.any(axis=1)):
+        shared = has_x[:, [a]] & has_y[:, rough[a]]
+        products = deviations(x[:, [a]], shared)[0] * deviations(y[:, rough[a]], shared)[0]
+        xy[a, rough[a]] = products.sum(axis=0)
+    return _Moments(of_x, Moments(*(part.T for part in of_y)), xy)
 
 
 def _shared_rows(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -152,14 +140,3 @@ def _shared_rows(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     samples = (np.array(tile["samples"], dtype=object) for tile in (a, b))
     _, rows_a, rows_b = np.intersect1d(*samples, assume_unique=True, return_indices=True)
     return unpack(a["array"])[rows_a], unpack(b["array"])[rows_b]
-
-
-def _centred(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Deviations from each feature's median, the mask of present cells, and those medians.
-
-    Around a mean, one wild value would drown the rest even for pairs that don't share its sample.
-    """
-    present = ~np.isnan(rows)
-    ordered = np.sort(np.vstack([rows, np.full(rows.shape[1], np.nan)]), axis=0)
-    centre = np.nan_to_num(ordered[present.sum(axis=0) // 2, np.arange(rows.shape[1])])
-    return np.where(present, rows - centre, 0), present.astype(float), centre

@@ -1,10 +1,12 @@
 """Fitting one small model per matrix, for thousands of matrices of very different sizes at once.
 
-MLlib fits one model per job. Here every matrix that is a single tile is fitted inside its task,
-and all larger ones advance together, one pass over their tiles per iteration.
+MLlib fits one model per job. Here all matrices advance together, by one and the same iteration:
+the statistics of the rows are combined and give the next model. A matrix that one task holds
+iterates inside that task, and a larger one takes a pass over its slabs for each step. Nothing in
+the iteration depends on how the rows are cut, so both give the same model but for rounding.
 """
 
-from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import Protocol
 
 import numpy as np
@@ -13,32 +15,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.operators.lookup import Lookup, total_size
-from cohortmill.operators.materialize import checkpoint, measured, write_scratch
-from cohortmill.operators.matrices import Matrices, merge_chunks, pack, to_dense, to_tiles, unpack
-
-MAX_PASSES = 500
+from cohortmill.operators.materialize import checkpoint, loop_store, measured
+from cohortmill.operators.matrices import (
+    Matrices,
+    map_rows,
+    merge_chunks,
+    one_row,
+    pack,
+    to_tiles,
+    unpack,
+)
+
+# A model that has not converged after this many steps is used as it is, whatever its size.
+MAX_STEPS = 300
+TILES_PER_SLAB = 8
 _MODEL_SCHEMA = "matrix string, model binary, converged boolean"
 
 
 class Learner(Protocol):
-    """A method that needs only mergeable summaries and sums of a matrix's rows."""
+    """A method that needs only combinable statistics of a matrix's rows."""
 
     output_schema: str
 
-    def fit(self, rows: np.ndarray) -> np.ndarray:
-        """The model of a matrix that is at hand as a whole."""
-
-    def summarise(self, rows: np.ndarray) -> np.ndarray:
-        """A small stand-in for some rows."""
-
-    def merge(self, summaries: list[np.ndarray]) -> np.ndarray:
-        """One summary for several."""
+    def start(self, width: int) -> np.ndarray:
+        """The first model of a matrix with so many features."""
 
-    def start(self, summary: np.ndarray) -> np.ndarray:
-        """A first model from the summary of all rows."""
+    def statistics(self, rows: np.ndarray, samples: list[str], model: np.ndarray) -> np.ndarray:
+        """What some rows contribute to the next model."""
 
-    def statistics(self, rows: np.ndarray, model: np.ndarray) -> np.ndarray:
-        """What some rows contribute to the next model. Contributions are added up."""
+    def combine(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The statistics of two sets of rows together."""
 
     def improve(self, model: np.ndarray, statistics: np.ndarray) -> tuple[np.ndarray, bool]:
         """The next model, and whether it has converged."""
@@ -47,74 +53,99 @@ class Learner(Protocol):
         """The output columns for some rows."""
 
 
-def fit_and_apply(matrices: Matrices, value: str, learner: Learner) -> DataFrame:
+def fit_and_apply(
+    matrices: Matrices,
+    value: str,
+    learner: Learner,
+    max_steps: int = MAX_STEPS,
+    tiles_per_slab: int = TILES_PER_SLAB,
+) -> DataFrame:
     """``matrix, sample`` and the learner's output. ``value`` is SQL; missing cells count as 0."""
     schema = f"matrix string, sample string, {learner.output_schema}"
 
-    def output(matrix: str, samples, rows: np.ndarray, model: np.ndarray) -> dict:
-        return {"matrix": [matrix] * len(rows), "sample": samples} | learner.apply(rows, model)
-
-    def fit_whole(cells: pa.Table) -> pa.Table:
-        samples, rows = to_dense(cells, missing=0.0)
-        return pa.table(output(cells["matrix"][0].as_py(), samples, rows, learner.fit(rows)))
-
-    def apply_to_tile(tile: dict) -> dict:
-        return output(tile["matrix"], tile["samples"], unpack(tile["array"]), unpack(tile["model"]))
-
-    small = matrices.cells(value, "chunks = 1").groupBy("matrix").applyInArrow(fit_whole, schema)
-    if matrices.most_chunks == 1:
-        return small
-    tiles = checkpoint(to_tiles(matrices.cells(value, "chunks > 1"), missing=0.0))
-    models = _fit_tiles(tiles, matrices.most_chunks, learner)
-    return small.union(_map_rows(models.join(tiles, ["matrix"]), apply_to_tile, schema))
-
-
-def _fit_tiles(tiles: DataFrame, chunks: int, learner: Learner) -> Lookup:
-    def reduced(rows: DataFrame, of_tile: Callable[[dict], np.ndarray], merge) -> DataFrame:
-        def part(tile: dict) -> dict:
-            return {
-                "matrix": [tile["matrix"]],
-                "chunk": [tile["chunk"]],
-                "array": [pack(of_tile(tile))],
-            }
-
-        parts = _map_rows(rows.drop("samples"), part, "matrix string, chunk bigint, array binary")
-        return merge_chunks(parts, ["matrix"], merge, chunks)
-
-    def started(row: dict) -> dict:
-        model = learner.start(unpack(row["array"]))
-        return {"matrix": [row["matrix"]], "model": [pack(model)], "converged": [False]}
+    def output(slab: dict, rows: np.ndarray, model: np.ndarray) -> dict:
+        names = {"matrix": [slab["matrix"]] * len(rows), "sample": slab["samples"]}
+        return names | learner.apply(rows, model)
+
+    def fit_in_task(slab: dict) -> dict:
+        rows = unpack(slab["array"])
+        model = learner.start(rows.shape[1])
+        for _ in range(max_steps):
+            model, done = learner.improve(model, learner.statistics(rows, slab["samples"], model))
+            if done:
+                break
+        return output(slab, rows, model)
+
+    def apply(slab: dict) -> dict:
+        return output(slab, unpack(slab["array"]), unpack(slab["model"]))
+
+    is_large = f"chunks > {tiles_per_slab}"
+    small = _slabs(matrices.cells(value, f"NOT {is_large}"), tiles_per_slab)
+    if matrices.most_chunks <= tiles_per_slab:
+        return map_rows(small, fit_in_task, schema)
+    slabs = checkpoint(_slabs(matrices.cells(value, is_large), tiles_per_slab))
+    shapes = matrices.features.rows.where(is_large).select("matrix", "width").distinct()
+    most_slabs = -(-matrices.most_chunks // tiles_per_slab)
+    models = _fit_in_passes(slabs, shapes, most_slabs, learner, max_steps)
+    large = map_rows(models.join(slabs, ["matrix"]), apply, schema)
+    return map_rows(small, fit_in_task, schema).union(large)
+
+
+def _slabs(cells: DataFrame, tiles_per_slab: int) -> DataFrame:
+    """Several tiles stacked as one row, which meets its model once and yields one statistic."""
+
+    def stack(tiles: pa.Table) -> pa.Table:
+        tiles = tiles.sort_by("tile")
+        rows = np.vstack([unpack(array.as_py()) for array in tiles["array"]])
+        samples = tiles["samples"].combine_chunks().flatten().to_pylist()
+        return one_row(tiles, ["matrix", "chunk"], samples=samples, array=pack(rows))
+
+    return (
+        to_tiles(cells, missing=0.0)
+        .withColumns({"tile": F.col("chunk"), "chunk": F.expr(f"chunk div {tiles_per_slab}")})
+        .groupBy("matrix", "chunk")
+        .applyInArrow(stack, "matrix string, chunk bigint, samples array<string>, array binary")
+    )
+
+
+def _fit_in_passes(
+    slabs: DataFrame, shapes: DataFrame, most_slabs: int, learner: Learner, max_steps: int
+) -> Lookup:
+    def started(shape: dict) -> dict:
+        model = learner.start(shape["width"])
+        return {"matrix": [shape["matrix"]], "model": [pack(model)], "converged": [False]}
+
+    def measure(slab: dict) -> dict:
+        part = learner.statistics(unpack(slab["array"]), slab["samples"], unpack(slab["model"]))
+        return {"matrix": [slab["matrix"]], "chunk": [slab["chunk"]], "array": [pack(part)]}
 
     def improved(row: dict) -> dict:
         model, converged = learner.improve(unpack(row["model"]), unpack(row["array"]))
         return {"matrix": [row["matrix"]], "model": [pack(model)], "converged": [bool(converged)]}
 
-    summaries = reduced(tiles, lambda tile: learner.summarise(unpack(tile["array"])), learner.merge)
-    latest = _map_rows(summaries, started, _MODEL_SCHEMA)
-    for _ in range(MAX_PASSES):
-        stored, metrics = measured(
-            latest, write_scratch, size=total_size(latest), done=F.bool_and("converged")
-        )
-        models = Lookup(stored, metrics["size"])
-        if metrics["done"]:
-            return models
-        moving = models.where("NOT converged")
-        totals = reduced(
-            moving.join(tiles, ["matrix"]),
-            lambda tile: learner.statistics(unpack(tile["array"]), unpack(tile["model"])),
-            sum,
-        )
-        updated = _map_rows(totals.join(moving.rows, "matrix"), improved, _MODEL_SCHEMA)
-        latest = stored.where("converged").union(updated)
-    raise RuntimeError(f"Some models have not converged after {MAX_PASSES} passes.")
-
-
-def _map_rows(rows: DataFrame, columns_of: Callable[[dict], dict], schema: str) -> DataFrame:
-    """Turn each row, which is a whole tile or model, into a batch of rows."""
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in range(len(batch)):
-                yield pa.record_batch(columns_of(batch.slice(number, 1).to_pylist()[0]))
-
-    return rows.mapInArrow(convert, schema)
+    def combine(parts: list[np.ndarray]) -> np.ndarray:
+        return reduce(learner.combine, parts)
+
+    store = loop_store(slabs.sparkSession)
+
+    def keep(latest: DataFrame) -> tuple[Lookup, int]:
+        """The stored models, and the bytes of those that still move."""
+        moving = F.expr("sum(if(converged, 0, 64 + octet_length(matrix) + octet_length(model)))")
+        stored, metrics = measured(latest, store, size=total_size(latest), moving=moving)
+        return Lookup(stored, metrics["size"]), metrics["moving"]
+
+    models, moving_size = keep(map_rows(shapes, started, _MODEL_SCHEMA))
+    scanned_size = moving_size
+    for _ in range(max_steps):
+        if not moving_size:
+            break
+        moving = Lookup(models.rows.where("NOT converged").drop("converged"), moving_size)
+        if 2 * moving_size <= scanned_size:
+            slabs = checkpoint(moving.select("matrix").join(slabs, ["matrix"], "left_semi"))
+            scanned_size = moving_size
+        schema = "matrix string, chunk bigint, array binary"
+        parts = map_rows(moving.join(slabs, ["matrix"]), measure, schema)
+        totals = merge_chunks(parts, ["matrix"], combine, most_slabs)
+        updated = map_rows(totals.join(moving.rows, "matrix"), improved, _MODEL_SCHEMA)
+        models, moving_size = keep(models.rows.where("converged").union(updated))
+    return models

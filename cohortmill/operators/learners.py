@@ -1,20 +1,19 @@
-"""The per-tile arithmetic of k-means and principal components, for :mod:`.fitting`."""
+"""The per-slab arithmetic of k-means and principal components, for :mod:`.fitting`."""
 
 from dataclasses import dataclass
+from hashlib import shake_128
 
 import numpy as np
 
-SUMMARY_ROWS = 32
-
-Weights = np.ndarray | float
-
 
 @dataclass(frozen=True)
 class KMeans:
     """Lloyd's algorithm from several k-means++ starts, which all advance in the same pass.
 
-    A model has the shape (start, cluster, feature), with the best start first. A summary is a few
-    centres, each followed by its weight.
+    A model has the shape (start, cluster, feature), with the best start first. Each of the first
+    steps adds one centre to every start. It is the winner of a race, in which a sample's time is an
+    exponential variate from a hash of its name, over its squared distance to the nearest centre.
+    That is the k-means++ draw, and a minimum that any cut of the rows gives alike.
     """
 
     clusters: int
@@ -22,96 +21,79 @@ class KMeans:
     tolerance: float = 1e-4
     output_schema = "cluster int"
 
-    def fit(self, rows: np.ndarray, weights: Weights = 1.0) -> np.ndarray:
-        model, converged = self._seed(rows, weights), False
-        while not converged:
-            model, converged = self.improve(model, self.statistics(rows, model, weights))
-        return model
-
-    def summarise(self, rows: np.ndarray, weights: Weights = 1.0) -> np.ndarray:
-        finer = KMeans(SUMMARY_ROWS, starts=1, tolerance=1e-2)
-        centres = finer.fit(rows, weights)
-        return np.column_stack([centres[0], finer.statistics(rows, centres, weights)[0, :, -2]])
+    def start(self, width: int) -> np.ndarray:
+        return np.empty((self.starts, 0, width))
 
-    def merge(self, summaries: list[np.ndarray]) -> np.ndarray:
-        stacked = np.vstack(summaries)
-        return self.summarise(stacked[:, :-1], stacked[:, -1])
-
-    def start(self, summary: np.ndarray) -> np.ndarray:
-        return self.fit(summary[:, :-1], summary[:, -1])
-
-    def statistics(self, rows: np.ndarray, model: np.ndarray, weights: Weights = 1.0) -> np.ndarray:
-        """Per start and cluster: the sum of its rows, their weight and their cost."""
+    def statistics(self, rows: np.ndarray, samples: list[str], model: np.ndarray) -> np.ndarray:
+        """Per start, the winning time and row; later per cluster, its sum, size and cost."""
         distances = _squared_distances(rows, model)
-        nearest = distances.argmin(axis=1, keepdims=True)
-        share = (nearest == np.arange(self.clusters)[:, None]) * weights
+        if (centres := model.shape[1]) < self.clusters:
+            digests = (shake_128(f"{centres}:{name}".encode()) for name in samples)
+            draws = np.frombuffer(b"".join(d.digest(4 * self.starts) for d in digests), "<u4")
+            times = -np.log((draws.reshape(-1, self.starts).T + 0.5) / 2**32)
+            if centres:
+                times /= distances.min(axis=1) + 1e-300
+            return np.column_stack([times.min(axis=1), rows[times.argmin(axis=1)]])
+        share = distances.argmin(axis=1, keepdims=True) == np.arange(self.clusters)[:, None]
         return np.dstack([share @ rows, share.sum(axis=2), (share * distances).sum(axis=2)])
 
+    def combine(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        is_race = first.ndim == 2
+        return np.where(first[:, :1] <= second[:, :1], first, second) if is_race else first + second
+
     def improve(self, model: np.ndarray, statistics: np.ndarray) -> tuple[np.ndarray, bool]:
-        sums, weights, costs = statistics[..., :-2], statistics[..., -2:-1], statistics[..., -1]
-        centres = np.divide(sums, weights, out=model.copy(), where=weights > 0)
-        gain, cost = (weights * (centres - model) ** 2).sum(axis=(1, 2)), costs.sum(axis=1)
+        if model.shape[1] < self.clusters:
+            return np.concatenate([model, statistics[:, None, 1:]], axis=1), False
+        sums, sizes, costs = statistics[..., :-2], statistics[..., -2:-1], statistics[..., -1]
+        centres = np.divide(sums, sizes, out=model.copy(), where=sizes > 0)
+        gain, cost = (sizes * (centres - model) ** 2).sum(axis=(1, 2)), costs.sum(axis=1)
         converged = (gain <= self.tolerance * cost + 1e-9).all()
-        return centres[np.argsort(cost - gain, kind="stable")], converged
+        return centres[np.argsort(np.float32(cost - gain), kind="stable")], converged
 
     def apply(self, rows: np.ndarray, model: np.ndarray) -> dict[str, np.ndarray]:
         # Starts that agree but for their labels must not make the labels depend on rounding.
         centres = model[0][np.lexsort(model[0].round(6).T)]
         return {"cluster": _squared_distances(rows, centres).argmin(axis=0).astype(np.int32)}
 
-    def _seed(self, rows: np.ndarray, weights: Weights) -> np.ndarray:
-        random = np.random.default_rng(0)
-        centres, nearest = [], np.ones((self.starts, len(rows)))
-        for _ in range(self.clusters):
-            odds = np.cumsum(nearest * weights, axis=1)
-            drawn = rows[(odds < random.random((self.starts, 1)) * odds[:, -1:]).sum(axis=1)]
-            distances = _squared_distances(rows, drawn)
-            nearest = np.minimum(nearest, distances) if centres else distances
-            centres.append(drawn)
-        return np.stack(centres, axis=1)
-
 
 def _squared_distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Rounded, so that the order of a sum can't break a tie."""
     lengths = (centres**2).sum(axis=-1, keepdims=True) + (rows**2).sum(axis=1)
-    return np.maximum(lengths - 2 * centres @ rows.T, 0)
+    return np.maximum(lengths - 2 * centres @ rows.T, 0).round(8)
 
 
 @dataclass(frozen=True)
 class PrincipalAxes:
-    """The first two principal axes of centred rows, refined by LOBPCG (Knyazev, 2001).
+    """The first two principal axes of centred rows, found by LOBPCG (Knyazev, 2001).
 
-    A model is an orthonormal basis whose first rows are the best axes so far. A summary is the
-    leading axes of some rows, scaled by their singular values.
+    A model is an orthonormal basis whose first rows are the best ``block`` axes so far. It starts
+    as a random one that depends only on the number of features.
     """
 
-    tolerance: float = 1e-4
+    block: int = 16
+    tolerance: float = 1e-5
     output_schema = "pc1 double, pc2 double"
 
-    def fit(self, rows: np.ndarray) -> np.ndarray:
-        return np.linalg.svd(rows, full_matrices=False).Vh[:SUMMARY_ROWS]
-
-    def summarise(self, rows: np.ndarray) -> np.ndarray:
-        _, strengths, axes = np.linalg.svd(rows, full_matrices=False)
-        return (strengths[:, None] * axes)[:SUMMARY_ROWS]
+    def start(self, width: int) -> np.ndarray:
+        return np.linalg.qr(np.random.default_rng(0).normal(size=(width, 3 * self.block))).Q.T
 
-    def merge(self, summaries: list[np.ndarray]) -> np.ndarray:
-        return self.summarise(np.vstack(summaries))
-
-    def start(self, summary: np.ndarray) -> np.ndarray:
-        return self.fit(summary)
-
-    def statistics(self, rows: np.ndarray, model: np.ndarray) -> np.ndarray:
+    def statistics(self, rows: np.ndarray, samples: list[str], model: np.ndarray) -> np.ndarray:
         return model @ rows.T @ rows
 
+    def combine(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return first + second
+
     def improve(self, model: np.ndarray, statistics: np.ndarray) -> tuple[np.ndarray, bool]:
         variances, mixes = np.linalg.eigh(statistics @ model.T)
-        variances, mixes = variances[::-1][:SUMMARY_ROWS], mixes.T[::-1][:SUMMARY_ROWS]
+        variances, mixes = variances[::-1][: self.block], mixes.T[::-1][: self.block]
         axes = mixes @ model
         residuals = mixes @ statistics - variances[:, None] * axes
-        converged = np.linalg.norm(residuals[:2], axis=1).max() <= self.tolerance * variances[0]
-        return np.linalg.qr(np.vstack([axes, residuals, model[:SUMMARY_ROWS]]).T).Q.T, converged
+        allowed = self.tolerance * variances[:2] + 1e-12 * variances[0]
+        if (np.linalg.norm(residuals[:2], axis=1) <= allowed).all():
+            return axes[:2], True
+        return np.linalg.qr(np.vstack([axes, residuals, model[: self.block]]).T).Q.T, False
 
     def apply(self, rows: np.ndarray, model: np.ndarray) -> dict[str, np.ndarray]:
         axes = model[:2]
-        signs = np.sign(axes[[0, 1], np.abs(axes).argmax(axis=1)])
+        signs = np.sign(axes[[0, 1], np.abs(axes).round(6).argmax(axis=1)])
         return dict(zip(("pc1", "pc2"), (signs[:, None] * axes) @ rows.T))

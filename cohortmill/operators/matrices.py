@@ -5,12 +5,12 @@ tiles however many samples a matrix has. Its features, in practice genes, must f
 """
 
 import io
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmill.operators.lookup import Lookup, total_size
@@ -33,6 +33,11 @@ def feature_statistics(cells: DataFrame) -> DataFrame:
     )
 
 
+def chunk_of(sample: str) -> Column:
+    """Which of its matrix's ``chunks`` a sample is in."""
+    return F.pmod(F.xxhash64(sample), F.col("chunks"))
+
+
 class Matrices:
     """Distinct cells ``matrix, feature, sample, value``, each assigned to a tile.
 
@@ -72,19 +77,20 @@ class Matrices:
 
     def cells(self, value: str, where: str) -> DataFrame:
         """The cells of some matrices with their tile, and the SQL expression ``value`` as value."""
-        return self.features.where(where).join(self._cells, ["matrix", "feature"]).selectExpr(
+        cells = self.features.where(where).join(self._cells, ["matrix", "feature"])
+        return cells.withColumn("chunk", chunk_of("sample")).selectExpr(
             "matrix",
             "sample",
             "width",
             "blocks",
             "place div width AS block",
-            "pmod(xxhash64(sample), chunks) AS chunk",
+            "chunk",
             "place % width AS column",
             f"{value} AS value",
         )
 
 
-def to_dense(cells: pa.Table, missing: float) -> tuple[pa.Array, np.ndarray]:
+def _to_dense(cells: pa.Table, missing: float) -> tuple[pa.Array, np.ndarray]:
     """One tile's samples in order, and their rows."""
     samples = pc.unique(cells["sample"]).sort()
     rows = np.full((len(samples), cells["width"][0].as_py()), missing)
@@ -98,7 +104,7 @@ def to_tiles(cells: DataFrame, missing: float) -> DataFrame:
     keys = ["matrix", "blocks", "block", "chunk"]
 
     def tile(group: pa.Table) -> pa.Table:
-        samples, rows = to_dense(group, missing)
+        samples, rows = _to_dense(group, missing)
         return one_row(group, keys, samples=samples.to_pylist(), array=pack(rows))
 
     schema = f"{cells.select(*keys).schema.toDDL()}, samples array<string>, array binary"
@@ -128,6 +134,17 @@ def merge_chunks(
     return parts.drop("chunk")
 
 
+def map_rows(rows: DataFrame, columns_of: Callable[[dict], dict], schema: str) -> DataFrame:
+    """Turn each row, which holds a whole tile or model, into a batch of rows."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in range(len(batch)):
+                yield pa.record_batch(columns_of(batch.slice(number, 1).to_pylist()[0]))
+
+    return rows.mapInArrow(convert, schema)
+
+
 def one_row(group: pa.Table, keys: Sequence[str], **values: object) -> pa.Table:
     """A group's keys with further values."""
     return pa.table({key: group[key][:1] for key in keys} | {k: [v] for k, v in values.items()})

@@ -13,9 +13,11 @@ from cohortmill.analysis.mutations import distinct_estimates
 from cohortmill.analysis.prediction import cross_validated_types
 from cohortmill.dataset import SCHEMAS, open_dataset
 from cohortmill.expected_sql import expand_includes
+from cohortmill.operators.contrasts import welch_contrasts
 from cohortmill.operators.correlation import correlated_features
 from cohortmill.operators.fitting import fit_and_apply
 from cohortmill.operators.learners import KMeans, PrincipalAxes
+from cohortmill.operators.materialize import checkpoint
 from cohortmill.operators.matrices import CENTRED, Z_SCORE, Matrices
 from cohortmill.publishing.roster import Roster
 from tests.support import bag, data_dir, frame, run_sql
@@ -109,20 +111,63 @@ def assert_well_clustered(fitted, tables):
         assert cost(rows, labels) <= 1.05 * min(plain_k_means(rows, seed) for seed in range(10))
 
 
-@pytest.mark.parametrize("tile_cells", [ONE_TILE, MANY_TILES])
-def test_principal_axes_carry_the_largest_variances(cells, tables, tile_cells):
-    matrices = Matrices(cells, tile_cells=tile_cells)
-    assert_principal(fit_and_apply(matrices, CENTRED, PrincipalAxes()), tables)
+def fitted_three_ways(cells, value, learner, **options):
+    """As one tile, as many tiles within one task, and by passes over many tasks."""
+    tiled = Matrices(cells.repartition(5), tile_cells=MANY_TILES)
+    ways = [(Matrices(cells, tile_cells=ONE_TILE), 1), (tiled, 100), (tiled, 1)]
+    return [
+        checkpoint(fit_and_apply(matrices, value, learner, tiles_per_slab=tiles, **options))
+        for matrices, tiles in ways
+    ]
 
 
-@pytest.mark.parametrize("tile_cells", [ONE_TILE, MANY_TILES])
-def test_k_means_is_good_and_ignores_partitioning(cells, tables, tile_cells):
-    first, second = (
-        fit_and_apply(Matrices(rows, tile_cells=tile_cells), f"coalesce({Z_SCORE}, 0)", KMeans(3))
-        for rows in (cells, cells.repartition(5))
-    )
+def test_principal_axes_carry_the_largest_variances_at_any_tiling(cells, tables):
+    results = fitted_three_ways(cells, CENTRED, PrincipalAxes())
+    for fitted in results:
+        assert_principal(fitted, tables)
+        both = (outputs_by_matrix(rows, tables) for rows in (fitted, results[0]))
+        for (_, scores), (_, first) in zip(*both):
+            assert np.allclose(scores, first, rtol=0, atol=1e-7 * first.abs().max(axis=None))
+
+
+def test_k_means_is_good_and_the_same_at_any_tiling(cells, tables):
+    first, *others = fitted_three_ways(cells, f"coalesce({Z_SCORE}, 0)", KMeans(3))
     assert_well_clustered(first, tables)
-    assert bag(first) == bag(second)
+    assert all(bag(other) == bag(first) for other in others)
+
+
+def test_a_slow_matrix_stops_alike_at_any_tiling_and_fails_no_other(cells, tables):
+    first, *others = fitted_three_ways(cells, f"coalesce({Z_SCORE}, 0)", KMeans(3), max_steps=4)
+    assert first.count() == sum(map(len, tables.values()))
+    assert all(bag(other) == bag(first) for other in others)
+
+
+@pytest.mark.parametrize("unshared, tile_cells", [(0, ONE_TILE), (20, ONE_TILE), (300, MANY_TILES)])
+def test_unshared_samples_never_decide_a_pair(spark, unshared, tile_cells):
+    shared = {"A": lambda i: 1e7 + i, "B": float, "flat": lambda i: 1e7 + 0.1}
+    rows = [("m", gene, f"s{i}", value(i)) for gene, value in shared.items() for i in range(12)]
+    rows += [("m", gene, f"{gene}{i}", 0.0) for gene in ("A", "flat") for i in range(unshared)]
+    pairs = correlated_features(frame(spark, rows, CELLS_SCHEMA), 10, 0.0, tile_cells=tile_cells)
+    assert list(map(tuple, pairs.collect())) == [("m", "A", "B", 12, pytest.approx(1))]
+
+
+@pytest.mark.parametrize("block_width, tile_cells", [(512, ONE_TILE), (3, MANY_TILES)])
+def test_contrasts_equal_plain_welch_tests(spark, cells, tables, block_width, tile_cells):
+    names, expected, members = ["drowned", "clustered", "flat"], {}, []
+    for name, step in itertools.product(names, (2, 3, 7, 13, 400)):
+        inside = tables[name][1::step]
+        members += [(name, str(step), sample) for sample in [*inside.index, "unmeasured"]]
+        for feature in inside:
+            a, b = inside[feature].dropna(), tables[name][feature].drop(inside.index).dropna()
+            if min(len(a), len(b)) >= 5:
+                varies = max(a.nunique(), b.nunique()) > 1
+                t = (a.mean() - b.mean()) / np.hypot(a.sem(), b.sem()) if varies else None
+                means = pytest.approx((a.mean(), b.mean(), t))
+                expected[name, str(step), feature, len(a), len(b)] = means
+    labelled = frame(spark, members, "matrix string, label string, sample string")
+    chosen = cells.where(F.col("matrix").isin(names))
+    found = welch_contrasts(chosen, labelled, 5, block_width, tile_cells).collect()
+    assert len(found) == len(expected) and {row[:5]: row[5:] for row in found} == expected
 
 
 @pytest.mark.parametrize(
