@@ -1,9 +1,10 @@
 """Exact Jaccard self-join of sets by prefix filtering (Xiao, Wang, Lin and Yu, 2008).
 
 With every set's elements ordered from rare to common, two similar sets must share one of their
-first few elements. Candidates therefore meet only on rare elements, and no pair is missed. Equal
-sets are first collapsed into one *family*, named by a 128-bit fingerprint. Sets stay rows
-throughout, so a huge one is never held by one task.
+first few elements. Candidates therefore meet only on rare elements, and no pair is missed. Where
+even those are common, as with a gene panel, sets meet on pairs of elements instead. Equal sets are
+first collapsed into one *family*, named by a 128-bit fingerprint. Sets stay rows throughout, so a
+huge one is never held by one task.
 """
 
 from fractions import Fraction
@@ -18,15 +19,24 @@ from cohortmill.operators.ordering import with_running
 from cohortmill.session import shuffle_partitions
 
 CROWD_SIZE = 64
+# Common elements are paired within classes, of which there is one per so many shared elements.
+_OVERLAP_PER_CLASS = 6
 
 
 class SimilarSets:
     """The sets of ``members``, a table of ``owner`` and ``element`` in which rows may repeat.
 
     ``owners`` lists the owners of at least ``min_size`` elements, with ``size`` and ``family``.
+    An element is common if more than ``common_from`` families have it, which changes no result.
     """
 
-    def __init__(self, members: DataFrame, threshold: Fraction, min_size: int = 1):
+    def __init__(
+        self,
+        members: DataFrame,
+        threshold: Fraction,
+        min_size: int = 1,
+        common_from: int = CROWD_SIZE,
+    ):
         self._part, self._whole = threshold.numerator, threshold.denominator
         token = "unhex(md5(to_json(struct(element)))) AS token"
         members = write_scratch(members.selectExpr("owner", token).distinct())
@@ -48,16 +58,25 @@ class SimilarSets:
             order=[F.desc("count"), "token"],
             sums={"remaining": F.lit(1)},
         )
-        self._tokens = Lookup.of(ranked.drop("count"))
+        self._tokens = Lookup.of(ranked)
 
-        # ``remaining`` bounds the overlap of two sets whose rarest shared element is this one.
+        # ``remaining`` bounds the overlap of two sets whose first shared key is this one.
         part, whole = self._part, self._whole
-        self._larger = self._tokens.rows.where(f"remaining * {whole} >= size * {part}")
-        self._smaller = self._tokens.where(f"remaining * {part + whole} >= size * {2 * part}")
+        rare = self._tokens.rows.where(f"count <= {common_from}").drop("count")
+        paired = self._paired(self._tokens.rows.where(f"count > {common_from}"))
+        keys = checkpoint(rare.unionByName(paired).where(f"remaining * {whole} >= size * {part}"))
+        met = Lookup.of(keys.groupBy("token").agg(F.expr("count(*) AS uses")).where("uses > 1"))
+        keys = Lookup.of(met.join(keys, ["token"], uses="uses"))
+        self._larger = keys.rows
+        self._smaller = keys.where(f"remaining * {part + whole} >= size * {2 * part}")
+
+    def candidates(self) -> DataFrame:
+        """The pairs of families that :meth:`pairs` verifies, once for each key they meet on."""
+        return self._candidates(self._larger, self._smaller)
 
     def pairs(self) -> DataFrame:
         """Every similar pair, once: ``owner_a`` before ``owner_b``, ``shared`` and ``jaccard``."""
-        across = self._verified(self._candidates(self._larger, self._smaller))
+        across = self._verified(self.candidates())
         repeated = self.owners.rows.groupBy("family", "size").count().where("count > 1")
         within = repeated.selectExpr("family", "family", "size", "1D")
         owners = self.owners.select("family", "owner")
@@ -95,11 +114,46 @@ class SimilarSets:
             links = links.union(self._links(self._unsettled_candidates(crowds, links)))
         return with_components(self.owners.rows, "family", links)
 
+    def _paired(self, common: DataFrame) -> DataFrame:
+        """Keys of two common elements each, for the sets that share no rare one.
+
+        The elements are hashed into k classes, with k a power of two that the smaller set decides.
+        Two of the first k + 1 shared elements then fall in one class, so only elements of a class
+        need pairing. A set that one shared element can make similar has k = 0, and single keys.
+        """
+        part, whole = self._part, self._whole
+
+        def level(size: str) -> str:
+            overlap = f"(({size}) * {2 * part} + {part + whole - 1}) div {part + whole}"
+            bits = f"length(bin(({overlap}) div {_OVERLAP_PER_CLASS}))"
+            return f"if({overlap} < 2, 0, {bits})"
+
+        smallest_partner = f"(size * {part} + {whole - 1}) div {whole}"
+        levels = f"explode(sequence({level(smallest_partner)}, {level('size')})) AS level"
+        earlier = "if(classes = 0, array(later), slice(members, 1, place))"
+        return (
+            common.selectExpr("*", levels)
+            .withColumn("classes", F.expr("shiftleft(1L, level) div 2"))
+            .where(f"(remaining + classes) * {whole} >= size * {part}")
+            .groupBy("family", "size", "classes", F.expr("xxhash64(token) & (classes - 1)"))
+            .agg(F.expr("sort_array(collect_list(struct(remaining, token)), false) AS members"))
+            .selectExpr("*", "posexplode(members) AS (place, later)")
+            .selectExpr("*", f"explode({earlier}) AS earlier")
+            .selectExpr(
+                "family",
+                "size",
+                "unhex(md5(earlier.token || later.token || binary(string(classes)))) AS token",
+                "later.remaining + classes AS remaining",
+            )
+        )
+
     def _candidates(self, larger: DataFrame, smaller: Lookup, condition: str = "true") -> DataFrame:
         as_a, as_b = ({c: f"{c}_{side}" for c in larger.columns if c != "token"} for side in "ab")
+        # The pairs of a frequent key are formed by many tasks, whether or not a side is broadcast.
+        spread = larger.repartition(shuffle_partitions(larger.sparkSession), "family")
         return (
             smaller.renamed(**as_a)
-            .join(larger.withColumnsRenamed(as_b), ["token"])
+            .join(spread.withColumnsRenamed(as_b), ["token"], uses="uses_a")
             .where("size_a < size_b OR size_a = size_b AND family_a < family_b")
             .where(f"{self._enough('least(remaining_a, remaining_b)')} AND {condition}")
             .select("family_a", "size_a", "family_b", "size_b")

@@ -1,20 +1,25 @@
 """The distributed building blocks, against brute force and on skewed input."""
 
+import contextlib
 import itertools
 import random
 import statistics
 from collections import defaultdict
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from cohortmill.operators.concurrency import computed_once, run_together
+from cohortmill.operators.concurrency import ask_storage, computed_once, run_together
+from cohortmill.operators.covering import with_least_cover
 from cohortmill.operators.graph import transitive_closure, with_components
 from cohortmill.operators.intervals import OverlapCount, overlap_join
 from cohortmill.operators.lookup import BROADCAST_SETTING, Lookup
+from cohortmill.operators.materialize import loop_store
 from cohortmill.operators.ordering import exact_medians, number_rows, packed_order, with_running
 from cohortmill.operators.similarity import SimilarSets
+from cohortmill.sources import storage
 from tests.support import bag, frame, plan_of, settings
 
 
@@ -188,10 +193,11 @@ def sets():
     return {owner: elements | {-1} for owner, elements in enumerate(sets)}
 
 
-@pytest.fixture(scope="module")
-def similar(spark, sets):
+@pytest.fixture(scope="module", params=[64, 10], ids=["mostly_rare", "mostly_common"])
+def similar(spark, sets, request):
     members = [(owner, element) for owner, elements in sets.items() for element in elements]
-    return SimilarSets(frame(spark, members * 2, "owner int, element int"), Fraction(3, 5), 5)
+    table = frame(spark, members * 2, "owner int, element int")
+    return SimilarSets(table, Fraction(3, 5), 5, common_from=request.param)
 
 
 @pytest.fixture(scope="module")
@@ -214,6 +220,68 @@ class TestSimilarSets:
         groups = similar.groups(crowd_size).select("owner", "component")
         assert grouped(groups.collect()) == connected(owners, (pair[:2] for pair in similar_pairs))
 
+    def test_pairs_of_elements_lose_no_set_of_any_size(self, spark):
+        dice, sets = random.Random(1), []
+        for size in (1, 2, 3, 9, 15, 22, 31, 44, 70, 140):
+            pool = dice.sample(range(400), size + size // 2 + 1)
+            sets += [
+                set(dice.sample(pool, dice.randint(size // 2 + 1, size + 1))) for _ in range(12)
+            ]
+        members = [(owner, element) for owner, held in enumerate(sets) for element in held]
+        table = frame(spark, members, "owner int, element int")
+        pairs = SimilarSets(table, Fraction(1, 2), common_from=0).pairs()
+        both = itertools.combinations(enumerate(sets), 2)
+        wanted = [(a, b) for (a, x), (b, y) in both if 2 * len(x & y) >= len(x | y)]
+        assert bag(pairs, "owner_a", "owner_b") == bag(wanted)
+
+    def test_a_panel_of_common_elements_gives_few_candidates(self, spark):
+        """On single elements, these sets would meet more than 30 million times."""
+        dice = random.Random(2)
+        members = [(owner, e) for owner in range(40_000) for e in dice.sample(range(200), 6)]
+        panel = SimilarSets(frame(spark, members, "owner int, element int"), Fraction(3, 5), 5)
+        assert panel.candidates().count() < 1_500_000
+
+
+@pytest.mark.parametrize("crowd_size", [0, 30, 1000])
+def test_points_get_their_least_cover_however_intervals_crowd(spark, crowd_size):
+    dice, positions = random.Random(0), [*range(-9, 40), -(2**63), 2**63 - 1, None]
+    intervals = [(dice.choice("xxxy"), *dice.choices(positions, k=2), n) for n in range(110)]
+    points = [(axis, at) for axis in "xxyz" for at in positions]
+    covered = with_least_cover(
+        frame(spark, points, "axis string, at long"),
+        "at",
+        frame(spark, intervals, "axis string, a long, b long, n int"),
+        ("a", "b"),
+        ["axis"],
+        F.col("n"),
+        crowd_size,
+    )
+
+    def least(axis, at):
+        known = (row for row in intervals if None not in (*row, at) and row[0] == axis)
+        return min((n for _, a, b, n in known if a <= at <= b), default=None)
+
+    assert bag(covered) == bag((*point, least(*point)) for point in points)
+
+
+def test_a_loop_keeps_only_its_last_tables(spark):
+    scratch = Path(storage.checkpoint_folder(spark).removeprefix("file:"))
+    earlier, store, rows = set(scratch.glob("table-*")), loop_store(spark), spark.range(1)
+    for _ in range(5):
+        rows = store(rows.selectExpr("id + 1 AS id"))
+    assert rows.first().id == 5 and len(set(scratch.glob("table-*")) - earlier) == 2
+
+
+def test_of_many_writers_one_creates_a_file(spark, tmp_path):
+    def create(text: str) -> str | None:
+        with contextlib.suppress(FileExistsError):
+            storage.create_text(spark, f"{tmp_path}/a b/commit", text)
+            return text
+
+    winners = list(filter(None, ask_storage(create, map(str, range(32)))))
+    assert winners == [storage.read_text(spark, f"{tmp_path}/a b/commit")]
+    assert [path.name for path in (tmp_path / "a b").iterdir()] == ["commit"]
+
 
 def test_overlapping_intervals_pair_once(spark, any_scale):
     dice = random.Random(0)
