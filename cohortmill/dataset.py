@@ -7,11 +7,14 @@ folder of Parquet tables, and :func:`cohortmill.staging.export.area_dataset` fro
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortmill.operators.lookup import Lookup, total_size
+from cohortmill.operators.materialize import measured
 from cohortmill.sources import storage
 from cohortmill.sources.lines import LINES_SCHEMA
 from cohortmill.sources.uploads import LineTable
-from cohortmill.sources.zone import LOG_SCHEMA
+from cohortmill.sources.zone import LOG_SCHEMA, empty_table
 from cohortmill.staging import tables
 
 type Dataset = Mapping[str, DataFrame]
@@ -34,6 +37,30 @@ SCHEMAS = {
     "gene": "entrez_gene_id bigint, hugo_gene_symbol string",
     "reference_genome": "reference_genome_id bigint, genome_name string",
 }
+# A folder may lack these tables, which are then empty.
+FURTHER_STAGED_TABLES = {
+    f"staged_{table.name}": table
+    for table in (
+        tables.TIMELINE,
+        tables.CNA_SEGMENTS,
+        tables.PROTEIN_LEVEL,
+        tables.GENERIC_ASSAY,
+        tables.GENE_PANEL,
+        tables.GENESET,
+        tables.GISTIC,
+        tables.MUTSIG,
+        tables.ALLELE_SEGMENTS,
+        tables.DRIVER_ANNOTATIONS,
+        tables.RESOURCE_DEFINITION,
+        tables.RESOURCE_STUDY,
+        tables.RESOURCE_PATIENT,
+        tables.RESOURCE_SAMPLE,
+    )
+}
+OPTIONAL_SCHEMAS = {
+    "tagged_study_files": LINES_SCHEMA,
+    **{name: table.data_schema for name, table in FURTHER_STAGED_TABLES.items()},
+}
 
 
 class LazyDataset(Mapping[str, DataFrame]):
@@ -49,17 +76,18 @@ class LazyDataset(Mapping[str, DataFrame]):
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(SCHEMAS)
+        return iter(SCHEMAS | OPTIONAL_SCHEMAS)
 
     def __len__(self) -> int:
-        return len(SCHEMAS)
+        return len(SCHEMAS | OPTIONAL_SCHEMAS)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of a folder, be it one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(
-        storage.escape_glob(f"{data_dir}/{name}.parquet")
-    )
+    path, schema = f"{data_dir}/{name}.parquet", (SCHEMAS | OPTIONAL_SCHEMAS)[name]
+    if name in OPTIONAL_SCHEMAS and not storage.exists(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(storage.escape_glob(path))
 
 
 def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:
@@ -67,6 +95,25 @@ def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:
     return LazyDataset(lambda name: read_table(spark, data_dir, name))
 
 
-def uploaded_files(spark: SparkSession, data_dir: str) -> LineTable:
-    """The uploads that wait in a folder's table ``study_files``."""
-    return LineTable(read_table(spark, data_dir, "study_files"))
+def rows_of_descriptors(dataset: Dataset, descriptors: DataFrame) -> Dataset:
+    """The dataset with only these rows of ``staged_meta``, and only their staged rows.
+
+    Staged files are sorted by descriptor, so the range of the ids lets a scan skip most others.
+    """
+    key, ids = F.col("stage_meta_id"), descriptors.select("stage_meta_id")
+    ids, metrics = measured(ids, size=total_size(ids), low=F.min(key), high=F.max(key))
+
+    def open_table(name: str) -> DataFrame:
+        if name == "staged_meta":
+            return descriptors
+        if not name.startswith("staged_"):
+            return dataset[name]
+        nearby = dataset[name].where(key.between(metrics["low"], metrics["high"]))
+        return Lookup(ids, metrics["size"]).join(nearby, ["stage_meta_id"], "left_semi")
+
+    return LazyDataset(open_table)
+
+
+def uploaded_files(spark: SparkSession, data_dir: str, table: str = "study_files") -> LineTable:
+    """The uploads that wait in one of a folder's tables of lines."""
+    return LineTable(read_table(spark, data_dir, table))

@@ -10,7 +10,7 @@ DESCRIPTOR_PREFIX = "meta_"
 CASE_LIST_FOLDER = "case_lists"
 
 # How the path of a descriptor ends, after its study folder.
-DESCRIPTOR_ENDING = rf"/({DESCRIPTOR_PREFIX}|{CASE_LIST_FOLDER}/)[^/]*\z"
+_DESCRIPTOR_ENDING = rf"/({DESCRIPTOR_PREFIX}|{CASE_LIST_FOLDER}/)[^/]*\z"
 
 
 def descriptor_lines(lines: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def descriptor_lines(lines: DataFrame) -> DataFrame:
     path = F.col("file_path")
     # The plain tests add nothing to the pattern, but a Parquet scan can skip data by them.
     likely = path.contains(f"/{DESCRIPTOR_PREFIX}") | path.contains(f"/{CASE_LIST_FOLDER}/")
-    return lines.where(likely & path.rlike(f"^[^/]*/[^/]*{DESCRIPTOR_ENDING}"))
+    return lines.where(likely & path.rlike(f"^[^/]*/[^/]*{_DESCRIPTOR_ENDING}"))
 
 
 def find_descriptors(lines: DataFrame) -> DataFrame:

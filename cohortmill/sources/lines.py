@@ -2,17 +2,18 @@
 
 Every file has its own header and may be tens of thousands of cells wide, which rules out the CSV
 reader. Instead one pass finds the headers, and lines are then split into arrays where they lie.
-Line numbers only order a file's lines; they may start anywhere and have gaps.
+Line numbers only order a file's lines; they may start anywhere and have gaps. The rows of a Parquet
+file come split already, in a further column ``cells``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortmill.functions.text import BYTE_ORDER_MARK
-from cohortmill.operators.lookup import Lookup
-from cohortmill.operators.materialize import Store, write_scratch
+from cohortmill.operators.lookup import Lookup, total_size
+from cohortmill.operators.materialize import Store, measured, write_scratch
 from cohortmill.sources import storage
 from cohortmill.sources.zone import empty_table
 
@@ -38,18 +39,24 @@ def file_heads(lines: DataFrame) -> DataFrame:
 
     ``opening`` holds its first five lines as they are, and ``header`` the cells of its first line
     that is neither empty nor a comment, if any. ``first_line_no`` and ``header_line_no`` place
-    them. Each task keeps only a few lines per file, so the files themselves are not shuffled.
+    them. The few lines that matter are first found by their numbers, so no other text is sorted.
     """
     # A byte-order mark is dropped only where it opens a file, so whether a marked line is skipped
     # is not known yet. The earliest lines of each kind settle it.
-    kind = [
-        F.expr(_is_skipped("line_text")),
-        F.expr(_is_skipped(_without_mark("line_text", "true"))),
-    ]
-    place = F.row_number().over(Window.partitionBy("file_path", *kind).orderBy("line_no"))
+    kinds = lines.selectExpr(
+        "file_path",
+        "line_no",
+        f"{_is_skipped('line_text')} AS skipped",
+        f"{_is_skipped(_without_mark('line_text', 'true'))} AS skipped_if_first",
+    )
+    alike = Window.partitionBy("file_path", "skipped", "skipped_if_first").orderBy("line_no")
+    placed = kinds.withColumn("place", F.row_number().over(alike))
+    numbers = placed.where(f"place <= {OPENING_LINES}").select("file_path", "line_no")
+    numbers, metrics = measured(numbers, size=total_size(numbers), last=F.max("line_no"))
+    early = lines.where(F.col("line_no") <= metrics["last"]).select(*numbers.columns, "line_text")
     earliest = (
-        lines.withColumn("place", place)
-        .where(f"place <= {OPENING_LINES}")
+        Lookup(numbers, metrics["size"])
+        .join(early, numbers.columns, "left_semi")
         .groupBy("file_path")
         .agg(F.expr("sort_array(collect_list(struct(line_no, line_text))) AS lines"))
     )
@@ -86,21 +93,22 @@ def data_rows(lines: DataFrame, files: Lookup, has_header: bool = True) -> DataF
     rows = content_lines(lines, files).where("NOT skipped")
     if has_header:
         rows = rows.where("line_no > header_line_no")
-    return rows.selectExpr("* EXCEPT (content, skipped)", "split(content, chr(9)) AS cells")
+    cells = F.split("content", "\t")
+    if "cells" in rows.columns:
+        cells = F.coalesce("cells", cells)
+    return rows.withColumn("cells", cells).drop("content", "skipped")
 
 
 def read_lines(
-    spark: SparkSession, folders: Iterable[str], wanted: Column, store: Store = write_scratch
+    spark: SparkSession, paths: Sequence[str], store: Store = write_scratch
 ) -> DataFrame:
-    """The numbered lines of UTF-8 files anywhere under the folders, by their qualified paths.
+    """The numbered lines of existing UTF-8 files, by their qualified paths.
 
-    ``wanted`` is a condition on ``_metadata``; files that fail it are never opened. A large file
-    is read in many splits, whose lines are numbered without being brought together.
+    A large file is read in many splits, whose lines are numbered without being brought together.
     """
-    paths = [storage.escape_glob(folder) for folder in _outermost(folders)]
     if not paths:
         return empty_table(spark, LINES_SCHEMA)
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(wanted)
+    text = spark.read.text(list(map(storage.escape_glob, paths)), lineSep="\n")
     # Serial numbers hold within one scan only, so the scan is stored before they are used.
     scanned = store(
         text.selectExpr(
@@ -132,16 +140,3 @@ def _uri_to_path(uri: str) -> Column:
     """The form in which :func:`storage.qualify` writes a percent-encoded URI."""
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(decoded, "^([^:/]+):///", "$1:/")
-
-
-def _outermost(folders: Iterable[str]) -> list[str]:
-    """The distinct folders that the listing of no other one reaches."""
-    given = set(folders)
-
-    def is_reached(folder: str) -> bool:
-        parent = folder.rpartition("/")[0]
-        if not parent or storage.is_hidden(folder):
-            return False
-        return parent in given or is_reached(parent)
-
-    return sorted(f"{folder}/" for folder in given if not is_reached(folder))

@@ -1,42 +1,49 @@
 """Where study files come from: a table of lines, or folders on storage."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
+from posixpath import basename
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.functions.paths import name_of, parent_of, upload_of
-from cohortmill.functions.text import literals
-from cohortmill.operators.concurrency import ask_storage
+from cohortmill.functions.paths import upload_of
+from cohortmill.operators.concurrency import MAX_THREADS, ask_storage, run_together
 from cohortmill.operators.materialize import Store, write_scratch
 from cohortmill.sources import storage
 from cohortmill.sources.descriptors import (
     CASE_LIST_FOLDER,
-    DESCRIPTOR_ENDING,
     DESCRIPTOR_PREFIX,
     descriptor_lines,
     property_maps,
 )
-from cohortmill.sources.hidden_files import read_hidden_lines
-from cohortmill.sources.lines import read_lines
+from cohortmill.sources.files import FILES_PER_READ, FileLines, read_files
 
 
 class NoDescriptorError(ValueError):
     """The given paths hold no usable descriptor."""
 
 
+class Contents(NamedTuple):
+    """The requested files. ``by_route`` has each route's own lines, if those can be read apart."""
+
+    files: FileLines
+    by_route: Mapping[int, DataFrame] | None = None
+
+
 class Uploads(Protocol):
     """Study files, grouped into change sets."""
 
     def descriptors(self) -> DataFrame:
         """``change_set_id, meta_path, properties`` for every descriptor."""
 
-    def lines(self, files: DataFrame) -> DataFrame:
-        """A table of lines that covers every existing ``file_path`` of ``files``."""
+    def read(self, requests: DataFrame) -> Contents:
+        """Contents that cover every existing file of ``file_path, route``."""
 
 
 @dataclass(frozen=True)
@@ -55,24 +62,35 @@ class LineTable:
             lines = lines.where(upload_of("file_path").isin(list(self.only)))
         return property_maps(lines).withColumn("change_set_id", upload_of("meta_path"))
 
-    def lines(self, files: DataFrame) -> DataFrame:
-        return self.table
+    def read(self, requests: DataFrame) -> Contents:
+        return Contents(FileLines.of(self.table))
 
 
-class _Place(NamedTuple):
-    """A study folder or a single descriptor that belongs to a change set."""
+@dataclass(frozen=True)
+class DescribedFiles:
+    """Data files on storage whose descriptors are a table ``change_set_id, meta_path, properties``.
+
+    Each ``meta_path`` is a qualified path beside which file names are resolved. A data file is
+    text, which may be compressed, or if its name ends in ``.parquet``, a Parquet file or a folder
+    of them. The lines that are read are kept in ``store``.
+    """
+
+    table: DataFrame
+    store: Store = write_scratch
+
+    def descriptors(self) -> DataFrame:
+        return self.table
 
-    change_set_id: str
-    place: str
-    folder: str
+    def read(self, requests: DataFrame) -> Contents:
+        return _read_by_route(requests, self.store)
 
 
 @dataclass(frozen=True)
 class StudyFolders:
-    """Text files on storage: for each change set, a list of study folders and globs.
+    """Files on storage: for each change set, a list of study folders and globs.
 
     A folder yields its ``meta_*`` files and its case lists. A glob yields only the ``meta_*``
-    files that it matches. The lines that are read are kept in ``store``.
+    files that it matches. Data files are as for :class:`DescribedFiles`; no other file is opened.
     """
 
     spark: SparkSession
@@ -81,57 +99,47 @@ class StudyFolders:
 
     def descriptors(self) -> DataFrame:
         given = [(name, path) for name, paths in self.paths.items() for path in paths]
-        places = [place for found in ask_storage(self._places, *zip(*given)) for place in found]
-        if not places:
-            raise NoDescriptorError("The given paths match no study folder and no descriptor.")
-        wanted = F.col("_metadata.file_path").rlike(DESCRIPTOR_ENDING)
-        lines = read_lines(self.spark, (place.folder for place in places), wanted, self.store)
-        studies = {storage.escape_glob(p.folder) for p in places if p.place == p.folder}
-        lines = lines.union(self._hidden(f"{study}/{CASE_LIST_FOLDER}/[._]*" for study in studies))
-
-        path, folder = F.col("meta_path"), parent_of("meta_path")
-        is_meta = name_of(path).startswith(DESCRIPTOR_PREFIX)
-        reached_from = F.array(
-            F.when(is_meta, path),
-            F.when(is_meta, folder),
-            F.when(name_of(folder) == CASE_LIST_FOLDER, parent_of(folder)),
-        )
-        owners = self.spark.createDataFrame(pa.Table.from_pylist([p._asdict() for p in places]))
-        return (
-            property_maps(lines)
-            .withColumn("place", F.explode(reached_from))
-            .join(owners, "place")
-            .groupBy("change_set_id", "meta_path")
-            .agg(F.first("properties").alias("properties"))
-        )
-
-    def lines(self, files: DataFrame) -> DataFrame:
-        # Spark's readers take their paths from this process, and list every file under them here.
-        # The distinct folders and names are never more than that listing.
-        folders, names, hidden = files.agg(
-            F.collect_set(parent_of("file_path")),
-            F.collect_set(name_of("file_path")),
-            F.collect_set(F.when(name_of("file_path").rlike("^[._]"), F.col("file_path"))),
-        ).first()
-        existing = storage.existing_folders(self.spark, folders)
-        name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-        wanted = F.expr(f"{name} IN ({literals('', *names)})")
-        lines = read_lines(self.spark, existing, wanted, self.store)
-        return lines.union(self._hidden(map(storage.escape_glob, hidden)))
-
-    def _hidden(self, globs: Iterable[str]) -> DataFrame:
-        """The lines of the matching files that :func:`read_lines` doesn't see."""
-        matches = ask_storage(partial(storage.glob_files, self.spark), globs)
-        hidden = [path for found in matches for path in found if storage.is_hidden(path)]
-        return read_hidden_lines(self.spark, hidden, self.store)
-
-    def _places(self, change_set_id: str, path: str) -> list[_Place]:
+        found = ask_storage(self._descriptor_paths, [path for _, path in given])
+        owned = sorted({(name, path) for (name, _), paths in zip(given, found) for path in paths})
+        if not owned:
+            raise NoDescriptorError("The given paths match no descriptor.")
+        names, paths = map(list, zip(*owned))
+        owners = self.spark.createDataFrame(pa.table({"change_set_id": names, "meta_path": paths}))
+        batches = batched(sorted(set(paths)), FILES_PER_READ)
+        parts = (read_files(self.spark, batch, self.store, by_suffix=False) for batch in batches)
+        lines, faults = FileLines.combine(self.spark, parts)
+        if broken := faults.first():
+            raise OSError(f"{broken.file_path}: {broken.fault}")
+        return owners.join(property_maps(lines), "meta_path")
+
+    def read(self, requests: DataFrame) -> Contents:
+        return _read_by_route(requests, self.store)
+
+    def _descriptor_paths(self, path: str) -> list[str]:
         if storage.is_folder(self.spark, path):
-            folder = storage.qualify(self.spark, path)
-            return [_Place(change_set_id, folder, folder)]
-        matches = (match.rpartition("/") for match in storage.glob_files(self.spark, path))
-        return [
-            _Place(change_set_id, f"{folder}/{name}", folder)
-            for folder, _, name in matches
-            if name.startswith(DESCRIPTOR_PREFIX)
-        ]
+            case_lists = storage.list_folder(self.spark, f"{path}/{CASE_LIST_FOLDER}")
+            others = storage.list_folder(self.spark, path)
+        else:
+            case_lists, others = [], storage.glob_files(self.spark, path)
+        return case_lists + [p for p in others if basename(p).startswith(DESCRIPTOR_PREFIX)]
+
+
+def _read_by_route(requests: DataFrame, store: Store) -> Contents:
+    """Read each file once, into a table with the other files that the same routes want."""
+    spark = requests.sparkSession
+    wanted = requests.groupBy("file_path").agg(F.sort_array(F.collect_set("route")).alias("routes"))
+    lanes = groupby(wanted.orderBy("routes", "file_path").toLocalIterator(), itemgetter("routes"))
+    batches = (
+        (routes, [row.file_path for row in batch])
+        for routes, files in lanes
+        for batch in batched(files, FILES_PER_READ)
+    )
+    parts: list[tuple[list[int], FileLines]] = []
+    for wave in batched(batches, MAX_THREADS):
+        read = run_together(spark, [partial(read_files, spark, paths, store) for _, paths in wave])
+        parts += zip((routes for routes, _ in wave), read)
+    by_route = {
+        route: FileLines.combine(spark, (part for routes, part in parts if route in routes)).lines
+        for route in {route for routes, _ in parts for route in routes}
+    }
+    return Contents(FileLines.combine(spark, (part for _, part in parts)), by_route)

@@ -7,7 +7,7 @@ deleted. What a run wrote counts only once the log says that it finished.
 
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from enum import StrEnum
 from typing import Any, Self
 
@@ -65,14 +65,7 @@ class Zone:
         """The folder of a table."""
         return f"{self.root}/{table}"
 
-    def append(
-        self,
-        table: str,
-        rows: DataFrame,
-        run: str,
-        partition_by: Sequence[str] = (),
-        **metrics: Column,
-    ) -> dict[str, Any]:
+    def append(self, table: str, rows: DataFrame, run: str, **metrics: Column) -> dict[str, Any]:
         """Add rows to a table, and return any aggregates ``metrics`` of them.
 
         One run must not append to one table from two threads.
@@ -80,7 +73,7 @@ class Zone:
         folder = f"{self.path(table)}/run={run}"
 
         def write(rows: DataFrame) -> DataFrame:
-            rows.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
+            rows.write.parquet(folder, mode="append")
             logger.info("Wrote %s", folder)
             return rows
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.dataset import Dataset, LazyDataset
+from cohortmill.dataset import FURTHER_STAGED_TABLES, Dataset, LazyDataset
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import measured
 from cohortmill.sources.change_sets import ChangeSets, only
@@ -20,6 +20,7 @@ _PARTS = {
     "staged_maf": [tables.MAF],
     "staged_structural_variants": [tables.STRUCTURAL_VARIANT],
     "staged_gene_values": [tables.MRNA_EXPRESSION, tables.CNA_CONTINUOUS, tables.CNA_DISCRETE],
+    **{name: [table] for name, table in FURTHER_STAGED_TABLES.items()},
 }
 
 

@@ -11,7 +11,7 @@ from cohortmill.operators.concurrency import computed_once
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.ordering import number_rows
 from cohortmill.sources.lines import file_heads
-from cohortmill.sources.uploads import Uploads
+from cohortmill.sources.uploads import Contents, Uploads
 from cohortmill.sources.zone import new_run_id
 from cohortmill.staging.descriptor_ids import descriptor_id
 from cohortmill.staging.routes import DATA_FILE_KEY, STANDARD_ROUTES, Route
@@ -66,9 +66,14 @@ class Intake:
         return build_catalog(descriptors, self.run)
 
     @computed_once
+    def contents(self) -> Contents:
+        """What the routed files hold."""
+        return self._uploads.read(self._requests.rows.select("file_path", "route"))
+
+    @property
     def lines(self) -> DataFrame:
         """A table of lines that covers all routed files."""
-        return self._uploads.lines(self._requests.rows)
+        return self.contents.files.lines
 
     @computed_once
     def files(self) -> Lookup:
@@ -84,14 +89,16 @@ class Intake:
             for layout in dict.fromkeys(route.layout for route in self.routes)
         )
         needs_opening = self._among(r for r in self.routes if not r.layout.reads_lines)
-        inspected = self._requests.rows.join(heads, "file_path", "left").selectExpr(
+        broken = self.contents.files.faults.groupBy("file_path").agg(F.min("fault").alias("broken"))
+        requests = self._requests.rows.join(broken, "file_path", "left")
+        inspected = requests.join(heads, "file_path", "left").selectExpr(
             "* EXCEPT (opening)",
             f"CASE WHEN {needs_opening} THEN opening END AS opening",
-            f"CASE {faults} END AS fault",
+            f"coalesce(broken, CASE {faults} END) AS fault",
         )
-        outcome = """CASE WHEN first_line_no IS NULL THEN 'absent'
+        outcome = """CASE WHEN first_line_no IS NULL AND broken IS NULL THEN 'absent'
             WHEN fault IS NOT NULL THEN 'faulty' ELSE 'ok' END"""
-        return Lookup.of(inspected.withColumn("outcome", F.expr(outcome)))
+        return Lookup.of(inspected.withColumn("outcome", F.expr(outcome)).drop("broken"))
 
     def unsupported(self) -> DataFrame:
         """The descriptors that have a type and a data file, but no route for it."""

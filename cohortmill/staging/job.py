@@ -46,12 +46,14 @@ class StagingRun:
         self.intake = Intake(uploads, routes, skip=with_status(area.log(), Status.FINISHED_STAGING))
         self.id = self.intake.run
         self.strictness = strictness
-        self._unstored: set[Route | str] = {META, *self.intake.routes}
+        self._routes = [route for route in self.intake.routes if route.loaded]
+        self._unstored: set[Route | str] = {META, *self._routes}
+        self._bad_ids: list[DataFrame] = []
 
     @property
     def tables(self) -> list[StagingTable]:
         """The tables that the routes fill."""
-        return _tables_of(self.intake.routes)
+        return _tables_of(self._routes)
 
     @property
     def change_sets(self) -> DataFrame:
@@ -87,14 +89,16 @@ class StagingRun:
 
     def load(self, routes: Sequence[Route] | None = None) -> None:
         """Append the typed rows of some routes, by default all, unless this run has already."""
-        routes = [route for route in routes or self.intake.routes if route in self._unstored]
+        routes = [route for route in routes or self._routes if route in self._unstored]
         scanning = [route for route in routes if route.layout.reads_lines]
-        if len(scanning) < 2:
+        lane, apart = self.intake.routes.index, self.intake.contents.by_route
+        if apart is not None:
+            self._append_tables({r: apart.get(lane(r), self.intake.lines.limit(0)) for r in routes})
+        elif len(scanning) < 2:
             self._append_tables(dict.fromkeys(routes, self.intake.lines))
         else:
             # Lines are sorted into a folder per route once, so that no route scans the others'.
             with temporary_table(self._lines_by_route(scanning), "lane") as routed:
-                lane = self.intake.routes.index
                 self._append_tables({r: routed.where(f"lane = {lane(r)}") for r in routes})
         self._unstored.difference_update(routes)
 
@@ -104,11 +108,8 @@ class StagingRun:
         routing = self.intake.routing().withColumnRenamed("outcome", "problem")
         problems = routing.where(~F.col("problem").isin(ignored))
         spoiled = [
-            self.rows(table)
-            .where("bad_numbers > 0")
-            .selectExpr("stage_meta_id", f"'{table.name}' AS staging_table", "bad_numbers")
-            for table in self.tables
-            if table.has_numbers
+            *(_bad_numbers(self.rows(table), table) for table in self.tables if table.has_numbers),
+            *self._bad_ids,
         ]
         if spoiled:
             counts = (
@@ -166,15 +167,23 @@ class StagingRun:
         return lanes.join(self.intake.lines, ["file_path"])
 
     def _append_tables(self, lines: Mapping[Route, DataFrame]) -> None:
+        files = {route: self.intake.readable([route], self._files) for route in lines}
+
         def append(table: StagingTable) -> None:
-            parts = [self._sorted_rows(r, lines[r]) for r in lines if r.table == table]
+            parts = [self._sorted_rows(r, lines[r], files[r]) for r in lines if r.table == table]
             self.area.append(table.name, reduce(DataFrame.unionByName, parts), self.id)
 
-        run_together(self.area.spark, [partial(append, table) for table in _tables_of(lines)])
+        def count_bad_ids(route: Route) -> None:
+            bad = route.layout.bad_ids(lines[route], files[route], route.table)
+            if bad is not None:
+                totals = bad.groupBy("stage_meta_id").agg(F.sum("bad_numbers").alias("bad_numbers"))
+                self._bad_ids.append(checkpoint(_bad_numbers(totals, route.table)))
+
+        appends = [partial(append, table) for table in _tables_of(lines)]
+        run_together(self.area.spark, appends + [partial(count_bad_ids, route) for route in lines])
 
-    def _sorted_rows(self, route: Route, lines: DataFrame) -> DataFrame:
+    def _sorted_rows(self, route: Route, lines: DataFrame, files: Lookup) -> DataFrame:
         carry = ["stage_meta_id", "line_no"] if route.table.keeps_line_no else ["stage_meta_id"]
-        files = self.intake.readable([route], self._files)
         rows = route.layout.read_sorted(lines, files, route.table, carry)
         if route.supplement:
             more = route.supplement(self._accepted(self.intake.catalog).rows)
@@ -182,6 +191,11 @@ class StagingRun:
         return rows
 
 
+def _bad_numbers(rows: DataFrame, table: StagingTable) -> DataFrame:
+    named = f"'{table.name}' AS staging_table"
+    return rows.where("bad_numbers > 0").selectExpr("stage_meta_id", named, "bad_numbers")
+
+
 def _all_accepted(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("change_set_id").agg(F.bool_and("accepted").alias("accepted"))
 

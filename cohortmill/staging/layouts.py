@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.text import literals
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.ordering import packed_order, place_in_task
-from cohortmill.sources.lines import OPENING_LINES, content_lines, data_rows
+from cohortmill.sources.lines import OPENING_LINES, data_rows
 from cohortmill.staging.descriptor_ids import descriptor_number
 from cohortmill.staging.tables import StagingTable
 
@@ -57,13 +57,23 @@ class Layout(ABC):
         """The typed rows, each task's in the table's order. ``carry`` has ``stage_meta_id``."""
         return self.read(lines, files, table, carry).sortWithinPartitions(*table.order)
 
+    def bad_ids(self, lines: DataFrame, files: Lookup, table: StagingTable) -> DataFrame | None:
+        """``stage_meta_id, bad_numbers`` for cells that belong to a whole line, not to one row."""
+        return None
 
-def _typed(text: DataFrame, table: StagingTable, carry: Sequence[str]) -> DataFrame:
-    numbers = {field.name: field.number for field in table.fields if field.number}
+
+def _is_bad_number(text: str, number: str) -> str:
+    return f"if({text} NOT IN ('', '{NA}') AND {number} IS NULL, 1, 0)"
+
+
+def _typed(
+    text: DataFrame, table: StagingTable, carry: Sequence[str], unparsed: slice = slice(None)
+) -> DataFrame:
+    numbers = {field.name: field.number for field in table.fields[unparsed] if field.number}
     parsed = text.selectExpr(
         "*", *(f"{kind.parse_sql(f'`{name}`')} AS `_{name}`" for name, kind in numbers.items())
     )
-    bad = [f"if(`{name}` != '{NA}' AND `_{name}` IS NULL, 1, 0)" for name in numbers]
+    bad = [_is_bad_number(f"`{name}`", f"`_{name}`") for name in numbers]
     columns = [
         f"`_{name}` AS `{name}`" if name in numbers else f"`{name}`" for name in table.columns
     ]
@@ -166,7 +176,24 @@ class Matrix(Layout):
     def read_text(
         self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
     ) -> DataFrame:
-        return self._as_table(self.observations(lines, files, carry), table, carry)
+        ids = self._id_columns[: len(table.fields) - 2]
+        named = _named([*ids, "column_name", "cell_text"], table)
+        return self.observations(lines, files, carry).selectExpr(*carry, *named)
+
+    def read(
+        self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
+    ) -> DataFrame:
+        rows = self._with_typed_ids(self._rows(lines, files), table)
+        return self._as_table(self._melt(rows, carry), table, carry)
+
+    def bad_ids(self, lines: DataFrame, files: Lookup, table: StagingTable) -> DataFrame | None:
+        """An id is one cell of its line, however many rows that line gives, and even if none."""
+        ids = zip(table.fields[:-2], self._id_columns)
+        bad = [_is_bad_number(name, f.number.parse_sql(name)) for f, name in ids if f.number]
+        if not bad:
+            return None
+        counted = f"{' + '.join(bad)} AS bad_numbers"
+        return self._rows(lines, files).selectExpr("stage_meta_id", counted)
 
     def read_sorted(
         self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
@@ -179,21 +206,16 @@ class Matrix(Layout):
         *ids, label, _ = table.fields
         if table.sort_by != tuple(field.name for field in (label, *ids)):
             return super().read_sorted(lines, files, table, carry)
-        by_ids = (
-            field.number.parse(name) if field.number else F.expr(_text_or_null(name))
-            for field, name in zip(ids, self._id_columns)
-        )
         ranks = {"file_rank": descriptor_number("stage_meta_id"), "line_rank": place_in_task()}
         rows = (
-            self._rows(lines, files.narrow(_rank_columns))
-            .sortWithinPartitions("stage_meta_id", *by_ids)
+            self._with_typed_ids(self._rows(lines, files.narrow(_rank_columns)), table)
+            .sortWithinPartitions("stage_meta_id", *self._id_columns[: len(ids)])
             .withColumns(ranks)
         )
         cells = self._melt(rows, [*carry, *ranks], "column_rank").withColumn(
             "cell_rank", packed_order(file_rank=24, column_rank=18, line_rank=21)
         )
-        carry = [*carry, "cell_rank"]
-        typed = _typed(self._as_table(cells, table, carry), table, carry)
+        typed = self._as_table(cells, table, [*carry, "cell_rank"])
         return typed.sortWithinPartitions("cell_rank", *table.order).drop("cell_rank")
 
     @property
@@ -232,9 +254,19 @@ class Matrix(Layout):
             f"column_name IS NOT NULL AND if(cell_text IS NULL, {self.pads}, {observed})"
         )
 
+    def _with_typed_ids(self, rows: DataFrame, table: StagingTable) -> DataFrame:
+        """Parse the ids once per line, before the line is melted."""
+        typed = {
+            name: field.number.parse(name) if field.number else F.expr(_text_or_null(name))
+            for field, name in zip(table.fields[:-2], self._id_columns)
+        }
+        return rows.withColumns(typed)
+
     def _as_table(self, cells: DataFrame, table: StagingTable, carry: Sequence[str]) -> DataFrame:
         ids = self._id_columns[: len(table.fields) - 2]
-        return cells.selectExpr(*carry, *_named([*ids, "column_name", "cell_text"], table))
+        values = [*ids, _text_or_null("column_name"), _text_or_null("cell_text")]
+        named = (f"{value} AS `{name}`" for value, name in zip(values, table.columns, strict=True))
+        return _typed(cells.selectExpr(*carry, *named), table, carry, unparsed=slice(-2, None))
 
 
 def _rank_columns(files: DataFrame) -> DataFrame:
@@ -297,20 +329,6 @@ class ClinicalDefinitions(Layout):
         )
 
 
-@dataclass(frozen=True)
-class KeyValueLines(Layout):
-    """Lines ``name: value`` or just ``name``, for a table of two columns. Repeats stay."""
-
-    name: str = "key_value"
-
-    def read_text(
-        self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
-    ) -> DataFrame:
-        parts = [f"btrim(get(split(content, ':', 2), {part}), ' ' || chr(9))" for part in (0, 1)]
-        rows = content_lines(lines, files).where("NOT skipped")
-        return rows.selectExpr(*carry, *_named(parts, table))
-
-
 HEADERLESS = Headerless()
 RECORD = Record()
 CLINICAL_VALUES = ClinicalValues()
@@ -318,4 +336,3 @@ CLINICAL_DEFINITIONS = ClinicalDefinitions()
 GENE_MATRIX = Matrix("gene_matrix", GENE_IDS, missing=(NA,), pads=True)
 SPARSE_MATRIX = Matrix("sparse_matrix", missing=(NA,))
 FULL_MATRIX = Matrix("full_matrix")
-KEY_VALUE_LINES = KeyValueLines()

@@ -34,9 +34,11 @@ from cohortmill.staging.shapes import file_shapes
 from cohortmill.staging.tables import Field, StagingTable, texts
 
 
-def _load(spark: SparkSession, data_dir: str, *chosen: Route) -> StagingRun:
+def _load(
+    spark: SparkSession, data_dir: str, *chosen: Route, table: str = "study_files"
+) -> StagingRun:
     """Load every readable file of the routes, and report the others and the bad numbers."""
-    uploads = uploaded_files(spark, data_dir)
+    uploads = uploaded_files(spark, data_dir, table)
     run = StagingRun(StagingArea.scratch(spark), uploads, chosen, Strictness.LENIENT)
     run.load()
     run.report()
@@ -235,6 +237,13 @@ def stage_study_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage_route(spark, data_dir, routes.STUDY_TAGS, ["cancer_study_identifier"])
 
 
+def stage_tag_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the nested tags files of ``tagged_study_files``, each entry with its section."""
+    route = replace(routes.STUDY_TAGS, supplement=None)
+    run = _load(spark, data_dir, route, table="tagged_study_files")
+    return _stored(run, route.table, ["cancer_study_identifier"])
+
+
 def stage_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage resource definitions and links, and show each link with its definition."""
     run = _load(spark, data_dir, routes.RESOURCE_DEFINITIONS, *routes.RESOURCE_LINKS)

@@ -6,7 +6,7 @@ A set of routes is a plain tuple. To stage a type of your own, extend one::
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -18,14 +18,13 @@ from cohortmill.staging.layouts import (
     FULL_MATRIX,
     GENE_MATRIX,
     HEADERLESS,
-    KEY_VALUE_LINES,
     RECORD,
     SPARSE_MATRIX,
     Layout,
     Record,
 )
 from cohortmill.staging.tables import StagingTable
-from cohortmill.staging.tags import descriptor_tags
+from cohortmill.staging.tags import OUTLINE, descriptor_tags
 
 DATA_FILE_KEY = "data_filename"
 
@@ -36,7 +35,8 @@ class Route:
 
     A type is ``genetic_alteration_type/datatype``; without any, every type will do. The condition
     is SQL over the catalog. ``file_key`` is the descriptor key that names the file, and
-    ``supplement`` derives further rows of the table from the catalog itself.
+    ``supplement`` derives further rows of the table from the catalog itself. The files of a route
+    that is not ``loaded`` are only checked, for an area that has no use for their rows.
     """
 
     table: StagingTable
@@ -45,6 +45,7 @@ class Route:
     condition: str = "true"
     file_key: str = DATA_FILE_KEY
     supplement: Callable[[DataFrame], DataFrame] | None = None
+    loaded: bool = True
 
     def takes_sql(self) -> str:
         """SQL over the catalog: whether a descriptor takes this route."""
@@ -107,15 +108,14 @@ GENERIC_ASSAYS = Route(
 )
 
 DRIVER_ANNOTATIONS = Route(tables.DRIVER_ANNOTATIONS, RECORD, file_key="annotations_filename")
+ALLELE_SEGMENTS = Route(tables.ALLELE_SEGMENTS, RECORD, file_key="allele_segments_filename")
 RESOURCE_DEFINITIONS = _resources(tables.RESOURCE_DEFINITION, "DEFINITION")
 RESOURCE_LINKS = (
     _resources(tables.RESOURCE_STUDY, "STUDY"),
     _resources(tables.RESOURCE_PATIENT, "PATIENT"),
     _resources(tables.RESOURCE_SAMPLE, "SAMPLE"),
 )
-STUDY_TAGS = Route(
-    tables.STUDY_TAGS, KEY_VALUE_LINES, file_key="tags_file", supplement=descriptor_tags
-)
+STUDY_TAGS = Route(tables.STUDY_TAGS, OUTLINE, file_key="tags_file", supplement=descriptor_tags)
 
 CLINICAL_ROUTES = (PATIENT_ATTRIBUTES, PATIENT_VALUES, SAMPLE_ATTRIBUTES, SAMPLE_VALUES)
 STANDARD_ROUTES = (
@@ -137,4 +137,15 @@ STANDARD_ROUTES = (
     GENERIC_ASSAYS,
 )
 # Files that accompany a study without having a type of their own.
-COMPANION_ROUTES = (DRIVER_ANNOTATIONS, RESOURCE_DEFINITIONS, *RESOURCE_LINKS, STUDY_TAGS)
+COMPANION_ROUTES = (
+    DRIVER_ANNOTATIONS,
+    ALLELE_SEGMENTS,
+    RESOURCE_DEFINITIONS,
+    *RESOURCE_LINKS,
+    STUDY_TAGS,
+)
+
+
+def loading_only(*loaded: Route) -> tuple[Route, ...]:
+    """The standard routes, of which all but these only check their files."""
+    return tuple(replace(route, loaded=route in loaded) for route in STANDARD_ROUTES)

@@ -1,24 +1,17 @@
 WITH
 -- include staging/uploaded_files
-, study_properties AS (
-    FROM properties
-    WHERE meta_path IN (SELECT meta_path FROM properties WHERE meta_key = 'type_of_cancer')
-),
-tags AS (
-    SELECT meta_path, meta_key AS tag, meta_value AS tag_value FROM study_properties
-    WHERE meta_key NOT IN ('', 'cancer_study_identifier', 'genetic_alteration_type', 'datatype',
-        'stable_id', 'data_filename', 'type_of_cancer', 'name', 'description', 'pmid', 'citation',
-        'reference_genome', 'tags_file', 'groups')
-    UNION ALL
-    SELECT DISTINCT meta_path, meta_key, trim(entry)
-    FROM study_properties, unnest(string_split(meta_value, ';')) AS entries(entry)
-    WHERE meta_key = 'groups' AND trim(entry) != ''
-    UNION ALL
-    SELECT meta_path, trim(split_part(text, ':', 1), ' ' || chr(9)),
-        trim(regexp_extract(text, ':(.*)', 1), ' ' || chr(9))
-    FROM descriptors JOIN lines ON file_path = paths['tags_file']
-    WHERE text != '' AND NOT starts_with(text, '#')
-)
+,
+-- include staging/outline_entries
+FROM outline_entries
+UNION ALL BY NAME
 SELECT meta_path, coalesce(props['cancer_study_identifier'], '') AS cancer_study_identifier,
-    nullif(tag, '') AS tag, nullif(tag_value, '') AS tag_value
-FROM tags JOIN descriptors USING (meta_path)
+    meta_key AS tag,
+    unnest(if(meta_key = 'groups',
+        list_distinct([nullif(regexp_replace(name, '^[[:space:]]+|[[:space:]]+$', '', 'g'), '')
+            FOR name IN string_split(meta_value, ';')]),
+        [nullif(meta_value, '')])) AS tag_value
+FROM descriptors JOIN properties USING (meta_path)
+WHERE map_contains(props, 'type_of_cancer') AND meta_key NOT IN (
+    '', 'cancer_study_identifier', 'genetic_alteration_type', 'datatype', 'stable_id',
+    'data_filename', 'type_of_cancer', 'name', 'description', 'pmid', 'citation',
+    'reference_genome', 'tags_file')

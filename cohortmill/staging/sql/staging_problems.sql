@@ -24,8 +24,9 @@ bad_cells AS (
     SELECT meta_path, staging_table FROM definitions
     WHERE priority_text NOT IN ('', 'NA') AND priority IS NULL
     UNION ALL
-    SELECT meta_path, staging_table FROM observations
-    WHERE layout = 'gene_matrix' AND second_id != 'NA' AND entrez_gene_id IS NULL
+    SELECT meta_path, staging_table FROM matrices JOIN kept_lines USING (data_path)
+    WHERE layout = 'gene_matrix' AND NOT is_header AND cells[id_places[2]] NOT IN ('', 'NA')
+        AND TRY_CAST(regexp_extract(cells[id_places[2]], '^[+-]?[0-9]+$') AS BIGINT) IS NULL
     UNION ALL
     SELECT meta_path, staging_table FROM observations WHERE cell != 'NA' AND (
         staging_table = 'cna_discrete' AND as_tinyint IS NULL

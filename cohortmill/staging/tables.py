@@ -43,8 +43,9 @@ class StagingTable:
     """A table's own columns and the order in which its rows are stored.
 
     Every stored row also has ``stage_meta_id``, the id of its descriptor, and ``bad_numbers``, the
-    count of its cells that became null for being no numbers. ``keeps_other`` adds the map
-    ``other`` for a file's remaining columns, and ``keeps_line_no`` the row's place in the file.
+    count of its own cells that became null for being no numbers; the ids of a melted line are
+    counted apart. ``keeps_other`` adds the map ``other`` for a file's remaining columns, and
+    ``keeps_line_no`` the row's place in the file.
     """
 
     name: str
@@ -276,6 +277,16 @@ DRIVER_ANNOTATIONS = StagingTable(
     ),
     sort_by=("hugo_symbol", "entrez_gene_id", "sample_id"),
 )
+ALLELE_SEGMENTS = StagingTable(
+    "allele_segments",
+    (
+        _SAMPLE,
+        Field("chromosome", required=True),
+        *numbers(UNSIGNED_INT, "loc_start", "loc_end"),
+        *numbers(INT, "total_copy_number", "minor_copy_number"),
+    ),
+    sort_by=("sample_id", "chromosome", "loc_start"),
+)
 RESOURCE_DEFINITION = StagingTable(
     "resource_definition",
     (
@@ -304,5 +315,5 @@ RESOURCE_SAMPLE = StagingTable(
     sort_by=("sample_id", "resource_id"),
 )
 STUDY_TAGS = StagingTable(
-    "study_tags", (Field("tag", required=True), Field("tag_value")), sort_by=("tag",)
+    "study_tags", texts("section", "tag", "tag_value"), sort_by=("line_no",), keeps_line_no=True
 )

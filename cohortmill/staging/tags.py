@@ -1,9 +1,18 @@
-"""The free-form tags that a study's own descriptor carries."""
+"""The free-form tags of a study: those of its tags file, and those that its descriptor carries."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.text import strip_white_space
+from cohortmill.operators.lookup import Lookup
+from cohortmill.operators.materialize import checkpoint
+from cohortmill.operators.ordering import with_running
+from cohortmill.sources.lines import content_lines
+from cohortmill.staging.layouts import Layout
+from cohortmill.staging.tables import StagingTable
 
 # Keys of a study descriptor that are single-valued fields of the study, or name a file.
 STUDY_FIELDS = (
@@ -30,5 +39,62 @@ def descriptor_tags(catalog: DataFrame) -> DataFrame:
         .select("stage_meta_id", F.explode("other").alias("tag", "value"))
         .where(~tag.isin("", *STUDY_FIELDS))
         .select("stage_meta_id", "tag", F.explode(values).alias("tag_value"))
-        .withColumn("bad_numbers", F.lit(0))
+        .selectExpr("*", "string(NULL) AS section", "bigint(NULL) AS line_no", "0 AS bad_numbers")
     )
+
+
+@dataclass(frozen=True)
+class Outline(Layout):
+    """Indented entries ``tag: value``, ``- item`` or just ``value``, between comments and blanks.
+
+    An entry with a tag and no value is a heading. It encloses the entries after it, up to the first
+    that is indented no further; an item counts as one space deeper. Each entry is a row, whose
+    ``section`` joins the tags of the headings around it with ``/``. Nothing is quoted.
+
+    No stack walks the file. For each indent that a heading has, a running maximum finds the last
+    entry that is indented no further, so even one huge file is read by many tasks.
+    """
+
+    name: str = "outline"
+
+    def read_text(
+        self, lines: DataFrame, files: Lookup, table: StagingTable, carry: Sequence[str]
+    ) -> DataFrame:
+        place = ["stage_meta_id", "line_no"]
+        entries = checkpoint(_entries(content_lines(lines, files), {*place, *carry}))
+        levels = entries.where("is_heading").selectExpr("stage_meta_id", "indent AS level")
+        last = """CASE WHEN indent <= level
+            THEN struct(line_no, is_heading AND indent = level AS encloses, tag) END"""
+        by_level = Lookup.of(levels.distinct()).join(entries.drop("tag_value"), ["stage_meta_id"])
+        sections = (
+            with_running(
+                by_level, ["stage_meta_id", "level"], ["line_no"], {}, {"last": F.expr(last)}
+            )
+            .where("indent > level AND last.encloses")
+            .groupBy(*place)
+            .agg(F.expr("array_join(sort_array(collect_list(last)).tag, '/') AS section"))
+        )
+        return entries.join(sections, place, "left").select(*carry, *table.columns)
+
+
+def _entries(lines: DataFrame, kept: set[str]) -> DataFrame:
+    text = F.col("text")
+    is_item, parts = text.startswith("- "), F.split(text, ":", 2)
+    is_pair = ~is_item & text.contains(":")
+    marked = F.when(is_item, F.expr("substr(text, 3)")).when(is_pair, F.get(parts, 1))
+    value = marked.otherwise(text)
+    spaces = F.length("content") - F.length(F.ltrim("content"))
+    return (
+        lines.withColumn("text", strip_white_space(F.col("content")))
+        .where("text != '' AND NOT startswith(text, '#')")
+        .select(
+            *sorted(kept),
+            (spaces + is_item.cast("int")).alias("indent"),
+            F.when(is_pair, strip_white_space(parts[0])).alias("tag"),
+            F.nullif(strip_white_space(value), F.lit("")).alias("tag_value"),
+        )
+        .withColumn("is_heading", F.expr("tag IS NOT NULL AND tag_value IS NULL"))
+    )
+
+
+OUTLINE = Outline()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortmill.dataset import SCHEMAS
+from cohortmill.dataset import OPTIONAL_SCHEMAS, SCHEMAS
 from cohortmill.operators.lookup import BROADCAST_SETTING
 
 # These make small data take the paths of large data: nothing is broadcast, no partitions merge.
@@ -28,7 +28,9 @@ LARGE_DATA_SETTINGS = {
 
 def data_dir(name: str) -> str:
     """One of the dataset folders under TEST_DATA_DIR."""
-    return str(Path(os.environ["TEST_DATA_DIR"], name))
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return str(Path(root, name))
 
 
 @contextmanager
@@ -72,7 +74,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a dataset folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        present = (name for name in OPTIONAL_SCHEMAS if Path(folder, f"{name}.parquet").exists())
+        for name in (*SCHEMAS, *present):
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 

@@ -1,5 +1,6 @@
 """The staging job: what it stores, what it refuses, and how it recovers."""
 
+import re
 from functools import partial
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from cohortmill.dataset import uploaded_files
 from cohortmill.operators.concurrency import run_together
+from cohortmill.sources import lines
 from cohortmill.sources.descriptors import find_descriptors, uploads_without_descriptors
 from cohortmill.sources.uploads import LineTable
 from cohortmill.staging import routes, tables
@@ -205,7 +207,7 @@ def test_tags_come_from_the_tags_file_and_the_descriptor(spark):
     area = StagingArea.scratch(spark)
     stage(area, uploads, [routes.STUDY_TAGS])
     assert bag(area.table(tables.STUDY_TAGS), "tag", "tag_value") == bag(
-        [("groups", "A"), ("groups", "B"), ("funder", "none"), ("site", "a: b"), ("pilot", None)]
+        [("groups", "A"), ("groups", "B"), ("funder", "none"), ("site", "a: b"), (None, "pilot")]
     )
 
 
@@ -249,3 +251,63 @@ def test_lines_are_split_once_without_a_shuffle_or_python(spark, route):
     plan = plan_of(Intake(uploaded_files(spark, data_dir("sf0.001")), [route]).read(route, []))
     assert plan.count("split(if") == 1
     assert "hashpartitioning" not in plan and "Python" not in plan
+
+
+def expression_upload(*rows: str) -> dict[str, list[str]]:
+    header = "|".join(["Hugo_Symbol|Entrez_Gene_Id", *(f"S{number}" for number in range(50))])
+    return {"meta_e": descriptor("MRNA_EXPRESSION/CONTINUOUS", "e"), "e": tsv(header, *rows)}
+
+
+def test_a_bad_gene_id_counts_once_per_line(spark):
+    uploads = demo.uploads(
+        spark,
+        filled=expression_upload("G|x" + "|1" * 50),
+        missing=expression_upload("G|x" + "|NA" * 50),
+        both=expression_upload("G|x|1|y", "G|1.5"),
+        sound=expression_upload("G|NA|1", "G||1", "G"),
+    )
+    area = StagingArea.scratch(spark)
+    verdicts = stage(area, uploads, [routes.EXPRESSION], Strictness.WHOLE_CELLS)
+    assert bag(verdicts.where("accepted"), "change_set_id") == bag([("sound",)])
+    counts = bag([("filled", 1), ("missing", 1), ("both", 3)])
+    assert bag(area.problems(), "change_set_id", "cells") == counts
+
+
+def test_gene_ids_are_parsed_before_the_melt(spark):
+    intake = Intake(demo.uploads(spark, u=expression_upload("G|1|2")), [routes.EXPRESSION])
+    before, after = plan_of(intake.read(routes.EXPRESSION, [])).split("posexplode")
+    parsing = re.compile(r"try_cast\(.* as bigint\)")
+    assert parsing.search(before) and not parsing.search(after)
+
+
+def test_headers_are_found_without_sorting_any_text(spark, monkeypatch):
+    plans, measured = [], lines.measured
+
+    def recording(rows, **metrics):
+        plans.append(plan_of(rows))
+        return measured(rows, **metrics)
+
+    monkeypatch.setattr(lines, "measured", recording)
+    plans.append(plan_of(lines.file_heads(uploaded_files(spark, data_dir("sf0.001")).table)))
+    sorted_columns = re.findall(r"\) Sort\nInput (.*)", "".join(plans))
+    assert sorted_columns and not any("line_text" in columns for columns in sorted_columns)
+
+
+def test_tags_keep_the_headings_around_them(spark):
+    outline = [
+        "site: lung", "funding:", "  # note", "  grants:", "  - a: 1", "  year: 2020", "loose"
+    ]
+    files = {"meta_study": ["type_of_cancer: x", "tags_file: t", "pilot: yes"], "t": outline}
+    area = StagingArea.scratch(spark)
+    stage(area, demo.uploads(spark, u=files), [routes.STUDY_TAGS])
+    assert bag(area.table(tables.STUDY_TAGS), "section", "tag", "tag_value") == bag(
+        [
+            (None, "pilot", "yes"),
+            (None, "site", "lung"),
+            (None, "funding", None),
+            ("funding", "grants", None),
+            ("funding/grants", None, "a: 1"),
+            ("funding", "year", "2020"),
+            (None, None, "loose"),
+        ]
+    )

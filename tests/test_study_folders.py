@@ -3,15 +3,17 @@
 import gzip
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from cohortmill.functions.text import BYTE_ORDER_MARK
-from cohortmill.sources import storage
+from cohortmill.sources import storage, uploads
 from cohortmill.sources.lines import read_lines
 from cohortmill.sources.uploads import NoDescriptorError, StudyFolders
 from cohortmill.staging import routes, tables
 from cohortmill.staging.area import StagingArea
+from cohortmill.staging.intake import Intake
 from cohortmill.staging.job import stage_folders
 from tests.demo import descriptor, tsv, write_files
 from tests.support import bag, settings
@@ -26,9 +28,8 @@ def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path):
     with settings(
         spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}
     ):
-        lines = read_lines(
-            spark, [write_files(tmp_path, files), f"{tmp_path}/key=value"], F.lit(True)
-        )
+        folder = write_files(tmp_path, files)
+        lines = read_lines(spark, [f"file:{folder}/{name}" for name in files])
     assert bag(lines) == bag(
         (f"file:{tmp_path}/{name}", line_no, text)
         for name, texts in files.items()
@@ -113,3 +114,69 @@ def test_names_that_start_with_a_dot_or_an_underscore_are_read_like_any_other(sp
     case_lists = area.descriptors().where("stable_id != ''")
     assert bag(case_lists, "stable_id") == bag([("all",), ("few",)])
     assert bag(run.problems(), "change_set_id", "problem") == bag([("broken", "absent")])
+
+
+def test_a_broken_upload_fails_alone(spark, tmp_path):
+    segments, kind = tsv("ID|loc.end", "S1|7"), "COPY_NUMBER_ALTERATION/SEG"
+    names = {
+        "sound": "plain.seg",
+        "colon": "t 10:30.txt",
+        "rooted": "/gone.txt",
+        "root": "/",
+        "folder": "inner",
+        "cut": "cut.seg.gz",
+        "fake": "fake.parquet",
+        "lost": "lost.parquet",
+    }
+    for upload, name in names.items():
+        files = dict.fromkeys(["plain.seg", "t 10:30.txt", "inner/x", "fake.parquet"], segments)
+        write_files(tmp_path / upload, files | {"meta_a:b": descriptor(kind, name)})
+    # The damage is made up for the test.
+    packed = gzip.compress("\n".join([*segments, *map(str, range(9000))]).encode())
+    (tmp_path / "cut/cut.seg.gz").write_bytes(packed[:-500])
+
+    area = StagingArea.scratch(spark)
+    run = stage_folders(area, {u: [f"{tmp_path}/{u}"] for u in names}, [routes.CNA_SEGMENTS])
+    assert bag(area.finished(), "change_set_id") == bag([("sound",), ("colon",)])
+    assert bag(area.table(tables.CNA_SEGMENTS), "sample_id", "loc_end") == {("S1", 7): 2}
+    absent = [(upload, "absent") for upload in ("rooted", "root", "folder", "lost")]
+    faulty = [("cut", "faulty"), ("fake", "faulty")]
+    assert bag(run.problems(), "change_set_id", "problem") == bag(absent + faulty)
+
+
+def test_only_the_named_files_are_read_and_each_route_has_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(uploads, "FILES_PER_READ", 1)
+    files = {
+        "study/meta_types": descriptor("CANCER_TYPE/CANCER_TYPE", "../types.txt"),
+        "study/meta_a": descriptor("COPY_NUMBER_ALTERATION/SEG", "a.seg"),
+        "study/meta_b": descriptor("COPY_NUMBER_ALTERATION/SEG", "b.seg"),
+    }
+    named = ["types.txt", "study/a.seg", "study/b.seg"]
+    write_files(tmp_path, files | dict.fromkeys([*named, "other/types.txt", "other/a.seg"], ["x"]))
+    folders = StudyFolders(spark, {"upload": [f"{tmp_path}/study"]})
+    intake = Intake(folders, [routes.CANCER_TYPES, routes.CNA_SEGMENTS])
+    paths = [(f"file:{tmp_path}/{name}",) for name in named]
+    assert bag(intake.lines, "file_path") == bag(paths)
+    assert bag(intake.contents.by_route[1], "file_path") == bag(paths[1:])
+
+
+def test_parquet_parts_are_staged_like_text(spark, tmp_path):
+    kind = "CLINICAL/TIMELINE"
+    text = tsv("PATIENT_ID|START_DATE|AGENT|NOTE", "P1|5|a|", "P2||NA|", "P3|soon||b", "P4|-7||")
+    files = {"meta_text": descriptor(kind, "t"), "meta_parts": descriptor(kind, "t.parquet")}
+    write_files(tmp_path, files | {"t": text, "t.parquet/_SUCCESS": []})
+    parts = [
+        {"PATIENT_ID": ["P1", "P2"], "START_DATE": [5, None], "AGENT": ["a", "NA"]},
+        {"Note": ["b", ""], "start.date": ["soon", "-7"], "patient_id": ["P3", "P4"]},
+        {"Note": ["#tab\tand\nline"]},
+    ]
+    for number, columns in enumerate(parts):
+        pq.write_table(pa.table(columns), tmp_path / f"t.parquet/{number}", row_group_size=1)
+
+    area = StagingArea.scratch(spark)
+    run = stage_folders(area, [str(tmp_path)], [routes.TIMELINE])
+    rows = area.table(tables.TIMELINE).selectExpr("patient_id", "start_date", "string(other)")
+    twice = [("P1", 5, "{agent -> a}"), ("P2", None, "{}"), ("P3", None, "{note -> b}")]
+    once = [(None, None, "{note -> #tab\tand\nline}")]
+    assert bag(rows) == bag(2 * [*twice, ("P4", -7, "{}")] + once)
+    assert bag(run.problems(), "problem", "cells") == {("bad_numbers", 1): 2}

@@ -13,11 +13,11 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortmill.dataset import SCHEMAS
+from cohortmill.dataset import OPTIONAL_SCHEMAS, SCHEMAS
 from cohortmill.functions.text import BYTE_ORDER_MARK
 from cohortmill.sources.zone import Status
 from cohortmill.staging import routes
-from cohortmill.staging.layouts import ClinicalValues, Matrix, Record
+from cohortmill.staging.layouts import CLINICAL_IDS, ClinicalValues, Matrix, Record
 from cohortmill.staging.routes import Route
 
 NUMBERS = [
@@ -88,10 +88,14 @@ VALUES = {
 
 def write_dataset(folder: Path, seed: int | None) -> str:
     """Write all tables, or with no seed only their schemas. Needs an active Spark session."""
-    rows = dict.fromkeys(SCHEMAS, []) if seed is None else _Builder(seed).tables()
-    for name, schema in SCHEMAS.items():
-        table = pa.Table.from_pylist(rows[name], to_arrow_schema(StructType.fromDDL(schema)))
-        pq.write_table(table, folder / f"{name}.parquet")
+    return write_tables(folder, {} if seed is None else _Builder(seed).tables())
+
+
+def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
+    """Write a dataset with these rows. Its other tables are empty."""
+    for name, schema in (SCHEMAS | OPTIONAL_SCHEMAS).items():
+        fields = to_arrow_schema(StructType.fromDDL(schema))
+        pq.write_table(pa.Table.from_pylist(rows.get(name, []), fields), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -112,7 +116,7 @@ class _Builder(random.Random):
             for row in mutations
             if row["tumor_sample_barcode"] == "S0"
         ]
-        return {
+        tables = {
             "study_files": self.study_files(),
             "change_set_log": [self.log_entry(self.choice(change_sets)) for _ in range(90)],
             "staged_meta": meta,
@@ -131,7 +135,76 @@ class _Builder(random.Random):
             "reference_genome": [
                 {"reference_genome_id": key, "genome_name": "hg19"} for key in (4, 2)
             ],
+            "staged_allele_segments": staged(3000, self.allele_segment),
+            "tagged_study_files": self.tagged_files(),
         }
+        tables["study_files"] += self.assay_files()
+        return tables
+
+    def allele_segment(self) -> dict:
+        numbers = ("loc_start", "loc_end", "total_copy_number", "minor_copy_number")
+        segment = {name: self.choice([-1, 0, 1, 2, 5, 6, 9, None]) for name in numbers}
+        return segment | {"sample_id": self.choice(SAMPLES), "chromosome": self.choice("1X")}
+
+    def tagged_files(self) -> list[dict]:
+        entries = [
+            "a:", "b: ", ":", "c: d: e", "- f:", "-  g", "-h: i", "-", "j", "# k", "l: #", ""
+        ]
+        rows = []
+        for number in range(8):
+            descriptor = [f"tags_file: ../f{self.randrange(9)}/tags"]
+            outline = [
+                self.choice(["", " ", "  ", "   ", " \t "]) + e for e in self.choices(entries, k=50)
+            ]
+            rows += self.numbered(f"u/f{number}/meta_study", descriptor)
+            rows += self.numbered(f"u/f{number}/tags", outline)
+        return rows
+
+    def assay_files(self) -> list[dict]:
+        """Sound uploads to one study whose disorderly cells do name its patients and samples."""
+        subjects = ["P1", "P2", "P3", "S1", "S2", "S3", "S4", "NAME", "a0", "b1", ""]
+        ids = ["GA|x", "GB GA  GB|x|y", "|z", "NOPE", "GB|", "S1", "S2", "S3", ""]
+        pools = {"patient_id": subjects, "id": subjects, "gene": SYMBOLS}
+        pools["genes_in_region"] = ["GA, GB,GA,", " ,", "NA", "NOPE,\u00a0GA"]
+        cells = [*NUMBERS, *NON_NUMBERS, ">8", "<.5", ">", "> 1", "<1e999"]
+        matrices = [routes.PROTEIN_LEVELS, routes.GENERIC_ASSAYS, routes.GENE_PANELS]
+        records = [routes.TIMELINE, routes.CNA_SEGMENTS, routes.GISTIC_PEAKS, routes.MUTSIG]
+        rows = []
+        for number in range(8):
+            study = "cancer_study_identifier: assayed"
+            files = {"meta_study": [study, "type_of_cancer: lung"]} if number in (1, 5) else {}
+            patients = [[self.choice(subjects[:3]), "61"]]
+            samples = [[*map(self.choice, (subjects[:3], subjects[3:7], "ab"))] for _ in range(4)]
+            tables = [
+                (routes.PATIENT_VALUES, [["#a", "b"]] * 4 + [["PATIENT_ID", "AGE"], *patients]),
+                (routes.SAMPLE_VALUES, [["#a", "b", "c"]] * 4 + [[*CLINICAL_IDS, "SAMPLE_TYPE"], *samples]),
+            ]
+            for route in matrices * 2 + [routes.GENESET_SCORES] * 3:
+                body = [
+                    [self.choice(ids), *self.choices(cells, k=self.randint(4, 7))] for _ in range(5)
+                ]
+                tables.append((route, [["id", *self.choices(subjects, k=6)], *body]))
+            for route in records:
+                header = [*(field.source for field in route.table.fields), "AGENT"]
+                body = [[self.choice(pools.get(name, cells)) for name in header] for _ in range(6)]
+                tables.append((route, [header, *body, body[0]]))
+            for place, (route, lines) in enumerate(tables):
+                alteration, datatype = self.choice(route.types[:2]).split("/")
+                files[f"d{place}"] = ["\t".join(line) for line in lines]
+                files[f"meta_{place}"] = [
+                    study,
+                    f"genetic_alteration_type: {alteration}",
+                    f"datatype: {datatype}",
+                    f"data_filename: d{place}",
+                    f"stable_id: {self.choice('abcd')}{place - 2}",
+                    self.choice(
+                        ["profile_name: x", "profile_name: x", "profile_name: x", "no: name"]
+                    ),
+                    f"patient_level: {self.choice(['true', '1', 'TRUE', '', ''])}",
+                ]
+            for name, lines in files.items():
+                rows += self.numbered(f"v{number}/f/{name}", lines)
+        return rows
 
     def log_entry(self, change_set_id: str) -> dict:
         status = self.choice(
