@@ -1,11 +1,13 @@
 """An audit of a production database's keys. Parquet enforces no constraint by itself."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.functions.text import literals
 from cohortmill.operators.materialize import write_scratch
 from cohortmill.publishing.model import TABLES
 from cohortmill.publishing.production import Snapshot
@@ -18,6 +20,9 @@ _KEYS_OF = {
     "sample_id": "sample",
     "genetic_profile_id": "genetic_profile",
     "mutation_event_id": "mutation_event",
+    "clinical_event_id": "clinical_event",
+    "generic_entity_id": "generic_entity",
+    "gistic_roi_id": "gistic",
 }
 _INTERNAL_IDS_OF = {"clinical_patient": "patient", "clinical_sample": "sample"}
 _USES_SCHEMA = "target_table string, column_name string, keyed_table string, key bigint"
@@ -27,8 +32,9 @@ def audit(snapshot: Snapshot) -> DataFrame:
     """``checked_rows`` and ``violations`` per key column and rule, for the tables that have rows.
 
     A table's own key must not be a ``repeated_key`` nor leave a ``skipped_key`` below the highest,
-    and a key of another table must not be a ``dangling_key``. Each table is scanned once, and only
-    counts per key are shuffled, so a study that owns most rows makes no large task.
+    other than those of replaced studies. A key of another table must not be a ``dangling_key``.
+    Each table is scanned once, and only counts per key are shuffled, so a study that owns most rows
+    makes no large task.
     """
     tables = snapshot.model["tables"] if snapshot.model else []
     nothing = empty_table(snapshot.production.spark, _USES_SCHEMA)
@@ -37,12 +43,14 @@ def audit(snapshot: Snapshot) -> DataFrame:
 
     column, checked = ["target_table", "column_name"], F.expr("sum(count) AS checked_rows")
     keys = counts.where("target_table = keyed_table")
+    highest = F.greatest(F.max("key"), _by_table(snapshot.last_keys))
+    skipped = highest - F.expr("count_if(key > 0)") - _by_table(snapshot.removed_keys)
     own = (
         keys.groupBy(*column)
         .agg(
             checked,
             F.expr("sum(count - 1) AS repeated"),
-            F.expr("greatest(max(key), 0) - count_if(key > 0) AS skipped"),
+            skipped.alias("skipped"),
         )
         .selectExpr(
             *column,
@@ -60,6 +68,11 @@ def audit(snapshot: Snapshot) -> DataFrame:
     return foreign.unionByName(own)
 
 
+def _by_table(numbers: Mapping[str, int]) -> Column:
+    entries = F.create_map(*map(F.lit, chain(*numbers.items()))).cast("map<string, bigint>")
+    return F.coalesce(F.try_element_at(entries, "target_table"), F.lit(0))
+
+
 def _key_uses(snapshot: Snapshot, tables: list[str]) -> Iterator[DataFrame]:
     for table in tables:
         keys_of = _KEYS_OF | {"internal_id": _INTERNAL_IDS_OF.get(table, table)}
@@ -69,4 +82,7 @@ def _key_uses(snapshot: Snapshot, tables: list[str]) -> Iterator[DataFrame]:
             if column in keys_of
         ]
         if uses:
-            yield snapshot[table].selectExpr(f"stack({len(uses)}, {', '.join(uses)})")
+            stacked = snapshot[table].selectExpr(f"stack({len(uses)}, {', '.join(uses)})")
+            optional = literals("", *TABLES[table].optional)
+            named = stacked.toDF("target_table", "column_name", "keyed_table", "key")
+            yield named.where(f"key IS NOT NULL OR column_name NOT IN ({optional})")

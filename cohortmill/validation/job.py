@@ -2,25 +2,32 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.dataset import Dataset
+from cohortmill.operators.concurrency import run_together
 from cohortmill.operators.materialize import measured
 from cohortmill.publishing.admission import finished_change_sets
 from cohortmill.sources.change_sets import ChangeSets, only
 from cohortmill.sources.zone import Status, Zone, new_run_id, with_status
+from cohortmill.validation.identifiers import BLANK_IDS_SCHEMA, find_blank_ids
 from cohortmill.validation.rules import find_violations, screen_molecular_rows
 
 
 @dataclass(frozen=True)
 class Check:
-    """A kind of validation: the table of its findings, and how to find them."""
+    """A kind of validation: the table of its findings, and how to find them.
+
+    A check that is ``part_of`` another one runs along with that, under the same log entries.
+    """
 
     table: str
     schema: str
     find: Callable[[Dataset, DataFrame], DataFrame]
+    part_of: str | None = None
 
 
 ALL_RULES = Check(
@@ -35,10 +42,16 @@ MOLECULAR_SCREEN = Check(
     "bad_copy_numbers bigint, is_clean boolean",
     screen_molecular_rows,
 )
+BLANK_IDS = Check(
+    "blank_ids", f"{BLANK_IDS_SCHEMA}, change_set_id string", find_blank_ids, ALL_RULES.table
+)
 
 
 def validate(
-    dataset: Dataset, zone: Zone, change_sets: ChangeSets | None = None, check: Check = ALL_RULES
+    dataset: Dataset,
+    zone: Zone,
+    change_sets: ChangeSets | None = None,
+    check: Check = ALL_RULES,
 ) -> int:
     """Validate finished change sets, store the findings in ``zone`` and count the change sets.
 
@@ -53,11 +66,18 @@ def validate(
     if metrics["count"]:
         run = f"{check.table}-{new_run_id()}"
         zone.mark(chosen, Status.STARTED_VALIDATION, run)
-        zone.append(check.table, check.find(dataset, chosen), run)
+        parts = [check, *(part for part in (BLANK_IDS,) if part.part_of == check.table)]
+        run_together(
+            zone.spark, [partial(_store, part, dataset, chosen, zone, run) for part in parts]
+        )
         zone.mark(chosen, Status.FINISHED_VALIDATION, run)
     return metrics["count"]
 
 
+def _store(check: Check, dataset: Dataset, change_sets: DataFrame, zone: Zone, run: str) -> None:
+    zone.append(check.table, check.find(dataset, change_sets), run)
+
+
 def unchecked(change_sets: DataFrame, zone: Zone, check: Check) -> DataFrame:
     """Those of the change sets that have not been through a check yet."""
     return change_sets.join(_finishes(zone, check), "change_set_id", "left_anti")
@@ -73,4 +93,4 @@ def findings(zone: Zone, check: Check = ALL_RULES) -> DataFrame:
 
 def _finishes(zone: Zone, check: Check) -> DataFrame:
     finishes = with_status(zone.log(), Status.FINISHED_VALIDATION)
-    return finishes.where(F.col("run").startswith(f"{check.table}-"))
+    return finishes.where(F.col("run").startswith(f"{check.part_of or check.table}-"))

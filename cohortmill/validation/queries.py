@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmill.dataset import open_dataset, uploaded_files
 from cohortmill.publishing.roster import Roster
 from cohortmill.sources.zone import Zone, new_run_id
-from cohortmill.validation import clinical, files, samples
-from cohortmill.validation.job import findings, validate
+from cohortmill.staging.area import StagingArea
+from cohortmill.staging.job import StagingRun, Strictness
+from cohortmill.validation import clinical, files, identifiers, samples
+from cohortmill.validation.job import BLANK_IDS, findings, validate
 
 
 def validate_change_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +23,17 @@ def validate_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.blank_required_columns(uploaded_files(spark, data_dir))
 
 
+def validate_blank_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the blank ids of staged matrices, driver annotations and resources."""
+    area, uploads = StagingArea.scratch(spark), uploaded_files(spark, data_dir)
+    run = StagingRun(area, uploads, identifiers.CHECKED_ROUTES, Strictness.LENIENT)
+    run.load()
+    area.append(BLANK_IDS.table, identifiers.blank_ids(run.rows), run.id)
+    report = area.read(BLANK_IDS.table, identifiers.BLANK_IDS_SCHEMA).drop("run")
+    paths = run.intake.catalog.select("stage_meta_id", "meta_path")
+    return paths.join(report, ["stage_meta_id"]).select("meta_path", *report.columns[1:])
+
+
 def quarantine_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every matrix cell that should be a number but isn't, so that its owner can fix it."""
     quarantine = Zone.scratch(spark)

@@ -1,17 +1,19 @@
 """The rules that staged rows are held to before they are published."""
 
+from collections import ChainMap
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.dataset import STAGED_TABLES, Dataset
+from cohortmill.dataset import STAGED_TABLES, Dataset, rows_of_descriptors
 from cohortmill.functions.text import is_blank
 from cohortmill.operators.concurrency import run_together
 from cohortmill.operators.lookup import Lookup
 from cohortmill.publishing.admission import STUDY
 from cohortmill.publishing.genes import GeneIndex
 from cohortmill.publishing.roster import Roster, mutation_rows
+from cohortmill.sources.change_sets import only
 
 _IS_DISCRETE = "datatype IN ('DISCRETE', 'DISCRETE_LONG')"
 _NO_COPY_NUMBER = "NOT coalesce(gene_value IN (-2, -1, 0, 1, 2), false)"
@@ -41,11 +43,14 @@ END"""
 def find_violations(dataset: Dataset, change_sets: DataFrame) -> DataFrame:
     """Count the rows of some finished change sets that break a rule, per descriptor and rule.
 
-    Each table is scanned once and reduced to one tally per descriptor and subject. Only the tallies
-    are joined to the roster, which is that of the dataset's whole queue.
+    Their rows of each table are reduced to one tally per descriptor and subject. Only the tallies
+    are joined to the roster, which is that of their studies over the dataset's whole queue.
     """
-    roster = Roster(dataset)
-    chosen = dataset["staged_meta"].join(change_sets, "change_set_id", "left_semi")
+    meta = dataset["staged_meta"]
+    chosen = only(meta, change_sets)
+    related = meta.join(chosen.select(STUDY).distinct(), STUDY, "left_semi")
+    roster = Roster(ChainMap({"staged_meta": related}, dataset))
+    staged = rows_of_descriptors(dataset, chosen)
 
     def descriptors() -> Lookup:
         turns = roster.descriptors.select("stage_meta_id", "turn")
@@ -63,7 +68,7 @@ def find_violations(dataset: Dataset, change_sets: DataFrame) -> DataFrame:
     lineage, known_subjects, genes = run_together(
         chosen.sparkSession, [descriptors, subjects, lambda: GeneIndex(dataset["gene"])]
     )
-    tables = {name: dataset[name] for name in STAGED_TABLES}
+    tables = {name: staged[name] for name in STAGED_TABLES}
     tables["staged_maf"] = genes.with_matches(tables["staged_maf"])
     tallies = reduce(DataFrame.union, (_tallies(name, rows) for name, rows in tables.items()))
     described = lineage.join(tallies, ["stage_meta_id"], costly=True)
@@ -98,6 +103,7 @@ def _tallies(name: str, rows: DataFrame) -> DataFrame:
 
 def screen_molecular_rows(dataset: Dataset, change_sets: DataFrame) -> DataFrame:
     """One row per change set with the faults that don't depend on any other change set."""
+    dataset = rows_of_descriptors(dataset, only(dataset["staged_meta"], change_sets))
     mutations = GeneIndex(dataset["gene"]).with_matches(mutation_rows(dataset))
 
     def counted(rows: DataFrame, unknown_gene: str, no_copy_number: str) -> DataFrame:
