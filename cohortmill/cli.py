@@ -17,7 +17,9 @@ from cohortmill.publishing.events import BY_ALLELE, BY_SITE
 from cohortmill.publishing.job import PublishRun
 from cohortmill.publishing.model import CORE_MODEL, TABLES, Model
 from cohortmill.publishing.production import Production
+from cohortmill.publishing.replacement import replace_studies
 from cohortmill.session import build_session
+from cohortmill.sources.change_sets import only
 from cohortmill.sources.uploads import NoDescriptorError
 from cohortmill.staging.area import StagingArea
 from cohortmill.staging.export import area_dataset
@@ -26,7 +28,7 @@ from cohortmill.staging.routes import COMPANION_ROUTES, STANDARD_ROUTES
 from cohortmill.streaming.files import log_stream
 from cohortmill.streaming.followers import publish_arrivals, screen_arrivals
 from cohortmill.validation.integrity import audit
-from cohortmill.validation.job import findings
+from cohortmill.validation.job import ALL_RULES, BLANK_IDS, findings
 
 SHOWN_ROWS = 50
 
@@ -69,13 +71,12 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
     """report the staged rows that are blank, impossible or would not be published"""
-    area = StagingArea(spark, args.area)
-    count = validate_area(area, open_dataset(spark, args.lookups), args.change_sets or None)
+    area, chosen = StagingArea(spark, args.area), args.change_sets or None
+    count = validate_area(area, open_dataset(spark, args.lookups), chosen)
     print(f"Validated {count} change set(s).")
-    report = findings(area)
-    if args.change_sets:
-        report = report.where(F.col("change_set_id").isin(args.change_sets))
+    report, blanks = (only(findings(area, check), chosen) for check in (ALL_RULES, BLANK_IDS))
     _show("Findings:", report.orderBy(F.desc("violations")))
+    _show("Blank ids:", blanks.orderBy(F.desc("blank_rows")))
     return 0
 
 
@@ -100,6 +101,15 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
         time.sleep(args.every)
 
 
+def _replace(spark: SparkSession, args: argparse.Namespace) -> int:
+    """replace published studies by their newest full upload"""
+    dataset = area_dataset(StagingArea(spark, args.area), open_dataset(spark, args.lookups))
+    replaced = replace_studies(dataset, Production(spark, args.production))
+    if not _show("Replaced:", replaced):
+        print("No published study has been uploaded again.")
+    return 0
+
+
 def _clone(spark: SparkSession, args: argparse.Namespace) -> int:
     """start a new database from an existing one, without copying its data"""
     print(f"Cloned to {Production(spark, args.production).clone(args.target).root}.")
@@ -159,6 +169,7 @@ _COMMANDS = {
     "validate": (_validate, ("change_sets", "--area", "--lookups")),
     "publish": (_publish, ("change_sets", *_PUBLISHING)),
     "follow": (_follow, (*_PUBLISHING, "--every")),
+    "replace": (_replace, ("--area", "--lookups", "--production")),
     "clone": (_clone, ("target", "--production")),
     "compact": (_compact, ("--production",)),
     "status": (_status, ("--area", "--production")),

@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from cohortmill.dataset import open_dataset, uploaded_files
 from cohortmill.operators.concurrency import run_together
-from cohortmill.plans.importing import import_uploads
+from cohortmill.plans.importing import import_uploads, publish_area
 from cohortmill.publishing import views
 from cohortmill.publishing.admission import STUDY, earlier_half, finished_change_sets
 from cohortmill.publishing.job import PublishRun, publish
 from cohortmill.publishing.model import Model
-from cohortmill.publishing.production import Production
+from cohortmill.publishing.production import Production, Snapshot
+from cohortmill.publishing.replacement import replace_studies
 from cohortmill.publishing.revisions import addition_summary, clone_growth, mutation_placement
 from cohortmill.sources.zone import Status, with_status
-from cohortmill.staging import tables
+from cohortmill.staging import routes, tables
 from cohortmill.staging.area import StagingArea
 from cohortmill.staging.job import StagingRun, stage
-from cohortmill.staging.routes import CLINICAL_ROUTES
 from cohortmill.validation.integrity import audit
 
 
@@ -42,12 +42,96 @@ def import_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select(STUDY, "change_set_id", "type_of_cancer_id", *counted)
 
 
+def _import(spark: SparkSession, data_dir: str, model: Model, *loaded: routes.Route) -> Snapshot:
+    """Check all files of the uploads, stage those that the model needs, and publish from there."""
+    area, production = StagingArea.scratch(spark), Production.scratch(spark)
+    needed = routes.loading_only(routes.PATIENT_VALUES, routes.SAMPLE_VALUES, *loaded)
+    stage(area, uploaded_files(spark, data_dir), needed)
+    publish_area(area, open_dataset(spark, data_dir), production, model=model)
+    return production.snapshot()
+
+
+def _import_matrix(
+    spark: SparkSession, data_dir: str, table: str, route: routes.Route
+) -> DataFrame:
+    snapshot = _import(spark, data_dir, Model.of(table), route)
+    return views.by_profile_and_sample(snapshot, table).drop("genetic_profile_id", "sample_id")
+
+
+def publish_timeline_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import patients' timelines as keyed clinical events with their free attributes."""
+    model = Model.of("clinical_event_data")
+    return views.timeline(_import(spark, data_dir, model, routes.TIMELINE))
+
+
+def publish_cna_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import segmented copy numbers under the keys of their study and sample."""
+    snapshot = _import(spark, data_dir, Model.of("copy_number_seg"), routes.CNA_SEGMENTS)
+    return views.by_sample(snapshot, "copy_number_seg", "sample_id")
+
+
+def publish_protein_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import protein levels, with each antibody's genes resolved."""
+    return _import_matrix(spark, data_dir, "protein_level", routes.PROTEIN_LEVELS)
+
+
+def publish_generic_assays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import generic assays of samples or patients, keeping their detection limits."""
+    model = Model.of("generic_assay_value")
+    return views.assay_values(_import(spark, data_dir, model, routes.GENERIC_ASSAYS))
+
+
+def publish_gene_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the current link of each sample to a molecular profile and its gene panel."""
+    links = _import_matrix(spark, data_dir, "sample_profile", routes.GENE_PANELS)
+    names = (STUDY, "profile_stable_id", *views.SAMPLE_NAMES)
+    return links.select(*names, "change_set_id", "panel_id", "panels")
+
+
+def publish_geneset_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import gene-set scores, each paired with its p-value."""
+    scores = _import_matrix(spark, data_dir, "geneset_score", routes.GENESET_SCORES)
+    names = ("change_set_id", STUDY, "profile_stable_id", "geneset_id", *views.SAMPLE_NAMES)
+    return scores.select(*names, "score", "p_value")
+
+
+def publish_significant_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import recurrent copy-number peaks and rankings of mutated genes, resolving their genes."""
+    model, loaded = Model.of("gistic_to_gene", "mut_sig"), (routes.GISTIC_PEAKS, routes.MUTSIG)
+    return views.significant_genes(_import(spark, data_dir, model, *loaded))
+
+
+def replace_reloaded_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the queue, replace the studies that were uploaded again, and compare the two."""
+    dataset, production = open_dataset(spark, data_dir), Production.scratch(spark)
+    counted = {
+        "patients": "patient",
+        "samples": "sample",
+        "profiles": "genetic_profile",
+        "patient_values": "clinical_patient",
+        "mutations": "mutation",
+    }
+    earlier = {f"old_{name}": counted[name] for name in ("patients", "samples", "mutations")}
+
+    def summary(columns: dict[str, str]) -> DataFrame:
+        snapshot = production.snapshot()
+        counts = views.study_counts(snapshot, {name: snapshot[t] for name, t in columns.items()})
+        return counts.select(STUDY, "change_set_id", *columns)
+
+    publish(dataset, production)
+    before = summary(earlier).withColumnRenamed("change_set_id", "introduced_by")
+    replace_studies(dataset, production)
+    replaced = "change_set_id != introduced_by AS replaced"
+    compared = summary(counted).join(before, STUDY)
+    return compared.selectExpr(STUDY, "change_set_id", replaced, *counted, *earlier)
+
+
 def stage_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: stop staging after the clinical tables, run it twice more and count rows."""
     area, uploads = StagingArea.scratch(spark), uploaded_files(spark, data_dir)
     stopped = StagingRun(area, uploads)
     stopped.start()
-    run_together(spark, [stopped.store_descriptors, partial(stopped.load, CLINICAL_ROUTES)])
+    run_together(spark, [stopped.store_descriptors, partial(stopped.load, routes.CLINICAL_ROUTES)])
     stage(area, uploads)
     stage(area, uploads)
 

@@ -1,34 +1,5 @@
 WITH
--- include staging/uploaded_files
-, change_set_log AS (
-    SELECT upload AS change_set_id, 'FINISHED_STAGING' AS status, 0 AS logged_at
-        FROM finished_uploads
-),
-staged_meta AS (
-    SELECT meta_path AS stage_meta_id, props['cancer_study_identifier'] AS cancer_study_identifier,
-        genetic_alteration_type, datatype, props['stable_id'] AS stable_id, props AS other,
-        upload AS change_set_id
-    FROM descriptors
-),
-staged_patient_values AS (
-    SELECT meta_path AS stage_meta_id, first_id AS patient_id
-    FROM observations WHERE staging_table = 'patient_values'
-),
-staged_sample_values AS (
-    SELECT meta_path AS stage_meta_id, first_id AS patient_id, second_id AS sample_id,
-        label AS attr_id, cell AS attr_value
-    FROM observations WHERE staging_table = 'sample_values'
-),
-staged_maf AS (
-    SELECT meta_path AS stage_meta_id, texts['hugo_symbol'] AS hugo_symbol,
-        wholes['entrez_gene_id'] AS entrez_gene_id, texts['chromosome'] AS chromosome,
-        unsigned['start_position'] AS start_position, unsigned['end_position'] AS end_position,
-        texts['reference_allele'] AS reference_allele,
-        texts['variant_classification'] AS variant_classification,
-        texts['tumor_sample_barcode'] AS tumor_sample_barcode
-    FROM records WHERE staging_table = 'maf'
-),
--- include publishing/roster
+-- include plans/imported_roster
 SELECT cancer_study_identifier, change_set_id, other['type_of_cancer'] AS type_of_cancer_id,
     (SELECT count(*) FROM patients WHERE study = s.study) AS patients,
     (SELECT count(*) FROM samples WHERE study = s.study) AS samples,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.numbers import DOUBLE, INT
+from cohortmill.operators.covering import with_least_cover
 from cohortmill.operators.lookup import Lookup
 
 NORMAL_COPIES = 2
@@ -36,11 +37,36 @@ def sample_purities(samples: DataFrame, values: DataFrame) -> DataFrame:
     )
 
 
+def with_allele_segment(calls: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add ``segment_total`` and ``segment_minor`` of the shortest usable segment around each call.
+
+    Segments belong to a descriptor, sample and chromosome. Of equally long ones, the smallest total
+    counts, and then the smallest minor copy number, with none last.
+    """
+    usable = segments.where("coalesce(minor_copy_number, 0) BETWEEN 0 AND total_copy_number / 2")
+    preference = F.expr(
+        """struct(try_subtract(loc_end, loc_start) AS length, total_copy_number,
+            minor_copy_number IS NULL AS lacks_minor, minor_copy_number)"""
+    )
+    on = ("stage_meta_id", "sample_id", "chromosome")
+    covered = with_least_cover(
+        calls, "start_position", usable, ("loc_start", "loc_end"), on, preference
+    )
+    return covered.selectExpr(
+        "* EXCEPT (cover)",
+        "cover.total_copy_number AS segment_total",
+        "cover.minor_copy_number AS segment_minor",
+    )
+
+
 def with_allele_copies(calls: DataFrame, purities: DataFrame) -> DataFrame:
-    """Add the allele-specific copy number to mutation calls that have a ``sample_key``.
+    """Add the allele-specific copy number to mutation calls with a ``sample_key`` and a segment.
 
-    ``ASCN.*`` columns of the mutation file win over estimates, and ``method`` says what was used:
-    ``reported``, ``estimated``, ``assumed_diploid``, or ``unknown`` if reads or purity are lacking.
+    ``total_source`` says where the total and minor copy numbers come from: ``reported`` in the
+    ``ASCN.*`` columns of the mutation file, the call's ``segment``, or ``assumed`` to be diploid
+    for the sake of an estimate. Where none of these holds, it is null and so are they. ``method``
+    says the same of the mutant copies: ``reported``, ``estimated``, ``assumed_diploid``, or
+    ``unknown`` if reads or purity are lacking.
     """
 
     def reported(name: str) -> str:
@@ -50,22 +76,33 @@ def with_allele_copies(calls: DataFrame, purities: DataFrame) -> DataFrame:
     inputs = Lookup.of(purities).join(calls, ["sample_key"], "left").selectExpr(
         "*",
         f"{reported('total_copy_number')} AS reported_total",
-        f"{reported('minor_copy_number')} AS minor_copy_number",
+        f"{reported('minor_copy_number')} AS reported_minor",
         f"{reported('expected_alt_copies')} AS reported_alt",
         f"{ALLELE_FRACTION} AS allele_fraction",
     )
-    total = f"coalesce(reported_total, {NORMAL_COPIES})"
+    total = f"coalesce(reported_total, segment_total, {NORMAL_COPIES})"
     per_cell = f"allele_fraction * (purity * {total} + (1 - purity) * {NORMAL_COPIES}) / purity"
     estimate = "int(least(greatest(round(per_cell), 1), total_copy_number))"
+    source = """CASE
+        WHEN reported_total IS NOT NULL THEN 'reported'
+        WHEN segment_total IS NOT NULL THEN 'segment'
+        WHEN per_cell IS NOT NULL THEN 'assumed'
+    END"""
     method = """CASE
         WHEN reported_alt IS NOT NULL THEN 'reported'
         WHEN per_cell IS NULL THEN 'unknown'
-        WHEN reported_total IS NULL THEN 'assumed_diploid'
+        WHEN total_source = 'assumed' THEN 'assumed_diploid'
         ELSE 'estimated'
     END"""
     share = "try_divide(per_cell, expected_alt_copies)"
     return (
-        inputs.selectExpr("*", f"{total} AS total_copy_number", f"{per_cell} AS per_cell")
+        inputs.selectExpr("*", f"{per_cell} AS per_cell")
+        .selectExpr("*", f"{source} AS total_source")
+        .selectExpr(
+            "*",
+            f"CASE WHEN total_source IS NOT NULL THEN {total} END AS total_copy_number",
+            "if(total_source = 'segment', segment_minor, reported_minor) AS minor_copy_number",
+        )
         .selectExpr(
             "*",
             f"{method} AS method",

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.text import non_empty
 from cohortmill.operators.lookup import Lookup
-from cohortmill.operators.materialize import checkpoint, measured, write_scratch
+from cohortmill.operators.materialize import checkpoint
 from cohortmill.publishing.admission import STUDY
 from cohortmill.publishing.roster import Roster
 from cohortmill.sources.change_sets import ChangeSets, only
 from cohortmill.sources.commits import commit, latest_commit
-from cohortmill.sources.zone import Status, Zone, new_run_id
+from cohortmill.sources.zone import LOG, LOG_SCHEMA, Status, Zone, new_run_id
 
 _TABLE = "current_patient_value"
 _KEY = (STUDY, "patient_id", "attr_id")
@@ -22,63 +22,55 @@ _SCHEMA = (
 
 
 class CurrentValues(Zone):
-    """The stored table, split into shards by study.
+    """The stored table. An upsert appends only its own changes, and readers merge the runs."""
 
-    An upsert rewrites only the shards that it touches. The commit record says which run holds each.
-    """
+    def upsert(self, roster: Roster, change_sets: ChangeSets | None = None) -> int:
+        """Apply some change sets, by default all, and return the number of rows written.
 
-    def upsert(
-        self, roster: Roster, change_sets: ChangeSets | None = None, shards: int = 16
-    ) -> None:
-        """Apply some change sets, by default all. Those applied before are skipped.
-
-        The latest change set wins in whatever order they are applied. Within one, the greatest
-        value wins, and a null only if it has nothing else. The first upsert fixes ``shards``.
+        Those applied before are skipped. The latest change set wins in whatever order they are
+        applied. Within one, the greatest value wins, and a null only if it has nothing else.
         """
         version, record = latest_commit(self)
-        record = {"shards": shards, "runs": [], "holders": {}} | record
-        applied = self.log().where(F.col("run").isin(record["runs"]))
+        runs = record.get("runs", [])
+        applied = self.read(LOG, LOG_SCHEMA, runs)
         chosen = only(roster.queue.rows, change_sets)
         pending = checkpoint(chosen.join(applied, "change_set_id", "left_anti"))
         if pending.isEmpty():
-            return
+            return 0
 
         descriptors = roster.descriptors.rows.join(pending, ["turn", "change_set_id"])
         values = roster.dataset["staged_patient_values"].where(non_empty("patient_id"))
+        latest = "struct(finished_at, change_set_id, attr_value) AS latest"
         changes = (
             Lookup.of(descriptors.select("stage_meta_id", STUDY, "finished_at", "change_set_id"))
             .join(values, ["stage_meta_id"])
             .groupBy(*_KEY, "finished_at", "change_set_id")
             .agg(F.max("attr_value").alias("attr_value"))
-            .selectExpr(
-                *_KEY,
-                "struct(finished_at, change_set_id, attr_value) AS latest",
-                "1L AS versions",
-                f"string(pmod(xxhash64({STUDY}), {record['shards']})) AS shard",
-            )
-        )
-        changes, metrics = measured(changes, write_scratch, touched=F.collect_set("shard"))
-        holders = record["holders"]
-        stored = self._read_shards({s: holders[s] for s in metrics["touched"] if s in holders})
-        merged = (
-            changes.unionByName(stored)
-            .groupBy(*_KEY, "shard")
-            .agg(F.max("latest").alias("latest"), F.sum("versions").alias("versions"))
+            .selectExpr(*_KEY, latest, "1L AS versions")
         )
         run = new_run_id()
-        self.append(_TABLE, merged, run, partition_by=["shard"])
+        written = self.append(_TABLE, changes, run, count=F.count("*"))["count"]
         self.mark(pending, Status.FINISHED_PUBLISHING, run)
-        holders = holders | dict.fromkeys(metrics["touched"], run)
-        commit(self, version, record | {"runs": [*record["runs"], run], "holders": holders})
+        commit(self, version, {"runs": [*runs, run]})
+        return written
+
+    def compact(self) -> None:
+        """Rewrite all runs as one without the overwritten values, which readers need not merge."""
+        (version, record), run = latest_commit(self), new_run_id()
+        if len(record.get("runs", [])) > 1:
+            self.append(_TABLE, self._merged(record["runs"]), run)
+            self.append(LOG, self.read(LOG, LOG_SCHEMA, record["runs"]).drop("run"), run)
+            commit(self, version, {"runs": [run]})
 
     def table(self) -> DataFrame:
         """The current values, each with its change set and how many change sets have set it."""
-        _, record = latest_commit(self)
-        return self._read_shards(record.get("holders", {})).select(
-            *_KEY, "latest.attr_value", "latest.change_set_id", "versions"
-        )
+        merged = self._merged(latest_commit(self)[1].get("runs", []))
+        return merged.select(*_KEY, "latest.attr_value", "latest.change_set_id", "versions")
 
-    def _read_shards(self, holders: dict[str, str]) -> DataFrame:
-        folders = [f"{run}/{shard}" for shard, run in holders.items()]
-        stored = self.read(_TABLE, f"{_SCHEMA}, shard string", holders.values())
-        return stored.where(F.concat_ws("/", "run", "shard").isin(folders)).drop("run")
+    def _merged(self, runs: list[str]) -> DataFrame:
+        stored = self.read(_TABLE, _SCHEMA, runs).drop("run")
+        if len(runs) < 2:
+            return stored
+        return stored.groupBy(*_KEY).agg(
+            F.max("latest").alias("latest"), F.sum("versions").alias("versions")
+        )

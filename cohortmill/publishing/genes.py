@@ -39,6 +39,12 @@ class GeneIndex:
             "explode_outer(matched_genes) AS entrez_gene_id",
         )
 
+    def resolve_symbols(self, rows: DataFrame) -> DataFrame:
+        """Each row once per gene of its ``hugo_symbol``, or once with a null ``entrez_gene_id``."""
+        return self._by_symbol.join(rows, ["hugo_symbol"], "left").selectExpr(
+            "* EXCEPT (genes_by_symbol)", "explode_outer(genes_by_symbol) AS entrez_gene_id"
+        )
+
     def explain_matches(self, rows: DataFrame) -> DataFrame:
         """For each distinct symbol and id of the rows, which genes they match and how."""
         references = rows.groupBy("hugo_symbol", "entrez_gene_id").agg(

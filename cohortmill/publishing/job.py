@@ -12,7 +12,8 @@ from cohortmill.operators.concurrency import run_together
 from cohortmill.publishing.admission import ADMITTED, STUDY, finished_change_sets, line_up
 from cohortmill.publishing.keys import KeyedRoster
 from cohortmill.publishing.model import CORE_MODEL, Model
-from cohortmill.publishing.production import REFUSALS, Production
+from cohortmill.publishing.omissions import omissions
+from cohortmill.publishing.production import OMISSIONS, REFUSALS, Production
 from cohortmill.publishing.roster import STUDIES
 from cohortmill.publishing.rows import new_rows
 from cohortmill.sources.change_sets import ChangeSets, change_set_table, only
@@ -51,11 +52,16 @@ class PublishRun:
         self.roster = KeyedRoster(dataset, queue, self.base, model.events)
 
     def complete(self) -> None:
-        """Publish the queue. With nothing pending, nothing is written."""
+        """Publish the queue. With nothing pending, only refusals are written, if any is new."""
         if self.change_set_count:
             self.start()
-            run_together(self.production.spark, [self.write, self.report])
+            omitted = partial(report_omissions, self.roster, self.model, self.id)
+            run_together(self.production.spark, [self.write, self.report, omitted])
             self.finish()
+        else:
+            news = self.refusals().join(self.production.refusals(), "change_set_id", "left_anti")
+            if not news.isEmpty():
+                self.report()
 
     def start(self) -> None:
         """Log that publishing has started."""
@@ -86,7 +92,7 @@ class PublishRun:
             .join(self._finished, "change_set_id", "left_anti")
             .selectExpr("change_set_id", f"string(NULL) AS {STUDY}", "'unfinished' AS outcome")
         )
-        if STUDIES.table not in self.model.tables:
+        if STUDIES.table not in self.model.tables or not self.change_set_count:
             return unfinished
         return unfinished.union(new_rows(self.roster, "admission").where(f"NOT {ADMITTED}"))
 
@@ -95,6 +101,16 @@ class PublishRun:
         self._unwritten.remove(table)
 
 
+def report_omissions(roster: KeyedRoster, model: Model, run: str) -> None:
+    """Store what the model's tables leave out of the roster's live rows, and warn of it."""
+    if (omitted := omissions(roster, model.tables)) is not None:
+        production = roster.base.production
+        totals = production.append(OMISSIONS, omitted, run, count=F.sum("row_count"))
+        if totals["count"]:
+            message = "%d rows lack an id, subject, profile or gene; see %s"
+            logger.warning(message, totals["count"], production.path(OMISSIONS))
+
+
 def publish(
     dataset: Dataset,
     production: Production,

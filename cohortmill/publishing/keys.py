@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.dataset import Dataset
+from cohortmill.functions.text import non_empty
 from cohortmill.operators.concurrency import computed_once
 from cohortmill.operators.lookup import Lookup, total_size
 from cohortmill.operators.materialize import measured
@@ -15,14 +16,20 @@ from cohortmill.publishing.events import EventIdentity
 from cohortmill.publishing.genes import GeneIndex
 from cohortmill.publishing.production import Snapshot
 from cohortmill.publishing.roster import (
+    LINEAGE,
     PATIENTS,
     PROFILE_COLUMNS,
     PROFILES,
+    SAMPLES,
     STUDIES,
     Entity,
+    Mentions,
     Roster,
-    mutation_rows,
+    join_subjects,
 )
+from cohortmill.staging.tables import TIMELINE
+
+_EVENT_FIELDS = ("start_date", "stop_date", "event_type")
 
 
 class _Studies(NamedTuple):
@@ -68,10 +75,69 @@ class KeyedRoster(Roster):
     @computed_once
     def events(self) -> Lookup:
         """The distinct mutation events of each pending change set."""
-        calls = self.genes.resolve(self.placed(mutation_rows(self.dataset)))
-        events = self.identity.distinct_events(calls)
+        placed = self.mutation_mentions.join(self.descriptors.select(*LINEAGE), self.sample_ids)
+        events = self.identity.distinct_events(self.genes.resolve(placed))
         return self._number("mutation_event", events, ["turn", "event"], "mutation_event_id")
 
+    @computed_once
+    def clinical_events(self) -> Lookup:
+        """Each timeline row of a known patient, with its other cells as sorted ``attributes``."""
+        free = (name for name in TIMELINE.columns if name not in ("patient_id", *_EVENT_FIELDS))
+        named = ", ".join(f"'{name}', {name}" for name in free)
+        entries = f"concat(map_entries(map({named})), coalesce(map_entries(other), array()))"
+        staged, lineage = self.dataset["staged_timeline"], self.lineage(self.descriptors)
+        events = join_subjects(staged, lineage, self.patients, ("patient_id",)).selectExpr(
+            "turn",
+            "patient_key AS patient_id",
+            *_EVENT_FIELDS,
+            f"sort_array(filter({entries}, entry -> entry.value IS NOT NULL)) AS attributes",
+            "change_set_id",
+            "cancer_study_id",
+        )
+        return self._number("clinical_event", events, events.columns, "clinical_event_id")
+
+    @computed_once
+    def assay_entities(self) -> Lookup:
+        """What each assay file with a known profile measures, with the name that it gives it."""
+        entities = (
+            self.dataset["staged_generic_assay"]
+            .where(non_empty("entity_stable_id"))
+            .groupBy("stage_meta_id", "entity_stable_id")
+            .agg(
+                F.expr("min(attr_value) FILTER (WHERE attr_id = 'NAME' AND attr_value != '') name")
+            )
+        )
+        lineage = self.lineage(self.profiled_descriptors, PROFILES.key)
+        profiled = lineage.join(entities, ["stage_meta_id"], costly=True)
+        order = ["turn", "stage_meta_id", "entity_stable_id"]
+        return self._number("generic_entity", profiled, order, "generic_entity_id")
+
+    @computed_once
+    def peaks(self) -> Lookup:
+        """Each live row of a file of recurrent copy-number peaks."""
+        lineage = self.lineage(self.descriptors, "genetic_alteration_type")
+        peaks = lineage.join(self.dataset["staged_gistic"], ["stage_meta_id"])
+        return self._number("gistic", peaks, ["turn", *peaks.columns], "gistic_roi_id")
+
+    def with_study_key(self, rows: DataFrame) -> DataFrame:
+        """Add ``cancer_study_id`` to rows that name a study."""
+        return self.studies.select(STUDY, STUDIES.key).join(rows, [STUDY])
+
+    def lineage(self, descriptors: Lookup, *details: str) -> Lookup:
+        """The descriptors with their study's key, which then reaches rows without another join."""
+        return descriptors.narrow(lambda rows: self.with_study_key(rows.select(*LINEAGE, *details)))
+
+    def with_sample_key(self, rows: DataFrame | Mentions, lineage: Lookup) -> DataFrame:
+        """The rows of the lineage, once per known sample of their id, with its ``sample_key``."""
+        mentions = rows if isinstance(rows, Mentions) else Mentions(rows, ("sample_id",))
+        keys = self.samples.select(STUDY, "sample_id", "since", SAMPLES.key)
+        return mentions.join(lineage, keys)
+
+    def published_rows(self, table: str) -> DataFrame:
+        """A table's published rows of the studies that the queue adds to."""
+        rows = self.base[table]
+        return self._touched.rows_of(rows).select(*rows.columns) if self._touched else rows.limit(0)
+
     def enrol(self, entity: Entity, candidates: DataFrame) -> Lookup:
         order = ["since", *(name for name in candidates.columns if name != "since")]
         if self._touched is None:
@@ -106,7 +172,8 @@ class KeyedRoster(Roster):
             return self._touched.names.rows.selectExpr("*", no_descriptor)
         rows = self._touched.rows_of(self.base[entity.table])
         if entity == PROFILES:
-            return rows.selectExpr(*PROFILE_COLUMNS, PROFILES.key, no_descriptor)
+            level = "patient_level = 1 AS of_patients"
+            return rows.selectExpr(*PROFILE_COLUMNS, PROFILES.key, no_descriptor, level)
         if entity == PATIENTS:
             return rows.selectExpr(STUDY, "stable_id AS patient_id", "internal_id AS patient_key")
         samples = rows.selectExpr(

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from cohortmill.publishing.events import BY_SITE, EventIdentity
+from cohortmill.publishing.events import BY_ALLELE, BY_SITE, EventIdentity
 
 
 @dataclass(frozen=True)
 class ProductionTable:
     """A table's columns, the tables that it refers to or is derived from, and its surrogate key.
 
-    Every table also has ``change_set_id``, the change set that published the row.
+    Every table also has ``change_set_id``, the change set that published the row. Of rows that
+    agree in the columns ``unique``, if there are any, readers see only the latest ``revision``.
+    Keys of other tables that may be null are ``optional``.
     """
 
     own_columns: str
     needs: tuple[str, ...] = ()
     key: str | None = None
+    unique: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -123,10 +128,68 @@ TABLES = {
     "allele_specific_copy_number": ProductionTable(
         "mutation_event_id bigint, genetic_profile_id bigint, sample_id bigint, method string, "
         "purity double, allele_fraction double, total_copy_number int, minor_copy_number int, "
-        "expected_alt_copies int, cancer_cell_fraction double, clonal boolean, "
-        "cancer_study_id bigint",
+        "total_source string, expected_alt_copies int, cancer_cell_fraction double, "
+        "clonal boolean, cancer_study_id bigint",
         needs=("mutation_event", "genetic_profile", "clinical_sample"),
     ),
+    "clinical_event": ProductionTable(
+        "clinical_event_id bigint, patient_id bigint, start_date bigint, stop_date bigint, "
+        "event_type string, cancer_study_id bigint",
+        needs=("sample",),
+        key="clinical_event_id",
+    ),
+    "clinical_event_data": ProductionTable(
+        "clinical_event_id bigint, attr_id string, attr_value string, cancer_study_id bigint",
+        needs=("clinical_event",),
+    ),
+    "copy_number_seg": ProductionTable(
+        "sample_id bigint, chrom string, loc_start bigint, loc_end bigint, num_mark int, "
+        "seg_mean float, cancer_study_id bigint",
+        needs=("sample",),
+    ),
+    "gistic": ProductionTable(
+        "gistic_roi_id bigint, genetic_alteration_type string, chromosome string, "
+        "peak_start bigint, peak_end bigint, q_value double, cancer_study_id bigint",
+        needs=("cancer_study",),
+        key="gistic_roi_id",
+    ),
+    "gistic_to_gene": ProductionTable(
+        "gistic_roi_id bigint, hugo_symbol string, entrez_gene_id bigint, cancer_study_id bigint",
+        needs=("gistic",),
+    ),
+    "mut_sig": ProductionTable(
+        "hugo_symbol string, entrez_gene_id bigint, gene_rank bigint, n bigint, n_total bigint, "
+        "p_value double, q_value double, cancer_study_id bigint",
+        needs=("cancer_study",),
+    ),
+    "protein_level": ProductionTable(
+        "genetic_profile_id bigint, sample_id bigint, composite_element_ref string, "
+        "antibody string, entrez_gene_id bigint, protein_value float, cancer_study_id bigint",
+        needs=("sample", "genetic_profile"),
+    ),
+    "generic_entity": ProductionTable(
+        "generic_entity_id bigint, genetic_profile_id bigint, stable_id string, name string, "
+        "cancer_study_id bigint",
+        needs=("genetic_profile",),
+        key="generic_entity_id",
+    ),
+    "generic_assay_value": ProductionTable(
+        "genetic_profile_id bigint, generic_entity_id bigint, patient_id bigint, sample_id bigint, "
+        "assay_value string, limit_sign string, numeric_value double, cancer_study_id bigint",
+        needs=("sample", "generic_entity"),
+        optional=("patient_id", "sample_id"),
+    ),
+    "sample_profile": ProductionTable(
+        "genetic_profile_id bigint, sample_id bigint, panel_id string, panels bigint, "
+        "revision bigint, cancer_study_id bigint",
+        needs=("sample", "genetic_profile"),
+        unique=("cancer_study_id", "genetic_profile_id", "sample_id"),
+    ),
+    "geneset_score": ProductionTable(
+        "genetic_profile_id bigint, sample_id bigint, geneset_id string, score double, "
+        "p_value double, cancer_study_id bigint",
+        needs=("sample", "genetic_profile"),
+    ),
 }
 
 CORE_TABLES = (
@@ -161,5 +224,15 @@ class Model:
                 wanted.update(TABLES[name].needs)
         return cls(tuple(name for name in TABLES if name in wanted), events)
 
+    @classmethod
+    def from_record(cls, record: Mapping) -> Model:
+        """The inverse of :meth:`record`."""
+        identities = {identity.name: identity for identity in (BY_SITE, BY_ALLELE)}
+        return cls(tuple(record["tables"]), identities[record["events"]])
+
+    def record(self) -> dict[str, object]:
+        """The model as a commit record states it."""
+        return {"tables": list(self.tables), "events": self.events.name}
+
 
 CORE_MODEL = Model.of("admission", *CORE_TABLES)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from cohortmill.operators.concurrency import run_together
 from cohortmill.publishing.model import TABLES, Model
@@ -23,6 +24,11 @@ from cohortmill.sources.zone import (
 )
 
 REFUSALS = "refusals"
+OMISSIONS = "omissions"
+_OMISSIONS_SCHEMA = (
+    "change_set_id string, cancer_study_identifier string, stage_meta_id string, "
+    "target_table string, reason string, subject string, row_count bigint"
+)
 
 
 class Production(Zone):
@@ -31,9 +37,7 @@ class Production(Zone):
     def snapshot(self) -> Snapshot:
         """The database as of its latest commit."""
         version, record = latest_commit(self)
-        return Snapshot(
-            self, version, record.get("runs", {}), record.get("last_keys", {}), record.get("model")
-        )
+        return Snapshot(self, version, **record)
 
     def log(self) -> DataFrame:
         """Every start of publishing, and the finishes of committed runs."""
@@ -44,6 +48,10 @@ class Production(Zone):
         """What each run was asked to publish but refused."""
         return self.read(REFUSALS, TABLES["admission"].schema)
 
+    def omissions(self) -> DataFrame:
+        """What the publishes left out of the live rows, and why."""
+        return self.read(OMISSIONS, _OMISSIONS_SCHEMA).drop("run").distinct()
+
     def clone(self, root: str) -> Production:
         """Start a new database with the same content, without copying data or affecting this one.
 
@@ -79,19 +87,29 @@ class Snapshot:
     """One version of a database. It never shows part of a run, and never changes.
 
     ``runs`` maps each committed run to the root that holds it, or to None for the database's own.
-    ``last_keys`` has the highest surrogate key of each table that has one.
+    ``last_keys`` has the highest surrogate key of each table that has one, and ``removed_keys`` how
+    many keys below it went with replaced studies.
     """
 
     production: Production
     version: int
-    runs: Mapping[str, str | None]
-    last_keys: Mapping[str, int]
-    model: Mapping[str, object] | None
+    runs: Mapping[str, str | None] = field(default_factory=dict)
+    last_keys: Mapping[str, int] = field(default_factory=dict)
+    removed_keys: Mapping[str, int] = field(default_factory=dict)
+    model: Mapping[str, object] | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
         if self.model and table not in self.model["tables"]:
             raise KeyError(f"{self.production.root} does not keep the table {table}.")
-        return self._read(table, TABLES[table].schema)
+        rows, unique = self._read(table, TABLES[table].schema), TABLES[table].unique
+        if not unique or len(self.runs) < 2:
+            return rows
+        age = F.row_number().over(Window.partitionBy(*unique).orderBy(F.desc("revision")))
+        return rows.withColumn("age", age).where("age = 1").drop("age")
+
+    def only_runs(self, runs: Iterable[str]) -> Snapshot:
+        """This version with only some of its runs."""
+        return replace(self, runs={run: self.runs[run] for run in runs})
 
     def published(self) -> DataFrame:
         """The FINISHED_PUBLISHING row of each published change set."""
@@ -99,7 +117,7 @@ class Snapshot:
 
     def check_model(self, model: Model) -> None:
         """Refuse a model other than the database's, which would leave holes in its tables."""
-        if self.model and self.model != _describe(model):
+        if self.model and self.model != model.record():
             raise ValueError(f"{self.production.root} was published with {self.model}.")
 
     def with_run(self, run: str, model: Model, last_keys: Mapping[str, int]) -> Snapshot:
@@ -108,13 +126,13 @@ class Snapshot:
             self,
             runs={**self.runs, run: None},
             last_keys={**self.last_keys, **last_keys},
-            model=_describe(model),
+            model=model.record(),
         )
 
     def commit(self) -> None:
         """Make this content the next version. Fails if another was committed in the meantime."""
-        record = {"runs": self.runs, "last_keys": self.last_keys, "model": self.model}
-        commit(self.production, self.version, record)
+        recorded = ("runs", "last_keys", "removed_keys", "model")
+        commit(self.production, self.version, {name: getattr(self, name) for name in recorded})
 
     def _read(self, table: str, schema: str) -> DataFrame:
         spark = self.production.spark
@@ -123,7 +141,3 @@ class Snapshot:
             for run, home in self.runs.items()
         ]
         return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
-
-
-def _describe(model: Model) -> dict[str, object]:
-    return {"tables": list(model.tables), "events": model.events.name}

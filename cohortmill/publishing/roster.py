@@ -53,23 +53,40 @@ def join_known(rows: DataFrame, entities: Lookup, on: tuple[str, ...]) -> DataFr
     return entities.join(rows, on).where("since <= turn").drop("since")
 
 
-def join_subjects(
-    rows: DataFrame, lineage: Lookup, entities: Lookup, subject: tuple[str, ...]
-) -> DataFrame:
-    """Pair staged rows with their descriptor, and the known entities that ``subject`` names.
+class Mentions:
+    """How many staged rows each descriptor has for each subject. They are counted once at most."""
+
+    def __init__(self, rows: DataFrame, subject: tuple[str, ...]):
+        self._rows, self.subject = rows, subject
 
-    Where neither lookup can be broadcast, both are joined to the distinct descriptors and subjects
-    of the rows, so that the rows themselves are shuffled once at most.
-    """
+    @computed_once
+    def counts(self) -> DataFrame:
+        """``stage_meta_id``, the subject and ``_uses``."""
+        counted = self._rows.groupBy("stage_meta_id", *self.subject)
+        return checkpoint(counted.agg(F.expr("count(*) AS _uses")))
+
+    def join(self, lineage: Lookup, entities: Lookup) -> DataFrame:
+        """Pair the rows with their descriptor, and the known entities that their subject names.
+
+        Unless both lookups can be broadcast, they are joined to the distinct descriptors and
+        subjects of the rows, so that the rows themselves are shuffled once at most.
+        """
 
-    def look_up(mentions: DataFrame) -> DataFrame:
-        return join_known(lineage.join(mentions, ["stage_meta_id"]), entities, (STUDY, *subject))
+        def look_up(rows: DataFrame) -> DataFrame:
+            described = lineage.join(rows, ["stage_meta_id"])
+            return join_known(described, entities, (STUDY, *self.subject))
 
-    if lineage.fits_broadcast or entities.fits_broadcast:
-        return look_up(rows)
-    key = ["stage_meta_id", *subject]
-    counted = checkpoint(rows.groupBy(*key).agg(F.expr("count(*) AS _uses")))
-    return Lookup.of(look_up(counted)).join(rows, key, uses="_uses").drop("_uses")
+        if lineage.fits_broadcast and entities.fits_broadcast:
+            return look_up(self._rows)
+        key = ["stage_meta_id", *self.subject]
+        return Lookup.of(look_up(self.counts)).join(self._rows, key, uses="_uses").drop("_uses")
+
+
+def join_subjects(
+    rows: DataFrame, lineage: Lookup, entities: Lookup, subject: tuple[str, ...]
+) -> DataFrame:
+    """:meth:`Mentions.join`, for rows that are joined only once."""
+    return Mentions(rows, subject).join(lineage, entities)
 
 
 class Roster:
@@ -97,6 +114,7 @@ class Roster:
             *PROFILE_COLUMNS,
             f"{DECLARES} AS declares",
             f"{_NAMES_PROFILE} AS names_profile",
+            "coalesce(other['patient_level'] IN ('true', '1'), false) AS says_patient_level",
         )
         return Lookup.of(self.admission.judge(descriptors).where(ADMITTED).drop("outcome"))
 
@@ -109,7 +127,8 @@ class Roster:
     @computed_once
     def profiles(self) -> Lookup:
         """Each molecular profile, with the first descriptor that names it."""
-        first = "min(struct(turn AS since, stage_meta_id, genetic_alteration_type, datatype))"
+        first = """min(struct(turn AS since, stage_meta_id, genetic_alteration_type, datatype,
+            says_patient_level AS of_patients))"""
         named = self.descriptors.rows.where("names_profile").groupBy(*PROFILES.identity)
         profiles = named.agg(F.expr(f"{first} AS first")).select(*PROFILES.identity, "first.*")
         return self.enrol(PROFILES, profiles)
@@ -148,6 +167,11 @@ class Roster:
         profiles = self.profiles.narrow(lambda rows: rows.drop("stage_meta_id"))
         return Lookup.of(join_known(self.descriptors.rows, profiles, PROFILE_COLUMNS))
 
+    @computed_once
+    def mutation_mentions(self) -> Mentions:
+        """The staged mutations, by descriptor and sample id."""
+        return Mentions(mutation_rows(self.dataset), ("sample_id",))
+
     def live(
         self, rows: DataFrame, descriptors: Lookup | None = None, costly: bool = False
     ) -> DataFrame:

@@ -10,20 +10,24 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.numbers import DOUBLE, is_finite
 from cohortmill.operators.lookup import Lookup
+from cohortmill.publishing import assays, regions, timelines
 from cohortmill.publishing.admission import PUBLISHED, STUDY
-from cohortmill.publishing.allele_copies import sample_purities, with_allele_copies
+from cohortmill.publishing.allele_copies import (
+    sample_purities,
+    with_allele_copies,
+    with_allele_segment,
+)
 from cohortmill.publishing.case_lists import listed_samples
 from cohortmill.publishing.events import EVENT_KEY, keyword
 from cohortmill.publishing.keys import KeyedRoster
 from cohortmill.publishing.model import TABLES
 from cohortmill.publishing.roster import (
-    LINEAGE,
     PATIENTS,
     SAMPLES,
+    Mentions,
     Roster,
     join_known,
     join_subjects,
-    mutation_rows,
 )
 
 
@@ -32,19 +36,6 @@ def _new(roster: Roster, entities: Lookup) -> DataFrame:
     return roster.with_change_set(new.withColumnRenamed("since", "turn"))
 
 
-def _with_study_key(roster: KeyedRoster, rows: DataFrame) -> DataFrame:
-    return roster.studies.select(STUDY, "cancer_study_id").join(rows, [STUDY])
-
-
-def _lineage(roster: KeyedRoster, descriptors: Lookup, *details: str) -> Lookup:
-    """The descriptors with their study's key, which then reaches rows without a join of its own."""
-    return descriptors.narrow(lambda rows: _with_study_key(roster, rows.select(*LINEAGE, *details)))
-
-
-def _sample_keys(roster: KeyedRoster) -> Lookup:
-    return roster.samples.select(STUDY, "sample_id", "since", SAMPLES.key)
-
-
 def _with_properties(roster: KeyedRoster, rows: DataFrame, *names: str) -> DataFrame:
     properties = (f"other['{name}'] AS {name}" for name in names)
     described = roster.dataset["staged_meta"].selectExpr("stage_meta_id", *properties)
@@ -100,7 +91,7 @@ def studies(roster: KeyedRoster) -> DataFrame:
 
 def patients(roster: KeyedRoster) -> DataFrame:
     """New patients."""
-    return _with_study_key(roster, _new(roster, roster.patients)).withColumnsRenamed(
+    return roster.with_study_key(_new(roster, roster.patients)).withColumnsRenamed(
         {"patient_key": "internal_id", "patient_id": "stable_id"}
     )
 
@@ -110,19 +101,19 @@ def attribute_definitions(roster: KeyedRoster) -> DataFrame:
     level = F.expr("int(datatype <=> 'PATIENT_ATTRIBUTES') AS patient_attribute")
     descriptors = roster.descriptors.select("stage_meta_id", "change_set_id", STUDY, level)
     live = descriptors.join(roster.dataset["staged_attributes"], ["stage_meta_id"])
-    return _with_study_key(roster, live).withColumnRenamed("attr_type", "datatype")
+    return roster.with_study_key(live).withColumnRenamed("attr_type", "datatype")
 
 
 def patient_values(roster: KeyedRoster) -> DataFrame:
     """Values are appended as they come, even where a patient has the attribute already."""
-    staged, lineage = roster.dataset["staged_patient_values"], _lineage(roster, roster.descriptors)
+    staged, lineage = roster.dataset["staged_patient_values"], roster.lineage(roster.descriptors)
     keyed = join_subjects(staged, lineage, roster.patients, ("patient_id",))
     return keyed.withColumnRenamed("patient_key", "internal_id")
 
 
 def samples(roster: KeyedRoster) -> DataFrame:
     """New samples, each with the key of its patient."""
-    new = _with_study_key(roster, _new(roster, roster.samples))
+    new = roster.with_study_key(_new(roster, roster.samples))
     patient_keys = roster.patients.select(*PATIENTS.identity, PATIENTS.key)
     return patient_keys.join(new, PATIENTS.identity).selectExpr(
         "change_set_id",
@@ -136,7 +127,7 @@ def samples(roster: KeyedRoster) -> DataFrame:
 
 def sample_values(roster: KeyedRoster) -> DataFrame:
     """Each value once per known sample with its patient and sample id."""
-    staged, lineage = roster.dataset["staged_sample_values"], _lineage(roster, roster.descriptors)
+    staged, lineage = roster.dataset["staged_sample_values"], roster.lineage(roster.descriptors)
     keyed = join_subjects(staged, lineage, roster.samples, ("patient_id", "sample_id"))
     return keyed.withColumnRenamed("sample_key", "internal_id")
 
@@ -147,11 +138,10 @@ def profiles(roster: KeyedRoster) -> DataFrame:
     parsed = {
         "show_profile_in_analysis_tab": F.expr("if(show_profile_in_analysis_tab = 'true', 1, 0)"),
         "pivot_threshold": DOUBLE.parse("pivot_threshold"),
-        "patient_level": F.expr("if(patient_level IN ('true', '1'), 1, 0)"),
     }
-    new = _with_study_key(roster, _new(roster, roster.profiles))
+    new = roster.with_study_key(_new(roster, roster.profiles))
     described = _with_properties(roster, new, *texts, *parsed).withColumns(parsed)
-    return described.withColumnRenamed("profile_name", "name")
+    return described.selectExpr("*", "profile_name AS name", "int(of_patients) AS patient_level")
 
 
 def mutation_events(roster: KeyedRoster) -> DataFrame:
@@ -166,15 +156,14 @@ def mutation_keywords(roster: KeyedRoster) -> DataFrame:
     return events.withColumn("keyword", keyword())
 
 
-def _profiled(roster: KeyedRoster, staged: DataFrame) -> DataFrame:
+def _profiled(roster: KeyedRoster, staged: DataFrame | Mentions) -> DataFrame:
     """Molecular rows with a known profile, once per matched gene and sample, with their keys."""
-    lineage = _lineage(roster, roster.profiled_descriptors, "genetic_profile_id")
-    keyed = join_subjects(staged, lineage, _sample_keys(roster), ("sample_id",))
-    return roster.genes.resolve(keyed)
+    lineage = roster.lineage(roster.profiled_descriptors, "genetic_profile_id")
+    return roster.genes.resolve(roster.with_sample_key(staged, lineage))
 
 
 def _keyed_calls(roster: KeyedRoster) -> DataFrame:
-    calls = _profiled(roster, mutation_rows(roster.dataset))
+    calls = _profiled(roster, roster.mutation_mentions)
     events = roster.events.select(*EVENT_KEY, "mutation_event_id", "maf_rows")
     return events.join(roster.identity.with_event(calls), EVENT_KEY, uses="maf_rows")
 
@@ -199,16 +188,18 @@ def mutations(roster: KeyedRoster) -> DataFrame:
 
 def allele_copy_numbers(roster: KeyedRoster) -> DataFrame:
     """One row per mutation, using the purity of its sample whenever that was published."""
-    clinical = [roster.base[t].union(new_rows(roster, t)) for t in ("sample", "clinical_sample")]
-    copies = with_allele_copies(_keyed_calls(roster), sample_purities(*clinical))
+    tables = ("sample", "clinical_sample")
+    clinical = [roster.published_rows(table).union(new_rows(roster, table)) for table in tables]
+    segments = roster.live(roster.dataset["staged_allele_segments"], roster.profiled_descriptors)
+    calls = with_allele_segment(_keyed_calls(roster), segments)
+    copies = with_allele_copies(calls, sample_purities(*clinical))
     return copies.withColumn("sample_id", F.col("sample_key"))
 
 
 def structural_variants(roster: KeyedRoster) -> DataFrame:
     """Each variant once per known sample with its id. It needs no profile."""
     staged = roster.dataset["staged_structural_variants"]
-    lineage = _lineage(roster, roster.descriptors)
-    keyed = join_subjects(staged, lineage, _sample_keys(roster), ("sample_id",))
+    keyed = roster.with_sample_key(staged, roster.lineage(roster.descriptors))
     return keyed.withColumn("sample_id", F.col("sample_key"))
 
 
@@ -225,8 +216,9 @@ def gene_values(roster: KeyedRoster) -> DataFrame:
 
 def case_list_members(roster: KeyedRoster) -> DataFrame:
     """The known samples that each case list names. A list that comes again is appended again."""
-    listed = _with_study_key(roster, listed_samples(roster))
-    keyed = join_known(listed, _sample_keys(roster), (STUDY, "sample_id"))
+    listed = roster.with_study_key(listed_samples(roster))
+    keys = roster.samples.select(STUDY, "sample_id", "since", SAMPLES.key)
+    keyed = join_known(listed, keys, (STUDY, "sample_id"))
     return keyed.withColumn("sample_id", F.col("sample_key"))
 
 
@@ -247,6 +239,17 @@ _BUILDERS: dict[str, Callable[[KeyedRoster], DataFrame]] = {
     "case_list_member": case_list_members,
     "mutation_keyword": mutation_keywords,
     "allele_specific_copy_number": allele_copy_numbers,
+    "clinical_event": timelines.clinical_events,
+    "clinical_event_data": timelines.event_attributes,
+    "copy_number_seg": regions.segments,
+    "gistic": regions.peaks,
+    "gistic_to_gene": regions.peak_genes,
+    "mut_sig": regions.ranked_genes,
+    "protein_level": assays.protein_levels,
+    "generic_entity": assays.assay_entities,
+    "generic_assay_value": assays.assay_values,
+    "sample_profile": assays.panel_links,
+    "geneset_score": assays.geneset_scores,
 }
 
 

@@ -67,6 +67,47 @@ def by_profile_and_sample(snapshot: Snapshot, table: str) -> DataFrame:
     return _named(rows, [STUDY, "profile_stable_id", *SAMPLE_NAMES], named)
 
 
+def timeline(snapshot: Snapshot) -> DataFrame:
+    """Each clinical event once per attribute, or once without any."""
+    events = by_patient(snapshot, "clinical_event", "patient_id").drop("patient_id")
+    attributes = snapshot["clinical_event_data"].drop("change_set_id", "cancer_study_id")
+    joined = events.join(attributes, "clinical_event_id", "left")
+    return joined.select(*events.columns, "attr_id", "attr_value")
+
+
+def assay_values(snapshot: Snapshot) -> DataFrame:
+    """Generic-assay values with the names of their profile, entity, patient and any sample."""
+    table, entity = "generic_assay_value", ("entity_stable_id", "entity_name")
+    rows = by_sample(snapshot, table, "sample_id").unionByName(
+        by_patient(snapshot, table, "patient_id"), allowMissingColumns=True
+    )
+    entities = snapshot["generic_entity"].select("generic_entity_id", "stable_id", "name")
+    for names in (_profile_names(snapshot), entities.toDF("generic_entity_id", *entity)):
+        rows = Lookup.of(names).join(rows, names.columns[:1])
+    value = ("assay_value", "limit_sign", "numeric_value")
+    return rows.select("change_set_id", STUDY, "profile_stable_id", *entity, *SAMPLE_NAMES, *value)
+
+
+def significant_genes(snapshot: Snapshot) -> DataFrame:
+    """The genes of recurrent peaks and of mutation rankings. A peak without genes stands alone."""
+    genes = snapshot["gistic_to_gene"].drop("change_set_id", "cancer_study_id")
+    peaks = by_study(snapshot, "gistic").join(genes, "gistic_roi_id", "left")
+    ranked = by_study(snapshot, "mut_sig").withColumn("genetic_alteration_type", F.lit("MUTSIG"))
+    return peaks.unionByName(ranked, allowMissingColumns=True).select(
+        "change_set_id",
+        STUDY,
+        "genetic_alteration_type",
+        "hugo_symbol",
+        "entrez_gene_id",
+        "chromosome",
+        "peak_start",
+        "peak_end",
+        "gene_rank",
+        "p_value",
+        "q_value",
+    )
+
+
 def _join_call_keys(snapshot: Snapshot, rows: DataFrame, how: str) -> DataFrame:
     targets = {
         "genetic_profile_id": _profile_names(snapshot),

@@ -3,10 +3,12 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from cohortmill.dataset import SCHEMAS, open_dataset
+from cohortmill.dataset import OPTIONAL_SCHEMAS, SCHEMAS, open_dataset
+from cohortmill.operators.lookup import Lookup
 from cohortmill.publishing import queries, views
-from cohortmill.publishing.allele_copies import with_allele_copies
+from cohortmill.publishing.allele_copies import with_allele_copies, with_allele_segment
 from cohortmill.publishing.current_values import CurrentValues
 from cohortmill.publishing.events import keyword
 from cohortmill.publishing.genes import GeneIndex
@@ -14,7 +16,9 @@ from cohortmill.publishing.job import PublishRun, publish
 from cohortmill.publishing.model import Model
 from cohortmill.publishing.production import Production
 from cohortmill.publishing.roster import Roster, mutation_rows
+from cohortmill.sources.change_sets import change_set_table, only
 from cohortmill.sources.commits import ConcurrentCommitError
+from cohortmill.validation.rules import find_violations, screen_molecular_rows
 from tests import demo
 from tests.support import bag, data_dir, frame, plan_of
 
@@ -182,31 +186,94 @@ def test_keywords_group_like_effects(spark):
     assert {row[:3]: row[3] for row in keywords.collect()} == cases
 
 
-def test_allele_copies_prefer_reported_numbers(spark):
+def test_allele_copies_prefer_reported_numbers_and_flag_assumed_ones(spark):
     four = {"ascn_total_copy_number": "4", "ascn_minor_copy_number": "1"}
+    alt = {"ascn_expected_alt_copies": "4"}
+    none, lost = ({"ascn_total_copy_number": total} for total in ("-1", "0"))
+    diploid, nothing = ("assumed_diploid", "assumed", 2, None), (None, None, None)
     cases = [
-        ((1, 25, 75, {}), ("assumed_diploid", 2, None, 1, 1.0, True)),
-        (
-            (1, 10, 90, {"ascn_total_copy_number": "-1"}),
-            ("assumed_diploid", 2, None, 1, 0.4, False),
-        ),
-        ((1, 99, 1, {}), ("assumed_diploid", 2, None, 2, 1.0, True)),
-        ((1, 50, 50, four), ("estimated", 4, 1, 3, 1.0, True)),
-        ((1, 50, 50, four | {"ascn_expected_alt_copies": "4"}), ("reported", 4, 1, 4, 0.75, False)),
-        ((1, 5, 5, {"ascn_total_copy_number": "0"}), ("estimated", 0, None, 0, None, None)),
-        ((1, -1, 5, {}), ("unknown", 2, None, None, None, None)),
-        ((1, 0, 0, {}), ("unknown", 2, None, None, None, None)),
-        ((2, 25, 75, {}), ("unknown", 2, None, None, None, None)),
+        ((1, 25, 75, {}), (*diploid, 1, 1.0, True)),
+        ((1, 10, 90, none), (*diploid, 1, 0.4, False)),
+        ((1, 99, 1, {}), (*diploid, 2, 1.0, True)),
+        ((1, 50, 50, four, 6, 3), ("estimated", "reported", 4, 1, 3, 1.0, True)),
+        ((1, 50, 50, {}, 6, 3), ("estimated", "segment", 6, 3, 4, 1.0, True)),
+        ((1, 50, 50, four | alt), ("reported", "reported", 4, 1, 4, 0.75, False)),
+        ((2, 50, 50, alt), ("reported", *nothing, 4, None, None)),
+        ((1, 5, 5, lost), ("estimated", "reported", 0, None, 0, None, None)),
+        ((1, -1, 5, {}), ("unknown", *nothing, *nothing)),
+        ((1, 0, 0, {}), ("unknown", *nothing, *nothing)),
+        ((2, 25, 75, {}), ("unknown", *nothing, *nothing)),
+        ((2, 25, 75, {}, 3, 0), ("unknown", "segment", 3, 0, *nothing)),
     ]
     schema = "number int, sample_key int, t_alt_count int, t_ref_count int, "
-    schema += "other map<string,string>"
+    schema += "other map<string,string>, segment_total int, segment_minor int"
     calls = frame(spark, [(number, *call) for number, (call, _) in enumerate(cases)], schema)
     copies = with_allele_copies(calls, frame(spark, [(1, 0.5)], "sample_key int, purity double"))
-    columns = ["method", "total_copy_number", "minor_copy_number", "expected_alt_copies"]
-    found = copies.orderBy("number").select(*columns, "cancer_cell_fraction", "clonal").collect()
+    total = ["method", "total_source", "total_copy_number", "minor_copy_number"]
+    mutant = ["expected_alt_copies", "cancer_cell_fraction", "clonal"]
+    found = copies.orderBy("number").select(*total, *mutant).collect()
     assert list(map(tuple, found)) == [expected for _, expected in cases]
 
 
+def test_a_call_takes_the_shortest_usable_segment_around_it(spark):
+    stretches = [(1, 99, 2, 1), (10, 20, 4, None), (10, 20, 4, 2), (10, 20, 5, 0), (15, 15, 3, 2)]
+    rows = [("m", "S1", "1", *stretch) for stretch in [*stretches, (50, 40, 1, 0), (45, 45, -1, 0)]]
+    segments = frame(spark, rows, OPTIONAL_SCHEMAS["staged_allele_segments"])
+    wanted = {("1", 15): (4, 2), ("1", 45): (2, 1), ("1", 99): (2, 1)}
+    wanted |= dict.fromkeys([("1", 100), ("chr1", 15), ("1", None)], (None, None))
+    schema = "stage_meta_id string, sample_id string, chromosome string, start_position long"
+    calls = with_allele_segment(frame(spark, [("m", "S1", *at) for at in wanted], schema), segments)
+    assert {row[2:4]: row[4:] for row in calls.collect()} == wanted
+
+
+def test_refusals_are_stored_when_nothing_is_pending(dataset, production):
+    publish(dataset, production, "e", PATIENTS)
+    assert bag(production.refusals(), "change_set_id", "outcome") == bag([("e", "unfinished")])
+    assert production.snapshot().version == 0
+
+
+def test_an_upsert_writes_only_its_own_rows_and_compaction_changes_nothing(spark, dataset):
+    current, roster = CurrentValues.scratch(spark), Roster(dataset)
+    assert [current.upsert(roster, name) for name in "acbb"] == [1, 2, 1, 0]
+    before = bag(current.table())
+    current.compact()
+    assert current.upsert(roster, "a") == 0 and bag(current.table()) == before
+    assert "Aggregate" not in plan_of(current.table())
+
+
+def test_a_screen_aggregates_only_the_rows_of_its_change_sets(spark):
+    dataset = dict(open_dataset(spark, data_dir("sf0.001")))
+    meta = dataset["staged_meta"].join(dataset["staged_maf"], "stage_meta_id", "left_semi")
+    chosen = change_set_table(spark, meta.first().change_set_id)
+    own = [row.stage_meta_id for row in only(dataset["staged_meta"], chosen).collect()]
+    # Any other descriptor's value fails the job as soon as it is looked at.
+    guarded = F.when(F.col("stage_meta_id").isin(own), 0).otherwise(F.raise_error("not chosen"))
+    dataset["staged_gene_values"] = dataset["staged_gene_values"].withColumn("gene_value", guarded)
+    dataset["staged_maf"] = dataset["staged_maf"].withColumn("entrez_gene_id", guarded)
+    assert screen_molecular_rows(dataset, chosen).first().checked_rows > 0
+    find_violations(dataset, chosen).collect()
+
+
+def test_mutations_are_scanned_three_times_when_only_genes_are_broadcast(spark, monkeypatch):
+    dataset, scanned = dict(
+        open_dataset(spark, data_dir("sf0.001"))
+    ), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    def is_of_genes(lookup: Lookup) -> bool:
+        return bool({"hugo_gene_symbol", "gene_by_id", "genes_by_symbol"} & {*lookup.rows.columns})
+
+    staged = dataset["staged_maf"]
+    dataset["staged_maf"] = staged.mapInArrow(count_rows, staged.schema)
+    monkeypatch.setattr(Lookup, "fits_broadcast", property(is_of_genes))
+    publish(dataset, Production.scratch(spark), model=Model.of("mutation"))
+    assert 0 < scanned.value <= 3 * staged.count()
+
+
 def test_derived_tables_have_one_row_per_event_and_mutation(spark, unruly_dataset):
     event = ["mutation_event_id", "chr"]
     call = ["mutation_event_id", "sample_id", "genetic_profile_id"]
