@@ -7,6 +7,7 @@ from cohortmill.functions.text import non_empty
 from cohortmill.operators.concurrency import run_together
 from cohortmill.operators.graph import transitive_closure
 from cohortmill.operators.lookup import Lookup
+from cohortmill.operators.materialize import checkpoint
 from cohortmill.publishing.admission import STUDY
 from cohortmill.publishing.roster import Roster
 from cohortmill.publishing.rows import cancer_types
@@ -20,14 +21,14 @@ def declared_types(roster: Roster) -> DataFrame:
     return roster.live(types, roster.descriptors.where("declares")).select(STUDY, "declared_type")
 
 
-def _lineages(roster: Roster) -> DataFrame:
+def _links(roster: Roster) -> DataFrame:
     links = cancer_types(roster).where(non_empty("type_of_cancer_id", "parent"))
-    return transitive_closure(links.selectExpr("type_of_cancer_id AS source", "parent AS target"))
+    return links.selectExpr("type_of_cancer_id AS source", "parent AS target").distinct()
 
 
 def ancestors(roster: Roster) -> DataFrame:
     """Every type's ancestors at any depth, and whether the two lie on a cycle."""
-    paths = _lineages(roster)
+    paths = transitive_closure(_links(roster))
     returns = paths.selectExpr("target AS source", "source AS target", "true AS returns")
     return paths.join(returns, ["source", "target"], "left").selectExpr(
         "source AS type_of_cancer",
@@ -49,9 +50,13 @@ def rollup(roster: Roster) -> DataFrame:
             .agg(F.expr("count(*) AS studies"), F.expr("coalesce(sum(count), 0) AS patients"))
         )
 
-    own, paths = run_together(
-        roster.queue.rows.sparkSession, [own_counts, lambda: _lineages(roster)]
-    )
+    def lineages() -> DataFrame:
+        # Most types are leaves, and those that no study declares are on no path that counts.
+        links = checkpoint(_links(roster))
+        needed = links.select("target").union(declared_types(roster).select("declared_type"))
+        return transitive_closure(links.join(needed.toDF("source").distinct(), "source"))
+
+    own, paths = run_together(roster.queue.rows.sparkSession, [own_counts, lineages])
     direct = own.rows.selectExpr(
         "source AS type_of_cancer", "studies", "studies AS direct_studies", "patients"
     )

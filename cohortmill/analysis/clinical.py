@@ -25,19 +25,26 @@ def value_counts(values: DataFrame) -> DataFrame:
     return shares.selectExpr("*", "patients / study_patients AS patient_share")
 
 
-def kaplan_meier(values: DataFrame) -> DataFrame:
-    """Each study's overall survival curve, from the patients with one valid time and status."""
+def survival_times(values: DataFrame) -> DataFrame:
+    """``months`` and ``OS_STATUS`` of the patients that have exactly one valid time and status."""
 
     def only(attribute: str) -> Column:
         value = f"CASE WHEN attr_id = '{attribute}' THEN attr_value END"
         return F.expr(f"CASE WHEN min({value}) = max({value}) THEN min({value}) END AS {attribute}")
 
-    times = (
+    return (
         values.where("attr_id IN ('OS_MONTHS', 'OS_STATUS')")
         .groupBy(STUDY, "patient_id")
         .agg(only("OS_MONTHS"), only("OS_STATUS"))
         .withColumn("months", DOUBLE.parse("OS_MONTHS"))
         .where(f"months >= 0 AND OS_STATUS IN ('{DECEASED}', '{LIVING}')")
+    )
+
+
+def kaplan_meier(values: DataFrame) -> DataFrame:
+    """Each study's overall survival curve, from the patients with one valid time and status."""
+    times = (
+        survival_times(values)
         .groupBy(STUDY, "months")
         .agg(
             F.expr(f"count_if(OS_STATUS = '{DECEASED}') AS deaths"),

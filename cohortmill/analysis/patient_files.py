@@ -18,36 +18,38 @@ def patient_lines(values: DataFrame) -> DataFrame:
     """``line_no, line_text`` per study: a header, then its patients in order.
 
     Studies have different columns, so lines are assembled as text and not by a pivot. Nothing
-    larger than one line is ever gathered.
+    larger than one line is ever gathered, and each is filled in the order of its columns.
     """
-    columns = Lookup.of(
-        values.select(STUDY, "attr_id")
-        .distinct()
-        .groupBy(STUDY)
-        .agg(F.expr("sort_array(collect_list(attr_id)) AS attributes"))
+    names = values.select(STUDY, "attr_id").distinct()
+    counted = {"column": F.expr("int(attr_id IS NOT NULL)")}
+    columns = Lookup.of(with_running(names, [STUDY], ["attr_id"], counted))
+    headers = columns.narrow(
+        lambda rows: rows.groupBy(STUDY).agg(
+            F.expr("sort_array(collect_list(attr_id)) AS attributes"),
+            F.expr("max(column) AS width"),
+        )
+    )
+    texts = values.groupBy(STUDY, "patient_id", "attr_id").agg(
+        F.expr("sort_array(collect_set(attr_value)) AS texts")
     )
+    cell = f"""struct(column, {_cell("array_join(texts, ';')")} AS text)"""
     cells = (
-        values.groupBy(STUDY, "patient_id", "attr_id")
-        .agg(F.expr("sort_array(collect_set(attr_value)) AS texts"))
+        columns.join(texts, [STUDY, "attr_id"], "left", costly=True)
         .groupBy(STUDY, "patient_id")
-        .agg(
-            F.expr(
-                """map_from_entries(collect_list(struct(attr_id, array_join(texts, ';')))
-                    FILTER (WHERE attr_id IS NOT NULL AND size(texts) > 0)) AS cells"""
-            )
-        )
+        .agg(F.expr(f"collect_list({cell}) FILTER (WHERE column > 0 AND size(texts) > 0) AS cells"))
+        .withColumn("cells", F.sort_array("cells"))
     )
     numbered = with_running(cells, [STUDY], ["patient_id"], {"place": F.lit(1)})
 
-    def line(first: str, other: str) -> str:
-        rest = f"transform(attributes, attribute -> {_cell(other)})"
-        return f"concat_ws(chr(9), {_cell(first)}, {rest}) AS line_text"
+    def gap(up_to: str, after: str) -> str:
+        return f"repeat(chr(9) || '{NA}', int({up_to} - coalesce({after}.column, 0)))"
 
-    header = columns.rows.selectExpr(STUDY, "1L AS line_no", line("'PATIENT_ID'", "attribute"))
-    return header.union(
-        columns.join(numbered, [STUDY]).selectExpr(
-            STUDY, "place + 1", line("patient_id", f"coalesce(cells[attribute], '{NA}')")
-        )
+    leading = gap("cell.column - 1", "get(cells, i - 1)")
+    filled = f"array_join(transform(cells, (cell, i) -> {leading} || chr(9) || cell.text), '')"
+    line = f"{_cell('patient_id')} || {filled} || {gap('width', 'try_element_at(cells, -1)')}"
+    header = f"concat_ws(chr(9), 'PATIENT_ID', transform(attributes, name -> {_cell('name')}))"
+    return headers.rows.selectExpr(STUDY, "1L AS line_no", f"{header} AS line_text").union(
+        headers.select(STUDY, "width").join(numbered, [STUDY]).selectExpr(STUDY, "place + 1", line)
     )
 
 

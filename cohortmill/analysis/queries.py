@@ -5,7 +5,15 @@ Those that take a roster show what production will hold, without having to publi
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmill.analysis import cancer_types, clinical, expression, identity, mutations, uploads
+from cohortmill.analysis import (
+    cancer_types,
+    clinical,
+    expression,
+    identity,
+    mutations,
+    screens,
+    uploads,
+)
 from cohortmill.analysis.patient_files import patient_lines, write_patient_files
 from cohortmill.analysis.prediction import cross_validated_types
 from cohortmill.dataset import open_dataset, read_table, uploaded_files
@@ -32,6 +40,16 @@ def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return clinical.kaplan_meier(_roster(spark, data_dir).patient_values())
 
 
+def survival_by_mutation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test every mutated gene of each study for a difference in overall survival."""
+    return screens.log_rank_by_gene(_roster(spark, data_dir))
+
+
+def differential_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every gene's expression between the samples with and without each mutated gene."""
+    return screens.expression_by_mutation(_roster(spark, data_dir))
+
+
 def export_patient_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a wide patient file per study to the scratch folder, and return the lines."""
     lines = write_scratch(patient_lines(_roster(spark, data_dir).patient_values()))
