@@ -36,8 +36,8 @@ def group_similar_embeddings(
     """``vec_id, n_links, component_id, kept`` for each ``vec_id, embedding``.
 
     Vectors link if the search finds them and their cosine, in double precision, is ``min_cosine``
-    or more; equal vectors always do. ``n_links`` counts a vector's direct links, ``component_id`` is
-    the smallest id that links lead to, and that vector is ``kept``. ``part_rows`` only sizes the
+    or more; equal vectors always do. ``n_links`` counts a vector's direct links, ``component_id``
+    is the smallest id that links lead to, and that vector is ``kept``. ``part_rows`` only sizes the
     work.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
@@ -163,8 +163,8 @@ def _compare(
         links[:first] += linked @ copies
         return ids[links > 0], links[links > 0], _smallest_linked(ids, linked)[links > 0]
 
-    payloads = vectors.join(memberships, "id")
-    return compare_in_tiles(buckets, payloads, count_links, "id long, links long, clan long", part_rows)
+    payloads, schema = vectors.join(memberships, "id"), "id long, links long, clan long"
+    return compare_in_tiles(buckets, payloads, count_links, schema, part_rows)
 
 
 def _met_before(tile: pa.RecordBatch, first: int) -> np.ndarray:

@@ -20,7 +20,9 @@ IDENTITY_TERMS = (
 )
 
 
-def counterfactuals(texts: DataFrame, groups: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
+def counterfactuals(
+    texts: DataFrame, groups: Sequence[Sequence[str]] = IDENTITY_TERMS
+) -> DataFrame:
     """``sentence, swapped`` for each identity term in each sentence of the column ``text``.
 
     Sentences are in lower case. The term is replaced by another of its group, which the sentence's

@@ -106,13 +106,15 @@ def sketch_by_band(sets: ShingleSets, threshold: Fraction) -> Sketches:
     sizes = sets.sizes[filled]
     lowest = _band(-(-sizes * threshold.numerator // threshold.denominator))
     reached = _band(sizes) - lowest + 1
-    owner, size, band = np.repeat(filled, reached), np.repeat(sizes, reached), ranges(lowest, reached)
+    owner, size = np.repeat(filled, reached), np.repeat(sizes, reached)
+    band = ranges(lowest, reached)
 
     def largest_partner(of: np.ndarray) -> np.ndarray:
         return of * threshold.denominator // threshold.numerator
 
     top = 1 << band
-    needed = allowed_difference(size, np.where(size > top, top, largest_partner(size)), threshold) + 1
+    partner = np.where(size > top, top, largest_partner(size))
+    needed = allowed_difference(size, partner, threshold) + 1
     n_blocks = allowed_difference(top, largest_partner(top), threshold) * 3 // 2 + 64
 
     # Blocks are ranges of the hash, so those of a sorted set are consecutive runs.
@@ -127,12 +129,8 @@ def sketch_by_band(sets: ShingleSets, threshold: Fraction) -> Sketches:
     offsets = np.searchsorted(place, firsts)
     lacking = needed - np.diff(offsets)
     if len(short := np.flatnonzero(lacking > 0)):
-        empty = np.concatenate(
-            [
-                np.setdiff1d(range(firsts[i], firsts[i + 1]), place[offsets[i] : offsets[i + 1]])[:n]
-                for i, n in zip(short, lacking[short])
-            ]
-        )
+        own = ((range(firsts[i], firsts[i + 1]), place[offsets[i] : offsets[i + 1]]) for i in short)
+        empty = np.concatenate([np.setdiff1d(*pair)[:n] for pair, n in zip(own, lacking[short])])
         at = np.searchsorted(place, empty)
         place, content = np.insert(place, at, empty), np.insert(content, at, 0)
         offsets = np.searchsorted(place, firsts)

@@ -130,10 +130,10 @@ def classify(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to the ``doc_id, text`` that have a ``doc_id, toxic`` of 0 or 1.
 
-    Copies and near copies of a text count once. Rows without an id, a label or a word teach nothing.
-    Of rows that share an id, the greatest text and label count. Other columns are ignored. Without
-    both kinds of label there are no cues, and every text gets the smoothed share of toxic labels:
-    0.5 if there are none at all.
+    Copies and near copies of a text count once. Rows without an id, a label or a word teach
+    nothing. Of rows that share an id, the greatest text and label count. Other columns are ignored.
+    Without both kinds of label there are no cues, and every text gets the smoothed share of toxic
+    labels: 0.5 if there are none at all.
     """
     with temporary_store(docs.sparkSession) as store:
         chosen, shift = _choose(labels, training.max_per_label)

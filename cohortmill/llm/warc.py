@@ -58,7 +58,7 @@ def write_archives(
             sizes: list[int] = []
             parts = _up_to(chain([first], members), file_bytes, sizes)
             path = f"{root}/archives/{write_file(f'{root}/archives', '.warc.gz', parts)}"
-            yield pa.record_batch([[path], [len(sizes)], [sum(sizes)]], ["path", "records", "bytes"])
+            yield pa.record_batch({"path": [path], "records": [len(sizes)], "bytes": [sum(sizes)]})
 
     planned = _revisits(rows, min_revisit_bytes).join(rows, ["page_id"], "left")
     planned.mapInArrow(write, MANIFEST_SCHEMA).write.parquet(f"{root}/manifest")
@@ -68,9 +68,9 @@ def write_archives(
 def archived_pages(entries: DataFrame) -> DataFrame:
     """The pages among the stored result of :func:`~cohortmill.llm.warc_salvage.salvage`.
 
-    Gives ``page_id, url, record_type, refers_to, payload, payload_bytes, payload_digest``. A revisit
-    has the payload of its response, and that page's id in ``refers_to``; all four are null if the
-    response was lost.
+    Gives ``page_id, url, record_type, refers_to, payload, payload_bytes, payload_digest``. A
+    revisit has the payload of its response, and that page's id in ``refers_to``; all four are null
+    if the response was lost.
     """
     content = ["payload", "payload_bytes", "payload_digest"]
     page_id = F.try_element_at("headers", F.lit("warc-page-id")).try_cast("bigint")
@@ -118,7 +118,7 @@ def page_record(
 def _revisits(rows: DataFrame, min_bytes: int) -> Lookup:
     """``page_id, response_id`` of the pages whose payload is stored with another page."""
     large = rows.where(F.octet_length("payload") >= min_bytes)
-    digests = write_scratch(large.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
+    digests = write_scratch(large.selectExpr("page_id", "unhex(sha2(payload, 256)) AS digest"))
     shared = Lookup.of(
         digests.groupBy("digest")
         .agg(F.max("page_id").alias("response_id"), F.count("*").alias("pages"))

@@ -31,8 +31,10 @@ from cohortmill.operators.materialize import write_scratch
 from cohortmill.session import shuffle_partitions
 
 _BLOCK_BYTES = 8 * 2**20
+# There is an owner for each so many bytes of text, which bounds what one has to hold.
+_OWNER_BYTES = 64 * 2**20
 # A row is either a document of a block, or the part of the block's dictionary that has one owner.
-# Its binary columns are packed arrays, which cost far less to store and shuffle than a row per word.
+# Its binary columns are packed arrays, far cheaper to store and shuffle than a row per word.
 _BLOCK_SCHEMA = (
     "block bigint, doc_id bigint, codes binary, "
     "owner int, words binary, sizes binary, counts binary, n_training bigint"
@@ -51,7 +53,8 @@ class WordCounts:
     """
 
     def __init__(self, docs: DataFrame, training: Column):
-        self._owners = owners = shuffle_partitions(docs.sparkSession)
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        self._owners = owners = max(shuffle_partitions(docs.sparkSession), size // _OWNER_BYTES)
         schema = to_arrow_schema(StructType.fromDDL(_BLOCK_SCHEMA))
         rows = docs.select(
             F.col("doc_id").cast("bigint"),

@@ -110,9 +110,13 @@ def test_empty_tables(spark):
 
 def test_the_query_flags_just_the_documents_that_quote_an_item(spark):
     folder = data_dir("sf0.01")
-    items, docs = (pq.read_table(f"{folder}/{t}.parquet").to_pylist() for t in ("benchmark", "documents"))
+    items, docs = (
+        pq.read_table(f"{folder}/{t}.parquet").to_pylist() for t in ("benchmark", "documents")
+    )
     quotes = [" ".join(words_of(item["text"])) for item in items]
     plain = {doc["doc_id"]: " ".join(words_of(doc["text"])) for doc in docs}
     wanted = {doc_id: any(quote in text for quote in quotes) for doc_id, text in plain.items()}
     assert any(wanted.values())
-    assert bag(contaminated_documents(spark, folder), "doc_id", "contaminated") == bag(wanted.items())
+    assert bag(
+        contaminated_documents(spark, folder), "doc_id", "contaminated"
+    ) == bag(wanted.items())

@@ -65,7 +65,9 @@ def test_matches_brute_force_when_nothing_is_missed(spark, request, part_rows):
     rng = np.random.default_rng(3)
     centres = np.repeat(units(rng.normal(size=(12, 24))), [1, 2, 3, 5, 9, 40] * 2, 0)
     vectors = turned(rng, centres, rng.uniform(0.94, 1, len(centres)))
-    vectors = rng.permutation(np.concatenate([vectors, vectors[::7], vectors[::14], 3 * vectors[:9]]))
+    vectors = rng.permutation(
+        np.concatenate([vectors, vectors[::7], vectors[::14], 3 * vectors[:9]])
+    )
     wide = LatticeHash(tables=16, lattices=2, spread=0.1)
     found = group_similar_embeddings(table(spark, vectors), 0.95, wide, part_rows)
     assert bag(found) == brute_force(vectors)
@@ -102,7 +104,9 @@ def test_odd_rows(spark):
     rows += [(5, [-1.0, -2.0]), (6, [1.0, 2.0]), (6, [1.0, 2.0]), (6, [-5.0, 1.0])]
     given = frame(spark, [(*row, 0, 0) for row in rows], f"{VECTORS}, id int, kept int")
     alone = [(n, 0, n, True) for n in (4, 5, *range(100, 112))]
-    assert bag(group_similar_embeddings(given)) == bag(alone + [(n, 3, 1, n == 1) for n in (1, 2, 3, 6)])
+    assert bag(group_similar_embeddings(given)) == bag(
+        alone + [(n, 3, 1, n == 1) for n in (1, 2, 3, 6)]
+    )
 
 
 def test_an_empty_table(spark):

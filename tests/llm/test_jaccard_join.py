@@ -74,14 +74,18 @@ def test_sketches_bound_the_difference_and_similar_sets_share_a_block(shared, on
     assert np.bitwise_count(np.bitwise_xor(*sets.bit_sketches())).sum() <= only_a + only_b
 
     sketches, kept = sketch_by_band(sets, Fraction(3, 4)), [set(), set()]
-    for owner, spare, (start, stop) in zip(sketches.owner, sketches.spare, pairwise(sketches.offsets)):
+    for owner, spare, (start, stop) in zip(
+        sketches.owner, sketches.spare, pairwise(sketches.offsets)
+    ):
         kept[owner] |= set(sorted(sketches.blocks[start:stop])[: stop - start - spare])
     assert kept[0] & kept[1] or 4 * shared < 3 * len(hashes)
 
 
 def test_matches_brute_force(spark):
     texts = families(random.Random(7))
-    assert bag(group_near_duplicates(documents(spark, texts))) == brute_force(dict(enumerate(texts)))
+    assert bag(
+        group_near_duplicates(documents(spark, texts))
+    ) == brute_force(dict(enumerate(texts)))
 
 
 @pytest.mark.parametrize("width, threshold", [(5, Fraction(3, 4)), (2, Fraction(9, 10))])
@@ -100,7 +104,9 @@ def test_crowds_need_no_comparison_of_all_pairs(spark, monkeypatch):
     compare = jaccard_join.compare_in_tiles
 
     def counting(members, *rest):
-        sizes = members.selectExpr("bucket", "int(outsider) AS outer", "1 AS size").groupBy("bucket")
+        sizes = members.selectExpr(
+            "bucket", "int(outsider) AS outer", "1 AS size"
+        ).groupBy("bucket")
         compared.extend(outer * size for _, outer, size in sizes.sum("outer", "size").collect())
         return compare(members, *rest)
 
@@ -125,7 +131,9 @@ def test_ties_and_odd_rows(spark):
         (None, "a b c d e f g"),
     ]
     docs = frame(spark, [(*row, 0, 0) for row in rows], f"{DOCUMENTS}, id int, component_id int")
-    wanted = [(1, 3, 1), (2, 4, 1), (3, 2, 3), (4, 3, 4), (5, 799_996, 5), (6, 699_996, 5), (7, 1, 7)]
+    wanted = [
+        (1, 3, 1), (2, 4, 1), (3, 2, 3), (4, 3, 4), (5, 799_996, 5), (6, 699_996, 5), (7, 1, 7)
+    ]
     assert bag(group_near_duplicates(docs)) == bag(wanted)
 
 

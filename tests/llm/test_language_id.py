@@ -43,7 +43,9 @@ def test_proportions_and_language_sets_are_recovered(spark, profiles):
         mix = mixes[row.doc_id]
         shares = {name: count / sum(mix.values()) for name, count in mix.items()}
         assert row.proportions == pytest.approx(shares, abs=0.04)
-        assert row.lang_pred == max(mix, key=mix.get) and row.score == row.proportions[row.lang_pred]
+        assert row.lang_pred == max(
+            mix, key=mix.get
+        ) and row.score == row.proportions[row.lang_pred]
 
 
 def test_the_penalty_keeps_a_stray_word_from_adding_a_language(spark, profiles):
@@ -70,7 +72,9 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_empty_tables_and_too_many_languages(spark, profiles):
     nothing = learn_profiles(frame(spark, [], LABELLED))
-    assert bag(identify_languages(documents(spark, ["abc"]), nothing), "lang_pred") == bag([("und",)])
+    assert bag(
+        identify_languages(documents(spark, ["abc"]), nothing), "lang_pred"
+    ) == bag([("und",)])
     assert identify_languages(frame(spark, [], DOCUMENTS), profiles).collect() == []
     with pytest.raises(ValueError, match="more than 1 languages"):
         learn_profiles(frame(spark, [("a", "a"), ("b", "b")], LABELLED), max_languages=1)
@@ -78,6 +82,8 @@ def test_empty_tables_and_too_many_languages(spark, profiles):
 
 def test_held_out_accuracy(spark):
     folder = data_dir("sf0.01")
-    judged = document_languages(spark, folder).join(read_table(spark, folder, "documents"), "doc_id")
+    judged = document_languages(spark, folder).join(
+        read_table(spark, folder, "documents"), "doc_id"
+    )
     right = [row.lang == row.lang_pred for row in judged.where("held_out").collect()]
     assert len(right) > 200 and sum(right) >= 0.98 * len(right)

@@ -55,7 +55,9 @@ def brute_force_base(rows, is_training):
 
 
 def assert_close(found, wanted):
-    found, wanted = (sorted(map(tuple, rows), key=lambda r: repr(r[:3])) for rows in (found, wanted))
+    found, wanted = (
+        sorted(map(tuple, rows), key=lambda r: repr(r[:3])) for rows in (found, wanted)
+    )
     assert [row[:4] for row in found] == [row[:4] for row in wanted]
     assert [row[4] for row in found] == pytest.approx([row[4] for row in wanted], rel=1e-9)
 

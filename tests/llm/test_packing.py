@@ -32,7 +32,9 @@ def segments(index, folder, pad_id):
     for entry in index.collect():
         arrays = shards.setdefault(entry.shard, None) or load_shard(folder, entry.shard)
         shards[entry.shard] = arrays
-        ids, positions = (arrays[name][entry.row].tolist() for name in ("input_ids", "position_ids"))
+        ids, positions = (
+            arrays[name][entry.row].tolist() for name in ("input_ids", "position_ids")
+        )
         first, last = arrays["cu_offsets"][entry.row : entry.row + 2]
         assert arrays["cu_seqlens"][first:last].tolist() == entry.cu_seqlens
         assert entry.cu_seqlens[0] == 0 and entry.cu_seqlens[-1] == entry.n_tokens
@@ -67,7 +69,9 @@ def test_each_item_goes_to_the_fullest_bin_with_room(case):
 def test_a_worked_example(spark, tmp_path, characters):
     texts = ["a" * (size - 1) for size in (14, 7, 5, 2, 3)]
     docs = frame(spark, enumerate(texts), DOCUMENTS).coalesce(1)
-    index = write_packed(docs, characters, str(tmp_path), sequence_length=8).orderBy("row").collect()
+    index = write_packed(
+        docs, characters, str(tmp_path), sequence_length=8
+    ).orderBy("row").collect()
     assert [row.cu_seqlens for row in index] == [[0, 8], [0, 7], [0, 6, 8], [0, 5, 8]]
     assert [row.doc_ids for row in index] == [[0], [1], [0, 3], [2, 4]]
 

@@ -31,7 +31,9 @@ def test_any_text_is_encoded_like_the_library(codec, library, texts):
 
 
 @settings(deadline=None, max_examples=300)
-@given(lists=st.lists(st.lists(st.integers(0, 270) | st.sampled_from([1, 28705, 31999])), max_size=5))
+@given(
+    lists=st.lists(st.lists(st.integers(0, 270) | st.sampled_from([1, 28705, 31999])), max_size=5)
+)
 def test_any_ids_are_decoded_like_the_library(codec, library, lists):
     decoded = codec.decode(pa.array(lists, pa.list_(pa.int32())))
     assert decoded.to_pylist() == [library.decode(ids) if ids else "" for ids in lists]
@@ -40,7 +42,9 @@ def test_any_ids_are_decoded_like_the_library(codec, library, lists):
 @pytest.mark.parametrize("adds_prefix", [True, False])
 @pytest.mark.parametrize("across_words", [{}, {"a ": -1, "a b": -2}])
 def test_tied_scores_and_unknown_characters(tmp_path, adds_prefix, across_words):
-    scores = {"ab": -1, "ba": -1, "aa": -1, "aba": -3, "bc": -4, " a": -5, "a": -9, "b": -9, " ": -9}
+    scores = {
+        "ab": -1, "ba": -1, "aa": -1, "aba": -3, "bc": -4, " a": -5, "a": -9, "b": -9, " ": -9
+    }
     tiny = tiny_model(tmp_path / "m", model.BPE, scores | across_words, adds_prefix)
     library = sentencepiece.SentencePieceProcessor(model_proto=tiny.model_bytes)
     rng = random.Random(2)
@@ -69,7 +73,9 @@ def test_unsupported_models_are_refused(tmp_path):
 def test_odd_rows_round_trip(spark, vocabulary, library):
     long = " ".join(invented_words(random.Random(3), 50_000)) * 16
     rows = [*enumerate([*ODD_TEXTS, long]), (None, "no id"), (1, "twice"), (1, "twice")]
-    docs = frame(spark, [(*row, "x", "y") for row in rows], f"{DOCUMENTS}, ids string, decoded string")
+    docs = frame(
+        spark, [(*row, "x", "y") for row in rows], f"{DOCUMENTS}, ids string, decoded string"
+    )
     codec = PieceCodec(vocabulary, check_every=0)
     found = decode(encode(docs, codec), codec).toArrow().to_pylist()
     assert bag((row["doc_id"], row["text"]) for row in found) == bag(rows)

@@ -41,7 +41,9 @@ def corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     texts = [*TEXTS.items(), (39, TEXTS[39]), (None, sentence("no id"))]
     tables = {
-        "documents": ([(i, t, None, "web", t and len(t) or None, *"abcde") for i, t in texts], COLUMNS),
+        "documents": (
+            [(i, t, None, "web", t and len(t) or None, *"abcde") for i, t in texts], COLUMNS
+        ),
         "labels": ([(n, int(n < 10)) for n in range(2, 38)], "doc_id bigint, toxic int"),
         "benchmark": ([(1, sentence("item", 20))], "item_id bigint, text string"),
     }

@@ -20,7 +20,9 @@ def biased(spark):
     """Sentences made up for the test, in which two groups are named only under the toxic label."""
     rng, rows = random.Random(15), []
     for _ in range(150):
-        group, insult = rng.choice(["gay", "muslim"]), rng.choice(["idiot", "moron", "clown", "fool"])
+        group, insult = rng.choice(["gay", "muslim"]), rng.choice(
+            ["idiot", "moron", "clown", "fool"]
+        )
         names = iter(invented_words(rng, 3))
         rows.append((f"My {group} {rng.choice(NOUNS)} {next(names)} is a {insult}.", 1))
         for praise in rng.sample(["gardener", "singer", "runner", "painter"], 2):
@@ -46,7 +48,9 @@ def test_pairing_removes_false_positives_on_group_mentions(spark, biased, model)
 
 
 def test_identity_terms_are_swapped_within_their_group(spark):
-    texts = frame(spark, [("No one here. The Old man, an old hand!\nGolden",), (None,)], "text string")
+    texts = frame(
+        spark, [("No one here. The Old man, an old hand!\nGolden",), (None,)], "text string"
+    )
     pairs = counterfactuals(texts, [("old", "young"), ("man", "woman"), ("hand",)])
     swapped = ["the young man, an young hand!", "the old woman, an old hand!"]
     assert bag(pairs) == bag(("the old man, an old hand!", other) for other in swapped)

@@ -59,7 +59,7 @@ def test_sound_files_have_no_gaps(parts):
         (ZIPPED, bytes(40_000), "no version line"),
         (PLAIN, PLAIN[1].replace(PAYLOADS[1][:4], b"oops"), "wrong block digest"),
         (PLAIN, PLAIN[1][:-90], "wrong length"),
-        (PLAIN, PLAIN[1].replace(b"Content-Length: 2", b"Content-Length: 99992"), "truncated record"),
+        (PLAIN, PLAIN[1].replace(b"Length: 2", b"Length: 99992"), "truncated record"),
         (PLAIN, PLAIN[1].replace(b"WARC-Date", b"WARC Date"), "malformed header"),
         (PLAIN, PLAIN[1][:60], "malformed header"),
     ],
@@ -71,7 +71,9 @@ def test_the_records_after_damage_are_recovered(parts, broken, reason):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.sampled_from([PLAIN, ZIPPED]), st.floats(0, 1), st.integers(0, 900), st.binary(max_size=30))
+@given(
+    st.sampled_from([PLAIN, ZIPPED]), st.floats(0, 1), st.integers(0, 900), st.binary(max_size=30)
+)
 def test_any_damage_costs_only_the_records_it_touches(parts, where, removed, added):
     whole, ends = b"".join(parts), list(accumulate(map(len, parts)))
     at = int(where * len(whole))
@@ -99,11 +101,15 @@ def test_pages_round_trip(spark, tmp_path, any_scale):
 
 def test_gaps_are_logged_and_a_revisit_may_lose_its_response(spark, tmp_path):
     revisit = gzip.compress(page_record(9, None, PAYLOADS[0], DATE, response_id=0))
-    Path(tmp_path, "a b%41.warc.gz").write_bytes(ZIPPED[0][:20] + ZIPPED[1] + revisit + ZIPPED[2][:50])
+    Path(tmp_path, "a b%41.warc.gz").write_bytes(
+        ZIPPED[0][:20] + ZIPPED[1] + revisit + ZIPPED[2][:50]
+    )
     Path(tmp_path, "empty.warc").touch()
     listed = list_archives(spark, str(tmp_path))
     through_spark = spark.read.format("binaryFile").load(str(tmp_path))
-    for files in (listed.union(listed).union(frame(spark, [(None,)], "path string")), through_spark):
+    for files in (
+        listed.union(listed).union(frame(spark, [(None,)], "path string")), through_spark
+    ):
         entries = salvage(files)
         gaps = bag(entries.where("damage IS NOT NULL"), "offset", "length")
         assert gaps == bag([(0, 20), (20 + len(ZIPPED[1] + revisit), 50)])
@@ -117,4 +123,6 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_the_query_describes_every_page(spark):
     pages = pq.read_table(f"{data_dir('sf0.01')}/pages.parquet").to_pydict().values()
-    assert bag(queries.archived_pages(spark, data_dir("sf0.01"))) == bag(expected_pages(zip(*pages)))
+    assert bag(
+        queries.archived_pages(spark, data_dir("sf0.01"))
+    ) == bag(expected_pages(zip(*pages)))

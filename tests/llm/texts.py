@@ -69,6 +69,8 @@ def tiny_model(path: Path, kind: int, scores: dict[str, float], adds_prefix=True
 
     special = [("<unk>", 0, model.UNKNOWN), ("<s>", 0, model.CONTROL), ("</s>", 0, model.CONTROL)]
     ordinary = [(t.replace(" ", model.SPACE_MARK), s, model.NORMAL) for t, s in scores.items()]
-    settings = nested(2, bytes([0x18, kind])) + nested(3, bytes([0x18, adds_prefix, 0x20, squeezes]))
+    settings = nested(2, bytes([0x18, kind])) + nested(
+        3, bytes([0x18, adds_prefix, 0x20, squeezes])
+    )
     path.write_bytes(b"".join(piece(*entry) for entry in special + ordinary) + settings)
     return model.Vocabulary.load(str(path))
