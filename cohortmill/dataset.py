@@ -109,7 +109,7 @@ def rows_of_descriptors(dataset: Dataset, descriptors: DataFrame) -> Dataset:
         if not name.startswith("staged_"):
             return dataset[name]
         nearby = dataset[name].where(key.between(metrics["low"], metrics["high"]))
-        return Lookup(ids, metrics["size"]).join(nearby, ["stage_meta_id"], "left_semi")
+        return Lookup(ids, metrics["size"]).join(nearby, ids.columns, "left_semi", selective=True)
 
     return LazyDataset(open_table)
 

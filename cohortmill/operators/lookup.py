@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortmill.operators.bloom import probably_among
 from cohortmill.operators.materialize import Store, checkpoint, measured, write_scratch
 from cohortmill.operators.salting import salted_join
 
@@ -75,20 +76,26 @@ class Lookup:
         *,
         costly: bool = False,
         uses: str | None = None,
+        selective: bool = False,
     ) -> DataFrame:
         """``facts.join(rows, on, how)`` for an inner, left, left_semi or left_anti join.
 
         A salted join counts the keys of the facts beforehand, unless the lookup has those counts
         in its column ``uses``. Facts that are ``costly``, as an aggregate is, are stored first so
-        that they are not computed twice.
+        that they are not computed twice. Before a ``selective`` inner or semi join, which few facts
+        survive, a Bloom filter drops most others.
         """
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), list(on), how)
+        if selective:
+            facts = self.prefilter(facts, on)
         return salted_join(write_scratch(facts) if costly else facts, self.rows, on, how, uses)
 
     def prefilter(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Drop facts without a match if that needs no shuffle, and otherwise keep them all."""
-        return self.join(facts, on, "left_semi") if self.fits_broadcast else facts
+        """Drop as many of the facts without a match as is possible without a shuffle."""
+        if self.fits_broadcast:
+            return self.join(facts, on, "left_semi")
+        return probably_among(facts, self.rows, on)
 
 
 def total_size(rows: DataFrame) -> Column:

@@ -56,7 +56,7 @@ def file_heads(lines: DataFrame) -> DataFrame:
     early = lines.where(F.col("line_no") <= metrics["last"]).select(*numbers.columns, "line_text")
     earliest = (
         Lookup(numbers, metrics["size"])
-        .join(early, numbers.columns, "left_semi")
+        .join(early, numbers.columns, "left_semi", selective=True)
         .groupBy("file_path")
         .agg(F.expr("sort_array(collect_list(struct(line_no, line_text))) AS lines"))
     )

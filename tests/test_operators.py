@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cohortmill.operators.bloom import probably_among
 from cohortmill.operators.concurrency import ask_storage, computed_once, run_together
 from cohortmill.operators.covering import with_least_cover
 from cohortmill.operators.graph import transitive_closure, with_components
@@ -264,6 +265,13 @@ def test_points_get_their_least_cover_however_intervals_crowd(spark, crowd_size)
     assert bag(covered) == bag((*point, least(*point)) for point in points)
 
 
+def test_a_bloom_filter_keeps_every_match_and_little_else(spark):
+    keys = spark.range(0, 200_000, 20).selectExpr("int(id) AS id")
+    kept = probably_among(spark.range(200_000), keys, ["id"])
+    assert kept.where("id % 20 = 0").count() == 10_000 and kept.count() < 10_020
+    assert "hashpartitioning" not in plan_of(kept)
+
+
 def test_a_loop_keeps_only_its_last_tables(spark):
     scratch = Path(storage.checkpoint_folder(spark).removeprefix("file:"))
     earlier, store, rows = set(scratch.glob("table-*")), loop_store(spark), spark.range(1)

@@ -78,7 +78,7 @@ TABLES = {
     ),
     "staged_cancer_types": rows(
         "stage_meta_id type_of_cancer parent_type_of_cancer",
-        *(("x", *link) for link in [("luad", "lung"), ("lung", "all"), ("all", "lung"), ("z", "all")]),
+        *(("x", *link.split()) for link in ("luad lung", "lung all", "all lung", "unused all")),
         ("never", "all", "beyond"),
     ),
     "staged_attributes": rows("stage_meta_id attr_id attr_type", ("y", "AGE", "number")),

@@ -169,7 +169,7 @@ class _Builder(random.Random):
         cells = [*NUMBERS, *NON_NUMBERS, ">8", "<.5", ">", "> 1", "<1e999"]
         matrices = [routes.PROTEIN_LEVELS, routes.GENERIC_ASSAYS, routes.GENE_PANELS]
         records = [routes.TIMELINE, routes.CNA_SEGMENTS, routes.GISTIC_PEAKS, routes.MUTSIG]
-        rows = []
+        rows, sample_header = [], [*CLINICAL_IDS, "SAMPLE_TYPE"]
         for number in range(8):
             study = "cancer_study_identifier: assayed"
             files = {"meta_study": [study, "type_of_cancer: lung"]} if number in (1, 5) else {}
@@ -177,7 +177,7 @@ class _Builder(random.Random):
             samples = [[*map(self.choice, (subjects[:3], subjects[3:7], "ab"))] for _ in range(4)]
             tables = [
                 (routes.PATIENT_VALUES, [["#a", "b"]] * 4 + [["PATIENT_ID", "AGE"], *patients]),
-                (routes.SAMPLE_VALUES, [["#a", "b", "c"]] * 4 + [[*CLINICAL_IDS, "SAMPLE_TYPE"], *samples]),
+                (routes.SAMPLE_VALUES, [["#a", "b", "c"]] * 4 + [sample_header, *samples]),
             ]
             for route in matrices * 2 + [routes.GENESET_SCORES] * 3:
                 body = [
