@@ -108,15 +108,13 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _shingles(words: Column, width: int) -> Column:
-    """The hash of each run of ``width`` words."""
-
-    def hashes(bound: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(bound) - width)
-        every = F.transform(starts, lambda at: F.xxhash64(*(bound[at + k] for k in range(width))))
-        return F.when(F.size(bound) >= width, every)
-
-    return let(words, hashes)
+def _shingles(rows: DataFrame, width: int) -> DataFrame:
+    """A row per run of ``width`` of the ``words``, with its ``position`` and ``shingle`` hash."""
+    count = F.greatest(F.size("words") - (width - 1), F.lit(0))
+    runs = F.arrays_zip(*(F.slice("words", 1 + shift, count) for shift in range(width)))
+    # With the outer variant, Spark adds no filter that would split each text a second time.
+    placed = rows.select("*", F.posexplode_outer(runs).alias("position", "run"))
+    return placed.withColumn("shingle", F.xxhash64("run")).drop("words", "run")
 
 
 def _weight(shingles: Column) -> Column:
@@ -141,22 +139,26 @@ def _simhash(votes: Column, words: Column) -> Column:
 
 
 def _prepare_items(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, Lookup]:
-    """``item, item_id, length, fingerprint, shingles`` of the items, and each shingle's weight."""
+    """``item, item_id, length, fingerprint, shingles`` of the items, and a table of all shingles.
+
+    That has each shingle's ``weight``, and the range of the ``lengths`` of the items that hold it.
+    """
     words = (
         benchmark.select("item_id", _words(whole_text()).alias("words"))
         .where(F.size("words") >= matching.shingle_words)
-        .withColumn("item", F.xxhash64("words"))
+        .withColumns({"item": F.xxhash64("words"), "length": F.size("words")})
     )
-    shingle = F.explode(_shingles(F.col("words"), matching.shingle_words)).alias("shingle")
-    held = words.select("item", shingle).distinct()
-    weights = Lookup.of(held.groupBy("shingle").agg((1 / F.count("*")).alias("weight")))
+    held = _shingles(words.drop("item_id"), matching.shingle_words).drop("position").distinct()
+    extent = F.struct(F.min("length").alias("least"), F.max("length").alias("most"))
+    weight = (1 / F.count("*")).alias("weight")
+    weights = Lookup.of(held.groupBy("shingle").agg(weight, extent.alias("lengths")))
     weighted = F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles")
     votes = F.aggregate("words", F.array_repeat(F.lit(0), _BITS), _add_votes)
     items = words.select(
         "item",
         "item_id",
-        F.size("words").alias("length"),
-        let(F.size("words"), lambda size: _simhash(votes, size)).alias("fingerprint"),
+        "length",
+        _simhash(votes, F.col("length")).alias("fingerprint"),
     )
     shingles = weights.join(held, ["shingle"]).groupBy("item").agg(weighted)
     return write_scratch(items.join(shingles, "item").dropDuplicates(["item", "item_id"])), weights
@@ -171,13 +173,13 @@ def _dense_stretches(
     to its ``last`` word, so that no later step depends on the length of the document.
     """
     step, longest = max(_LEAST_STRETCH, lengths[-1]), lengths[-1]
-    shingles = _shingles(_words(F.col("text")), matching.shingle_words)
-    # With the outer variant, Spark adds no filter that would split each text a second time.
-    placed = texts.select("doc_id", F.posexplode_outer(shingles).alias("position", "shingle"))
+    words = texts.select("doc_id", _words(F.col("text")).alias("words"))
+    placed = _shingles(words, matching.shingle_words)
     own = F.col("position") - F.col("position") % step
     hit = F.struct(
         (F.col("position") - F.col("first")).alias("at"),
         F.struct("shingle", "weight").alias("shingle"),
+        "lengths",
     )
     suspects = Lookup.of(
         weights.join(placed, ["shingle"], costly=True)
@@ -235,16 +237,17 @@ def _fingerprinted_windows(
         "last",
         F.size("words").alias("size"),
         F.col("hits.shingle").alias("hits"),
+        F.col("hits.lengths").alias("lengths"),
         hits_before.alias("before"),
         votes.alias("votes"),
     )
-    fitting = F.filter(
-        F.lit(lengths).cast("array<int>"),
-        lambda length: ((length <= F.col("size")) | (F.col("first") == 0))
-        & _enough(F.size("hits"), F.least(length, F.col("size")), matching),
-    )
     width, before = F.col("n_words"), F.col("before")
 
+    def is_worth_trying(length: Column) -> Column:
+        usable = F.filter("lengths", lambda own: length.between(own["least"], own["most"]))
+        fits = (length <= F.col("size")) | (F.col("first") == 0)
+        return fits & _enough(F.size(usable), F.least(length, F.col("size")), matching)
+
     def hits_from(start: Column) -> Column:
         return before[start + width - (matching.shingle_words - 1)] - before[start]
 
@@ -256,10 +259,11 @@ def _fingerprinted_windows(
             _simhash(own, width).alias("fingerprint"),
         )
 
+    tried = F.filter(F.lit(lengths).cast("array<int>"), is_worth_trying)
     starts = F.sequence(F.lit(0), F.least(F.col("last") - F.col("first"), F.col("size") - width))
     dense = F.filter(starts, lambda start: _enough(hits_from(start), width, matching))
     return (
-        totals.withColumn("length", F.explode(fitting))
+        totals.withColumn("length", F.explode(tried))
         .withColumn("n_words", F.least("length", "size"))
         .select("doc_id", "length", "n_words", F.inline(F.transform(dense, window)))
     )
