@@ -87,10 +87,11 @@ def group_near_duplicates(
     )
     classed = with_originals(profiles)
     copies = Lookup.of(classed.where("id != original").select("id"))
-    originals = copies.join(texts, ["id"], "left_anti")
+    # Copies that stay in are linked like near copies, which costs less than shuffling all texts.
+    originals = copies.join(texts, ["id"], "left_anti") if copies.fits_broadcast else texts
 
     members = _bucket_members(originals, profiles, totals["blocks"] or 0, shingler)
-    suspects = Lookup.of(members.select("id").distinct()).join(texts, ["id"], "left_semi")
+    suspects = Lookup.of(members.select("id").distinct()).join(texts, ["id"], selective=True)
     sets = write_scratch(suspects.mapInArrow(shingler.list_sets, "id long, shingles array<long>"))
 
     def links(buckets: DataFrame) -> DataFrame:

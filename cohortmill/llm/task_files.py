@@ -1,21 +1,19 @@
 """Reading and writing binary files from inside tasks, on any store that Arrow supports."""
 
 import io
-import re
 import uuid
 from collections.abc import Iterable
 from hashlib import sha256
 from typing import BinaryIO
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+from cohortmill.sources.streamed_files import locate
 
 _BUFFER_BYTES = 2**20
 
 
 def open_file(path: str) -> BinaryIO:
     """A buffered, seekable stream over the file with this qualified path."""
-    system, name = _locate(path)
+    system, name = locate(path)
     return io.BufferedReader(system.open_input_file(name), _BUFFER_BYTES)
 
 
@@ -25,7 +23,7 @@ def write_file(folder: str, suffix: str, parts: Iterable[bytes]) -> str:
     The file appears whole or not at all. A task that runs twice writes the same file twice, and
     what a lost task leaves behind has a hidden name.
     """
-    system, parent = _locate(folder)
+    system, parent = locate(folder)
     system.create_dir(parent)
     draft, content = f"{parent}/.{uuid.uuid4().hex}.draft", sha256()
     with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
@@ -35,7 +33,3 @@ def write_file(folder: str, suffix: str, parts: Iterable[bytes]) -> str:
     name = content.hexdigest()[:32] + suffix
     system.move(draft, f"{parent}/{name}")
     return name
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))

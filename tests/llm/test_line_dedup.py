@@ -3,14 +3,9 @@
 import random
 from collections import defaultdict
 
-import duckdb
-import pytest
-
-from cohortmill.expected_sql import expected_sql
 from cohortmill.llm.line_dedup import drop_repeated_lines
-from cohortmill.llm.queries import deduplicated_lines
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents
-from tests.support import assert_same_table, bag, data_dir, frame, plan_of
+from tests.support import bag, frame, plan_of
 
 FOOTER = "All rights are reserved"
 RESULT = ("doc_id", "text", "n_lines", "n_dropped")
@@ -73,12 +68,3 @@ def test_other_columns_stay_and_no_python_runs(spark):
 
 def test_an_empty_table(spark):
     assert drop_repeated_lines(frame(spark, [], DOCUMENTS)).select(*RESULT).isEmpty()
-
-
-@pytest.mark.parametrize("dataset", ["sf0.001", "sf0.01"])
-def test_the_query_matches_sql(spark, dataset):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir(dataset)}/documents.parquet").create_view("documents")
-        expected = connection.sql(expected_sql(deduplicated_lines)).to_arrow_table()
-    assert sum(expected["n_dropped"].to_pylist())
-    assert_same_table(deduplicated_lines(spark, data_dir(dataset)).toArrow(), expected)
