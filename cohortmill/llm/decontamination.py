@@ -27,6 +27,9 @@ from cohortmill.session import shuffle_partitions
 
 _BITS = 64
 _LEAST_STRETCH = 64
+# A shingle's code is its hash with the number of its items in these bits. Unlike structs, plain
+# numbers are intersected in linear time.
+_HOLDERS = 2**20 - 1
 
 
 @dataclass(frozen=True)
@@ -81,10 +84,10 @@ def find_passages(
     ignored.
     """
     texts = one_row_per_id(docs.select("doc_id", whole_text().alias("text")), "doc_id", "text")
-    items, weights = _prepare_items(benchmark, matching)
+    items, known = _prepare_items(benchmark, matching)
     # A table of n words has fewer than sqrt(2n) different item lengths.
     lengths = sorted(row[0] for row in items.select("length").distinct().collect())
-    stretches = _dense_stretches(texts, weights, lengths or [matching.shingle_words], matching)
+    stretches = _dense_stretches(texts, known, lengths or [matching.shingle_words], matching)
     windows = _fingerprinted_windows(stretches, lengths, matching)
     candidates = _within_radius(windows, items, matching)
 
@@ -117,31 +120,36 @@ def _shingles(rows: DataFrame, width: int) -> DataFrame:
     return placed.withColumn("shingle", F.xxhash64("run")).drop("words", "run")
 
 
-def _weight(shingles: Column) -> Column:
-    return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + shingle["weight"])
+def _weight(codes: Column) -> Column:
+    return F.aggregate(codes, F.lit(0.0), lambda total, code: total + 1 / code.bitwiseAND(_HOLDERS))
 
 
-def _add_votes(votes: Column, word: Column) -> Column:
-    """Count, for each bit, whether the word's hash has it set."""
-    return let(
-        F.xxhash64(word),
-        lambda hashed: F.transform(votes, lambda count, bit: count + F.getbit(hashed, bit)),
-    )
+def _votes(words: Column) -> Column:
+    """For each bit, a string with a 1 or a 0 for that bit of each word's hash."""
 
+    def by_bit(hashes: Column) -> Column:
+        def marks(bit: Column) -> Column:
+            return F.transform(hashes, lambda h: F.when(F.getbit(h, bit) > 0, "1").otherwise("0"))
 
-def _simhash(votes: Column, words: Column) -> Column:
-    """The bits that more than half the words voted for."""
-    return F.aggregate(
-        votes,
-        F.lit(0).cast("bigint"),
-        lambda bits, count: F.shiftleft(bits, 1).bitwiseOR((count * 2 > words).cast("bigint")),
-    )
+        return F.transform(F.lit(list(range(_BITS))), lambda bit: F.array_join(marks(bit), ""))
+
+    return let(F.transform(words, lambda word: F.xxhash64(word)), by_bit)
+
+
+def _simhash(votes: Column, start: Column, count: Column) -> Column:
+    """The bits that more than half of ``count`` words, from ``start`` on, vote for."""
+
+    def add_bit(bits: Column, marks: Column) -> Column:
+        ones = F.octet_length(F.replace(F.substr(marks, start + 1, count), F.lit("0")))
+        return F.shiftleft(bits, 1).bitwiseOR((ones * 2 > count).cast("bigint"))
+
+    return F.aggregate(votes, F.lit(0).cast("bigint"), add_bit)
 
 
 def _prepare_items(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, Lookup]:
     """``item, item_id, length, fingerprint, shingles`` of the items, and a table of all shingles.
 
-    That has each shingle's ``weight``, and the range of the ``lengths`` of the items that hold it.
+    That has each shingle's ``code``, and the range of the ``lengths`` of the items that hold it.
     """
     words = (
         benchmark.select("item_id", _words(whole_text()).alias("words"))
@@ -150,22 +158,22 @@ def _prepare_items(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame,
     )
     held = _shingles(words.drop("item_id"), matching.shingle_words).drop("position").distinct()
     extent = F.struct(F.min("length").alias("least"), F.max("length").alias("most"))
-    weight = (1 / F.count("*")).alias("weight")
-    weights = Lookup.of(held.groupBy("shingle").agg(weight, extent.alias("lengths")))
-    weighted = F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles")
-    votes = F.aggregate("words", F.array_repeat(F.lit(0), _BITS), _add_votes)
+    holders = F.least(F.count("*"), F.lit(_HOLDERS))
+    code = F.col("shingle").bitwiseAND(~_HOLDERS).bitwiseOR(holders).alias("code")
+    known = Lookup.of(held.groupBy("shingle").agg(code, extent.alias("lengths")))
     items = words.select(
         "item",
         "item_id",
         "length",
-        _simhash(votes, F.col("length")).alias("fingerprint"),
+        _simhash(_votes(F.col("words")), F.lit(0), F.col("length")).alias("fingerprint"),
     )
-    shingles = weights.join(held, ["shingle"]).groupBy("item").agg(weighted)
-    return write_scratch(items.join(shingles, "item").dropDuplicates(["item", "item_id"])), weights
+    codes = F.sort_array(F.collect_list("code")).alias("shingles")
+    shingles = known.join(held, ["shingle"]).groupBy("item").agg(codes)
+    return write_scratch(items.join(shingles, "item").dropDuplicates(["item", "item_id"])), known
 
 
 def _dense_stretches(
-    texts: DataFrame, weights: Lookup, lengths: list[int], matching: Matching
+    texts: DataFrame, known: Lookup, lengths: list[int], matching: Matching
 ) -> DataFrame:
     """The parts of documents that have enough benchmark shingles for a match.
 
@@ -176,22 +184,18 @@ def _dense_stretches(
     words = texts.select("doc_id", _words(F.col("text")).alias("words"))
     placed = _shingles(words, matching.shingle_words)
     own = F.col("position") - F.col("position") % step
-    hit = F.struct(
-        (F.col("position") - F.col("first")).alias("at"),
-        F.struct("shingle", "weight").alias("shingle"),
-        "lengths",
-    )
-    suspects = Lookup.of(
-        weights.join(placed, ["shingle"], costly=True)
+    hit = F.struct((F.col("position") - F.col("first")).alias("at"), "code", "lengths")
+    dense = write_scratch(
+        known.join(placed, ["shingle"], costly=True, selective=True)
         .withColumn("first", F.explode(F.array(own, own - step)))
         .where((F.col("first") >= 0) & (F.col("position") - F.col("first") < step + longest))
         .groupBy("doc_id", "first")
         .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
         .where(_enough(F.size("hits"), F.lit(lengths[0]), matching) | (F.col("first") == 0))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "hits")).alias("stretches")),
-        write_scratch,
+        .agg(F.collect_list(F.struct("first", "hits")).alias("stretches"))
     )
+    suspects = Lookup.of(dense.select("doc_id")).join(texts, ["doc_id"], selective=True)
 
     def cut(words: Column) -> Column:
         return F.transform(
@@ -200,7 +204,7 @@ def _dense_stretches(
         )
 
     return (
-        suspects.join(texts, ["doc_id"])
+        suspects.join(dense, "doc_id")
         .select("doc_id", F.inline(let(_words(F.col("text")), cut)))
         .where(_enough(F.size("hits"), F.least(F.size("words"), F.lit(lengths[0])), matching))
         .withColumn("last", F.col("first") + step - 1)
@@ -218,13 +222,8 @@ def _fingerprinted_windows(
 ) -> DataFrame:
     """``doc_id, length, start_word, n_words, known, fingerprint`` of the windows that could match.
 
-    Running totals over the stretch give the votes and the hits of any window by a subtraction.
+    Each word is hashed once per stretch, and a running total gives the hits of any window.
     """
-    votes = F.aggregate(
-        "words",
-        F.array(F.array_repeat(F.lit(0), _BITS)),
-        lambda totals, word: F.array_append(totals, _add_votes(F.element_at(totals, -1), word)),
-    )
     gaps = F.zip_with(
         F.array_prepend(F.col("hits.at"), -1),
         F.array_append(F.col("hits.at"), F.size("words")),
@@ -236,10 +235,10 @@ def _fingerprinted_windows(
         "first",
         "last",
         F.size("words").alias("size"),
-        F.col("hits.shingle").alias("hits"),
+        F.col("hits.code").alias("hits"),
         F.col("hits.lengths").alias("lengths"),
         hits_before.alias("before"),
-        votes.alias("votes"),
+        _votes(F.col("words")).alias("votes"),
     )
     width, before = F.col("n_words"), F.col("before")
 
@@ -252,11 +251,10 @@ def _fingerprinted_windows(
         return before[start + width - (matching.shingle_words - 1)] - before[start]
 
     def window(start: Column) -> Column:
-        own = F.zip_with(F.col("votes")[start + width], F.col("votes")[start], lambda a, b: a - b)
         return F.struct(
             (F.col("first") + start).alias("start_word"),
             F.slice("hits", before[start] + 1, hits_from(start)).alias("known"),
-            _simhash(own, width).alias("fingerprint"),
+            _simhash(F.col("votes"), start, width).alias("fingerprint"),
         )
 
     tried = F.filter(F.lit(lengths).cast("array<int>"), is_worth_trying)

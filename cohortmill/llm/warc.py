@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.llm.batches import slices
+from cohortmill.llm.batches import slices, whole_text
 from cohortmill.llm.corpus import one_row_per_id
 from cohortmill.llm.task_files import write_file
 from cohortmill.llm.warc_salvage import base32_sha1
@@ -48,7 +48,7 @@ def write_archives(
     root = storage.qualify(spark, folder)
     date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload")
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", payload)
+    rows = pages.select(F.col("page_id").cast("bigint"), whole_text("url").alias("url"), payload)
     rows = one_row_per_id(rows, "page_id", "payload", "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -75,15 +75,15 @@ class Lookup:
         how: str = "inner",
         *,
         costly: bool = False,
-        uses: str | None = None,
+        uses: str | DataFrame | None = None,
         selective: bool = False,
     ) -> DataFrame:
         """``facts.join(rows, on, how)`` for an inner, left, left_semi or left_anti join.
 
-        A salted join counts the keys of the facts beforehand, unless the lookup has those counts
-        in its column ``uses``. Facts that are ``costly``, as an aggregate is, are stored first so
-        that they are not computed twice. Before a ``selective`` inner or semi join, which few facts
-        survive, a Bloom filter drops most others.
+        A salted join counts the keys of the facts beforehand, unless it can take them from ``uses``
+        (see :func:`salted_join`). Facts that are ``costly``, as an aggregate is, are stored first
+        so that they are not computed twice. Before a ``selective`` inner or semi join, which few
+        facts survive, a Bloom filter drops most others.
         """
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), list(on), how)

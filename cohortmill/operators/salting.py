@@ -20,18 +20,26 @@ _STREAM_SALTS = 32
 
 
 def salted_join(
-    facts: DataFrame, other: DataFrame, on: Sequence[str], how: str, uses: str | None = None
+    facts: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str,
+    uses: str | DataFrame | None = None,
 ) -> DataFrame:
     """``facts.join(other, on, how)``, and just that where no key is hot.
 
-    Hot keys are found by a pass over the facts' key columns, unless the column ``uses`` of
-    ``other`` tells how many facts each of its rows will meet.
+    Hot keys are found by a pass over the facts' key columns. ``uses`` spares that pass. It names a
+    column of ``other`` that tells how many facts each row will meet, or is a table with the same
+    keys as the facts that is cheaper to read, such as the start of a chain of joins.
     """
     # Equal keys must hash alike on both sides, which an int and a bigint don't.
     wanted = {key: kind for key, kind in set(facts.dtypes) - set(other.dtypes) if key in on}
     other = other.withColumns({key: F.col(key).try_cast(kind) for key, kind in wanted.items()})
     bucket = F.pmod(F.xxhash64(*on), F.lit(_KEY_BUCKETS)).cast("int")
-    counted, load = (other, F.sum(uses)) if uses else (facts, F.count("*"))
+    if isinstance(uses, str):
+        counted, load = other, F.sum(uses)
+    else:
+        counted, load = facts if uses is None else uses, F.count("*")
     if facts.isStreaming:
         salts = F.lit(_STREAM_SALTS)
     elif hot := _hot_buckets(counted, bucket, load):

@@ -53,11 +53,12 @@ class Admission:
         self._turns = queue.select("change_set_id", "turn")
         declarations = (
             self._turns.join(self._meta.where(DECLARES), ["change_set_id"])
-            .groupBy(STUDY, "turn")
+            .groupBy(STUDY, "change_set_id", "turn")
             .agg(F.expr("count(*) AS declared"))
         )
         if published is not None:
-            declarations = declarations.union(published.selectExpr(STUDY, f"{PUBLISHED}", "1"))
+            earlier = published.selectExpr(STUDY, "NULL", f"{PUBLISHED}", "1")
+            declarations = declarations.union(earlier)
         self._declarations = Lookup.of(declarations)
         self._introductions = self._declarations.narrow(
             lambda rows: rows.where("declared = 1").groupBy(STUDY).agg(F.expr("min(turn) AS since"))
@@ -73,10 +74,11 @@ class Admission:
             WHEN since < turn THEN 'addition'
             ELSE 'unknown_study'
         END"""
-        rows = self._turns.join(rows, ["change_set_id"], "left")
-        rows = self._declarations.join(rows, [STUDY, "turn"], "left")
-        rows = self._introductions.join(rows, [STUDY], "left")
-        return rows.selectExpr("* EXCEPT (declared, since)", f"{outcome} AS outcome")
+        declarations = self._declarations.select(STUDY, "change_set_id", "declared")
+        judged = self._turns.join(rows, ["change_set_id"], "left")
+        judged = declarations.join(judged, [STUDY, "change_set_id"], "left", uses=rows)
+        judged = self._introductions.join(judged, [STUDY], "left", uses=rows)
+        return judged.selectExpr("* EXCEPT (declared, since)", f"{outcome} AS outcome")
 
     def decisions(self) -> DataFrame:
         """The outcome of each change set and study, with its descriptors and declarations."""

@@ -35,7 +35,7 @@ def protein_levels(roster: KeyedRoster) -> DataFrame:
     keyed = roster.with_sample_key(
         staged, roster.lineage(roster.profiled_descriptors, PROFILES.key)
     )
-    return antibodies.join(keyed, [ref]).withColumns(
+    return antibodies.join(keyed, [ref], uses=staged).withColumns(
         {"sample_id": F.col("sample_key"), "entrez_gene_id": F.explode_outer("genes")}
     )
 
@@ -66,7 +66,7 @@ def assay_values(roster: KeyedRoster) -> DataFrame:
     number = DOUBLE.parse("if(sign IS NULL, attr_value, substr(attr_value, 2))")
     return (
         roster.assay_entities.select(*entity, "generic_entity_id")
-        .join(cells, entity)
+        .join(cells, entity, uses=staged)
         .withColumn("sign", sign)
         .withColumn("numeric_value", F.when(F.col("datatype") == "LIMIT-VALUE", number))
         .selectExpr(

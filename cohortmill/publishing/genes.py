@@ -29,7 +29,7 @@ class GeneIndex:
             WHEN gene_by_id IS NULL THEN coalesce(genes_by_symbol, array())
             ELSE array_union(array(gene_by_id), coalesce(genes_by_symbol, array()))
         END"""
-        both = self._by_symbol.join(by_id, ["hugo_symbol"], "left")
+        both = self._by_symbol.join(by_id, ["hugo_symbol"], "left", uses=rows)
         return both.selectExpr("*", f"{matched} AS matched_genes")
 
     def resolve(self, rows: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def by_patient(snapshot: Snapshot, table: str, key: str) -> DataFrame:
     """A table with the names of the patient that its column ``key`` refers to."""
     rows = by_study(snapshot, table)
     patients = Lookup.of(snapshot["patient"].select("internal_id", "stable_id"))
-    named = patients.renamed(internal_id=key, stable_id="patient_stable_id").join(rows, [key])
+    patients = patients.renamed(internal_id=key, stable_id="patient_stable_id")
+    named = patients.join(rows, [key], uses=snapshot[table])
     return _named(rows, [STUDY, "patient_stable_id"], named)
 
 
@@ -63,7 +64,8 @@ def _profile_names(snapshot: Snapshot) -> DataFrame:
 def by_profile_and_sample(snapshot: Snapshot, table: str) -> DataFrame:
     """A table of molecular values with the names of their profile and sample."""
     rows = by_sample(snapshot, table, "sample_id")
-    named = Lookup.of(_profile_names(snapshot)).join(rows, ["genetic_profile_id"])
+    profiles = Lookup.of(_profile_names(snapshot))
+    named = profiles.join(rows, ["genetic_profile_id"], uses=snapshot[table])
     return _named(rows, [STUDY, "profile_stable_id", *SAMPLE_NAMES], named)
 
 
@@ -83,7 +85,7 @@ def assay_values(snapshot: Snapshot) -> DataFrame:
     )
     entities = snapshot["generic_entity"].select("generic_entity_id", "stable_id", "name")
     for names in (_profile_names(snapshot), entities.toDF("generic_entity_id", *entity)):
-        rows = Lookup.of(names).join(rows, names.columns[:1])
+        rows = Lookup.of(names).join(rows, names.columns[:1], uses=snapshot[table])
     value = ("assay_value", "limit_sign", "numeric_value")
     return rows.select("change_set_id", STUDY, "profile_stable_id", *entity, *SAMPLE_NAMES, *value)
 
@@ -117,9 +119,10 @@ def _join_call_keys(snapshot: Snapshot, rows: DataFrame, how: str) -> DataFrame:
         ),
     }
     lookups = run_together(rows.sparkSession, [partial(Lookup.of, t) for t in targets.values()])
+    joined = rows
     for key, lookup in zip(targets, lookups):
-        rows = lookup.join(rows, [key], how)
-    return rows
+        joined = lookup.join(joined, [key], how, uses=rows)
+    return joined
 
 
 def by_call(snapshot: Snapshot, table: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Numbered commit records, which make many written folders visible in one step."""
 
 import json
+from bisect import bisect_left
 from typing import Any
 
 from cohortmill.sources import storage
@@ -12,18 +13,30 @@ class ConcurrentCommitError(RuntimeError):
 
 
 def latest_commit(zone: Zone) -> tuple[int, dict[str, Any]]:
-    """The zone's version and its record; ``(0, {})`` before the first commit."""
-    paths = storage.glob_files(zone.spark, f"{storage.escape_glob(zone.path('commits'))}/*.json")
-    if not paths:
+    """The zone's version and its record; ``(0, {})`` before the first commit.
+
+    Versions have no gaps, so the last one is found by bisection instead of listing them all.
+    """
+
+    def is_free(version: int) -> bool:
+        return not storage.exists(zone.spark, _record_path(zone, version))
+
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    if not (version := bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)):
         return 0, {}
-    version = int(paths[-1].rpartition("/")[2].removesuffix(".json"))
-    return version, json.loads(storage.read_text(zone.spark, paths[-1]))
+    return version, json.loads(storage.read_text(zone.spark, _record_path(zone, version)))
 
 
 def commit(zone: Zone, based_on: int, record: dict[str, Any]) -> None:
     """Make ``record`` the version after ``based_on``, unless that version exists already."""
-    path = f"{zone.path('commits')}/{based_on + 1:012d}.json"
+    path = _record_path(zone, based_on + 1)
     try:
         storage.create_text(zone.spark, path, json.dumps(record, indent=2))
     except FileExistsError as error:
         raise ConcurrentCommitError(f"{zone.root} changed after version {based_on}.") from error
+
+
+def _record_path(zone: Zone, version: int) -> str:
+    return f"{zone.path('commits')}/{version:012d}.json"

@@ -96,6 +96,14 @@ def test_odd_rows(spark):
     assert found == {1: caught, 2: caught, 3: clean, 4: caught, 5: clean, 6: clean}
 
 
+def test_a_long_item_with_some_edits(spark):
+    rng = random.Random(7)
+    item, around = invented_words(rng, 1500), invented_words(rng, 2000)
+    docs = documents(spark, [" ".join(around + edited(rng, item, 30) + around)])
+    (found,) = find_passages(docs, frame(spark, [(1, " ".join(item))], ITEMS)).collect()
+    assert abs(found.start_word - 2000) < 20 and 0.9 < found.similarity < 1
+
+
 def test_an_item_without_an_id_is_found(spark):
     flags = flag_contaminated(documents(spark, [QUESTION]), frame(spark, [(None, QUESTION)], ITEMS))
     assert bag(flags, "contaminated", "n_items") == bag([(True, 1)])
