@@ -85,9 +85,13 @@ def test_one_at_a_time_gives_the_same_keys_and_again_changes_nothing(dataset, pr
         publish(dataset, production, change_sets, PATIENTS)
     assert patients(production) == ALL_PATIENTS
     files = set(tmp_path.rglob("*"))
-    run = publish(dataset, production, ["c", "unheard of"], PATIENTS)
+    publish(dataset, production, "c", PATIENTS)
     assert set(tmp_path.rglob("*")) == files
+
+    run = publish(dataset, production, ["c", "unheard of"], PATIENTS)
     assert bag(run.refusals()) == bag([("unheard of", None, "unfinished")])
+    added = {path.relative_to(tmp_path).parts[:2] for path in set(tmp_path.rglob("*")) ^ files}
+    assert added == {("production", "refusals")}
 
 
 def test_a_stopped_run_is_invisible_and_uses_no_keys(dataset, production):
