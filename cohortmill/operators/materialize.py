@@ -1,7 +1,7 @@
 """Cutting lineage on shared storage, so that intermediate results survive lost executors."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -33,6 +33,19 @@ def loop_store(spark: SparkSession) -> Store:
     return lambda rows: _write_and_read(rows, next(paths))
 
 
+def run_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn, each stored as Parquet before the next reads it.
+
+    A step's own scratch tables are removed once its result is stored, or if it fails. At most two
+    results exist at a time, so the storage needed doesn't grow with the number of steps.
+    """
+    spark = rows.sparkSession
+    for step, path in zip(steps, storage.successive_paths(spark, "table")):
+        with storage.scratch_scope(spark):
+            rows = _write_and_read(step(rows), path)
+    return rows
+
+
 @contextmanager
 def temporary_store(spark: SparkSession) -> Iterator[Store]:
     """Like :func:`write_scratch`, but its tables are removed when the block ends."""

@@ -2,10 +2,10 @@
 
 import os
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from itertools import compress
 
@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 from cohortmill.operators.concurrency import ask_storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -130,22 +132,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors share.
 
-    Only a session without executor processes may leave the setting out.
+    Where that is unset, the warehouse takes its place, unless it is a local folder on a cluster.
     """
     context = spark.sparkContext
     shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if shared and not (current or "").startswith(qualify(spark, shared)):
         context.setCheckpointDir(shared)
     elif current is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        warehouse = spark.conf.get(WAREHOUSE_SETTING)
+        if warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortmill-"))
+        context.setCheckpointDir(f"{warehouse}/checkpoints")
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared checkpoint folder."""
-    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_SCOPE.get() or checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -158,6 +161,17 @@ def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
         _remove(spark, path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """The scratch paths that this thread takes within the block are removed when it ends."""
+    with temporary_path(spark, "scope") as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
 def successive_paths(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Fresh scratch paths. Each is removed when the one after the next is asked for."""
     made: list[str] = []

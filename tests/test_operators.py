@@ -17,7 +17,7 @@ from cohortmill.operators.covering import with_least_cover
 from cohortmill.operators.graph import transitive_closure, with_components
 from cohortmill.operators.intervals import OverlapCount, overlap_join
 from cohortmill.operators.lookup import BROADCAST_SETTING, Lookup
-from cohortmill.operators.materialize import loop_store
+from cohortmill.operators.materialize import loop_store, run_steps, write_scratch
 from cohortmill.operators.ordering import exact_medians, number_rows, packed_order, with_running
 from cohortmill.operators.similarity import SimilarSets
 from cohortmill.sources import storage
@@ -280,6 +280,25 @@ def test_a_loop_keeps_only_its_last_tables(spark):
     assert rows.first().id == 5 and len(set(scratch.glob("table-*")) - earlier) == 2
 
 
+def test_steps_leave_only_their_last_results_even_if_one_fails(spark):
+    def add_one(rows):
+        return write_scratch(write_scratch(rows).selectExpr("id + 1 AS id"))
+
+    def fail(rows):
+        raise LookupError(write_scratch(rows).count())
+
+    def tables():
+        scratch = Path(storage.checkpoint_folder(spark).removeprefix("file:"))
+        return {*scratch.glob("table-*"), *scratch.glob("scope-*")}
+
+    earlier = tables()
+    with pytest.raises(LookupError):
+        run_steps(spark.range(1), [fail])
+    assert tables() == earlier
+    assert run_steps(spark.range(1), [add_one] * 4).first().id == 4
+    assert len(tables() - earlier) == 2
+
+
 def test_of_many_writers_one_creates_a_file(spark, tmp_path):
     def create(text: str) -> str | None:
         with contextlib.suppress(FileExistsError):

@@ -48,7 +48,21 @@ def test_orphan_rows_are_quarantined_whole(spark, unruly_dataset):
         assert copies and copies <= staged
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+def folder_without_a_setting(master: str, warehouse: str) -> str:
+    chosen = [None]
+    context = SimpleNamespace(
+        getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append, master=master
+    )
+    conf = {storage.WAREHOUSE_SETTING: warehouse}
+    return storage.checkpoint_folder(SimpleNamespace(sparkContext=context, conf=conf))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
-        storage.checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+        folder_without_a_setting(master, "file:/home/warehouse")
+
+
+@pytest.mark.parametrize("master, warehouse", [("yarn", "hdfs://a/b"), ("local[2]", "file:/b")])
+def test_a_shared_warehouse_stands_in_for_the_checkpoint_folder(master, warehouse):
+    assert folder_without_a_setting(master, warehouse) == f"{warehouse}/checkpoints"
