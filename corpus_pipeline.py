@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.llm import stages
 from cohortmill.llm.inputs import read_table
-from cohortmill.operators.materialize import write_scratch
+from cohortmill.operators.materialize import run_steps
 
 STAGES = [
     ("toxicity", stages.remove_toxic),
@@ -16,8 +16,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``. Their tables go to the checkpoint folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = write_scratch(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to a folder's ``documents``.
+
+    Their tables go to the checkpoint folder, where only those of the last two stay.
+    """
+    steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
+    return run_steps(read_table(spark, sf_dir, "documents"), steps)
