@@ -65,14 +65,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document by a word model and a subword lattice, with a seventh held out."""
+    """Score every document by a word model and a subword lattice, with a seventh held out.
+
+    Each row gets one result. One without an id is not learned from, and its ``held_out`` is null.
+    """
     docs, held_out = _texts(spark, data_dir), _in_fold(2, of=7)
     counts = WordCounts(docs, ~held_out)
     stated = lattice_lm.LatticeModel.of(standard_vocabulary())
     fitted = lattice_lm.refit(stated, counts.table, counts.n_documents)
-    scores = lattice_lm.score_documents(docs, fitted).select("doc_id", "score")
+    scores = counts.compared_with(lattice_lm.score_documents(docs, fitted))
     base = ("n_tokens", "n_known", "train_tokens", "base_score")
-    return counts.add_one_scores().join(scores, "doc_id").select("doc_id", held_out, *base, "score")
+    return scores.select("doc_id", held_out, *base, "score")
 
 
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:

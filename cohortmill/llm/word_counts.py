@@ -28,6 +28,7 @@ from cohortmill.llm.batches import (
     whole_text,
 )
 from cohortmill.operators.materialize import write_scratch
+from cohortmill.operators.salting import salted_join
 from cohortmill.session import shuffle_partitions
 
 _BLOCK_BYTES = 8 * 2**20
@@ -36,11 +37,12 @@ _OWNER_BYTES = 64 * 2**20
 # A row is either a document of a block, or the part of the block's dictionary that has one owner.
 # Its binary columns are packed arrays, far cheaper to store and shuffle than a row per word.
 _BLOCK_SCHEMA = (
-    "block bigint, doc_id bigint, codes binary, "
+    "block bigint, doc_id bigint, version bigint, codes binary, "
     "owner int, words binary, sizes binary, counts binary, n_training bigint"
 )
+_DOCUMENT = ("doc_id", "version", "codes")
 _REPLY_SCHEMA = "block bigint, owner int, totals binary"
-_TALLY_SCHEMA = "doc_id bigint, n_words bigint, n_known bigint, log_counts double"
+_TALLY_SCHEMA = "doc_id bigint, version bigint, n_words bigint, n_known bigint, log_counts double"
 
 
 class WordCounts:
@@ -58,6 +60,7 @@ class WordCounts:
         schema = to_arrow_schema(StructType.fromDDL(_BLOCK_SCHEMA))
         rows = docs.select(
             F.col("doc_id").cast("bigint"),
+            _version(),
             whole_text().alias("text"),
             F.coalesce(training, F.lit(False)).alias("training"),
         )
@@ -74,10 +77,29 @@ class WordCounts:
         ``log10((c + 1) / (N + V + 1))``, where training has the token ``c`` times, ``N`` tokens
         (``train_tokens``) and ``V`` distinct ones. A token is known if ``c`` is not 0.
         """
+        return self._versioned_scores().drop("version")
+
+    def compared_with(self, scored: DataFrame) -> DataFrame:
+        """The :meth:`add_one_scores`, with the ``score`` that another model gave the same rows.
+
+        Rows are matched by ``doc_id`` and ``text``. So each is given once and with its own scores,
+        even if its id is null or repeated.
+        """
+        key = F.struct("doc_id", "version").alias("key")
+        others = write_scratch(
+            scored.select(F.col("doc_id").cast("bigint"), _version(), "score")
+            .groupBy(key)
+            .agg(F.max("score").alias("score"), F.count("*").alias("copies"))
+        )
+        own = self._versioned_scores().select("*", key)
+        both = salted_join(own, others, ["key"], "inner", uses="copies")
+        return both.drop("key", "version", "copies")
+
+    def _versioned_scores(self) -> DataFrame:
         distinct, words = self.table.agg(F.count("*"), F.sum("count")).first()
         ends = self.n_documents
         tokens, known_end = (words or 0) + ends, int(ends > 0)
-        documents = self._blocks.where("owner IS NULL").select("block", "doc_id", "codes")
+        documents = self._blocks.where("owner IS NULL").select("block", *_DOCUMENT)
         replies = self._parts().mapInArrow(_reply, _REPLY_SCHEMA)
         tallies = documents.groupBy("block").cogroup(replies.groupBy("block"))
         n_tokens = F.col("n_words") + 1
@@ -85,6 +107,7 @@ class WordCounts:
         score = F.col("log_counts") + float(np.log10(ends + 1)) - n_tokens * log_total
         return tallies.applyInArrow(_tally, _TALLY_SCHEMA).select(
             "doc_id",
+            "version",
             n_tokens.alias("n_tokens"),
             (F.col("n_known") + known_end).alias("n_known"),
             F.lit(tokens).cast("bigint").alias("train_tokens"),
@@ -92,10 +115,15 @@ class WordCounts:
         )
 
     def _parts(self) -> DataFrame:
-        parts = self._blocks.where("owner IS NOT NULL").drop("doc_id", "codes", "n_training")
+        parts = self._blocks.where("owner IS NOT NULL").drop(*_DOCUMENT, "n_training")
         return parts.repartitionById(self._owners, "owner")
 
 
+def _version() -> Column:
+    """Tells apart the texts that share a ``doc_id``."""
+    return F.xxhash64("text").alias("version")
+
+
 def _blocks(
     batches: Iterable[pa.RecordBatch], owners: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
@@ -115,6 +143,7 @@ def _blocks(
         spelled, bounds = flat_bytes(words.distinct.take(order))
         documents = {
             "doc_id": batch["doc_id"],
+            "version": batch["version"],
             "codes": as_binaries(renumbered[words.codes], words.offsets),
             "n_training": training.astype(np.int64),
         }
@@ -165,6 +194,7 @@ def _tally(documents: pa.Table, replies: pa.Table) -> pa.Table:
     return pa.table(
         {
             "doc_id": documents["doc_id"],
+            "version": documents["version"],
             "n_words": np.diff(offsets),
             "n_known": np.bincount(owners[(totals > 0)[codes]], minlength=size),
             "log_counts": np.bincount(owners, np.log10(totals + 1)[codes], size).astype(float),

@@ -125,6 +125,16 @@ def test_nothing_to_learn_from(spark, unigram):
     assert score_documents(empty, stated).collect() == []
 
 
+def test_rows_with_null_or_repeated_ids_keep_their_own_two_scores(spark, unigram, at_scale):
+    rows = [*[(1, "ab a")] * 300, (1, "b"), (1, None), (1, ""), (None, "a"), (None, "b"), (2, "b")]
+    docs = frame(spark, [(*row, 7) for row in rows], f"{DOCUMENTS}, version int").repartition(3)
+    lattice = LatticeModel.of(unigram)
+    found = WordCounts(docs, F.lit(True)).compared_with(score_documents(docs, lattice))
+    scores = lattice.score_texts(pa.array([text or "" for _, text in rows])).to_pylist()
+    wanted = [(i, len(ascii_words(t)) + 1, round(s, 9)) for (i, t), s in zip(rows, scores)]
+    assert bag((r.doc_id, r.n_tokens, round(r.score, 9)) for r in found.collect()) == bag(wanted)
+
+
 def test_the_query_fits_held_out_text_better_than_the_stated_scores(spark, vocabulary):
     docs = pq.read_table(f"{data_dir('sf0.01')}/documents.parquet").to_pydict()
     texts = dict(zip(docs["doc_id"], docs["text"]))
