@@ -2,7 +2,8 @@
 
 Wherever a check fails, the reader searches on for the next gzip member or version line whose
 record passes all checks. The bytes in between are logged as a quarantined gap, so every byte of a
-file belongs either to a record or to a gap.
+file belongs either to a record or to a gap. The content of a sound member is searched in the same
+way, so one bad record doesn't cost the others of a file that was compressed as a whole.
 """
 
 import base64
@@ -10,7 +11,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -22,11 +23,14 @@ from cohortmill.llm.task_files import open_file
 from cohortmill.session import shuffle_partitions
 
 ENTRY_SCHEMA = (
-    "path string, offset bigint, length bigint, damage string, record_type string, "
-    "record_id string, target_uri string, refers_to string, headers map<string, string>, "
-    "http_headers binary, payload binary, payload_bytes bigint, payload_digest string"
+    "path string, offset bigint, length bigint, inner_offset bigint, inner_length bigint, "
+    "damage string, record_type string, record_id string, target_uri string, refers_to string, "
+    "headers map<string, string>, http_headers binary, payload binary, payload_bytes bigint, "
+    "payload_digest string"
 )
 
+type _Reader = Callable[[BinaryIO, int, int], tuple[list[dict], int]]
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/(?:1\.[01]|0\.1[78])\r\n")
 _ANY_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
@@ -62,6 +66,9 @@ def salvage(archives: DataFrame, payloads: bool = True) -> DataFrame:
     its ``payload``, which excludes any ``http_headers``. ``payload_digest`` is the base32 SHA-1 of
     the payload as read. Without ``payloads``, the bytes themselves are left out.
 
+    Within a sound gzip member, ``inner_offset`` and ``inner_length`` place each record and each gap
+    in the inflated bytes. They are null elsewhere. A member without any valid record is one gap.
+
     Null paths and empty files give no rows, a repeated path is read once, and other columns are
     ignored.
     """
@@ -70,7 +77,7 @@ def salvage(archives: DataFrame, payloads: bool = True) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for entry in (entry for batch in batches for entry in _entries(batch)):
-            size += entry["length"] + entry.get("payload_bytes", 0)
+            size += entry.get("inner_length", entry["length"])
             held.append(entry if payloads else entry | {"payload": None, "http_headers": None})
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(held, schema)
@@ -96,17 +103,21 @@ def _entries(files: pa.RecordBatch) -> Iterator[dict]:
 
 def scan(stream: BinaryIO) -> Iterator[dict]:
     """The records and gaps of one seekable file, in order."""
+    return _scan(stream, _read_at)
+
+
+def _scan(stream: BinaryIO, read_at: _Reader) -> Iterator[dict]:
     size, at, gap = stream.seek(0, io.SEEK_END), 0, None
     while at < size:
         try:
-            records, end = _read_at(stream, at, size)
+            entries, end = read_at(stream, at, size)
         except _Damage as damage:
             gap = gap or {"offset": at, "damage": str(damage)}
             at = _next_start(stream, at + 1, size)
             continue
         if gap:
             yield gap | {"length": at - gap["offset"]}
-        yield from (record | {"offset": at, "length": end - at} for record in records)
+        yield from (entry | {"offset": at, "length": end - at} for entry in entries)
         at, gap = end, None
     if gap:
         yield gap | {"length": size - gap["offset"]}
@@ -121,12 +132,24 @@ def _next_start(stream: BinaryIO, at: int, size: int) -> int:
 
 
 def _read_at(stream: BinaryIO, at: int, size: int) -> tuple[list[dict], int]:
-    """The records of the member, or the plain record, that starts here, and where it ends."""
+    """The entries of the member, or the plain record, that starts here, and where it ends."""
     stream.seek(at)
-    compressed = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    if stream.read(len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+        return _read_plain_at(stream, at, size)
+    member, end = _inflate_at(stream, at)
+    entries = list(_scan(member, _read_plain_at))
+    if all("damage" in entry for entry in entries):
+        raise _Damage(entries[0]["damage"] if entries else "no version line")
+    return [e | {"inner_offset": e["offset"], "inner_length": e["length"]} for e in entries], end
+
+
+def _read_plain_at(stream: BinaryIO, at: int, size: int) -> tuple[list[dict], int]:
+    stream.seek(at)
+    return [_read_record(stream, size)], stream.tell()
+
+
+def _inflate_at(stream: BinaryIO, at: int) -> tuple[BinaryIO, int]:
     stream.seek(at)
-    if not compressed:
-        return [_read_record(stream, size)], stream.tell()
     inflater, member = zlib.decompressobj(wbits=31), io.BytesIO()
     while not inflater.eof:
         if not (chunk := stream.read(_CHUNK_BYTES)):
@@ -137,12 +160,7 @@ def _read_at(stream: BinaryIO, at: int, size: int) -> tuple[list[dict], int]:
             raise _Damage("corrupt member") from error
         if member.tell() > _LARGEST_RECORD:
             raise _Damage("oversized member")
-    inflated = member.tell()
-    member.seek(0)
-    records = [_read_record(member, inflated)]
-    while member.tell() < inflated:
-        records.append(_read_record(member, inflated))
-    return records, stream.tell() - len(inflater.unused_data)
+    return member, stream.tell() - len(inflater.unused_data)
 
 
 def _read_record(stream: BinaryIO, size: int) -> dict:

@@ -70,6 +70,17 @@ def test_the_records_after_damage_are_recovered(parts, broken, reason):
     assert read(content) == ([PAYLOADS[0], *PAYLOADS[2:]], [(len(parts[0]), len(broken), reason)])
 
 
+@pytest.mark.parametrize("place", [0, 2, 4])
+def test_a_bad_record_costs_no_other_in_its_member(place):
+    parts = [*PLAIN[:place], PLAIN[place][:60], *PLAIN[place + 1 :]]
+    member = gzip.compress(b"".join(parts))
+    payloads, gaps = read(ZIPPED[0] + member)
+    assert payloads == [PAYLOADS[0], *PAYLOADS[:place], *PAYLOADS[place + 1 :]]
+    assert gaps == [(len(ZIPPED[0]), len(member), "malformed header")]
+    inside = [(e["inner_offset"], e["inner_length"]) for e in scan(io.BytesIO(member))]
+    assert inside == list(zip([0, *accumulate(map(len, parts))], map(len, parts)))
+
+
 @settings(deadline=None, max_examples=300)
 @given(
     st.sampled_from([PLAIN, ZIPPED]), st.floats(0, 1), st.integers(0, 900), st.binary(max_size=30)
