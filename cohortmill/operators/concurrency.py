@@ -2,8 +2,9 @@
 
 import functools
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,6 +28,28 @@ def ask_storage[T](call: Callable[..., T], *arguments: Iterable) -> list[T]:
         return list(pool.map(call, *arguments))
 
 
+class Quota:
+    """An amount, such as bytes of memory, that threads take turns with."""
+
+    def __init__(self, total: int):
+        self._total = self._free = total
+        self._returned = threading.Condition()
+
+    @contextmanager
+    def claim(self, amount: int) -> Iterator[None]:
+        """Wait until so much is free, and hold it for a block. More than the total is all of it."""
+        amount = min(amount, self._total)
+        with self._returned:
+            self._returned.wait_for(lambda: self._free >= amount)
+            self._free -= amount
+        try:
+            yield
+        finally:
+            with self._returned:
+                self._free += amount
+                self._returned.notify_all()
+
+
 def computed_once[T](method: Callable[..., T]) -> property:
     """A cached property that other threads wait for instead of computing it again."""
     value_name, lock_name = f"_{method.__name__}_value", f"_{method.__name__}_lock"

@@ -7,19 +7,25 @@ large side is never shuffled; beyond it the join shuffles, with hot keys salted
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortmill.operators.bloom import probably_among
+from cohortmill.operators.concurrency import Quota
 from cohortmill.operators.materialize import Store, checkpoint, measured, write_scratch
 from cohortmill.operators.salting import salted_join
 
 BROADCAST_SETTING = "spark.cohortmill.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# Actions that run side by side may together broadcast this many lookups of the largest size.
+_CONCURRENT_BROADCASTS = 4
+_BROADCAST_SIZES: ContextVar[list[int]] = ContextVar("broadcast_sizes")
 
 
 @dataclass(frozen=True)
@@ -38,8 +44,7 @@ class Lookup:
     @property
     def fits_broadcast(self) -> bool:
         """Whether every executor may hold a copy."""
-        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size <= int(limit)
+        return self.size <= _broadcast_limit(self.rows.sparkSession)
 
     def narrow(self, reduce: Callable[[DataFrame], DataFrame]) -> Lookup:
         """Filter, project or aggregate the rows, which must not make them much larger.
@@ -86,6 +91,7 @@ class Lookup:
         facts survive, a Bloom filter drops most others.
         """
         if self.fits_broadcast:
+            _BROADCAST_SIZES.get([]).append(self.size)
             return facts.join(F.broadcast(self.rows), list(on), how)
         if selective:
             facts = self.prefilter(facts, on)
@@ -98,6 +104,31 @@ class Lookup:
         return probably_among(facts, self.rows, on)
 
 
+class BroadcastBudget:
+    """Bounds the sum of the lookups that concurrent actions broadcast, each in its own copy.
+
+    An action that doesn't fit waits for others, which costs less than shuffling its large side.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._quota = Quota(_CONCURRENT_BROADCASTS * _broadcast_limit(spark))
+
+    @contextmanager
+    def room_for(self, plan: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+        """Build the plan, and give it to the block once there is room for the lookups it joined."""
+        outer = _BROADCAST_SIZES.set(sizes := [])
+        try:
+            rows = plan()
+        finally:
+            _BROADCAST_SIZES.reset(outer)
+        with self._quota.claim(sum(sizes)):
+            yield rows
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def total_size(rows: DataFrame) -> Column:
     """An aggregate for the bytes that the rows take in memory, roughly."""
     sizes = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema)

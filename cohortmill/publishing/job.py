@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.dataset import Dataset
 from cohortmill.operators.concurrency import run_together
+from cohortmill.operators.lookup import BroadcastBudget
 from cohortmill.publishing.admission import ADMITTED, STUDY, finished_change_sets, line_up
 from cohortmill.publishing.keys import KeyedRoster
 from cohortmill.publishing.model import CORE_MODEL, Model
@@ -42,6 +43,7 @@ class PublishRun:
         self.base = production.snapshot()
         self.base.check_model(model)
         self._unwritten = set(model.tables)
+        self._budget = BroadcastBudget(production.spark)
 
         self._finished = finished_change_sets(dataset["change_set_log"])
         requested = dataset["staged_meta"] if change_sets is None else change_sets
@@ -68,7 +70,10 @@ class PublishRun:
         self.production.mark(self.roster.queue.rows, Status.STARTED_PUBLISHING, self.id)
 
     def write(self, tables: Sequence[str] | None = None) -> None:
-        """Write some tables, by default all, side by side. Each waits only for its own keys."""
+        """Write some tables, by default all, side by side.
+
+        Each waits only for its own keys, and for room to broadcast them.
+        """
         due = [table for table in tables or self.model.tables if table in self._unwritten]
         run_together(self.production.spark, [partial(self._write, table) for table in due])
 
@@ -97,7 +102,8 @@ class PublishRun:
         return unfinished.union(new_rows(self.roster, "admission").where(f"NOT {ADMITTED}"))
 
     def _write(self, table: str) -> None:
-        self.production.append(table, new_rows(self.roster, table), self.id)
+        with self._budget.room_for(partial(new_rows, self.roster, table)) as rows:
+            self.production.append(table, rows, self.id)
         self._unwritten.remove(table)
 
 

@@ -4,19 +4,22 @@ import contextlib
 import itertools
 import random
 import statistics
+import threading
+import time
 from collections import defaultdict
 from fractions import Fraction
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortmill.operators.bloom import probably_among
-from cohortmill.operators.concurrency import ask_storage, computed_once, run_together
+from cohortmill.operators.concurrency import Quota, ask_storage, computed_once, run_together
 from cohortmill.operators.covering import with_least_cover
 from cohortmill.operators.graph import transitive_closure, with_components
 from cohortmill.operators.intervals import OverlapCount, overlap_join
-from cohortmill.operators.lookup import BROADCAST_SETTING, Lookup
+from cohortmill.operators.lookup import BROADCAST_SETTING, BroadcastBudget, Lookup
 from cohortmill.operators.materialize import loop_store, run_steps, write_scratch
 from cohortmill.operators.ordering import exact_medians, number_rows, packed_order, with_running
 from cohortmill.operators.similarity import SimilarSets
@@ -39,6 +42,39 @@ def grouped(labelled) -> set[frozenset]:
     return set(map(frozenset, members.values()))
 
 
+class TestBroadcastBudget:
+    @pytest.mark.parametrize(
+        "sizes, at_once", [([100, 100], 2), ([100] * 5, 1), ([60], 6)], ids=["half", "all", "little"]
+    )
+    def test_actions_run_together_as_far_as_their_lookups_fit(self, spark, sizes, at_once):
+        running, seen, together = [], [], threading.Barrier(at_once, timeout=60)
+
+        def plan():
+            rows = spark.range(3)
+            for size in sizes:
+                rows = Lookup(spark.range(2), size).join(rows, ["id"])
+            return rows
+
+        def act(budget):
+            with budget.room_for(plan):
+                running.append(1)
+                together.wait()
+                time.sleep(0.1)
+                seen.append(len(running))
+                running.pop()
+
+        with settings(spark, {BROADCAST_SETTING: "100"}):
+            run_together(spark, [partial(act, BroadcastBudget(spark))] * 6)
+        assert len(seen) == 6 and max(seen) == at_once
+
+    def test_a_failed_action_returns_its_claim(self):
+        quota, again = Quota(1), threading.Event()
+        with pytest.raises(KeyError), quota.claim(1):
+            raise KeyError
+        threading.Thread(target=quota.claim(1)(again.set), daemon=True).start()
+        assert again.wait(60)
+
+
 class TestLookup:
     @pytest.fixture
     def facts(self, spark):
