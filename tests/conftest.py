@@ -7,6 +7,9 @@ from cohortmill.session import build_session
 from tests.support import LARGE_DATA_SETTINGS, settings
 from tests.unruly import write_dataset
 
+# Thousands of tiny jobs end before the JVM's optimising compiler could pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -15,6 +18,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         }
     )
