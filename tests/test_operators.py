@@ -43,9 +43,7 @@ def grouped(labelled) -> set[frozenset]:
 
 
 class TestBroadcastBudget:
-    @pytest.mark.parametrize(
-        "sizes, at_once", [([100, 100], 2), ([100] * 5, 1), ([60], 6)], ids=["half", "all", "little"]
-    )
+    @pytest.mark.parametrize("sizes, at_once", [([100, 100], 2), ([100] * 5, 1), ([60], 6)])
     def test_actions_run_together_as_far_as_their_lookups_fit(self, spark, sizes, at_once):
         running, seen, together = [], [], threading.Barrier(at_once, timeout=60)
 
