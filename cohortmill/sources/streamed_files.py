@@ -6,7 +6,7 @@ These are compressed files, Parquet data, and text files that Spark's readers ca
 
 import io
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from itertools import chain
 from urllib.parse import quote
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,8 +48,8 @@ def locate(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
 
 
-def stream_text(spark: SparkSession, paths: Sequence[str], decompress: bool) -> DataFrame:
-    """The numbered lines of those paths that are files. Each is read by one task."""
+def stream_text(files: DataFrame, decompress: bool) -> DataFrame:
+    """The numbered lines of each ``file_path`` that is a file. Each is read by one task."""
 
     def lines_of(file_path: str) -> Iterator[dict]:
         system, name = locate(file_path)
@@ -63,25 +63,20 @@ def stream_text(spark: SparkSession, paths: Sequence[str], decompress: bool) ->
                 yield {"line_no": range(first, first + len(lines)), "line_text": texts}
                 first += len(lines)
 
-    return _read_each(_spread(spark, paths), lines_of, f"{LINES_SCHEMA}, fault string")
+    return _read_each(files, lines_of, f"{LINES_SCHEMA}, fault string")
 
 
-def stream_parquet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def stream_parquet(files: DataFrame) -> DataFrame:
     """Each Parquet file, or folder of them, as a header line and then lines that have ``cells``.
 
     The parts of a folder may differ in their columns, and in the order and spelling of those.
     Values of any plain type become text. Row groups are read side by side.
     """
-    planned = _read_each(_spread(spark, paths), _row_groups, _ROW_GROUPS_SCHEMA)
-    spread = planned.repartition(shuffle_partitions(spark), "file_path", "line_no")
+    planned = _read_each(files, _row_groups, _ROW_GROUPS_SCHEMA)
+    spread = planned.repartition(shuffle_partitions(files.sparkSession), "file_path", "line_no")
     return _read_each(spread, _parquet_lines, f"{LINES_SCHEMA}, cells array<string>, fault string")
 
 
-def _spread(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    files = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
-    return files.repartition(min(len(paths), shuffle_partitions(spark)), "file_path")
-
-
 def _read_each(inputs: DataFrame, read: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
     """The columns that ``read`` yields for each input row, or else the fault that stops it."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortmill.functions.text import BYTE_ORDER_MARK
-from cohortmill.sources import storage, uploads
+from cohortmill.sources import small_files, storage, uploads
 from cohortmill.sources.lines import read_lines
 from cohortmill.sources.uploads import NoDescriptorError, StudyFolders
 from cohortmill.staging import routes, tables
@@ -180,3 +180,29 @@ def test_parquet_parts_are_staged_like_text(spark, tmp_path):
     once = [(None, None, "{note -> #tab\tand\nline}")]
     assert bag(rows) == bag(2 * [*twice, ("P4", -7, "{}")] + once)
     assert bag(run.problems(), "problem", "cells") == {("bad_numbers", 1): 2}
+
+
+def test_only_large_files_are_looked_up_outside_the_tasks(spark, tmp_path, monkeypatch):
+    kind, note = "COPY_NUMBER_ALTERATION/SEG", "#" * small_files.SMALL_BYTES
+    for number in range(6):
+        lines = [*tsv("ID|loc.end"), *([] if number else [note]), *tsv(f"S|{number}")]
+        files = {"meta_a": descriptor(kind, "a.seg"), "case_lists/.all.crc": ["stable_id: no"]}
+        write_files(tmp_path / str(number), files | {"a.seg": lines})
+    asked, locate = [], storage._locate
+    monkeypatch.setattr(storage, "_locate", lambda s, path: asked.append(path) or locate(s, path))
+
+    area = StagingArea.scratch(spark)
+    stage_folders(area, [f"{tmp_path}/{number}" for number in range(6)], [routes.CNA_SEGMENTS])
+    assert bag(area.table(tables.CNA_SEGMENTS), "loc_end") == bag((n,) for n in range(6))
+    assert area.descriptors().count() == 6
+    assert [path for path in asked if str(tmp_path) in path] == [f"file:{tmp_path}/0/a.seg"]
+
+
+def test_folders_on_a_store_that_only_hadoop_reaches(spark, tmp_path):
+    files = {"meta_a": descriptor("COPY_NUMBER_ALTERATION/SEG", "a"), "a": tsv("ID|loc.end", "S|7")}
+    write_files(tmp_path / "study", files)
+    mount = "fs.viewfs.mounttable.uploads.link./in"
+    spark._jsc.hadoopConfiguration().set(mount, f"file://{tmp_path}")
+    area = StagingArea.scratch(spark)
+    stage_folders(area, ["viewfs://uploads/in/study"], [routes.CNA_SEGMENTS])
+    assert bag(area.table(tables.CNA_SEGMENTS), "sample_id", "loc_end") == {("S", 7): 1}
