@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.llm import piece_codec, toxicity
+from cohortmill.llm.batches import send_small_batches
 from cohortmill.llm.corpus import one_row_per_id
 from cohortmill.llm.decontamination import find_passages
 from cohortmill.llm.inputs import read_table, standard_vocabulary
@@ -19,6 +20,7 @@ from cohortmill.operators.lookup import Lookup
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the labelled ones, takes for toxic."""
+    send_small_batches(spark)
     model = toxicity.train(docs, read_table(spark, data_dir, "labels"))
     return docs.where(model.score() < toxicity.THRESHOLD)
 
@@ -36,6 +38,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group of near duplicates, and one row for each id."""
+    send_small_batches(spark)
     surplus = group_near_duplicates(docs).where("doc_id != component_id")
     named = one_row_per_id(docs, "doc_id", "text")
     return _without(named, surplus).union(docs.where("doc_id IS NULL"))
@@ -48,6 +51,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put the SentencePiece ``ids`` and their number ``n_tokens`` in the place of the text."""
+    send_small_batches(spark)
     encoded = piece_codec.encode(docs, piece_codec.PieceCodec(standard_vocabulary()))
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint")).drop("text")
 
