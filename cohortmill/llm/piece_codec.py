@@ -124,13 +124,16 @@ class PieceCodec:
         ids, offsets = flat_lists(lists)
         ids = np.where((ids >= 0) & (ids < self._size), ids, self.vocabulary.unknown_id)
         data, bounds = flat_bytes(self._surfaces.take(ids))
-        texts = as_binaries(data, bounds[offsets])
+        # A control piece has no text, but the bytes on its two sides don't join to a character.
+        cuts = np.union1d(offsets, np.flatnonzero(self.vocabulary.kinds[ids] == model.CONTROL))
+        data, ends = flat_bytes(_as_text(as_binaries(data, bounds[cuts])))
+        texts = as_binaries(data, ends[np.searchsorted(cuts, offsets)])
         if self.vocabulary.adds_prefix and len(data):
             first = np.searchsorted(bounds, bounds[offsets[:-1]], "right") - 1
             ordinary = self.vocabulary.kinds[ids[np.minimum(first, len(ids) - 1)]] == model.NORMAL
             prefixed = pc.and_(pc.starts_with(texts, " "), pa.array(ordinary))
             texts = pc.if_else(prefixed, pc.binary_replace_slice(texts, 0, 1, ""), texts)
-        return self._checked("decode", as_lists(ids, offsets), _as_text(texts))
+        return self._checked("decode", as_lists(ids, offsets), texts.cast(pa.string()))
 
     def _cut_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut before each run of spaces, which no merge crosses."""

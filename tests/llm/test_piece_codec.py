@@ -39,6 +39,12 @@ def test_any_ids_are_decoded_like_the_library(codec, library, lists):
     assert decoded.to_pylist() == [library.decode(ids) if ids else "" for ids in lists]
 
 
+def test_bytes_do_not_join_across_a_control_piece(codec, library):
+    lists = [[197, 1, 131], [197, 131], [1, 197, 2, 1, 131, 2], [1, 28705, 229, 133, 1, 175]]
+    decoded = codec.decode(pa.array(lists, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode(ids) for ids in lists]
+
+
 @pytest.mark.parametrize("adds_prefix", [True, False])
 @pytest.mark.parametrize("across_words", [{}, {"a ": -1, "a b": -2}])
 def test_tied_scores_and_unknown_characters(tmp_path, adds_prefix, across_words):
