@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortmill.functions.text import BYTE_ORDER_MARK
+from cohortmill.operators.sizing import TASK_SETTING
 from cohortmill.sources import small_files, storage, uploads
 from cohortmill.sources.lines import read_lines
 from cohortmill.sources.uploads import NoDescriptorError, StudyFolders
@@ -206,3 +207,16 @@ def test_folders_on_a_store_that_only_hadoop_reaches(spark, tmp_path):
     area = StagingArea.scratch(spark)
     stage_folders(area, ["viewfs://uploads/in/study"], [routes.CNA_SEGMENTS])
     assert bag(area.table(tables.CNA_SEGMENTS), "sample_id", "loc_end") == {("S", 7): 1}
+
+
+def test_a_large_parquet_file_is_sorted_by_many_tasks(spark, tmp_path):
+    height = 40_000
+    write_files(tmp_path, {"meta_a": descriptor("COPY_NUMBER_ALTERATION/SEG", "a.parquet")})
+    segments = pa.table({"ID": ["S"] * height, "loc.end": range(height)})
+    pq.write_table(segments, tmp_path / "a.parquet")
+    area = StagingArea.scratch(spark)
+    with settings(spark, {TASK_SETTING: str(2**19)}):
+        run = stage_folders(area, [str(tmp_path)], [routes.CNA_SEGMENTS])
+    rows = run.rows(tables.CNA_SEGMENTS)
+    assert bag(rows, "loc_end") == bag((number,) for number in range(height))
+    assert max(bag(rows.selectExpr("input_file_name()")).values()) < height / 2
