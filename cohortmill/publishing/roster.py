@@ -29,6 +29,7 @@ from cohortmill.publishing.admission import (
 LINEAGE = ("stage_meta_id", "change_set_id", STUDY, "turn")
 PROFILE_COLUMNS = (STUDY, "stable_id", "genetic_alteration_type", "datatype")
 
+_NUMBER = "_descriptor"
 _NAMES_PROFILE = """map_contains_key(other, 'profile_name') AND stable_id != '' AND datatype != ''
     AND genetic_alteration_type NOT IN ('', 'CLINICAL', 'CANCER_TYPE')"""
 
@@ -69,17 +70,36 @@ class Mentions:
         """Pair the rows with their descriptor, and the known entities that their subject names.
 
         Unless both lookups can be broadcast, they are joined to the distinct descriptors and
-        subjects of the rows, so that the rows themselves are shuffled once at most.
+        subjects of the rows, so that the rows themselves are shuffled once at most. If the rows'
+        own descriptors can be broadcast, a number stands in for all their columns meanwhile.
         """
 
-        def look_up(rows: DataFrame) -> DataFrame:
-            described = lineage.join(rows, ["stage_meta_id"])
+        def look_up(rows: DataFrame, descriptors: Lookup) -> DataFrame:
+            described = descriptors.join(rows, ["stage_meta_id"])
             return join_known(described, entities, (STUDY, *self.subject))
 
         if lineage.fits_broadcast and entities.fits_broadcast:
-            return look_up(self._rows)
-        key = ["stage_meta_id", *self.subject]
-        return Lookup.of(look_up(self.counts)).join(self._rows, key, uses="_uses").drop("_uses")
+            return look_up(self._rows, lineage)
+        own = self._mentioning(lineage)
+        matches = look_up(self.counts, own)
+        if not own.fits_broadcast:
+            return self._pair(self._rows, matches.drop(_NUMBER), "stage_meta_id")
+        numbered = own.select("stage_meta_id", _NUMBER).join(self._rows, ["stage_meta_id"])
+        rows, matches = numbered.drop("stage_meta_id"), matches.drop(*lineage.rows.columns)
+        return own.join(self._pair(rows, matches, _NUMBER), [_NUMBER]).drop(_NUMBER)
+
+    def _mentioning(self, lineage: Lookup) -> Lookup:
+        """Those descriptors of the lineage that have any of the rows, each with a number."""
+        used = self.counts.select("stage_meta_id").distinct().hint("merge")
+        own = lineage.rows.join(used, "stage_meta_id", "left_semi")
+        return Lookup.of(checkpoint(own).withColumn(_NUMBER, F.monotonically_increasing_id()))
+
+    def _pair(self, rows: DataFrame, matches: DataFrame, descriptor: str) -> DataFrame:
+        key, counted = [descriptor, *self.subject], Lookup.of(matches)
+        bare = counted.select(*matches.drop("_uses").columns)
+        if bare.fits_broadcast:
+            return bare.join(rows, key)
+        return counted.join(rows, key, uses="_uses").drop("_uses")
 
 
 def join_subjects(

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -94,3 +95,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in doubles:
         for value, other in zip(actual[name].to_pylist(), expected[name].to_pylist()):
             assert value == other or math.isclose(value, other, rel_tol=1e-9), (name, value, other)
+
+
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(rows))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
