@@ -75,7 +75,7 @@ class KeyedRoster(Roster):
     @computed_once
     def events(self) -> Lookup:
         """The distinct mutation events of each pending change set."""
-        placed = self.mutation_mentions.join(self.descriptors.select(*LINEAGE), self.sample_ids)
+        placed = self.mutation_mentions.of_known(self.descriptors.select(*LINEAGE), self.sample_ids)
         events = self.identity.distinct_events(self.genes.resolve(placed))
         return self._number("mutation_event", events, ["turn", "event"], "mutation_event_id")
 

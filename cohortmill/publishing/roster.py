@@ -88,6 +88,23 @@ class Mentions:
         rows, matches = numbered.drop("stage_meta_id"), matches.drop(*lineage.rows.columns)
         return own.join(self._pair(rows, matches, _NUMBER), [_NUMBER]).drop(_NUMBER)
 
+    def of_known(self, lineage: Lookup, subjects: Lookup) -> DataFrame:
+        """:meth:`join` for distinct subjects that have nothing but their study and ``since``.
+
+        Those only filter the rows. If few of the mentioned ones are unknown, they are broadcast in
+        the place of the known ones, and the rows are not shuffled at all.
+        """
+        if lineage.fits_broadcast and subjects.fits_broadcast:
+            return self.join(lineage, subjects)
+        if (own := self._mentioning(lineage)).fits_broadcast:
+            key, live = ["stage_meta_id", *self.subject], own.join(self.counts, ["stage_meta_id"])
+            judged = subjects.join(live, [STUDY, *self.subject], "left")
+            unknown = Lookup.of(judged.where("since IS NULL OR since > turn").select(*key))
+            if unknown.fits_broadcast:
+                known = unknown.join(self._rows.dropna(subset=key), key, "left_anti")
+                return own.join(known, ["stage_meta_id"]).drop(_NUMBER)
+        return self.join(lineage, subjects)
+
     def _mentioning(self, lineage: Lookup) -> Lookup:
         """Those descriptors of the lineage that have any of the rows, each with a number."""
         used = self.counts.select("stage_meta_id").distinct().hint("merge")
@@ -202,7 +219,7 @@ class Roster:
     def placed(self, rows: DataFrame, descriptors: Lookup | None = None) -> DataFrame:
         """The live rows whose ``sample_id`` is that of a known sample, each of them once."""
         lineage = (descriptors or self.descriptors).select(*LINEAGE)
-        return join_subjects(rows, lineage, self.sample_ids, ("sample_id",))
+        return Mentions(rows, ("sample_id",)).of_known(lineage, self.sample_ids)
 
     def with_sample_turn(self, mentions: DataFrame) -> DataFrame:
         """The live rows of an aggregate by descriptor and ``sample_id``, with that id's ``since``.
@@ -223,7 +240,8 @@ class Roster:
     def _sample_mentions(self) -> DataFrame:
         values = self.dataset["staged_sample_values"].where(non_empty("patient_id", "sample_id"))
         patients = self.patients.select(*PATIENTS.identity, "since")
-        return join_subjects(values, self.descriptors.select(*LINEAGE), patients, ("patient_id",))
+        lineage = self.descriptors.select(*LINEAGE)
+        return Mentions(values, ("patient_id",)).of_known(lineage, patients)
 
 
 def mutation_rows(dataset: Dataset) -> DataFrame:

@@ -4,12 +4,15 @@ import threading
 
 import pytest
 
+from cohortmill.dataset import open_dataset
 from cohortmill.expected_sql import expected_sql
 from cohortmill.operators.lookup import Lookup
 from cohortmill.publishing import queries
 from cohortmill.publishing.production import Production
+from cohortmill.publishing.roster import Roster, mutation_rows
 from tests.support import assert_same_table, run_sql, settings, shuffled_columns
 
+UNKNOWN_SAMPLES = ["stage_meta_id", "sample_id"]
 LONG_IDS = {"stage_meta_id", "change_set_id", "cancer_study_identifier"}
 
 
@@ -19,6 +22,8 @@ def shuffles(spark, monkeypatch):
     seen, append, printing = {}, Production.append, threading.Lock()
 
     def is_small(lookup: Lookup) -> bool:
+        if lookup.rows.columns == UNKNOWN_SAMPLES:
+            return True
         return not {"patient_id", "sample_id", "mutation_event_id"} & {*lookup.rows.columns}
 
     def record(production, table, rows, *arguments, **metrics):
@@ -45,3 +50,9 @@ def moved_with(column: str, shuffles: list[set[str]]) -> set[str]:
 def test_gene_values_find_their_samples_without_long_ids(spark, unruly_dataset, shuffles):
     checked(queries.publish_gene_values, spark, unruly_dataset)
     assert not LONG_IDS & moved_with("sample_id", shuffles["gene_value"])
+
+
+def test_mutations_are_placed_without_a_shuffle(spark, unruly_dataset, shuffles):
+    checked(queries.publish_change_sets, spark, unruly_dataset)
+    dataset = open_dataset(spark, unruly_dataset)
+    assert not shuffled_columns(Roster(dataset).placed(mutation_rows(dataset)))
