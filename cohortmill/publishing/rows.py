@@ -163,9 +163,16 @@ def _profiled(roster: KeyedRoster, staged: DataFrame | Mentions) -> DataFrame:
 
 
 def _keyed_calls(roster: KeyedRoster) -> DataFrame:
-    calls = _profiled(roster, roster.mutation_mentions)
+    calls = roster.identity.with_event(_profiled(roster, roster.mutation_mentions))
     events = roster.events.select(*EVENT_KEY, "mutation_event_id", "maf_rows")
-    return events.join(roster.identity.with_event(calls), EVENT_KEY, uses="maf_rows")
+    if events.fits_broadcast or not roster.queue.fits_broadcast:
+        return events.join(calls, EVENT_KEY, uses="maf_rows")
+    # The turn stands in for the change set in the shuffle. It also leads the sort, so the stored
+    # calls of a change set lie together and compress well.
+    keyed = events.join(
+        calls.drop("change_set_id", "event_hash"), ["turn", "event"], uses="maf_rows"
+    )
+    return roster.with_change_set(keyed)
 
 
 def mutations(roster: KeyedRoster) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from cohortmill.dataset import open_dataset
 from cohortmill.expected_sql import expected_sql
 from cohortmill.operators.lookup import Lookup
+from cohortmill.plans import queries as plans
 from cohortmill.publishing import queries
 from cohortmill.publishing.production import Production
 from cohortmill.publishing.roster import Roster, mutation_rows
@@ -56,3 +57,8 @@ def test_mutations_are_placed_without_a_shuffle(spark, unruly_dataset, shuffles)
     checked(queries.publish_change_sets, spark, unruly_dataset)
     dataset = open_dataset(spark, unruly_dataset)
     assert not shuffled_columns(Roster(dataset).placed(mutation_rows(dataset)))
+
+
+def test_first_and_replacing_calls_find_events_without_long_ids(spark, unruly_dataset, shuffles):
+    checked(plans.replace_reloaded_studies, spark, unruly_dataset)
+    assert not {*LONG_IDS, "event_hash"} & moved_with("center", shuffles["mutation"])
