@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import write_scratch
+from cohortmill.operators.salting import salted_join
 
 CROWD_SIZE = 256
 
@@ -28,12 +29,17 @@ def with_least_cover(
     """
     first, last = (F.col(name).cast("bigint") for name in bounds)
     ranked = intervals.select(*on, value.alias("value"), first.alias("first"), last.alias("last"))
-    ranked = write_scratch(ranked.where("first <= last").dropna(subset=on))
+    stored = Lookup.of(ranked.where("first <= last").dropna(subset=on), write_scratch)
+    ranked = stored.rows
     crowded = Lookup.of(ranked.groupBy(*on).count().where(f"count > {crowd_size}").drop("count"))
-    listed = crowded.join(ranked, on, "left_anti").groupBy(*on)
+    listed = crowded.join(ranked, on, "left_anti").repartition(*on).groupBy(*on)
     lists = listed.agg(F.expr("sort_array(collect_list(struct(value, first, last))) AS _covers"))
     around = f"get(filter(_covers, c -> `{position}` BETWEEN c.first AND c.last), 0).value"
-    covered = Lookup.of(lists, write_scratch).join(points, on, "left", costly=True)
+    if stored.fits_broadcast:
+        covered = Lookup.of(lists, write_scratch).join(points, on, "left", costly=True)
+    else:
+        # The points go to where the lists are made, so those are not stored and shuffled again.
+        covered = salted_join(write_scratch(points), lists, on, "left")
     covered = covered.withColumn("cover", F.expr(around)).drop("_covers")
     if not crowded.size:
         return covered

@@ -6,7 +6,7 @@ cell. Rounded into 1..c it is the expected number of mutant copies, and what is
 share of tumour cells that carry the mutation.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.numbers import DOUBLE, INT
@@ -19,6 +19,22 @@ CLONAL_CELL_FRACTION = 0.8
 # SQL over mutation rows: the share of tumour reads that show the variant, if that is defined.
 ALLELE_FRACTION = """CASE WHEN t_alt_count >= 0 AND t_ref_count >= 0
     THEN try_divide(t_alt_count, bigint(t_alt_count) + t_ref_count) END"""
+# All that this module reads of a call.
+CALL_COLUMNS = (
+    "stage_meta_id",
+    "sample_id",
+    "sample_key",
+    "chromosome",
+    "start_position",
+    "t_alt_count",
+    "t_ref_count",
+    "other",
+)
+
+
+def reported_cells() -> Column:
+    """The entries of a call's ``other`` that come from the ``ASCN.*`` columns of its file."""
+    return F.map_filter("other", lambda name, _: name.startswith("ascn_"))
 
 
 def sample_purities(samples: DataFrame, values: DataFrame) -> DataFrame:

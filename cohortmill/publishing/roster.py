@@ -7,8 +7,9 @@ Publishing, validation and analysis all ask the same two questions of a staged r
 """
 
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmill.dataset import Dataset
@@ -57,12 +58,18 @@ def join_known(rows: DataFrame, entities: Lookup, on: tuple[str, ...]) -> DataFr
 class Mentions:
     """How many staged rows each descriptor has for each subject. They are counted once at most."""
 
-    def __init__(self, rows: DataFrame, subject: tuple[str, ...]):
-        self._rows, self.subject = rows, subject
+    def __init__(self, rows: DataFrame, subject: tuple[str, ...], origin: Self | None = None):
+        self._rows, self.subject, self._origin = rows, subject, origin
+
+    def with_column(self, name: str, value: Column) -> Self:
+        """The same mentions, by rows that differ in a column other than descriptor and subject."""
+        return type(self)(self._rows.withColumn(name, value), self.subject, origin=self)
 
     @computed_once
     def counts(self) -> DataFrame:
         """``stage_meta_id``, the subject and ``_uses``."""
+        if self._origin:
+            return self._origin.counts
         counted = self._rows.groupBy("stage_meta_id", *self.subject)
         return checkpoint(counted.agg(F.expr("count(*) AS _uses")))
 

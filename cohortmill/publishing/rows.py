@@ -13,6 +13,8 @@ from cohortmill.operators.lookup import Lookup
 from cohortmill.publishing import assays, regions, timelines
 from cohortmill.publishing.admission import PUBLISHED, STUDY
 from cohortmill.publishing.allele_copies import (
+    CALL_COLUMNS,
+    reported_cells,
     sample_purities,
     with_allele_copies,
     with_allele_segment,
@@ -162,8 +164,8 @@ def _profiled(roster: KeyedRoster, staged: DataFrame | Mentions) -> DataFrame:
     return roster.genes.resolve(roster.with_sample_key(staged, lineage))
 
 
-def _keyed_calls(roster: KeyedRoster) -> DataFrame:
-    calls = roster.identity.with_event(_profiled(roster, roster.mutation_mentions))
+def _keyed_calls(roster: KeyedRoster, staged: Mentions) -> DataFrame:
+    calls = roster.identity.with_event(_profiled(roster, staged))
     events = roster.events.select(*EVENT_KEY, "mutation_event_id", "maf_rows")
     if events.fits_broadcast or not roster.queue.fits_broadcast:
         return events.join(calls, EVENT_KEY, uses="maf_rows")
@@ -178,7 +180,7 @@ def _keyed_calls(roster: KeyedRoster) -> DataFrame:
 def mutations(roster: KeyedRoster) -> DataFrame:
     """Every call, linked to its event, profile and sample."""
     return (
-        _keyed_calls(roster)
+        _keyed_calls(roster, roster.mutation_mentions)
         .drop("sample_id")
         .withColumnsRenamed(
             {
@@ -198,7 +200,9 @@ def allele_copy_numbers(roster: KeyedRoster) -> DataFrame:
     tables = ("sample", "clinical_sample")
     clinical = [roster.published_rows(table).union(new_rows(roster, table)) for table in tables]
     segments = roster.live(roster.dataset["staged_allele_segments"], roster.profiled_descriptors)
-    calls = with_allele_segment(_keyed_calls(roster), segments)
+    calls = _keyed_calls(roster, roster.mutation_mentions.with_column("other", reported_cells()))
+    keys = ("change_set_id", "cancer_study_id", "genetic_profile_id", "mutation_event_id")
+    calls = with_allele_segment(calls.select(*keys, *CALL_COLUMNS), segments)
     copies = with_allele_copies(calls, sample_purities(*clinical))
     return copies.withColumn("sample_id", F.col("sample_key"))
 

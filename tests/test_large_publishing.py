@@ -6,12 +6,13 @@ import pytest
 
 from cohortmill.dataset import open_dataset
 from cohortmill.expected_sql import expected_sql
+from cohortmill.operators import covering
 from cohortmill.operators.lookup import Lookup
 from cohortmill.plans import queries as plans
 from cohortmill.publishing import queries
 from cohortmill.publishing.production import Production
 from cohortmill.publishing.roster import Roster, mutation_rows
-from tests.support import assert_same_table, run_sql, settings, shuffled_columns
+from tests.support import assert_same_table, bag, run_sql, settings, shuffled_columns
 
 UNKNOWN_SAMPLES = ["stage_meta_id", "sample_id"]
 LONG_IDS = {"stage_meta_id", "change_set_id", "cancer_study_identifier"}
@@ -62,3 +63,12 @@ def test_mutations_are_placed_without_a_shuffle(spark, unruly_dataset, shuffles)
 def test_first_and_replacing_calls_find_events_without_long_ids(spark, unruly_dataset, shuffles):
     checked(plans.replace_reloaded_studies, spark, unruly_dataset)
     assert not {*LONG_IDS, "event_hash"} & moved_with("center", shuffles["mutation"])
+
+
+def test_copy_numbers_keep_only_what_they_need(spark, unruly_dataset, monkeypatch, request):
+    expected = bag(queries.publish_allele_copy_numbers(spark, unruly_dataset))
+    request.getfixturevalue("shuffles")
+    stored, write = set(), covering.write_scratch
+    monkeypatch.setattr(covering, "write_scratch", lambda t: stored.update(t.columns) or write(t))
+    assert bag(queries.publish_allele_copy_numbers(spark, unruly_dataset)) == expected
+    assert "start_position" in stored and not {"center", "event", "_covers"} & stored
