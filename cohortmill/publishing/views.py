@@ -110,34 +110,44 @@ def significant_genes(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _join_call_keys(snapshot: Snapshot, rows: DataFrame, how: str) -> DataFrame:
-    targets = {
-        "genetic_profile_id": _profile_names(snapshot),
-        "sample_id": _sample_names(snapshot, "sample_id"),
-        "mutation_event_id": snapshot["mutation_event"].selectExpr(
-            "mutation_event_id", "true AS has_event", *BY_SITE.key
-        ),
-    }
-    lookups = run_together(rows.sparkSession, [partial(Lookup.of, t) for t in targets.values()])
+def _join_keys(rows: DataFrame, targets: Sequence[DataFrame], how: str) -> DataFrame:
+    """Join the rows to one target after another, each by its first column."""
+    lookups = run_together(rows.sparkSession, [partial(Lookup.of, target) for target in targets])
     joined = rows
-    for key, lookup in zip(targets, lookups):
-        joined = lookup.join(joined, [key], how, uses=rows)
+    for lookup in lookups:
+        joined = lookup.join(joined, lookup.rows.columns[:1], how, uses=rows)
     return joined
 
 
 def by_call(snapshot: Snapshot, table: str) -> DataFrame:
-    """A table of mutation calls with the names of their profile, sample and event."""
-    rows = snapshot[table].drop("entrez_gene_id")
+    """A table of mutation calls with the names of their profile, sample and event.
+
+    A call has the change set of its event and the study of its profile. It takes those long names
+    from there, after the joins that may have to shuffle it.
+    """
+    rows, profiles = snapshot[table].drop("entrez_gene_id"), by_study(snapshot, "genetic_profile")
+    targets = [
+        _sample_names(snapshot, "sample_id").drop(STUDY),
+        snapshot["mutation_event"].select("mutation_event_id", "change_set_id", *BY_SITE.key),
+        profiles.selectExpr("genetic_profile_id", STUDY, "stable_id AS profile_stable_id"),
+    ]
     names = [STUDY, "profile_stable_id", *SAMPLE_NAMES, *BY_SITE.key]
-    return _named(rows, names, _join_call_keys(snapshot, rows, "inner"))
+    return _named(rows, names, _join_keys(rows.drop("change_set_id"), targets, "inner"))
 
 
 def dangling_mutations(snapshot: Snapshot) -> DataFrame:
     """The mutations whose event, profile or sample key refers to nothing. There should be none."""
     rows = snapshot["mutation"].drop("entrez_gene_id")
+    profiles = _profile_names(snapshot).where("profile_stable_id IS NOT NULL")
+    samples = _sample_names(snapshot, "sample_id").where("sample_stable_id IS NOT NULL")
+    targets = [
+        profiles.selectExpr("genetic_profile_id", "true AS has_profile"),
+        samples.selectExpr("sample_id", "true AS has_sample"),
+        snapshot["mutation_event"].selectExpr("mutation_event_id", "true AS has_event"),
+    ]
     return (
-        _join_call_keys(snapshot, rows, "left")
-        .where("profile_stable_id IS NULL OR sample_stable_id IS NULL OR has_event IS NULL")
+        _join_keys(rows, targets, "left")
+        .where("has_profile IS NULL OR has_sample IS NULL OR has_event IS NULL")
         .select(*rows.columns)
     )
 

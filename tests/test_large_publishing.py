@@ -72,3 +72,8 @@ def test_copy_numbers_keep_only_what_they_need(spark, unruly_dataset, monkeypatc
     monkeypatch.setattr(covering, "write_scratch", lambda t: stored.update(t.columns) or write(t))
     assert bag(queries.publish_allele_copy_numbers(spark, unruly_dataset)) == expected
     assert "start_position" in stored and not {"center", "event", "_covers"} & stored
+
+
+def test_stored_calls_get_their_long_names_after_the_shuffles(spark, unruly_dataset, shuffles):
+    named = checked(queries.publish_mutations, spark, unruly_dataset)
+    assert not {*LONG_IDS, "profile_stable_id"} & moved_with("center", shuffled_columns(named))
