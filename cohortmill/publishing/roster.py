@@ -31,6 +31,7 @@ LINEAGE = ("stage_meta_id", "change_set_id", STUDY, "turn")
 PROFILE_COLUMNS = (STUDY, "stable_id", "genetic_alteration_type", "datatype")
 
 _NUMBER = "_descriptor"
+_FEW_DESCRIPTOR_BYTES = 2**20
 _NAMES_PROFILE = """map_contains_key(other, 'profile_name') AND stable_id != '' AND datatype != ''
     AND genetic_alteration_type NOT IN ('', 'CLINICAL', 'CANCER_TYPE')"""
 
@@ -55,6 +56,18 @@ def join_known(rows: DataFrame, entities: Lookup, on: tuple[str, ...]) -> DataFr
     return entities.join(rows, on).where("since <= turn").drop("since")
 
 
+def describing(descriptors: Lookup, rows: DataFrame) -> Lookup:
+    """Enough of the descriptors for joining the staged rows. Most belong to other tables."""
+    if descriptors.size <= _FEW_DESCRIPTOR_BYTES:
+        return descriptors
+    return Lookup.of(_with_any_of(descriptors.rows, rows))
+
+
+def _with_any_of(descriptors: DataFrame, rows: DataFrame) -> DataFrame:
+    used = rows.select("stage_meta_id").distinct().hint("merge")
+    return descriptors.join(used, "stage_meta_id", "left_semi")
+
+
 class Mentions:
     """How many staged rows each descriptor has for each subject. They are counted once at most."""
 
@@ -80,15 +93,11 @@ class Mentions:
         subjects of the rows, so that the rows themselves are shuffled once at most. If the rows'
         own descriptors can be broadcast, a number stands in for all their columns meanwhile.
         """
-
-        def look_up(rows: DataFrame, descriptors: Lookup) -> DataFrame:
-            described = descriptors.join(rows, ["stage_meta_id"])
-            return join_known(described, entities, (STUDY, *self.subject))
-
+        named = (STUDY, *self.subject)
         if lineage.fits_broadcast and entities.fits_broadcast:
-            return look_up(self._rows, lineage)
+            return join_known(lineage.join(self._rows, ["stage_meta_id"]), entities, named)
         own = self._mentioning(lineage)
-        matches = look_up(self.counts, own)
+        matches = join_known(self._described(own), entities, named)
         if not own.fits_broadcast:
             return self._pair(self._rows, matches.drop(_NUMBER), "stage_meta_id")
         numbered = own.select("stage_meta_id", _NUMBER).join(self._rows, ["stage_meta_id"])
@@ -104,8 +113,8 @@ class Mentions:
         if lineage.fits_broadcast and subjects.fits_broadcast:
             return self.join(lineage, subjects)
         if (own := self._mentioning(lineage)).fits_broadcast:
-            key, live = ["stage_meta_id", *self.subject], own.join(self.counts, ["stage_meta_id"])
-            judged = subjects.join(live, [STUDY, *self.subject], "left")
+            key = ["stage_meta_id", *self.subject]
+            judged = subjects.join(self._described(own), [STUDY, *self.subject], "left")
             unknown = Lookup.of(judged.where("since IS NULL OR since > turn").select(*key))
             if unknown.fits_broadcast:
                 known = unknown.join(self._rows.dropna(subset=key), key, "left_anti")
@@ -114,9 +123,11 @@ class Mentions:
 
     def _mentioning(self, lineage: Lookup) -> Lookup:
         """Those descriptors of the lineage that have any of the rows, each with a number."""
-        used = self.counts.select("stage_meta_id").distinct().hint("merge")
-        own = lineage.rows.join(used, "stage_meta_id", "left_semi")
-        return Lookup.of(checkpoint(own).withColumn(_NUMBER, F.monotonically_increasing_id()))
+        own = checkpoint(_with_any_of(lineage.rows, self.counts))
+        return Lookup.of(own.withColumn(_NUMBER, F.monotonically_increasing_id()))
+
+    def _described(self, own: Lookup) -> DataFrame:
+        return checkpoint(own.join(self.counts, ["stage_meta_id"]))
 
     def _pair(self, rows: DataFrame, matches: DataFrame, descriptor: str) -> DataFrame:
         key, counted = [descriptor, *self.subject], Lookup.of(matches)
@@ -238,7 +249,8 @@ class Roster:
 
     def patient_values(self) -> DataFrame:
         """The live clinical values of patients."""
-        return self.live(self.dataset["staged_patient_values"].where(non_empty("patient_id")))
+        values = self.dataset["staged_patient_values"].where(non_empty("patient_id"))
+        return self.live(values, describing(self.descriptors.select(*LINEAGE), values))
 
     def with_change_set(self, rows: DataFrame) -> DataFrame:
         """Add the ``change_set_id`` of each row's turn."""

@@ -28,6 +28,7 @@ from cohortmill.publishing.roster import (
     SAMPLES,
     Mentions,
     Roster,
+    describing,
     join_known,
     join_subjects,
 )
@@ -41,7 +42,8 @@ def _new(roster: Roster, entities: Lookup) -> DataFrame:
 def _with_properties(roster: KeyedRoster, rows: DataFrame, *names: str) -> DataFrame:
     properties = (f"other['{name}'] AS {name}" for name in names)
     described = roster.dataset["staged_meta"].selectExpr("stage_meta_id", *properties)
-    return rows.join(described, "stage_meta_id")
+    # The descriptors compress so well that Spark would broadcast them all for the sake of a few.
+    return rows.join(described.hint("merge"), "stage_meta_id")
 
 
 def admissions(roster: KeyedRoster) -> DataFrame:
@@ -59,7 +61,7 @@ def cancer_types(roster: Roster) -> DataFrame:
         "parent_type_of_cancer": "parent",
     }
     types = roster.dataset["staged_cancer_types"].withColumnsRenamed(new_names)
-    return lineage.join(types, ["stage_meta_id"])
+    return describing(lineage, types).join(types, ["stage_meta_id"])
 
 
 def studies(roster: KeyedRoster) -> DataFrame:
@@ -102,7 +104,8 @@ def attribute_definitions(roster: KeyedRoster) -> DataFrame:
     """Patient and sample attributes share a table; the descriptor's datatype tells the level."""
     level = F.expr("int(datatype <=> 'PATIENT_ATTRIBUTES') AS patient_attribute")
     descriptors = roster.descriptors.select("stage_meta_id", "change_set_id", STUDY, level)
-    live = descriptors.join(roster.dataset["staged_attributes"], ["stage_meta_id"])
+    staged = roster.dataset["staged_attributes"]
+    live = describing(descriptors, staged).join(staged, ["stage_meta_id"])
     return roster.with_study_key(live).withColumnRenamed("attr_type", "datatype")
 
 

@@ -7,12 +7,12 @@ import pytest
 from cohortmill.dataset import open_dataset
 from cohortmill.expected_sql import expected_sql
 from cohortmill.operators import covering
-from cohortmill.operators.lookup import Lookup
+from cohortmill.operators.lookup import BROADCAST_SETTING, Lookup
 from cohortmill.plans import queries as plans
 from cohortmill.publishing import queries
 from cohortmill.publishing.production import Production
-from cohortmill.publishing.roster import Roster, mutation_rows
-from tests.support import assert_same_table, bag, run_sql, settings, shuffled_columns
+from cohortmill.publishing.roster import Roster, describing, mutation_rows
+from tests.support import assert_same_table, bag, plan_of, run_sql, settings, shuffled_columns
 
 UNKNOWN_SAMPLES = ["stage_meta_id", "sample_id"]
 LONG_IDS = {"stage_meta_id", "change_set_id", "cancer_study_identifier"}
@@ -77,3 +77,23 @@ def test_copy_numbers_keep_only_what_they_need(spark, unruly_dataset, monkeypatc
 def test_stored_calls_get_their_long_names_after_the_shuffles(spark, unruly_dataset, shuffles):
     named = checked(queries.publish_mutations, spark, unruly_dataset)
     assert not {*LONG_IDS, "profile_stable_id"} & moved_with("center", shuffled_columns(named))
+
+
+def test_a_join_beyond_the_broadcast_limit_gathers_only_its_hot_keys(spark, monkeypatch):
+    facts = spark.range(0, 6000, numPartitions=4).selectExpr("if(id % 2 = 0, 1, id) AS id")
+    gathered, collect = [], type(facts).collect
+
+    def record(rows):
+        gathered.extend(found := collect(rows))
+        return found
+
+    monkeypatch.setattr(type(facts), "collect", record)
+    with settings(spark, {BROADCAST_SETTING: "100"}):
+        joined = Lookup.of(spark.range(6000)).join(facts, ["id"])
+    assert len(gathered) == 1 and "Broadcast" not in plan_of(joined) and joined.count() == 6000
+
+
+def test_of_many_descriptors_only_those_of_the_rows_are_broadcast(spark):
+    descriptors = Lookup.of(spark.range(50_000).selectExpr("string(id) AS stage_meta_id"))
+    rows = spark.range(9).selectExpr("string(id % 3 - 1) AS stage_meta_id")
+    assert bag(describing(descriptors, rows).rows) == bag([("0",), ("1",)])
