@@ -97,3 +97,9 @@ def test_of_many_descriptors_only_those_of_the_rows_are_broadcast(spark):
     descriptors = Lookup.of(spark.range(50_000).selectExpr("string(id) AS stage_meta_id"))
     rows = spark.range(9).selectExpr("string(id % 3 - 1) AS stage_meta_id")
     assert bag(describing(descriptors, rows).rows) == bag([("0",), ("1",)])
+
+
+def test_keys_pass_the_audit_when_numbers_stood_in_for_long_ids(spark, unruly_dataset, shuffles):
+    assert checked(plans.audit_production, spark, unruly_dataset).where("violations > 0").isEmpty()
+    for table in ("clinical_patient", "clinical_sample"):
+        assert not LONG_IDS & moved_with("attr_value", shuffles[table])
