@@ -12,6 +12,7 @@ from cohortmill.operators.learners import KMeans, PrincipalAxes
 from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import write_scratch
 from cohortmill.operators.matrices import CENTRED, Z_SCORE, Matrices, feature_statistics
+from cohortmill.operators.sizing import tasks_for
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -24,13 +25,22 @@ def expression_cells(dataset: Dataset) -> DataFrame:
     values = dataset["staged_gene_values"].where(
         non_empty("hugo_symbol", "sample_id") & is_finite("gene_value")
     )
-    return (
-        Lookup.of(profiles.select("stage_meta_id"))
-        .join(values, ["stage_meta_id"], "left_semi")
-        .groupBy("stage_meta_id", "hugo_symbol", "sample_id")
-        .avg("gene_value")
-        .toDF("matrix", "feature", "sample", "value")
-    )
+    chosen = Lookup.of(profiles.select("stage_meta_id"))
+    cells = averaged_cells(chosen.join(values, ["stage_meta_id"], "left_semi"))
+    return cells.toDF("matrix", "feature", "sample", "value")
+
+
+def averaged_cells(values: DataFrame) -> DataFrame:
+    """The mean value of each descriptor, symbol and sample.
+
+    Nearly every row is a cell of its own, so they are dealt out first. Grouped where they are read,
+    all those of a file would be in memory at once.
+    """
+    cell = ("stage_meta_id", "hugo_symbol", "sample_id")
+    stored = Lookup.of(values.select(*cell, "gene_value"), write_scratch)
+    tasks = tasks_for(values.sparkSession, stored.size)
+    dealt = stored.rows.repartition(tasks, "stage_meta_id", "sample_id")
+    return dealt.groupBy(*cell).agg(F.avg("gene_value").alias("gene_value"))
 
 
 def zscores(cells: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.analysis.clinical import DECEASED, survival_times
+from cohortmill.analysis.expression import averaged_cells
 from cohortmill.analysis.mutations import non_silent_calls
 from cohortmill.functions.numbers import is_finite
 from cohortmill.functions.text import non_empty
@@ -105,7 +106,7 @@ def expression_by_mutation(roster: Roster, min_samples: int = 5) -> DataFrame:
     usable = values.where(non_empty("hugo_symbol") & is_finite("gene_value"))
     matrices = roster.descriptors.where("genetic_alteration_type = 'MRNA_EXPRESSION'")
     placed = roster.placed(usable, matrices)
-    cells = placed.groupBy("stage_meta_id", "hugo_symbol", "sample_id").avg("gene_value")
+    cells = averaged_cells(placed)
     measured = Lookup.of(placed.select(STUDY, "sample_id", "stage_meta_id").distinct())
     calls = non_silent_calls(roster).select(STUDY, "hugo_symbol", "sample_id").distinct()
     carriers = measured.join(calls, [STUDY, "sample_id"], costly=True)

@@ -86,7 +86,7 @@ def welch_contrasts(
         }
 
     def paired_tiles(where: str) -> DataFrame:
-        tiles = to_tiles(matrices.cells("value", where), missing=np.nan)
+        tiles = to_tiles(matrices.cells("value", where), missing=np.nan, tasks=matrices.tasks)
         copies = label_blocks.join(tiles, ["matrix"], costly=True)
         return copies.join(label_tiles, ["matrix", "label_block", "chunk"], "left")
 

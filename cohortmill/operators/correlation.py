@@ -76,7 +76,7 @@ def correlated_features(
 
 def _tile_pairs(matrices: Matrices, where: str) -> GroupedData:
     return (
-        to_tiles(matrices.cells("value", where), missing=np.nan)
+        to_tiles(matrices.cells("value", where), missing=np.nan, tasks=matrices.tasks)
         .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumn("block_a", F.least("block", "partner"))
         .withColumn("block_b", F.greatest("block", "partner"))

@@ -80,10 +80,10 @@ def fit_and_apply(
         return output(slab, unpack(slab["array"]), unpack(slab["model"]))
 
     is_large = f"chunks > {tiles_per_slab}"
-    small = _slabs(matrices.cells(value, f"NOT {is_large}"), tiles_per_slab)
+    small = _slabs(matrices.cells(value, f"NOT {is_large}"), tiles_per_slab, matrices.tasks)
     if matrices.most_chunks <= tiles_per_slab:
         return map_rows(small, fit_in_task, schema)
-    slabs = checkpoint(_slabs(matrices.cells(value, is_large), tiles_per_slab))
+    slabs = checkpoint(_slabs(matrices.cells(value, is_large), tiles_per_slab, matrices.tasks))
     shapes = matrices.features.rows.where(is_large).select("matrix", "width").distinct()
     most_slabs = -(-matrices.most_chunks // tiles_per_slab)
     models = _fit_in_passes(slabs, shapes, most_slabs, learner, max_steps)
@@ -91,7 +91,7 @@ def fit_and_apply(
     return map_rows(small, fit_in_task, schema).union(large)
 
 
-def _slabs(cells: DataFrame, tiles_per_slab: int) -> DataFrame:
+def _slabs(cells: DataFrame, tiles_per_slab: int, tasks: int) -> DataFrame:
     """Several tiles stacked as one row, which meets its model once and yields one statistic."""
 
     def stack(tiles: pa.Table) -> pa.Table:
@@ -101,7 +101,7 @@ def _slabs(cells: DataFrame, tiles_per_slab: int) -> DataFrame:
         return one_row(tiles, ["matrix", "chunk"], samples=samples, array=pack(rows))
 
     return (
-        to_tiles(cells, missing=0.0)
+        to_tiles(cells, missing=0.0, tasks=tasks)
         .withColumns({"tile": F.col("chunk"), "chunk": F.expr(f"chunk div {tiles_per_slab}")})
         .groupBy("matrix", "chunk")
         .applyInArrow(stack, "matrix string, chunk bigint, samples array<string>, array binary")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.operators.lookup import Lookup, total_size
 from cohortmill.operators.materialize import measured, write_scratch
+from cohortmill.operators.sizing import tasks_for
 
 TILE_CELLS = 2**20
 MIN_TILE_SAMPLES = 64
@@ -43,7 +44,8 @@ class Matrices:
 
     Features are numbered in order by ``place`` and cut into ``blocks`` of ``block_width``, by
     default one. Samples are dealt by hash into as many ``chunks`` as keep a tile near
-    ``tile_cells``. Matrices with too few samples or features are left out.
+    ``tile_cells``. Matrices with too few samples or features are left out. It takes ``tasks`` to
+    hold all the cells.
     """
 
     def __init__(
@@ -54,7 +56,8 @@ class Matrices:
         block_width: int | None = None,
         tile_cells: int = TILE_CELLS,
     ):
-        self._cells = write_scratch(cells)
+        stored = Lookup.of(cells, write_scratch)
+        self._cells, self.tasks = stored.rows, tasks_for(cells.sparkSession, stored.size)
         heights = self._cells.groupBy("matrix").agg(F.count_distinct("sample").alias("samples"))
         whole = Window.partitionBy("matrix")
         width = f"least(features, {block_width})" if block_width else "features"
@@ -99,7 +102,7 @@ def _to_dense(cells: pa.Table, missing: float) -> tuple[pa.Array, np.ndarray]:
     return samples, rows
 
 
-def to_tiles(cells: DataFrame, missing: float) -> DataFrame:
+def to_tiles(cells: DataFrame, missing: float, tasks: int) -> DataFrame:
     """One row per tile, with its ``samples`` and their rows as a packed ``array``."""
     keys = ["matrix", "blocks", "block", "chunk"]
 
@@ -108,7 +111,7 @@ def to_tiles(cells: DataFrame, missing: float) -> DataFrame:
         return one_row(group, keys, samples=samples.to_pylist(), array=pack(rows))
 
     schema = f"{cells.select(*keys).schema.toDDL()}, samples array<string>, array binary"
-    return cells.groupBy(*keys).applyInArrow(tile, schema)
+    return cells.repartition(tasks, *keys).groupBy(*keys).applyInArrow(tile, schema)
 
 
 def merge_chunks(

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortmill.analysis import queries
+from cohortmill.analysis.expression import expression_cells
 from cohortmill.analysis.mutations import distinct_estimates
 from cohortmill.analysis.prediction import cross_validated_types
 from cohortmill.dataset import SCHEMAS, open_dataset
@@ -19,8 +20,9 @@ from cohortmill.operators.fitting import fit_and_apply
 from cohortmill.operators.learners import KMeans, PrincipalAxes
 from cohortmill.operators.materialize import checkpoint
 from cohortmill.operators.matrices import CENTRED, Z_SCORE, Matrices
+from cohortmill.operators.sizing import TASK_SETTING
 from cohortmill.publishing.roster import Roster
-from tests.support import bag, data_dir, frame, run_sql
+from tests.support import bag, data_dir, frame, run_sql, settings
 
 CELLS_SCHEMA = "matrix string, feature string, sample string, value double"
 ONE_TILE, MANY_TILES = 10**6, 1
@@ -284,3 +286,19 @@ def test_predictions_learn_nothing_from_their_own_fold(spark):
     private = f"explode(transform(sequence(1, 9), n -> {gene}))"
     dataset["staged_maf"] = dataset["staged_maf"].withColumn("hugo_symbol", F.expr(private))
     assert len(bag(cross_validated_types(Roster(dataset)), "fold", "predicted_type")) == 5
+
+
+@pytest.mark.parametrize("samples", [200, 1000])
+def test_a_task_averages_no_more_cells_as_a_matrix_grows(spark, samples):
+    profile = ("m", "study", "MRNA_EXPRESSION", "CONTINUOUS", "mrna", {}, "a")
+    values = spark.range(20 * samples, numPartitions=1).selectExpr(
+        "'m' AS stage_meta_id",
+        "string(id % 10) AS hugo_symbol",
+        "string(id div 20) AS sample_id",
+        "float(id % 20) AS gene_value",
+    )
+    meta = frame(spark, [profile], SCHEMAS["staged_meta"])
+    with settings(spark, {TASK_SETTING: "80000"}):
+        averaged = expression_cells({"staged_meta": meta, "staged_gene_values": values})
+    assert bag(averaged, "feature", "value") == {(str(n), n + 5): samples for n in range(10)}
+    assert max(bag(averaged.select(F.spark_partition_id())).values()) < 1000
