@@ -6,6 +6,7 @@ iterates inside that task, and a larger one takes a pass over its slabs for each
 the iteration depends on how the rows are cut, so both give the same model but for rounding.
 """
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import Protocol
 
@@ -19,8 +20,8 @@ from cohortmill.operators.materialize import checkpoint, loop_store, measured
 from cohortmill.operators.matrices import (
     Matrices,
     map_rows,
+    map_runs,
     merge_chunks,
-    one_row,
     pack,
     to_tiles,
     unpack,
@@ -29,6 +30,7 @@ from cohortmill.operators.matrices import (
 # A model that has not converged after this many steps is used as it is, whatever its size.
 MAX_STEPS = 300
 TILES_PER_SLAB = 8
+_SLAB_SCHEMA = "matrix string, chunk bigint, samples array<string>, array binary"
 _MODEL_SCHEMA = "matrix string, model binary, converged boolean"
 
 
@@ -67,8 +69,8 @@ def fit_and_apply(
         names = {"matrix": [slab["matrix"]] * len(rows), "sample": slab["samples"]}
         return names | learner.apply(rows, model)
 
-    def fit_in_task(slab: dict) -> dict:
-        rows = unpack(slab["array"])
+    def fit_in_task(tiles: Iterator[dict]) -> dict:
+        slab, rows = _stack(tiles)
         model = learner.start(rows.shape[1])
         for _ in range(max_steps):
             model, done = learner.improve(model, learner.statistics(rows, slab["samples"], model))
@@ -79,33 +81,40 @@ def fit_and_apply(
     def apply(slab: dict) -> dict:
         return output(slab, unpack(slab["array"]), unpack(slab["model"]))
 
+    def map_slabs(where: str, columns_of: Callable[[Iterator[dict]], dict], kind: str) -> DataFrame:
+        tiles = (
+            to_tiles(matrices.cells(value, where), missing=0.0, tasks=matrices.tasks)
+            .withColumns({"tile": F.col("chunk"), "chunk": F.expr(f"chunk div {tiles_per_slab}")})
+            .repartition(matrices.tasks, "matrix", "chunk")
+            .sortWithinPartitions("matrix", "chunk", "tile")
+        )
+        return map_runs(tiles, ["matrix", "chunk"], columns_of, kind)
+
     is_large = f"chunks > {tiles_per_slab}"
-    small = _slabs(matrices.cells(value, f"NOT {is_large}"), tiles_per_slab, matrices.tasks)
+    small = map_slabs(f"NOT {is_large}", fit_in_task, schema)
     if matrices.most_chunks <= tiles_per_slab:
-        return map_rows(small, fit_in_task, schema)
-    slabs = checkpoint(_slabs(matrices.cells(value, is_large), tiles_per_slab, matrices.tasks))
+        return small
+    slabs = checkpoint(map_slabs(is_large, _as_slab, _SLAB_SCHEMA))
     shapes = matrices.features.rows.where(is_large).select("matrix", "width").distinct()
     most_slabs = -(-matrices.most_chunks // tiles_per_slab)
     models = _fit_in_passes(slabs, shapes, most_slabs, learner, max_steps)
     large = map_rows(models.join(slabs, ["matrix"]), apply, schema)
-    return map_rows(small, fit_in_task, schema).union(large)
+    return small.union(large)
 
 
-def _slabs(cells: DataFrame, tiles_per_slab: int, tasks: int) -> DataFrame:
-    """Several tiles stacked as one row, which meets its model once and yields one statistic."""
+def _stack(tiles: Iterator[dict]) -> tuple[dict, np.ndarray]:
+    """The ``matrix, chunk, samples`` of a slab's tiles, and their rows one below the other."""
+    samples, parts = [], []
+    for tile in tiles:
+        samples += tile["samples"]
+        parts.append(unpack(tile.pop("array")))
+    return {"matrix": tile["matrix"], "chunk": tile["chunk"], "samples": samples}, np.vstack(parts)
 
-    def stack(tiles: pa.Table) -> pa.Table:
-        tiles = tiles.sort_by("tile")
-        rows = np.vstack([unpack(array.as_py()) for array in tiles["array"]])
-        samples = tiles["samples"].combine_chunks().flatten().to_pylist()
-        return one_row(tiles, ["matrix", "chunk"], samples=samples, array=pack(rows))
-
-    return (
-        to_tiles(cells, missing=0.0, tasks=tasks)
-        .withColumns({"tile": F.col("chunk"), "chunk": F.expr(f"chunk div {tiles_per_slab}")})
-        .groupBy("matrix", "chunk")
-        .applyInArrow(stack, "matrix string, chunk bigint, samples array<string>, array binary")
-    )
+
+def _as_slab(tiles: Iterator[dict]) -> dict:
+    """Several tiles stacked as one row, which meets its model once and yields one statistic."""
+    slab, rows = _stack(tiles)
+    return {name: [value] for name, value in slab.items()} | {"array": [pack(rows)]}
 
 
 def _fit_in_passes(

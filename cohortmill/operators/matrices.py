@@ -6,15 +6,19 @@ tiles however many samples a matrix has. Its features, in practice genes, must f
 
 import io
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cohortmill.operators.lookup import Lookup, total_size
 from cohortmill.operators.materialize import measured, write_scratch
+from cohortmill.operators.memory import releasing
 from cohortmill.operators.sizing import tasks_for
 
 TILE_CELLS = 2**20
@@ -93,25 +97,52 @@ class Matrices:
         )
 
 
-def _to_dense(cells: pa.Table, missing: float) -> tuple[pa.Array, np.ndarray]:
+def _to_dense(cells: pa.RecordBatch, missing: float) -> tuple[pa.Array, np.ndarray]:
     """One tile's samples in order, and their rows."""
     samples = pc.unique(cells["sample"]).sort()
     rows = np.full((len(samples), cells["width"][0].as_py()), missing)
     places = pc.index_in(cells["sample"], samples).to_numpy(), cells["column"].to_numpy()
-    rows[places] = cells["value"].to_numpy()
+    rows[places] = cells["value"].to_numpy(zero_copy_only=False)
     return samples, rows
 
 
+def _run_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
+    """Where each run of rows with the same keys starts."""
+    changes = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys]
+    return [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1).tolist()]
+
+
+def _strips(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Sorted cells, cut so that each piece holds whole samples of a single tile."""
+    held = []
+    for batch in batches:
+        cells = pa.concat_batches([*held, batch])
+        last_sample = _run_starts(cells, [*keys, "sample"])[-1]
+        bounds = pairwise([*_run_starts(cells, keys), last_sample])
+        yield from (cells[start:stop] for start, stop in bounds if start < stop)
+        held = [cells[last_sample:]]
+    yield from held
+
+
 def to_tiles(cells: DataFrame, missing: float, tasks: int) -> DataFrame:
-    """One row per tile, with its ``samples`` and their rows as a packed ``array``."""
+    """One row per tile, with its ``samples`` and their rows as a packed ``array``.
+
+    A cell with its names takes a dozen times the room of its value, so the cells are streamed, and
+    each batch becomes dense rows before the next is read.
+    """
     keys = ["matrix", "blocks", "block", "chunk"]
+    schema = f"{cells.select(*keys).schema.toDDL()}, samples array<string>, array binary"
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
-    def tile(group: pa.Table) -> pa.Table:
-        samples, rows = _to_dense(group, missing)
-        return one_row(group, keys, samples=samples.to_pylist(), array=pack(rows))
+    def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strips = _strips(releasing(batches), keys)
+        for tile, own in groupby(strips, lambda strip: [[strip[key][0].as_py()] for key in keys]):
+            samples, rows = zip(*(_to_dense(strip, missing) for strip in own))
+            names = pa.concat_arrays(samples).to_pylist()
+            yield pa.record_batch([*tile, [names], [pack(np.vstack(rows))]], fields)
 
-    schema = f"{cells.select(*keys).schema.toDDL()}, samples array<string>, array binary"
-    return cells.repartition(tasks, *keys).groupBy(*keys).applyInArrow(tile, schema)
+    ordered = cells.repartition(tasks, *keys).sortWithinPartitions(*keys, "sample")
+    return ordered.mapInArrow(tiles, schema)
 
 
 def merge_chunks(
@@ -141,11 +172,28 @@ def map_rows(rows: DataFrame, columns_of: Callable[[dict], dict], schema: str) -
     """Turn each row, which holds a whole tile or model, into a batch of rows."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in range(len(batch)):
-                yield pa.record_batch(columns_of(batch.slice(number, 1).to_pylist()[0]))
+        for row in _each_row(batches):
+            yield pa.record_batch(columns_of(row))
+
+    return rows.mapInArrow(lambda batches: releasing(convert(batches)), schema)
+
+
+def map_runs(
+    rows: DataFrame, keys: Sequence[str], columns_of: Callable[[Iterator[dict]], dict], schema: str
+) -> DataFrame:
+    """Turn each run of rows with the same keys, which come one at a time, into a batch of rows."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, run in groupby(_each_row(batches), lambda row: [row[key] for key in keys]):
+            yield pa.record_batch(columns_of(run))
+
+    return rows.mapInArrow(lambda batches: releasing(convert(batches)), schema)
+
 
-    return rows.mapInArrow(convert, schema)
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for number in range(len(batch)):
+            yield batch.slice(number, 1).to_pylist()[0]
 
 
 def one_row(group: pa.Table, keys: Sequence[str], **values: object) -> pa.Table:

@@ -14,12 +14,13 @@ from cohortmill.analysis.mutations import distinct_estimates
 from cohortmill.analysis.prediction import cross_validated_types
 from cohortmill.dataset import SCHEMAS, open_dataset
 from cohortmill.expected_sql import expand_includes
+from cohortmill.operators import matrices as tiling
 from cohortmill.operators.contrasts import welch_contrasts
 from cohortmill.operators.correlation import correlated_features
 from cohortmill.operators.fitting import fit_and_apply
 from cohortmill.operators.learners import KMeans, PrincipalAxes
 from cohortmill.operators.materialize import checkpoint
-from cohortmill.operators.matrices import CENTRED, Z_SCORE, Matrices
+from cohortmill.operators.matrices import CENTRED, Z_SCORE, Matrices, to_tiles, unpack
 from cohortmill.operators.sizing import TASK_SETTING
 from cohortmill.publishing.roster import Roster
 from tests.support import bag, data_dir, frame, run_sql, settings
@@ -302,3 +303,19 @@ def test_a_task_averages_no_more_cells_as_a_matrix_grows(spark, samples):
         averaged = expression_cells({"staged_meta": meta, "staged_gene_values": values})
     assert bag(averaged, "feature", "value") == {(str(n), n + 5): samples for n in range(10)}
     assert max(bag(averaged.select(F.spark_partition_id())).values()) < 1000
+
+
+@pytest.mark.parametrize("batch_rows", [1, 70])
+def test_a_tile_is_built_from_a_few_cells_at_a_time(spark, cells, tables, monkeypatch, batch_rows):
+    table, to_dense = tables["outlier"], tiling._to_dense
+
+    def bounded(strip, missing):
+        if len(strip) > batch_rows + table.shape[1]:
+            raise MemoryError(f"{len(strip)} cells at once")
+        return to_dense(strip, missing)
+
+    monkeypatch.setattr(tiling, "_to_dense", bounded)
+    chosen = Matrices(cells.where("matrix = 'outlier'")).cells("value", "true")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        (tile,) = to_tiles(chosen, 0.0, tasks=2).collect()
+    assert tile.samples == list(table.index) and np.array_equal(unpack(tile.array), table)
