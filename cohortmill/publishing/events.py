@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.numbers import INT
 from cohortmill.functions.text import literals
+from cohortmill.operators.materialize import write_scratch
 from cohortmill.operators.ordering import number_rows
+from cohortmill.operators.salting import find_crowds
+from cohortmill.operators.sizing import task_bytes, tasks_for
 from cohortmill.publishing.genes import GeneIndex
 from cohortmill.publishing.roster import Roster, mutation_rows
 
@@ -42,6 +45,8 @@ _EVENT_COLUMNS = {
     "amino_acid_change": "nullif(hgvsp_short, '')",
 }
 _LOCUS = ("entrez_gene_id", "chr", "start_position", "end_position")
+# What a call takes in a task's memory while it is sorted, roughly.
+_CALL_BYTES = 400
 
 # An event within its change set. The hash leads, since sorts compare their first key fastest.
 EVENT_KEY = ("event_hash", "turn", "event")
@@ -69,13 +74,27 @@ class EventIdentity:
         return keyed.selectExpr("*", "xxhash64(event) AS event_hash")
 
     def distinct_events(self, calls: DataFrame) -> DataFrame:
-        """One row per ``turn`` and ``event``. Other columns take their least non-null value."""
-        others = (
-            f"min({sql}) AS {name}" for name, sql in self.columns.items() if name not in self.key
-        )
-        return self.with_event(calls).groupBy(*EVENT_KEY).agg(
-            F.expr("count(*) AS maf_rows"), *map(F.expr, others)
-        )
+        """One row per ``turn`` and ``event``. Other columns take their least non-null value.
+
+        Most calls are an event of their own, so merging them ahead of the shuffle would sort them
+        for nothing. They go straight into ranges of turn and event, in which the events can also be
+        numbered. Only the calls of an event that would overfill a task are merged beforehand.
+        """
+        spark, order = calls.sparkSession, ("turn", "event")
+        others = {name: sql for name, sql in self.columns.items() if name not in self.key}
+
+        def merged(events: DataFrame) -> DataFrame:
+            least = (F.min(name).alias(name) for name in others)
+            return events.groupBy(*order).agg(F.expr("sum(maf_rows) AS maf_rows"), *least)
+
+        details = (f"{sql} AS {name}" for name, sql in others.items())
+        # Stored, since counting them and sampling the ranges would each compute the calls again.
+        events = write_scratch(self.with_event(calls).selectExpr(*order, "1L maf_rows", *details))
+        count, crowded = find_crowds(events, order, task_bytes(spark) // _CALL_BYTES)
+        if crowded is not None:
+            events = events.where(~crowded).union(merged(events.where(crowded)))
+        ranged = events.repartitionByRange(tasks_for(spark, count * _CALL_BYTES), *order)
+        return merged(ranged).selectExpr("xxhash64(event) AS event_hash", "*")
 
 
 # Substitutions at one site are one event, which then has no protein change of its own.

@@ -60,12 +60,8 @@ def describing(descriptors: Lookup, rows: DataFrame) -> Lookup:
     """Enough of the descriptors for joining the staged rows. Most belong to other tables."""
     if descriptors.size <= _FEW_DESCRIPTOR_BYTES:
         return descriptors
-    return Lookup.of(_with_any_of(descriptors.rows, rows))
-
-
-def _with_any_of(descriptors: DataFrame, rows: DataFrame) -> DataFrame:
     used = rows.select("stage_meta_id").distinct().hint("merge")
-    return descriptors.join(used, "stage_meta_id", "left_semi")
+    return Lookup.of(descriptors.rows.join(used, "stage_meta_id", "left_semi"))
 
 
 class Mentions:
@@ -79,12 +75,17 @@ class Mentions:
         return type(self)(self._rows.withColumn(name, value), self.subject, origin=self)
 
     @computed_once
-    def counts(self) -> DataFrame:
-        """``stage_meta_id``, the subject and ``_uses``."""
+    def numbers(self) -> Lookup:
+        """A number for each descriptor that has rows. It stands in for the long ids in shuffles."""
         if self._origin:
-            return self._origin.counts
-        counted = self._rows.groupBy("stage_meta_id", *self.subject)
-        return checkpoint(counted.agg(F.expr("count(*) AS _uses")))
+            return self._origin.numbers
+        used = self._tallies.select("stage_meta_id").distinct()
+        return Lookup.of(used.withColumn(_NUMBER, F.monotonically_increasing_id()))
+
+    @property
+    def counts(self) -> DataFrame:
+        """The descriptor, the subject and ``_uses``."""
+        return self._numbered(self._tallies)
 
     def join(self, lineage: Lookup, entities: Lookup) -> DataFrame:
         """Pair the rows with their descriptor, and the known entities that their subject names.
@@ -97,12 +98,11 @@ class Mentions:
         if lineage.fits_broadcast and entities.fits_broadcast:
             return join_known(lineage.join(self._rows, ["stage_meta_id"]), entities, named)
         own = self._mentioning(lineage)
-        matches = join_known(self._described(own), entities, named)
-        if not own.fits_broadcast:
-            return self._pair(self._rows, matches.drop(_NUMBER), "stage_meta_id")
-        numbered = own.select("stage_meta_id", _NUMBER).join(self._rows, ["stage_meta_id"])
-        rows, matches = numbered.drop("stage_meta_id"), matches.drop(*lineage.rows.columns)
-        return own.join(self._pair(rows, matches, _NUMBER), [_NUMBER]).drop(_NUMBER)
+        if not own.fits_broadcast or _repeats_a_descriptor(own):
+            described = checkpoint(own.join(self.counts, [self._descriptor]))
+            return self._pair(join_known(described, entities, named)).drop(_NUMBER)
+        matches = join_known(self._with_turn(own), entities, named).drop(STUDY, "turn")
+        return own.join(self._pair(matches), [self._descriptor]).drop(_NUMBER)
 
     def of_known(self, lineage: Lookup, subjects: Lookup) -> DataFrame:
         """:meth:`join` for distinct subjects that have nothing but their study and ``since``.
@@ -114,27 +114,51 @@ class Mentions:
             return self.join(lineage, subjects)
         if (own := self._mentioning(lineage)).fits_broadcast:
             key = ["stage_meta_id", *self.subject]
-            judged = subjects.join(self._described(own), [STUDY, *self.subject], "left")
-            unknown = Lookup.of(judged.where("since IS NULL OR since > turn").select(*key))
+            judged = subjects.join(self._with_turn(own), [STUDY, *self.subject], "left")
+            unplaced = judged.where("since IS NULL OR since > turn")
+            ids = own.select("stage_meta_id", _NUMBER)
+            unknown = Lookup.of(ids.join(unplaced, [self._descriptor]).select(*key))
             if unknown.fits_broadcast:
                 known = unknown.join(self._rows.dropna(subset=key), key, "left_anti")
                 return own.join(known, ["stage_meta_id"]).drop(_NUMBER)
         return self.join(lineage, subjects)
 
+    @property
+    def _descriptor(self) -> str:
+        """The column that names a descriptor: its number, if adding that takes no shuffle."""
+        return _NUMBER if self.numbers.fits_broadcast else "stage_meta_id"
+
+    @computed_once
+    def _tallies(self) -> DataFrame:
+        """The stored counts. They are sorted, to compress well."""
+        if self._origin:
+            return self._origin._tallies
+        key = ["stage_meta_id", *self.subject]
+        counted = self._rows.groupBy(*key).agg(F.expr("count(*) AS _uses"))
+        return checkpoint(counted.sortWithinPartitions(*key))
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        if not self.numbers.fits_broadcast:
+            return rows
+        return self.numbers.join(rows, ["stage_meta_id"]).drop("stage_meta_id")
+
     def _mentioning(self, lineage: Lookup) -> Lookup:
-        """Those descriptors of the lineage that have any of the rows, each with a number."""
-        own = checkpoint(_with_any_of(lineage.rows, self.counts))
-        return Lookup.of(own.withColumn(_NUMBER, F.monotonically_increasing_id()))
+        """Those descriptors of the lineage that have any of the rows, each with its number."""
+        return Lookup.of(self.numbers.join(lineage.rows, ["stage_meta_id"]))
 
-    def _described(self, own: Lookup) -> DataFrame:
-        return checkpoint(own.join(self.counts, ["stage_meta_id"]))
+    def _with_turn(self, own: Lookup) -> DataFrame:
+        return own.select(self._descriptor, STUDY, "turn").join(self.counts, [self._descriptor])
 
-    def _pair(self, rows: DataFrame, matches: DataFrame, descriptor: str) -> DataFrame:
-        key, counted = [descriptor, *self.subject], Lookup.of(matches)
+    def _pair(self, matches: DataFrame) -> DataFrame:
+        key, counted = [self._descriptor, *self.subject], Lookup.of(matches)
         bare = counted.select(*matches.drop("_uses").columns)
         if bare.fits_broadcast:
-            return bare.join(rows, key)
-        return counted.join(rows, key, uses="_uses").drop("_uses")
+            return bare.join(self._numbered(self._rows), key)
+        return counted.join(self._numbered(self._rows), key, uses="_uses").drop("_uses")
+
+
+def _repeats_a_descriptor(numbered: Lookup) -> bool:
+    return not numbered.rows.groupBy(_NUMBER).count().where("count > 1").isEmpty()
 
 
 def join_subjects(

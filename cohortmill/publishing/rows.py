@@ -117,10 +117,11 @@ def patient_values(roster: KeyedRoster) -> DataFrame:
 
 
 def samples(roster: KeyedRoster) -> DataFrame:
-    """New samples, each with the key of its patient."""
-    new = roster.with_study_key(_new(roster, roster.samples))
+    """New samples, each with the key of its patient. The long change set id is added last."""
+    new = roster.samples.rows.where(f"since > {PUBLISHED}").withColumnRenamed("since", "turn")
     patient_keys = roster.patients.select(*PATIENTS.identity, PATIENTS.key)
-    return patient_keys.join(new, PATIENTS.identity).selectExpr(
+    keyed = roster.with_change_set(patient_keys.join(new, PATIENTS.identity))
+    return roster.with_study_key(keyed).selectExpr(
         "change_set_id",
         "sample_key AS internal_id",
         "sample_id AS stable_id",
@@ -133,7 +134,8 @@ def samples(roster: KeyedRoster) -> DataFrame:
 def sample_values(roster: KeyedRoster) -> DataFrame:
     """Each value once per known sample with its patient and sample id."""
     staged, lineage = roster.dataset["staged_sample_values"], roster.lineage(roster.descriptors)
-    keyed = join_subjects(staged, lineage, roster.samples, ("patient_id", "sample_id"))
+    keys = roster.samples.select(*SAMPLES.identity, "since", SAMPLES.key)
+    keyed = join_subjects(staged, lineage, keys, ("patient_id", "sample_id"))
     return keyed.withColumnRenamed("sample_key", "internal_id")
 
 

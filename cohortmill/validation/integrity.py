@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.text import literals
+from cohortmill.operators.lookup import Lookup
 from cohortmill.operators.materialize import write_scratch
 from cohortmill.publishing.model import TABLES
 from cohortmill.publishing.production import Snapshot
@@ -26,6 +27,13 @@ _KEYS_OF = {
 }
 _INTERNAL_IDS_OF = {"clinical_patient": "patient", "clinical_sample": "sample"}
 _USES_SCHEMA = "target_table string, column_name string, keyed_table string, key bigint"
+_COLUMN = ("target_table", "column_name")
+
+# A key is one bit of a 64-bit word. Null is the first bit of a word that no number falls into.
+_NULL_WORD = f"{-(2**60)}L"
+_WORD = f"coalesce(shiftright(key, 6), {_NULL_WORD})"
+_BIT = "shiftleft(1L, int(coalesce(key, 0) & 63))"
+_POSITIVE_BITS = "CASE WHEN word > 0 THEN bits WHEN word = 0 THEN bits & ~1L ELSE 0L END"
 
 
 def audit(snapshot: Snapshot) -> DataFrame:
@@ -33,41 +41,59 @@ def audit(snapshot: Snapshot) -> DataFrame:
 
     A table's own key must not be a ``repeated_key`` nor leave a ``skipped_key`` below the highest,
     other than those of replaced studies. A key of another table must not be a ``dangling_key``.
-    Each table is scanned once, and only counts per key are shuffled, so a study that owns most rows
-    makes no large task.
+    Keys are dense, so they are shuffled as bit sets of 64 neighbours. A study that owns most rows
+    makes no large task. The tables are scanned once, and again only to count dangling rows.
     """
     tables = snapshot.model["tables"] if snapshot.model else []
     nothing = empty_table(snapshot.production.spark, _USES_SCHEMA)
     uses = reduce(DataFrame.union, _key_uses(snapshot, tables), nothing)
-    counts = write_scratch(uses.groupBy(*uses.columns).count())
+    uses = uses.selectExpr("*", f"{_WORD} AS word", f"{_BIT} AS bit")
+    words = write_scratch(
+        uses.groupBy(*_COLUMN, "keyed_table", "word").agg(
+            *map(F.expr, ("count(*) AS count", "bit_or(bit) AS bits", "max(key) AS highest"))
+        )
+    )
 
-    column, checked = ["target_table", "column_name"], F.expr("sum(count) AS checked_rows")
-    keys = counts.where("target_table = keyed_table")
-    highest = F.greatest(F.max("key"), _by_table(snapshot.last_keys))
-    skipped = highest - F.expr("count_if(key > 0)") - _by_table(snapshot.removed_keys)
+    keys = words.where("target_table = keyed_table")
+    highest = F.greatest(F.max("highest"), _by_table(snapshot.last_keys))
+    in_use = F.expr(f"sum(bit_count({_POSITIVE_BITS}))")
     own = (
-        keys.groupBy(*column)
+        keys.groupBy(*_COLUMN)
         .agg(
-            checked,
-            F.expr("sum(count - 1) AS repeated"),
-            skipped.alias("skipped"),
+            F.expr("sum(count) AS checked_rows"),
+            F.expr("sum(count - bit_count(bits)) AS repeated"),
+            (highest - in_use - _by_table(snapshot.removed_keys)).alias("skipped"),
         )
         .selectExpr(
-            *column,
+            *_COLUMN,
             "checked_rows",
             "stack(2, 'repeated_key', repeated, 'skipped_key', skipped) AS (rule, violations)",
         )
     )
-    existing = keys.selectExpr("keyed_table", "key", "true AS found")
+    references = words.where("target_table != keyed_table")
     foreign = (
-        counts.where("target_table != keyed_table")
-        .join(existing, ["keyed_table", "key"], "left")
-        .groupBy(*column, F.expr("'dangling_key' AS rule"))
-        .agg(checked, F.expr("sum(if(found, 0, count)) AS violations"))
+        references.selectExpr(*_COLUMN, "count", "0L AS dangling")
+        .union(_dangling(uses, references, keys).selectExpr(*_COLUMN, "0L", "1L"))
+        .groupBy(*_COLUMN, F.expr("'dangling_key' AS rule"))
+        .agg(F.expr("sum(count) AS checked_rows"), F.expr("sum(dangling) AS violations"))
     )
     return foreign.unionByName(own)
 
 
+def _dangling(uses: DataFrame, references: DataFrame, keys: DataFrame) -> DataFrame:
+    """The uses whose bit is set in the words of the references, but not in those of the keys."""
+    numbers = keys.where(f"word != {_NULL_WORD}")
+    existing = numbers.selectExpr("keyed_table", "word", "bits AS found")
+    missing = Lookup.of(
+        references.join(existing.hint("merge"), ["keyed_table", "word"], "left")
+        .selectExpr(*_COLUMN, "word", "bits & ~coalesce(found, 0L) AS missing")
+        .where("missing != 0")
+    )
+    if not missing.size:
+        return uses.limit(0)
+    return missing.join(uses, [*_COLUMN, "word"], selective=True).where("(missing & bit) != 0")
+
+
 def _by_table(numbers: Mapping[str, int]) -> Column:
     entries = F.create_map(*map(F.lit, chain(*numbers.items()))).cast("map<string, bigint>")
     return F.coalesce(F.try_element_at(entries, "target_table"), F.lit(0))

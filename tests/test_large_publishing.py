@@ -8,10 +8,12 @@ from cohortmill.dataset import open_dataset
 from cohortmill.expected_sql import expected_sql
 from cohortmill.operators import covering
 from cohortmill.operators.lookup import BROADCAST_SETTING, Lookup
+from cohortmill.operators.sizing import TASK_SETTING
 from cohortmill.plans import queries as plans
 from cohortmill.publishing import queries
+from cohortmill.publishing.events import BY_ALLELE, BY_SITE
 from cohortmill.publishing.production import Production
-from cohortmill.publishing.roster import Roster, describing, mutation_rows
+from cohortmill.publishing.roster import Mentions, Roster, describing, mutation_rows
 from tests.support import assert_same_table, bag, plan_of, run_sql, settings, shuffled_columns
 
 UNKNOWN_SAMPLES = ["stage_meta_id", "sample_id"]
@@ -103,3 +105,39 @@ def test_keys_pass_the_audit_when_numbers_stood_in_for_long_ids(spark, unruly_da
     assert checked(plans.audit_production, spark, unruly_dataset).where("violations > 0").isEmpty()
     for table in ("clinical_patient", "clinical_sample"):
         assert not LONG_IDS & moved_with("attr_value", shuffles[table])
+    assert "change_set_id" not in moved_with("sample_type", shuffles["sample"])
+
+
+def numbered_calls(spark, folder):
+    return mutation_rows(open_dataset(spark, folder)).selectExpr("*", "1L AS turn")
+
+
+def test_one_shuffle_both_merges_and_orders_the_events(spark, unruly_dataset):
+    events = BY_SITE.distinct_events(numbered_calls(spark, unruly_dataset))
+    assert len(shuffled_columns(events.orderBy("turn", "event"))) == 1
+
+
+@pytest.mark.parametrize("identity", [BY_SITE, BY_ALLELE], ids=lambda identity: identity.name)
+def test_calls_of_a_crowded_site_are_merged_beforehand(spark, unruly_dataset, identity):
+    calls = numbered_calls(spark, unruly_dataset)
+    calls = calls.union(calls.limit(1).crossJoin(spark.range(500)).drop("id")).localCheckpoint()
+    expected = bag(identity.distinct_events(calls))
+    with settings(spark, {TASK_SETTING: "100000"}):
+        events = identity.distinct_events(calls)
+    assert len(shuffled_columns(events)) == 2 and bag(events) == expected
+    assert events.groupBy().sum("maf_rows").first()[0] == calls.count()
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_mentions_are_counted_without_long_ids(spark, shuffles, copies):
+    study = "'study' AS cancer_study_identifier"
+    rows = spark.range(12).selectExpr("id", "string(id % 3) stage_meta_id", "id % 2 sample_id")
+    lineage = spark.range(2 * copies).selectExpr("string(id % 2) AS stage_meta_id", study, "1 turn")
+    samples = spark.range(2).selectExpr(study, "id AS sample_id", "id + 1 AS since")
+    mentions, lookups = Mentions(rows, ("sample_id",)), (Lookup.of(lineage), Lookup.of(samples))
+    for joined in (mentions.join(*lookups), mentions.of_known(*lookups)):
+        assert {*joined.columns} == {*rows.columns, *lineage.columns}
+        assert bag(joined, "id", "stage_meta_id") == bag(
+            [(0, "0"), (4, "1"), (6, "0"), (10, "1")] * copies
+        )
+    assert not LONG_IDS & {*mentions.counts.columns}
